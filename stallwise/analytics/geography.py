@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stallwise.functions.numbers import great_circle_km
 from stallwise.models.marts import is_delivered
-from stallwise.operators.ranking import RankedGroups, median, row_count
+from stallwise.operators.ranking import Probe, RankedGroups, quantile
 from stallwise.sources.scratch import materialise
 
 BAND_KM = 250
@@ -16,8 +16,12 @@ def locate_prefixes(geolocation: DataFrame) -> DataFrame:
     points = geolocation.selectExpr(
         "geolocation_zip_code_prefix AS zip_code_prefix", "geolocation_lat AS lat", "geolocation_lng AS lng"
     ).where("zip_code_prefix IS NOT NULL AND lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180")
-    return RankedGroups(points.distinct(), ["zip_code_prefix"]).summarise(
-        ["lat", "lng"], point_count=row_count("lat"), lat=median("lat"), lng=median("lng")
+    prefixes = RankedGroups(points.distinct(), ["zip_code_prefix"])
+    return prefixes.summarise(middle_lat=Probe("lat"), middle_lng=Probe("lng")).select(
+        "zip_code_prefix",
+        F.expr("group_rows AS point_count"),
+        quantile("middle_lat").alias("lat"),
+        quantile("middle_lng").alias("lng"),
     )
 
 

@@ -6,7 +6,7 @@ from stallwise.analytics import dashboard, geography, payments, peers, sales
 from stallwise.forecast import categories
 from stallwise.forecast.jobs import train_on_weekly_mart
 from stallwise.models import marts
-from stallwise.models.catalog import open_tables
+from stallwise.models.catalog import WEEKLY_MART, open_tables
 from stallwise.sources.scratch import materialise
 from stallwise.sources.warehouse import Warehouse
 
@@ -33,7 +33,7 @@ def dash_sales_outlook(spark: SparkSession, data_dir: str, category: str | None
     """Give the weekly actuals and the forecast of one category, by default the best-selling one."""
     warehouse = train_on_weekly_mart(spark, data_dir)
     categories.publish_views(warehouse)
-    outlook, weekly = spark.table(categories.OUTLOOK_VIEW), warehouse.read(categories.WEEKLY_MART)
+    outlook, weekly = spark.table(categories.OUTLOOK_VIEW), warehouse.read(WEEKLY_MART)
     return dashboard.sales_outlook(outlook, weekly, category)
 
 
@@ -92,14 +92,12 @@ def customer_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay each category's delivered sales on the calendar, with zero days and a trailing four-week total."""
-    tables = open_tables(spark, data_dir, reviews=False)
-    return sales.per_day(tables["fct_orders"], tables["dim_product"])
+    return sales.per_day(open_tables(spark, data_dir).categorised_sales())
 
 
 def approx_order_counts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store a sketch per week and category, and estimate distinct orders and merchants at every grain from them."""
-    tables = open_tables(spark, data_dir, reviews=False)
-    sketches = sales.weekly_sketches(marts.weekly_sales(tables["fct_orders"], tables["dim_product"]))
+    sketches = sales.weekly_sketches(marts.weekly_sales(open_tables(spark, data_dir).categorised_sales()))
     return sales.estimated_counts(Warehouse(spark, warehouse_dir).replace(sales.SKETCH_TABLE, sketches))
 
 

@@ -11,16 +11,7 @@ from stallwise.models.core import category_precedence, category_revenue
 from stallwise.models.marts import PEER_GROUP
 from stallwise.operators.clustering import k_means
 from stallwise.operators.groups import share_within
-from stallwise.operators.joins import join_null_safe
-from stallwise.operators.ranking import (
-    RankedGroups,
-    median,
-    median_of_others,
-    middle_values,
-    quantile,
-    row_count,
-    value_count,
-)
+from stallwise.operators.ranking import Probe, RankedGroups, median_of_others, quantile
 from stallwise.sources.warehouse import Warehouse
 
 PEER_GROUP_COUNT = 12
@@ -32,16 +23,14 @@ _IDENTITY = ("merchant_id", "month_start", "primary_category")
 def standing(months: DataFrame) -> DataFrame:
     """Each merchant-month's rank and percentile by sales among its peers, with the group's quartiles."""
     peers = RankedGroups(months.where("gmv IS NOT NULL").select(*_IDENTITY, "gmv"), PEER_GROUP)
-    quartered = peers.attach(["gmv"], peer_p25_gmv=quantile("gmv", 0.25), peer_p75_gmv=quantile("gmv", 0.75))
-    places = peers.ladder("gmv").withColumnRenamed("value", "gmv")
-    return join_null_safe(quartered, places, [*PEER_GROUP, "gmv"]).selectExpr(
+    return peers.attach(ranked_by="gmv", low=Probe("gmv", 0.25), high=Probe("gmv", 0.75)).select(
         *_IDENTITY,
         "gmv",
-        "size AS peer_count",
-        "size - below - ties + 1 AS gmv_rank",
-        "below / greatest(size - 1, 1) AS gmv_percentile",
-        "peer_p25_gmv",
-        "peer_p75_gmv",
+        F.expr("group_rows AS peer_count"),
+        F.expr("group_rows - below - ties + 1 AS gmv_rank"),
+        F.expr("below / greatest(group_rows - 1, 1) AS gmv_percentile"),
+        quantile("low").alias("peer_p25_gmv"),
+        quantile("high").alias("peer_p75_gmv"),
     )
 
 
@@ -52,16 +41,10 @@ def service_against_others(months: DataFrame) -> DataFrame:
     """
     measures = ["avg_review_score", "avg_delivery_days"]
     peers = RankedGroups(months.select(*_IDENTITY, *measures), PEER_GROUP)
-    with_middles = peers.attach(
-        measures,
-        merchants=row_count("avg_review_score"),
-        scores=middle_values("avg_review_score"),
-        days=middle_values("avg_delivery_days"),
-    )
-    return with_middles.select(
+    return peers.attach(scores=Probe("avg_review_score"), days=Probe("avg_delivery_days")).select(
         *_IDENTITY,
         *measures,
-        F.expr("merchants - 1 AS other_merchants"),
+        F.expr("group_rows - 1 AS other_merchants"),
         median_of_others("avg_review_score", "scores").alias("others_median_review_score"),
         median_of_others("avg_delivery_days", "days").alias("others_median_delivery_days"),
     )
@@ -76,8 +59,11 @@ def growth_against_peers(months: DataFrame) -> DataFrame:
         .select(*_IDENTITY, "gmv", F.when(follows_on, F.lag("gmv").over(in_time)).alias("previous_gmv"))
         .withColumn("growth", F.when(F.col("previous_gmv") > 0, relative_gap("gmv", "previous_gmv")))
     )
-    return RankedGroups(grown, PEER_GROUP).attach(
-        ["growth"], peer_median_growth=snap_to_zero(median("growth")), peers_with_growth=value_count("growth")
+    probed = RankedGroups(grown, PEER_GROUP).attach(middle=Probe("growth"))
+    return probed.select(
+        *grown.columns,
+        snap_to_zero(quantile("middle")).alias("peer_median_growth"),
+        F.expr("middle.size AS peers_with_growth"),
     )
 
 

@@ -44,18 +44,17 @@ def per_person(sales: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def per_day(sales: DataFrame, products: DataFrame, first: date = CALENDAR_START, last: date = CALENDAR_END) -> DataFrame:
+def per_day(categorised_sales: DataFrame, first: date = CALENDAR_START, last: date = CALENDAR_END) -> DataFrame:
     """Each selling category's delivered sales on every day of the calendar, with a trailing four-week total."""
     daily = materialise(
-        sales.where(is_delivered() & F.col("order_purchase_date").between(first, last))
-        .join(products, "product_id")
+        categorised_sales.where(is_delivered() & F.col("order_purchase_date").between(first, last))
         .groupBy(F.col("order_purchase_date").alias("date_day"), "product_category")
         .agg(F.sum("item_revenue").alias("revenue"), F.count_distinct("order_id").alias("orders"))
     )
     every_day = daily.select("product_category").distinct().withColumn("date_day", each_day(first, last))
     trailing = Window.partitionBy("product_category").orderBy("date_day").rowsBetween(1 - TRAILING_DAYS, 0)
     return (
-        every_day.join(F.broadcast(calendar(sales.sparkSession, first, last)), "date_day")
+        every_day.join(F.broadcast(calendar(daily.sparkSession, first, last)), "date_day")
         .join(daily, ["date_day", "product_category"], "left")
         .select(
             "date_day",

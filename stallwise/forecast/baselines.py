@@ -1,16 +1,17 @@
-"""Cheap forecasts in plain Spark SQL, as yardsticks for the fitted models."""
-
-from collections.abc import Sequence
+"""Cheap forecasts, as yardsticks for the fitted models."""
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallwise.forecast import smoothing
 from stallwise.forecast.model import HORIZON_WEEKS
 from stallwise.functions.numbers import snap_to_zero
 
-SMOOTHING_WEIGHTS = tuple(tenths / 10 for tenths in range(1, 10))
 _NEGLIGIBLE_SALES = 1e-6
 
+cloudpickle.register_pickle_by_value(smoothing)
+
 
 def straight_line(weekly: DataFrame, weeks: int = HORIZON_WEEKS) -> DataFrame:
     """Continue the least-squares line through each category's observed weeks. One week gives a flat line."""
@@ -37,20 +38,8 @@ def straight_line(weekly: DataFrame, weeks: int = HORIZON_WEEKS) -> DataFrame:
     )
 
 
-def exponential_smoothing(histories: DataFrame, weights: Sequence[float] = SMOOTHING_WEIGHTS) -> DataFrame:
-    """Add each ``history``'s best smoothing weight ``alpha``, and ``next_four_weeks_sales`` at its final level.
-
-    The best weight has the least sum of squared one-week errors; of near-equal ones the smallest wins.
-    """
-    trials = f"""
-        transform(array({", ".join(f"{weight}D" for weight in sorted(weights))}), alpha -> aggregate(
-          history,
-          (alpha AS alpha, history[0] AS level, 0D AS squares),
-          (fit, sales) -> (
-            alpha AS alpha,
-            fit.level + alpha * (sales - fit.level) AS level,
-            fit.squares + (sales - fit.level) * (sales - fit.level) AS squares)))"""
-    best = F.expr("filter(trials, fit -> fit.squares <= array_min(trials.squares) * (1 + 1e-9))[0]")
-    tuned = histories.withColumn("trials", F.expr(trials)).withColumn("best", best)
-    expected = snap_to_zero(F.col("best.level") * HORIZON_WEEKS, _NEGLIGIBLE_SALES)
-    return tuned.select(*histories.columns, "best.alpha", expected.alias("next_four_weeks_sales"))
+def exponential_smoothing(histories: DataFrame) -> DataFrame:
+    """Add the smoothing weight ``alpha`` that fits each ``history`` best, and four weeks' sales at its last level."""
+    fitted = histories.withColumn("fit", F.arrow_udf(smoothing.fit_batch, smoothing.FIT_SCHEMA)("history"))
+    expected = snap_to_zero(F.col("fit.level") * HORIZON_WEEKS, _NEGLIGIBLE_SALES)
+    return fitted.select(*histories.columns, "fit.alpha", expected.alias("next_four_weeks_sales"))

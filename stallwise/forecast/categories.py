@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stallwise.forecast.model import CONFIDENCE, FORECAST_COLUMNS, HORIZON_WEEKS, fit_models, forecast
 from stallwise.functions.dates import weeks_between
+from stallwise.models.catalog import WEEKLY_MART
 from stallwise.models.marts import LAST_TRAINING_WEEK
 from stallwise.operators.groups import top_totals
 from stallwise.operators.series import as_histories, fill_weeks
@@ -14,7 +15,6 @@ from stallwise.sources.warehouse import Warehouse
 
 TOP_CATEGORIES = 10
 
-WEEKLY_MART = "mart_weekly_category_sales"
 MODEL_TABLE = "category_sales_forecast"
 FORECAST_VIEW = "v_category_sales_forecast"
 OUTLOOK_VIEW = "v_sales_actuals_and_forecast"

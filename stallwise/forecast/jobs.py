@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.forecast import adjustment, baselines, categories, merchants
 from stallwise.models.catalog import open_tables
+from stallwise.models.marts import weekly_totals
 from stallwise.sources.scratch import materialise
 from stallwise.sources.warehouse import Warehouse
 
@@ -76,13 +77,12 @@ def forecast_smoothing_baseline(spark: SparkSession, data_dir: str) -> DataFrame
 def train_on_weekly_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> Warehouse:
     """Store the weekly mart and the category models trained on it, and return the warehouse that has them."""
     warehouse = Warehouse(spark, warehouse_dir)
-    weekly = open_tables(spark, data_dir, reviews=False).publish_table(categories.WEEKLY_MART, warehouse)
-    categories.train(weekly, warehouse)
+    categories.train(open_tables(spark, data_dir).publish_weekly_mart(warehouse), warehouse)
     return warehouse
 
 
 def _weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return open_tables(spark, data_dir, reviews=False)[categories.WEEKLY_MART].drop("orders")
+    return weekly_totals(open_tables(spark, data_dir).categorised_sales()).drop("orders")
 
 
 def _merchant_histories(spark: SparkSession, data_dir: str) -> DataFrame:

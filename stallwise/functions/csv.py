@@ -24,16 +24,17 @@ _SPELLING = {
 }
 
 
-def split_record(text: Column) -> Column:
+def split_record(column: str) -> Column:
     """A record's fields without their enclosing quotes; null if its quoting is broken."""
-    is_plain = ~(text.contains('"') | text.contains("\n") | text.contains("\r"))
-    unquoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_NEXT_FIELD), 1)
-    return F.when(is_plain, F.split(text, ",")).when(text.rlike(_RECORD), unquoted)
+    return F.expr(rf"""CASE
+        WHEN NOT (contains({column}, '"') OR contains({column}, '\n') OR contains({column}, '\r')) THEN split({column}, ',')
+        WHEN {column} RLIKE r'{_RECORD}' THEN regexp_extract_all({column} || ',', r'{_NEXT_FIELD}', 1)
+    END""")
 
 
-def has_odd_quotes(text: Column) -> Column:
+def has_odd_quotes(column: str) -> Column:
     """Whether a line opens or closes a quoted field that runs over a line break."""
-    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
+    return F.expr(f"""(octet_length({column}) - octet_length(replace({column}, '"'))) % 2 = 1""")
 
 
 def field_value_sql(field: str, data_type: str) -> str:

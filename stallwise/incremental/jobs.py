@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallwise.incremental.marts import PEER_MART, WEEKLY_MART, refresh_peer_mart, restate_weekly_mart
+from stallwise.incremental.marts import refresh_peer_mart, restate_weekly_mart
 from stallwise.incremental.orders import ORDERS_TABLE, merge_updates, store_orders
-from stallwise.models.catalog import open_tables
+from stallwise.models.catalog import PEER_MART, open_tables
+from stallwise.models.marts import MERCHANT_PROFILE
+from stallwise.sources.scratch import materialise
 from stallwise.sources.warehouse import Warehouse
 
 
@@ -19,7 +21,7 @@ def orders_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 def peer_mart_incremental_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the peer mart, rewrite the months that the changes touch, and return the stored mart."""
     tables, warehouse = open_tables(spark, data_dir), Warehouse(spark, warehouse_dir)
-    tables.publish_table("dim_merchant", warehouse)
+    tables["dim_merchant"] = materialise(tables["dim_merchant"].select(*MERCHANT_PROFILE))
     warehouse.replace(PEER_MART, tables[PEER_MART], by_month="month_start")
     refresh_peer_mart(tables, tables["raw_order_updates"], warehouse)
     return warehouse.read(PEER_MART)
@@ -27,6 +29,6 @@ def peer_mart_incremental_refresh(spark: SparkSession, data_dir: str, warehouse_
 
 def weekly_sales_restatement(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the weekly mart, correct it for the changes, and report which published figures they alter."""
-    tables, warehouse = open_tables(spark, data_dir, reviews=False), Warehouse(spark, warehouse_dir)
-    tables.publish_table(WEEKLY_MART, warehouse)
+    tables, warehouse = open_tables(spark, data_dir), Warehouse(spark, warehouse_dir)
+    tables.publish_weekly_mart(warehouse)
     return restate_weekly_mart(tables, tables["raw_order_updates"], warehouse)

@@ -4,18 +4,17 @@ Both jobs take the tables as they were loaded, and the whole change feed since.
 periods that a change can have touched, so running one twice, or again on a longer feed, is safe.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.functions.dates import week_start
 from stallwise.incremental.orders import with_updates
 from stallwise.incremental.upsert import draft_months
 from stallwise.models import core, marts, staging
-from stallwise.models.catalog import Tables
+from stallwise.models.catalog import PEER_MART, WEEKLY_MART, Tables
 from stallwise.operators.joins import differences, join_reduced
 from stallwise.sources.warehouse import Warehouse, month_label, months_of
 
-PEER_MART, WEEKLY_MART = "mart_peer_benchmarks", "mart_weekly_category_sales"
 RESTATEMENT_TABLE = "weekly_sales_restatement"
 
 
@@ -26,7 +25,8 @@ def refresh_peer_mart(tables: Tables, updates: DataFrame, warehouse: Warehouse)
     merchant dimension does not depend on the orders and stays valid.
     """
     months = months_of(_days_at_stake(tables["raw_orders"], updates), "order_purchase_date")
-    sales = _updated_sales(tables, updates, month_label("order_purchase_date").isin(months))
+    orders = _updated_orders(tables, updates).where(month_label("order_purchase_date").isin(months))
+    sales = core.sales_fact(tables["stg_order_items"], orders, tables["stg_order_reviews"])
     rebuilt = marts.peer_benchmarks(sales, tables["dim_merchant"])
     warehouse.publish(draft_months(warehouse, PEER_MART, rebuilt, "month_start", months))
     return months
@@ -39,11 +39,10 @@ def restate_weekly_mart(tables: Tables, updates: DataFrame, warehouse: Warehouse
     """
     at_stake = _days_at_stake(tables["raw_orders"], updates).where(marts.in_training_window())
     weeks = [week for (week,) in at_stake.select(marts.purchase_week()).distinct().collect()]
-    sales = _updated_sales(tables, updates, week_start("order_purchase_date").isin(weeks))
+    orders = _updated_orders(tables, updates).where(week_start("order_purchase_date").isin(weeks))
+    rebuilt = marts.weekly_totals(core.categorised_sales(tables["stg_order_items"], orders, tables["dim_product"]))
     published, keys = warehouse.read(WEEKLY_MART), ["week_start", "product_category"]
-    changes = differences(
-        published.where(F.col("week_start").isin(weeks)), marts.weekly_category_sales(sales, tables["dim_product"]), keys
-    ).selectExpr(
+    changes = differences(published.where(F.col("week_start").isin(weeks)), rebuilt, keys).selectExpr(
         *keys,
         "change_type",
         "old.total_sales AS old_total_sales",
@@ -70,6 +69,5 @@ def _days_at_stake(orders: DataFrame, updates: DataFrame) -> DataFrame:
     return images.where(marts.is_delivered()).select("order_purchase_date")
 
 
-def _updated_sales(tables: Tables, updates: DataFrame, in_period: Column) -> DataFrame:
-    orders = staging.orders(with_updates(tables["raw_orders"], updates)).where(in_period)
-    return core.sales_fact(tables["stg_order_items"], orders, tables["stg_order_reviews"])
+def _updated_orders(tables: Tables, updates: DataFrame) -> DataFrame:
+    return staging.orders(with_updates(tables["raw_orders"], updates))

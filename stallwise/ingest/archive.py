@@ -3,48 +3,66 @@
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from datetime import date
+from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.ingest.loader import Export
+from stallwise.operators.frames import literal_frame
 from stallwise.sources.schemas import SOURCE_TABLES
 from stallwise.sources.scratch import temporary_folder
 
-RECORDS_PER_FILE = 250_000
-
-
-def export_dates(archive: DataFrame) -> list[date]:
-    """The days on which an export was taken, oldest first."""
-    return sorted(day for (day,) in archive.select("export_date").distinct().collect())
-
-
-@contextmanager
-def restored_exports(
-    archive: DataFrame, days: Collection[date], tables: Collection[str] = tuple(SOURCE_TABLES)
-) -> Iterator[list[Export]]:
-    """Write the exports of some days back out as CSV files, for as long as the block runs.
-
-    A long file comes back as several, each with a header line, so that no task has to write all of it.
-    """
-    wanted = archive.where(F.col("export_date").isin(*days) & F.col("source_table").isin(*tables))
-    pieces = wanted.selectExpr("*", f"concat(file_name, '.', record_no DIV {RECORDS_PER_FILE}) AS piece")
-    layout = ["export_date", "source_table", "piece"]
-    headers = ", ".join(f"'{table}', '{','.join(SOURCE_TABLES[table])}'" for table in tables)
-    opens_piece = F.row_number().over(Window.partitionBy(*layout).orderBy("record_no")) == 1
-    text = (
-        F.when(F.col("record_no") == 0, F.translate("record_text", "\n", " "))
-        .when(opens_piece, F.concat_ws("\n", F.expr(f"map({headers})[source_table]"), "record_text"))
-        .otherwise(F.col("record_text"))
-    )
-    with temporary_folder(archive.sparkSession) as folder:
-        pieces.select(*layout, text.alias("text")).write.partitionBy(*layout).text(folder, lineSep="\n")
-        yield [Export(f"{folder}/export_date={day}", "source_table={table}/*/part-*") for day in days]
-
-
-@contextmanager
-def newest_export(archive: DataFrame, tables: Collection[str] = tuple(SOURCE_TABLES)) -> Iterator[Export]:
-    """The CSV files of the latest export, for as long as the block runs. An empty archive gives no files."""
-    newest = archive.agg(F.max("export_date")).first()[0] or date.max
-    with restored_exports(archive, [newest], tables) as (export,):
-        yield export
+# A restored table has enough files to keep every core busy, within these limits on a file's records.
+MIN_FILE_RECORDS, MAX_FILE_RECORDS = 20_000, 2_000_000
+
+
+class Archive:
+    """The archive's records, and how many there are of each table on each day."""
+
+    def __init__(self, records: DataFrame):
+        self._records = records
+        self._counts = records.groupBy("export_date", "source_table").count().collect()
+
+    def days(self) -> list[date]:
+        """The days on which an export was taken, oldest first."""
+        return sorted({count.export_date for count in self._counts})
+
+    @contextmanager
+    def restored(self, days: Collection[date], tables: Collection[str] = tuple(SOURCE_TABLES)) -> Iterator[list[Export]]:
+        """The exports of some days as folders of CSV files, for as long as the block runs.
+
+        Records keep their text, but a table's records are dealt evenly over new files, each under the
+        table's standard header. A huge original file would otherwise have to be written by one task.
+        """
+        with temporary_folder(self._records.sparkSession) as folder:
+            self._write_files(days, tables, folder)
+            yield [Export(folder, f"file=*-{day}-{{table}}/part-*") for day in days]
+
+    @contextmanager
+    def newest(self, tables: Collection[str] = tuple(SOURCE_TABLES)) -> Iterator[Export]:
+        """The latest export, :meth:`restored`. That of an empty archive has no files."""
+        with self.restored([max(self.days(), default=date.max)], tables) as (export,):
+            yield export
+
+    def _write_files(self, days: Collection[date], tables: Collection[str], folder: str) -> None:
+        spark, plan, total = self._records.sparkSession, [], 0
+        for day, table, records in self._counts:
+            if day in days and table in tables:
+                busy = min(ceil(records / MIN_FILE_RECORDS), spark.sparkContext.defaultParallelism)
+                files = max(busy, ceil(records / MAX_FILE_RECORDS))
+                plan.append((day, table, ",".join(SOURCE_TABLES[table]), f"-{day}-{table}", total, files))
+                total += files
+        layout = literal_frame(
+            spark, plan, "export_date date, source_table string, header string, name string, first int, files int"
+        )
+        headers = layout.selectExpr("explode(sequence(first, first + files - 1)) AS number", "name", "0 AS place", "header")
+        wanted = F.col("export_date").isin(*days) & F.col("source_table").isin(*tables) & (F.col("record_no") != 0)
+        bodies = (
+            self._records.where(wanted)
+            .join(F.broadcast(layout), ["export_date", "source_table"])
+            .selectExpr("first + pmod(hash(record_id), files)", "name", "1", "record_text")
+        )
+        lines = headers.union(bodies).repartitionById(max(total, 1), "number")
+        in_order = lines.selectExpr("number || name AS file", "place", "header AS line").sortWithinPartitions("file", "place")
+        in_order.drop("place").write.partitionBy("file").text(folder, lineSep="\n")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.ingest.archive import export_dates
-from stallwise.ingest.records import decode, with_fields
+from stallwise.ingest.archive import Archive
+from stallwise.ingest.records import decode, expected_names, judge, with_fields
 from stallwise.operators.groups import latest_per_key
 from stallwise.operators.joins import differences
 from stallwise.sources.schemas import SOURCE_TABLES
@@ -26,7 +26,7 @@ QUARANTINE_COLUMNS = (
 
 def bad_records(archive: DataFrame) -> DataFrame:
     """Every record that would fail a load, with its place, its fault and its unchanged text."""
-    return decode(archive.where("record_no != 0")).where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)
+    return judge(archive.where("record_no != 0")).where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)
 
 
 def header_verdicts(archive: DataFrame) -> DataFrame:
@@ -36,9 +36,7 @@ def header_verdicts(archive: DataFrame) -> DataFrame:
     """
     headers = archive.where((F.col("record_no") == 0) & F.col("source_table").isin(*SOURCE_TABLES))
     unmarked = headers.withColumn("record_text", F.regexp_replace("record_text", rf"\A{BYTE_ORDER_MARK}", ""))
-    columns = ", ".join(f"'{table}', '{','.join(names)}'" for table, names in SOURCE_TABLES.items())
-    expected = F.expr(f"split(map({columns})[source_table], ',')")
-    named = F.coalesce("fields", F.array())
+    named, expected = F.coalesce("fields", F.array()), expected_names()
     verdict = (
         F.when(named == expected, "match")
         .when(F.sort_array(named) == F.sort_array(expected), "reordered")
@@ -57,8 +55,8 @@ def order_changes(archive: DataFrame) -> DataFrame:
     order's several records in one export the last counts.
     """
     records = archive.where("source_table = 'orders'")
-    days = F.lit(export_dates(records)).cast("array<date>")
-    good = decode(records.where("record_no != 0"), ["orders"]).where("reason IS NULL AND order_id IS NOT NULL")
+    days = F.lit(Archive(records).days()).cast("array<date>")
+    good = decode(records.where("record_no != 0"), "orders").where("reason IS NULL AND order_id IS NOT NULL")
     orders = good.select("export_date", "record_id", *SOURCE_TABLES["orders"])
     keys = ["export_date", "order_id"]
     images = materialise(latest_per_key(orders, keys, ["record_id"]).drop("record_id"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.ingest import audit
-from stallwise.ingest.archive import export_dates, newest_export, restored_exports
+from stallwise.ingest.archive import Archive
 from stallwise.ingest.loader import load_export, load_table
 from stallwise.operators.frames import empty_frame, stack
 from stallwise.sources.parquet import read_table
@@ -14,11 +14,11 @@ from stallwise.sources.warehouse import Warehouse
 
 def load_raw_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run the loader on every export, oldest first, and report each table's status and size after each."""
-    archive, warehouse = read_table(spark, data_dir, "export_records"), Warehouse(spark, warehouse_dir)
-    days = export_dates(archive)
+    archive, warehouse = Archive(read_table(spark, data_dir, "export_records")), Warehouse(spark, warehouse_dir)
+    days = archive.days()
     if not days:
         return empty_frame(spark, "export_date date, source_table string, status string, row_count bigint")
-    with restored_exports(archive, days) as exports:
+    with archive.restored(days) as exports:
         reports = [load_export(export, warehouse).report(spark) for export in exports]
     return stack(report.select(F.lit(day).alias("export_date"), "*") for day, report in zip(days, reports))
 
@@ -26,7 +26,7 @@ def load_raw_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 def load_newest(spark: SparkSession, data_dir: str, table: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace one raw table from the newest export and return it. A load that fails returns no rows."""
     warehouse = Warehouse(spark, warehouse_dir)
-    with newest_export(read_table(spark, data_dir, "export_records"), [table]) as export:
+    with Archive(read_table(spark, data_dir, "export_records")).newest([table]) as export:
         status = load_table(export, table, warehouse)
     return warehouse.read(f"raw_{table}") if status == "loaded" else empty_frame(spark, ddl(f"raw_{table}"))
 

@@ -117,9 +117,9 @@ def _load_in_order(export: Export, warehouse: Warehouse) -> dict[str, str]:
 
 def _draft_table(reader: CsvReader, export: Export, table: str, warehouse: Warehouse) -> Draft | None:
     """Write a table's records, checking every field on the way. None if any record is bad."""
-    records = reader.records(f"{export.folder}/{export.glob(table)}").withColumn("source_table", F.lit(table))
+    records = reader.records(f"{export.folder}/{export.glob(table)}")
     verdict = Observation()
-    checked = decode(records, [table]).observe(
+    checked = decode(records, table).observe(
         verdict, F.count("reason").alias("bad"), F.min("column_name").alias("example_column")
     )
     draft = warehouse.draft(f"raw_{table}", checked.select(*SOURCE_TABLES[table]))

@@ -1,43 +1,64 @@
-"""Turning CSV records into typed columns, and saying what is wrong with those that do not fit."""
+"""Turning CSV records into typed columns, and saying what is wrong with those that do not fit.
 
-from collections.abc import Collection
+Fields map to a table's columns by position. A record's ``reason`` is null if it is good, 'shape' if
+its quoting is broken or it has the wrong number of fields, and otherwise 'value', with
+``column_name`` the first column whose field is not of its type.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.functions.csv import field_value_sql, split_record
+from stallwise.functions.literals import constant
 from stallwise.sources.schemas import SOURCE_TABLES, TEXT
 
+_CHECKED_TYPES = sorted({data_type for columns in SOURCE_TABLES.values() for data_type in columns.values()} - {TEXT})
+
 
 def with_fields(records: DataFrame) -> DataFrame:
     """Add ``fields``: the split ``record_text``, or null if its quoting is broken."""
     # Exploding a one-element array keeps the optimiser from copying the split into every later filter.
-    return records.withColumn("fields", F.explode(F.array(split_record(F.col("record_text")))))
-
-
-def decode(records: DataFrame, tables: Collection[str] = tuple(SOURCE_TABLES)) -> DataFrame:
-    """Decode each ``record_text`` by position into the columns of its ``source_table``, in one pass.
-
-    Records of other tables than ``tables`` drop out. The result has the input's columns, ``fields``,
-    the columns of all the tables, and a verdict: ``reason`` is null for a good record, 'shape' for
-    broken quoting or a wrong number of fields, and 'value' if the field of ``column_name`` is the
-    first that is not of its type.
-    """
-    readings: dict[str, str] = {}
-    misfits, widths = "", ""
-    for table in tables:
-        widths += f" WHEN '{table}' THEN {len(SOURCE_TABLES[table])}"
-        for place, (column, data_type) in enumerate(SOURCE_TABLES[table].items()):
-            field = f"get(fields, {place})"
-            readings[column] = f"{readings.get(column, '')} WHEN '{table}' THEN {field_value_sql(field, data_type)}"
-            if data_type != TEXT:
-                misfits += f" WHEN {column} IS NULL AND source_table = '{table}' AND {field} != '' THEN '{column}'"
-
-    typed = with_fields(records.where(F.col("source_table").isin(*tables))).selectExpr(
-        "*",
-        f"size(fields) <=> CASE source_table {widths} END AS well_shaped",
-        *(f"CASE source_table {cases} END AS {column}" for column, cases in readings.items()),
+    return records.withColumn("fields", F.explode(F.array(split_record("record_text"))))
+
+
+def expected_names() -> Column:
+    """The column names of each row's ``source_table``."""
+    return _of_source_table({table: list(columns) for table, columns in SOURCE_TABLES.items()})
+
+
+def decode(records: DataFrame, table: str) -> DataFrame:
+    """Add ``fields``, the typed columns, ``column_name`` and ``reason`` to records of one table."""
+    fields = {column: f"get(fields, {place})" for place, column in enumerate(SOURCE_TABLES[table])}
+    values = [f"{field_value_sql(fields[column], kind)} AS {column}" for column, kind in SOURCE_TABLES[table].items()]
+    misfits = [
+        f"IF({column} IS NULL AND {fields[column]} != '', '{column}', NULL)"
+        for column, kind in SOURCE_TABLES[table].items()
+        if kind != TEXT
+    ]
+    first_misfit = f"coalesce({', '.join([*misfits, 'string(NULL)'])})"
+    return _with_verdict(with_fields(records).selectExpr("*", *values), str(len(fields)), first_misfit)
+
+
+def judge(records: DataFrame) -> DataFrame:
+    """Add ``column_name`` and ``reason`` to records of any ``source_table``, in one pass. Unknown tables drop out."""
+    described = with_fields(records.where(F.col("source_table").isin(*SOURCE_TABLES))).withColumns(
+        {
+            "names": expected_names(),
+            "kinds": _of_source_table({table: list(columns.values()) for table, columns in SOURCE_TABLES.items()}),
+        }
+    )
+    cases = " ".join(f"WHEN '{kind}' THEN {field_value_sql('field', kind)} IS NULL" for kind in _CHECKED_TYPES)
+    misfits = f"zip_with(fields, kinds, (field, kind) -> kind != '{TEXT}' AND field != '' AND CASE kind {cases} END)"
+    judged = _with_verdict(described, "size(names)", f"get(names, int(array_position({misfits}, true)) - 1)")
+    return judged.drop("fields", "names", "kinds")
+
+
+def _with_verdict(records: DataFrame, width: str, first_misfit: str) -> DataFrame:
+    blamed = records.selectExpr("*", f"IF(size(fields) = {width}, {first_misfit}, NULL) AS column_name")
+    return blamed.selectExpr(
+        "*", f"CASE WHEN NOT size(fields) <=> {width} THEN 'shape' WHEN column_name IS NOT NULL THEN 'value' END AS reason"
     )
-    blamed = typed.selectExpr("*", f"CASE WHEN NOT well_shaped THEN string(NULL) {misfits} END AS column_name")
-    verdict = "CASE WHEN NOT well_shaped THEN 'shape' WHEN column_name IS NOT NULL THEN 'value' END AS reason"
-    return blamed.selectExpr("* EXCEPT (well_shaped)", verdict)
+
+
+def _of_source_table(lists: dict[str, list[str]]) -> Column:
+    return constant(lists, "map<string, array<string>>")[F.col("source_table")]

@@ -13,6 +13,7 @@ from stallwise.sources.schemas import ddl
 from stallwise.sources.warehouse import Warehouse
 
 LAYERS = ("staging", "core", "marts")
+PEER_MART, WEEKLY_MART = "mart_peer_benchmarks", "mart_weekly_category_sales"
 
 
 @dataclass(frozen=True)
@@ -68,6 +69,10 @@ class Tables(dict[str, DataFrame]):
             self[name] = self._read_input(name)
         return self[name]
 
+    def categorised_sales(self) -> DataFrame:
+        """The sales of known products with their category, straight from the staged tables."""
+        return core.categorised_sales(self["stg_order_items"], self["stg_orders"], self["dim_product"])
+
     def publish_view(self, name: str) -> DataFrame:
         """Make a model available to SQL under its name, without storing it."""
         self[name].createOrReplaceTempView(name)
@@ -78,6 +83,11 @@ class Tables(dict[str, DataFrame]):
         self[name] = warehouse.replace(name, self[name])
         return self.publish_view(name)
 
+    def publish_weekly_mart(self, warehouse: Warehouse) -> DataFrame:
+        """Replace the stored weekly mart without building the sales fact on the way."""
+        self[WEEKLY_MART] = marts.weekly_totals(self.categorised_sales())
+        return self.publish_table(WEEKLY_MART, warehouse)
+
 
 def open_tables(spark: SparkSession, data_dir: str, reviews: bool = True) -> Tables:
     """The tables of a data folder and the models on top of them.

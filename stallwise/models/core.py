@@ -115,6 +115,15 @@ def sales_fact(items: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataF
     return with_review_score(items.join(orders, "order_id"), reviews).select(*sales_columns())
 
 
+def categorised_sales(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """The sales of known products with their category, for jobs that have no stored sales fact to start from.
+
+    Orders are joined last, so that counting distinct orders afterwards needs no shuffle of its own.
+    """
+    sold = items.withColumnsRenamed({"seller_id": "merchant_id", "item_price": "item_revenue"})
+    return sold.join(products, "product_id").join(orders, "order_id")
+
+
 def payment_fact(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per payment towards a known order, with that order's purchase date and status."""
     return payments.join(orders, "order_id").select(

@@ -73,5 +73,4 @@ def mart_payment_mix(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 
 def mart_weekly_category_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the delivered sales per category and week that train the forecast."""
-    tables = open_tables(spark, data_dir, reviews=False)
-    return tables.publish_table("mart_weekly_category_sales", Warehouse(spark, warehouse_dir))
+    return open_tables(spark, data_dir).publish_weekly_mart(Warehouse(spark, warehouse_dir))

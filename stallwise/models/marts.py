@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from stallwise.functions.dates import month_start, week_start
 from stallwise.functions.numbers import ratio, relative_gap
 from stallwise.operators.groups import share_within
-from stallwise.operators.ranking import RankedGroups, median, row_count
+from stallwise.operators.ranking import Probe, RankedGroups, quantile
 
 # The 85 full weeks, Monday to Sunday, in which trade is dense enough to train a forecast.
 TRAINING_START, TRAINING_END = date(2017, 1, 2), date(2018, 8, 19)
 LAST_TRAINING_WEEK = TRAINING_END - timedelta(days=TRAINING_END.weekday())
+MERCHANT_PROFILE = ("merchant_id", "merchant_city", "merchant_state", "primary_category")
 PEER_GROUP = ("primary_category", "month_start")
 INSTALLMENT_SUMS = ("installment_total", "installment_count")
 
@@ -55,23 +56,20 @@ def monthly_figures(sales: DataFrame) -> DataFrame:
 
 def merchant_months(sales: DataFrame, merchants: DataFrame) -> DataFrame:
     """The :func:`monthly_figures` of known merchants, with their place and primary category."""
-    profiles = merchants.select("merchant_id", "merchant_city", "merchant_state", "primary_category")
-    return profiles.join(monthly_figures(sales), "merchant_id")
+    return merchants.select(*MERCHANT_PROFILE).join(monthly_figures(sales), "merchant_id")
 
 
 def benchmark_against_peers(months: DataFrame) -> DataFrame:
     """Set each merchant-month against the exact medians of its category and month, itself included."""
-    with_medians = RankedGroups(months, PEER_GROUP).attach(
-        ["gmv", "avg_order_value"],
-        category_median_gmv=median("gmv"),
-        category_median_aov=median("avg_order_value"),
-        category_peer_count=row_count("gmv"),
-    )
-    return with_medians.withColumns(
-        {
-            "gmv_vs_median_pct": relative_gap("gmv", "category_median_gmv"),
-            "aov_vs_median_pct": relative_gap("avg_order_value", "category_median_aov"),
-        }
+    probed = RankedGroups(months, PEER_GROUP).attach(middle_gmv=Probe("gmv"), middle_aov=Probe("avg_order_value"))
+    median_gmv, median_aov = quantile("middle_gmv"), quantile("middle_aov")
+    return probed.select(
+        *months.columns,
+        median_gmv.alias("category_median_gmv"),
+        median_aov.alias("category_median_aov"),
+        F.col("group_rows").alias("category_peer_count"),
+        relative_gap("gmv", median_gmv).alias("gmv_vs_median_pct"),
+        relative_gap("avg_order_value", median_aov).alias("aov_vs_median_pct"),
     )
 
 
@@ -114,20 +112,20 @@ def payment_mix(payments: DataFrame) -> DataFrame:
     return with_payment_mix(payment_totals(payments)).drop(*INSTALLMENT_SUMS)
 
 
-def weekly_sales(
-    sales: DataFrame, products: DataFrame, first: date = TRAINING_START, last: date = TRAINING_END
-) -> DataFrame:
-    """The delivered sales of known products within the window, each with its week and category."""
-    counted = sales.where(is_delivered() & in_training_window(first, last))
-    return counted.join(products, "product_id").select(purchase_week(), "product_category", *sales.columns)
+def weekly_sales(sales: DataFrame, first: date = TRAINING_START, last: date = TRAINING_END) -> DataFrame:
+    """The delivered sales within the window, each with its ``week_start``."""
+    return sales.where(is_delivered() & in_training_window(first, last)).select(purchase_week(), "*")
 
 
-def weekly_category_sales(
-    sales: DataFrame, products: DataFrame, first: date = TRAINING_START, last: date = TRAINING_END
-) -> DataFrame:
-    """Revenue and distinct orders per week and category. A week without a sale has no row."""
+def weekly_totals(categorised_sales: DataFrame, first: date = TRAINING_START, last: date = TRAINING_END) -> DataFrame:
+    """Revenue and distinct orders per week and ``product_category``. A week without a sale has no row."""
     return (
-        weekly_sales(sales, products, first, last)
+        weekly_sales(categorised_sales, first, last)
         .groupBy("week_start", "product_category")
         .agg(F.sum("item_revenue").alias("total_sales"), F.count_distinct("order_id").alias("orders"))
     )
+
+
+def weekly_category_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """The :func:`weekly_totals` of the sales fact's known products, which train the forecast."""
+    return weekly_totals(sales.join(products, "product_id"))

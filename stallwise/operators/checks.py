@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallwise.functions.literals import sql_literal
 from stallwise.operators.frames import stack
 
 
@@ -51,7 +52,7 @@ def unique_together(model: str, *columns: str) -> Check:
 
 def accepted_values(model: str, column: str, values: Iterable[str | int]) -> Check:
     """Every value is one of ``values``. Nulls pass."""
-    allowed = ", ".join(map(_literal, values))
+    allowed = ", ".join(map(sql_literal, values))
     return Check(model, "accepted_values", column, f"IF(`{column}` NOT IN ({allowed}), string(`{column}`), NULL)")
 
 
@@ -116,10 +117,4 @@ def _offenders(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
 
 def _attribute(checks: Sequence[Check], name: str) -> str:
     """SQL for an attribute of the test numbered ``check_no``."""
-    return f"array({', '.join(_literal(getattr(check, name)) for check in checks)})[check_no]"
-
-
-def _literal(value: str | int | bool) -> str:
-    if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    return str(value)
+    return f"array({', '.join(sql_literal(getattr(check, name)) for check in checks)})[check_no]"

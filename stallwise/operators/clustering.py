@@ -7,12 +7,12 @@ points and refills any group that runs empty.
 A point is an array of ``(axis, value)`` structs sorted by axis. Only the k centres leave the cluster.
 """
 
-import json
 import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallwise.functions.literals import constant
 from stallwise.operators.frames import literal_frame
 from stallwise.sources.scratch import materialise
 
@@ -42,7 +42,7 @@ def k_means(rows: DataFrame, k: int, unsettled: float = 0.005, max_passes: int =
 
     distance = F.sqrt(F.greatest(F.get(_squared_distances(means), "group"), F.lit(0.0)))
     members = rows.withColumn("group", _nearest(dividers)).withColumns(
-        {"group_size": F.get(_constant(sizes, "array<bigint>"), "group"), "distance": distance}
+        {"group_size": F.get(constant(sizes, "array<bigint>"), "group"), "distance": distance}
     )
     coordinates = [(group, *coordinate) for group, mean in enumerate(means) for coordinate in mean.items()]
     return members, literal_frame(rows.sparkSession, coordinates, "group int, axis string, value double")
@@ -86,15 +86,11 @@ def _nearest(centres: Centres) -> Column:
 def _squared_distances(centres: Centres) -> Column:
     """From ``point`` to each centre. Starting from the centres' lengths, only the point's own axes are visited."""
     axes = {axis for centre in centres for axis in centre}
-    along = _constant({axis: [centre.get(axis) for centre in centres] for axis in axes}, "map<string, array<double>>")
-    lengths = _constant([sum(value * value for value in centre.values()) for centre in centres], "array<double>")
+    along = constant({axis: [centre.get(axis) for centre in centres] for axis in axes}, "map<string, array<double>>")
+    lengths = constant([sum(value * value for value in centre.values()) for centre in centres], "array<double>")
 
     def add_axis(sums: Column, entry: Column) -> Column:
         own, others = entry["value"], F.coalesce(along[entry["axis"]], F.array())
         return F.zip_with(sums, others, lambda total, other: total + own * (own - 2 * F.zeroifnull(other)))
 
     return F.aggregate("point", lengths, add_axis)
-
-
-def _constant(value: list | dict, data_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -1,11 +1,13 @@
 """Exact ranks, medians and quantiles for groups of any size.
 
-Spark's ``median``, ``percentile`` and ``rank`` bring a whole group to one task. Here every statistic
-is read off a *ladder*: a group's distinct values in order, each with the number of values below it.
-That number is a running sum, and a running sum can be taken in slices.
+Spark's ``median``, ``percentile`` and ``rank`` bring a whole group to one task. That is done here
+only when a count has shown that every group is small. Otherwise the answers are read off a *ladder*:
+each group's distinct values in order, with the number of values below each. That number is a running
+sum, which can be taken in range-partitioned slices and then offset by the slices' totals.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,122 +15,134 @@ from pyspark.sql import functions as F
 from stallwise.operators.joins import join_null_safe
 from stallwise.sources.scratch import materialise
 
-MAX_ROWS_PER_TASK = 200_000
+MAX_ROWS_PER_TASK = 100_000
 MAX_BROADCAST_GROUPS = 100_000
 
+# A sketch that is off by at most 0.1% of the places brackets a quantile by 0.5% on either side. From
+# 1,000 values on, that leaves at least four places to spare.
+_SKETCH_ACCURACY, _BRACKET_MARGIN, _BRACKET_MIN_VALUES = 1000, 0.005, 1000
 
-class RankedGroups:
-    """Rows grouped by ``keys``, with null as a key of its own.
-
-    The rows are computed once, on construction, and their groups measured: that decides whether
-    ladders are built in slices and whether per-group results are small enough to broadcast.
-    """
-
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self.rows = materialise(rows)
-        self.keys = list(keys)
-        self._group_count, largest = self.rows.groupBy(*keys).count().agg(F.count("*"), F.max("count")).first()
-        self._needs_slices = (largest or 0) > MAX_ROWS_PER_TASK
-
-    def ladder(self, *measures: str) -> DataFrame:
-        """One row per group, ``measure`` and distinct ``value``, null included.
-
-        ``ties`` counts the rows with the value, ``below`` those with a smaller one, and ``size`` the
-        group's non-null values. Several measures are widened to a common type.
-        """
-        pairs = ", ".join(f"'{measure}'" for measure in measures), ", ".join(f"`{measure}`" for measure in measures)
-        values = self.rows.selectExpr(
-            *self.keys, "inline(arrays_zip(array({}), array({}))) AS (measure, value)".format(*pairs)
-        )
-        series = [*self.keys, "measure"]
-        if self._needs_slices:
-            return _climb_in_slices(_tally(values), series)
-        # Every group fits a task, so one shuffle serves the tally, the running sum and the summary.
-        return _climb(_tally(values.repartition(*self.keys)), series, "value")
-
-    def summarise(self, measures: Sequence[str], **statistics: Column) -> DataFrame:
-        """One row per group with the named statistics, each made by :func:`quantile` or its siblings."""
-        named = [statistic.alias(name) for name, statistic in statistics.items()]
-        return self.ladder(*measures).groupBy(*self.keys).agg(*named)
-
-    def attach(self, measures: Sequence[str], **statistics: Column) -> DataFrame:
-        """The rows, each with its group's statistics beside it."""
-        summary = self.summarise(measures, **statistics)
-        if self._group_count <= MAX_BROADCAST_GROUPS:
-            summary = F.broadcast(summary)
-        return join_null_safe(self.rows, summary, self.keys)
-
-
-def row_count(measure: str) -> Column:
-    """The number of rows in the group, whether or not they have the measure."""
-    return F.expr(f"sum(ties) FILTER (WHERE measure = '{measure}')")
 
+class Probe(NamedTuple):
+    """A place in the order of a numeric column: 0 is its least value, 0.5 the median, 1 the greatest.
 
-def value_count(measure: str) -> Column:
-    """The number of the group's non-null values."""
-    return F.expr(f"max(size) FILTER (WHERE measure = '{measure}')")
-
-
-def value_at(measure: str, position: str) -> Column:
-    """The value at a position among the group's ascending values, counted from 0 and given as SQL over ``size``."""
-    return F.expr(f"double(max(value) FILTER (WHERE measure = '{measure}' AND below <= {position}))")
-
-
-def quantile(measure: str, fraction: float) -> Column:
-    """The exact quantile, interpolated linearly between the two values around it."""
-    position = f"{fraction}D * (size - 1)"
-    lower, upper = value_at(measure, f"floor({position})"), value_at(measure, f"ceil({position})")
-    weight = (value_count(measure) - 1) * fraction % 1
-    return lower * (1 - weight) + upper * weight
-
+    A probe's result is a struct. ``size`` counts the group's non-null values, ``position`` is the place
+    counted from 0, ``at`` is the value at the whole place just below, and ``before`` and ``after`` are
+    that value's neighbours.
+    """
 
-def median(measure: str) -> Column:
-    """The exact median; the mean of the middle two values if their number is even."""
-    return (value_at(measure, "(size - 1) DIV 2") + value_at(measure, "size DIV 2")) / 2
+    column: str
+    fraction: float = 0.5
 
 
-def middle_values(measure: str) -> Column:
-    """What :func:`median_of_others` needs to know about the group."""
-    positions = {"low": "size DIV 2 - 1", "low_next": "size DIV 2", "high": "(size - 1) DIV 2"}
-    positions["high_next"] = "(size + 1) DIV 2"
-    middle = [value_at(measure, position).alias(name) for name, position in positions.items()]
-    return F.struct(value_count(measure).alias("size"), *middle)
+def quantile(probe: str) -> Column:
+    """The value at a probe's position, interpolated linearly between the two values around it."""
+    weight = f"{probe}.position % 1"
+    return F.expr(f"IF({weight} = 0, {probe}.at, {probe}.at * (1 - {weight}) + {probe}.after * ({weight}))")
 
 
-def median_of_others(own: str, middle: str) -> Column:
-    """The group's median without the row's ``own`` value, from its :func:`middle_values`.
+def median_of_others(own: str, probe: str) -> Column:
+    """The group's median without the row's ``own`` value, from a probe of the median.
 
-    Taking a value out moves everything above it down one place, so each of the two middle places is
-    then held either by the value that was there or by its successor.
+    Taking a value out moves all above it down one place, so the three middle values are enough.
     """
-    return F.expr(f"""
-        CASE
-          WHEN {own} IS NULL THEN ({middle}.high + {middle}.low_next) / 2
-          WHEN {middle}.size > 1 THEN (
-            IF({own} > {middle}.low, {middle}.low, {middle}.low_next)
-            + IF({own} > {middle}.high, {middle}.high, {middle}.high_next)) / 2
-        END""")
-
+    lower, upper = f"IF({own} < {probe}.at, {probe}.at, {probe}.before)", f"IF({own} > {probe}.at, {probe}.at, {probe}.after)"
+    without_own = F.expr(f"IF({probe}.size % 2 = 0, {upper}, ({lower} + {upper}) / 2)")
+    return F.when(F.isnull(own), quantile(probe)).otherwise(without_own)
 
-def _tally(values: DataFrame) -> DataFrame:
-    return values.groupBy(*values.columns).agg(F.count("*").alias("ties"), F.count("value").alias("filled"))
 
+class RankedGroups:
+    """Rows grouped by ``keys``, with null as a key of its own. The rows are computed and counted on construction."""
 
-def _climb(steps: DataFrame, series: Sequence[str], order: str) -> DataFrame:
-    ascending = Window.partitionBy(*series).orderBy(F.asc_nulls_last(order))
-    so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counts = {"below": F.sum("ties").over(so_far) - F.col("ties"), "size": F.sum("filled").over(whole)}
-    return steps.withColumns(counts).drop("filled")
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._rows, self._keys = materialise(rows), list(keys)
+        group_count, largest = self._rows.groupBy(*keys).count().selectExpr("count(*)", "nvl(max(count), 0)").first()
+        self._groups_are_small = largest <= MAX_ROWS_PER_TASK
+        self._groups_are_few = group_count <= MAX_BROADCAST_GROUPS
+
+    def summarise(self, **probes: Probe) -> DataFrame:
+        """One row per group: its keys, its number of rows ``group_rows``, and each probe's result by name."""
+        if self._groups_are_small:
+            return _probe_whole_groups(self._rows, self._keys, probes)
+        return _probe_ladders(self._rows, self._keys, probes)
+
+    def attach(self, ranked_by: str | None = None, **probes: Probe) -> DataFrame:
+        """The rows, each with its group's :meth:`summarise` beside it.
+
+        With ``ranked_by``, rows in which that column is null are left out. The others are told how many
+        rows of their group are ``below`` them in it, and how many ``ties`` they have, themselves included.
+        """
+        rows = self._ranked(ranked_by) if ranked_by else self._rows
+        summary = self.summarise(**probes)
+        return join_null_safe(rows, F.broadcast(summary) if self._groups_are_few else summary, self._keys)
+
+    def _ranked(self, column: str) -> DataFrame:
+        rows = self._rows.where(F.isnotnull(column))
+        if self._groups_are_small:
+            ascending = Window.partitionBy(*self._keys).orderBy(column)
+            below = F.rank().over(ascending) - 1
+            return rows.withColumns({"below": below.cast("bigint"), "ties": F.count("*").over(ascending) - below})
+        return join_null_safe(rows, _ladder(rows, self._keys, column).drop("size"), [*self._keys, column])
+
+
+def _probe_whole_groups(rows: DataFrame, keys: Sequence[str], probes: Mapping[str, Probe]) -> DataFrame:
+    lists = [F.expr(f"sort_array(collect_list(double(`{probe.column}`))) AS {name}") for name, probe in probes.items()]
+    results = [_probe_result(name, probe, f"size({name})", f"get({name}, int({{}}))") for name, probe in probes.items()]
+    return rows.groupBy(*keys).agg(F.expr("count(*) AS group_rows"), *lists).selectExpr(*keys, "group_rows", *results)
+
+
+def _probe_ladders(rows: DataFrame, keys: Sequence[str], probes: Mapping[str, Probe]) -> DataFrame:
+    # Of a value far from a probe only the side matters. Such values become minus or plus infinity and
+    # are merely counted, so about 1% of a large group is shuffled and sorted.
+    brackets, narrowed = [], []
+    for name, (column, fraction) in probes.items():
+        value, ends = f"double(`{column}`)", (max(fraction - _BRACKET_MARGIN, 0), min(fraction + _BRACKET_MARGIN, 1))
+        bracket = f"percentile_approx({value}, array{ends}, {_SKETCH_ACCURACY})"
+        brackets.append(F.expr(f"IF(count({value}) >= {_BRACKET_MIN_VALUES}, {bracket}, NULL) AS _{name}"))
+        narrowed.append(f"""('{name}' AS probe, CASE
+            WHEN {value} < _{name}[0] THEN double('-inf') WHEN {value} > _{name}[1] THEN double('inf') ELSE {value}
+        END AS value)""")
+    groups = materialise(rows.groupBy(*keys).agg(F.expr("count(*) AS group_rows"), *brackets))
+    values = join_null_safe(rows, groups, keys).selectExpr(*keys, f"inline(array({', '.join(narrowed)}))")
+    steps = _ladder(values.where("value IS NOT NULL"), [*keys, "probe"], "value")
+
+    # Joining by union keeps the groups that have no value at all.
+    results = []
+    for name, probe in probes.items():
+        size = f"nvl(max(size) FILTER (WHERE probe = '{name}'), 0)"
+        value_at = f"max(value) FILTER (WHERE probe = '{name}' AND {{}} BETWEEN below AND below + ties - 1)"
+        results.append(F.expr(_probe_result(name, probe, size, value_at, size_in_lookup="size")))
+    everything = steps.unionByName(groups.select(*keys, "group_rows"), allowMissingColumns=True)
+    return everything.groupBy(*keys).agg(F.expr("max(group_rows) AS group_rows"), *results)
+
+
+def _probe_result(name: str, probe: Probe, size: str, value_at: str, size_in_lookup: str | None = None) -> str:
+    """SQL for a probe's struct, from SQL for the group's size and a template for its value at a place."""
+    place = f"floor({probe.fraction}D * ({size_in_lookup or size} - 1))"
+    return f"""(
+        bigint({size}) AS size, {probe.fraction}D * ({size} - 1) AS position, {value_at.format(place)} AS at,
+        {value_at.format(f"{place} - 1")} AS before, {value_at.format(f"{place} + 1")} AS after) AS {name}"""
+
+
+def _ladder(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """One row per group and distinct value: its ``ties``, the rows ``below`` it, and the group's ``size``."""
+    tallies = rows.groupBy(*keys, value).agg(F.expr("count(*) AS ties"))
+    # Range boundaries come from a sample, so the slices are written down before they are used twice.
+    sliced = materialise(tallies.repartitionByRange(*keys, value).withColumn("slice", F.spark_partition_id()))
+    in_slice = [*keys, "slice"]
+    starts = (
+        sliced.groupBy(*in_slice)
+        .agg(F.expr("sum(ties) AS ties"))
+        .select(
+            *in_slice,
+            _ties_before(keys, "slice").alias("start"),
+            F.sum("ties").over(Window.partitionBy(*keys)).alias("size"),
+        )
+    )
+    below = F.col("start") + _ties_before(in_slice, value)
+    return join_null_safe(sliced, materialise(starts), in_slice).select(*keys, value, "ties", below.alias("below"), "size")
 
 
-def _climb_in_slices(tallies: DataFrame, series: Sequence[str]) -> DataFrame:
-    # Range boundaries come from a sample, so the slices are written down before they are used twice.
-    by_range = tallies.repartitionByRange(*series, F.asc_nulls_last("value"))
-    sliced = materialise(by_range.withColumn("slice", F.spark_partition_id()))
-    in_slice = [*series, "slice"]
-    totals = sliced.groupBy(*in_slice).agg(F.sum("ties").alias("ties"), F.sum("filled").alias("filled"))
-    starts = _climb(totals, series, "slice").select(*in_slice, F.col("below").alias("start"), "size")
-    within = _climb(sliced, in_slice, "value").drop("size")
-    placed = join_null_safe(within, materialise(starts), in_slice)
-    return placed.withColumn("below", F.col("start") + F.col("below")).drop("slice", "start")
+def _ties_before(keys: Sequence[str], order: str) -> Column:
+    earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.zeroifnull(F.sum("ties").over(earlier))

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 
 from stallwise.forecast import categories
 from stallwise.ingest.loader import Export, load_export
-from stallwise.models.catalog import LAYERS, MODELS, Tables
+from stallwise.models.catalog import LAYERS, MODELS, WEEKLY_MART, Tables
 from stallwise.plans.build import build_warehouse
 from stallwise.sources.warehouse import Warehouse
 
@@ -48,7 +48,7 @@ def refresh(
     stages = {
         "load": lambda: _load(export, warehouse),
         "build": lambda: _build(warehouse, LAYERS[:-1] if stop_before_marts else LAYERS),
-        "train": lambda: categories.train(warehouse.read(categories.WEEKLY_MART), warehouse),
+        "train": lambda: categories.train(warehouse.read(WEEKLY_MART), warehouse),
         "publish": lambda: categories.publish_views(warehouse),
     }
     for stage, run in stages.items():
@@ -70,7 +70,7 @@ def attach(warehouse: Warehouse) -> None:
     for name, model in MODELS.items():
         if model.layer == "staging" and set(model.inputs) <= set(stored):
             tables.publish_view(name)
-    if {categories.MODEL_TABLE, categories.WEEKLY_MART} <= set(stored):
+    if {categories.MODEL_TABLE, WEEKLY_MART} <= set(stored):
         categories.publish_views(warehouse)
 
 

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.forecast.categories import OUTLOOK_SCHEMA, OUTLOOK_VIEW
-from stallwise.ingest.archive import newest_export
+from stallwise.ingest.archive import Archive
 from stallwise.models.catalog import Tables, open_tables
 from stallwise.operators.frames import empty_frame
 from stallwise.plans.build import build_warehouse
@@ -35,7 +35,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     An export that is rejected gives no rows. Archived files do not change, so retries do not wait.
     """
     try:
-        with newest_export(read_table(spark, data_dir, "export_records")) as export:
+        with Archive(read_table(spark, data_dir, "export_records")).newest() as export:
             refresh(export, Warehouse(spark, warehouse_dir), retry_delay=0)
     except RejectedData as fault:
         log.error("the export was rejected: %s", fault)
@@ -50,7 +50,7 @@ def daily_refresh_restart(spark: SparkSession, data_dir: str, warehouse_dir: str
     """
     warehouse = Warehouse(spark, warehouse_dir)
     try:
-        with newest_export(read_table(spark, data_dir, "export_records")) as export:
+        with Archive(read_table(spark, data_dir, "export_records")).newest() as export:
             refresh(export, warehouse, retry_delay=0, stop_before_marts=True)
             refresh(export, Warehouse(spark, warehouse.root.path), retry_delay=0)
     except RejectedData as fault:

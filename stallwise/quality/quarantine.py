@@ -3,23 +3,35 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.operators.checks import repeated_keys
-from stallwise.operators.joins import join_reduced
+from stallwise.operators.checks import offending_values, relationship, repeated_keys
+from stallwise.operators.frames import stack
+from stallwise.operators.joins import join_null_safe
+from stallwise.session import side_by_side
+from stallwise.sources.scratch import materialise
 from stallwise.sources.warehouse import Warehouse
 
 CLEAN_TABLE, QUARANTINE_TABLE = "order_items_clean", "order_items_quarantine"
 
+_ITEM_KEY = ("order_id", "order_item_id")
+
 
 def judge_items(items: DataFrame, orders: DataFrame, sellers: DataFrame, products: DataFrame) -> DataFrame:
-    """Each distinct raw item with its number of ``copies`` and the first ``reason`` to reject it, if any."""
-    distinct = items.groupBy(*items.columns).agg(F.count("*").alias("copies"))
-    item_key = ["order_id", "order_item_id"]
-    conflicts = repeated_keys(distinct, *item_key)
-    flagged = join_reduced(distinct, conflicts, item_key, "left")
-    for parents, key in ((orders, "order_id"), (sellers, "seller_id"), (products, "product_id")):
-        # Unknown keys are usually few, and then Spark broadcasts them instead of shuffling the items again.
-        unknown = items.select(key).distinct().join(parents.select(key).distinct(), key, "left_anti")
-        flagged = join_reduced(flagged, unknown.selectExpr(key, f"true AS unknown_{key}"), [key], "left")
+    """Each distinct raw item with its number of ``copies`` and the first ``reason`` to reject it, if any.
+
+    Repeated and unknown keys are first found from the key columns alone. They are usually few enough
+    for Spark to broadcast, and then the sound items are never shuffled.
+    """
+    parents = {"order_id": orders, "seller_id": sellers, "product_id": products}
+    orphans = offending_values({"items": items, **parents}, [relationship("items", key, key) for key in parents])
+    repeated, unknown = side_by_side(items.sparkSession, materialise, [repeated_keys(items, *_ITEM_KEY), orphans])
+
+    lone = join_null_safe(items, repeated, _ITEM_KEY, "left_anti").selectExpr("*", "1L AS copies")
+    rivals = join_null_safe(items, repeated, _ITEM_KEY, "left_semi")
+    merged = materialise(rivals.groupBy(*items.columns).agg(F.count("*").alias("copies")))
+    distinct = stack([lone, join_null_safe(merged, repeated_keys(merged, *_ITEM_KEY), _ITEM_KEY, "left")])
+    for key in parents:
+        strays = unknown.where(f"column_name = '{key}'").selectExpr(f"value AS {key}", f"true AS unknown_{key}")
+        distinct = distinct.join(strays, key, "left")
     reason = """CASE
         WHEN order_id IS NULL OR order_item_id IS NULL THEN 'null_key'
         WHEN n > 1 THEN 'conflicting_key'
@@ -28,7 +40,7 @@ def judge_items(items: DataFrame, orders: DataFrame, sellers: DataFrame, product
         WHEN seller_id IS NULL OR unknown_seller_id THEN 'unknown_seller'
         WHEN unknown_product_id THEN 'unknown_product'
     END AS reason"""
-    return flagged.selectExpr(*distinct.columns, reason)
+    return distinct.selectExpr(*merged.columns, reason)
 
 
 def store_verdicts(judged: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -45,7 +45,7 @@ class CsvReader:
                 "_metadata.file_block_start AS split_start",
             )
             .where(f"split_start > 0 OR line_id % {_IDS_PER_TASK} > 0")
-            .withColumn("toggles", has_odd_quotes(F.col("record_text")).cast("int"))
+            .withColumn("toggles", has_odd_quotes("record_text").cast("int"))
         )
         if lines.where("toggles = 1").isEmpty():
             return lines.select("record_text")

@@ -1,11 +1,14 @@
 """Loading exports continuously. Unlike the batch loader, this keeps every export and stops for no bad record."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.ingest.audit import QUARANTINE_COLUMNS
 from stallwise.ingest.records import decode
 from stallwise.operators.frames import stack
+from stallwise.session import side_by_side
 from stallwise.sources.schemas import SOURCE_TABLES
 from stallwise.sources.warehouse import Draft, Warehouse
 from stallwise.streaming.runner import Stream
@@ -17,24 +20,26 @@ _HISTORY = {f"history_{table}": (*columns, *_ORIGIN, "null_fields") for table, c
 
 
 def export_history(records: DataFrame, warehouse: Warehouse) -> Stream:
-    """Append good records, typed, to ``history_<table>``, and bad ones with their text to the quarantine.
-
-    A batch is decoded and written to all the tables in one pass, without a shuffle.
-    """
-    tables = {**_HISTORY, HEADERS_TABLE: (*_ORIGIN, "record_text"), QUARANTINE_TABLE: QUARANTINE_COLUMNS}
-    destination = F.expr(f"""CASE
-        WHEN record_no = 0 THEN '{HEADERS_TABLE}'
-        WHEN reason IS NOT NULL THEN '{QUARANTINE_TABLE}'
-        ELSE 'history_' || source_table
-    END""")
+    """Append good records, typed, to ``history_<table>``, bad ones to the quarantine, and headers to their own table."""
 
-    def draft_batch(batch: DataFrame) -> list[Draft]:
-        rows = decode(batch).selectExpr(
+    def draft_table(batch: DataFrame, table: str) -> list[Draft]:
+        history = f"history_{table}"
+        rows = decode(batch.where(f"source_table = '{table}'"), table).selectExpr(
             "* EXCEPT (fields, record_text)",
             "size(fields) - size(array_remove(fields, '')) AS null_fields",
             "IF(record_no = 0 OR reason IS NOT NULL, record_text, NULL) AS record_text",
         )
-        return [draft.appending() for draft in warehouse.draft_split(rows, destination, tables)]
+        destination = F.expr(f"IF(record_no = 0, '{HEADERS_TABLE}', IF(reason IS NULL, '{history}', '{QUARANTINE_TABLE}'))")
+        tables = {history: _HISTORY[history], HEADERS_TABLE: (*_ORIGIN, "record_text"), QUARANTINE_TABLE: QUARANTINE_COLUMNS}
+        return warehouse.draft_split(rows, destination, tables)
+
+    def draft_batch(batch: DataFrame) -> list[Draft]:
+        batch.persist()
+        try:
+            per_table = side_by_side(warehouse.spark, partial(draft_table, batch), list(SOURCE_TABLES))
+        finally:
+            batch.unpersist()
+        return [draft.appending() for drafts in per_table for draft in drafts]
 
     return Stream("export_history", records, warehouse, draft_batch)
 

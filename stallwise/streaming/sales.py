@@ -57,10 +57,10 @@ def weekly_category_sales(items: DataFrame, orders: DataFrame, products: DataFra
     """Keep the weekly category sales, given staged orders and the product dimension."""
 
     def draft_batch(batch: DataFrame) -> list[Draft]:
-        sales = marts.weekly_sales(batch.join(orders, "order_id"), products)
+        sales = marts.weekly_sales(core.categorised_sales(batch, orders, products))
         return _draft_sales_totals(warehouse, WEEKLY_TABLE, sales, ["week_start", "product_category"], "week_start")
 
-    feed = items.selectExpr("order_id", "product_id", "price AS item_revenue")
+    feed = staging.order_items(items).select("order_id", "product_id", "item_price")
     return Stream(WEEKLY_TABLE, feed, warehouse, draft_batch)
 
 
