@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stallwise.functions.numbers import great_circle_km
 from stallwise.models.marts import is_delivered
-from stallwise.operators.ranking import Probe, RankedGroups, quantile
+from stallwise.operators.ranking import Quantile, RankedGroups
 from stallwise.sources.scratch import materialise
 
 BAND_KM = 250
@@ -16,12 +16,10 @@ def locate_prefixes(geolocation: DataFrame) -> DataFrame:
     points = geolocation.selectExpr(
         "geolocation_zip_code_prefix AS zip_code_prefix", "geolocation_lat AS lat", "geolocation_lng AS lng"
     ).where("zip_code_prefix IS NOT NULL AND lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180")
-    prefixes = RankedGroups(points.distinct(), ["zip_code_prefix"])
-    return prefixes.summarise(middle_lat=Probe("lat"), middle_lng=Probe("lng")).select(
-        "zip_code_prefix",
-        F.expr("group_rows AS point_count"),
-        quantile("middle_lat").alias("lat"),
-        quantile("middle_lng").alias("lng"),
+    lat, lng = Quantile("lat"), Quantile("lng")
+    prefixes = RankedGroups(points.distinct(), ["zip_code_prefix"]).summarise(lat, lng)
+    return prefixes.select(
+        "zip_code_prefix", F.col("group_rows").alias("point_count"), lat.value().alias("lat"), lng.value().alias("lng")
     )
 
 
@@ -32,7 +30,7 @@ def deliveries_by_distance(
     locations = materialise(locations)
 
     def located(parties: DataFrame, role: str, key: str) -> DataFrame:
-        placed = parties.withColumnRenamed(f"{role}_zip_code_prefix", "zip_code_prefix").join(locations, "zip_code_prefix")
+        placed = parties.join(locations, F.col(f"{role}_zip_code_prefix") == F.col("zip_code_prefix"))
         return placed.selectExpr(f"{role}_id AS {key}", f"lat AS {role}_lat", f"lng AS {role}_lng")
 
     distance = great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng")

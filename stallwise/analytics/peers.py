@@ -11,7 +11,7 @@ from stallwise.models.core import category_precedence, category_revenue
 from stallwise.models.marts import PEER_GROUP
 from stallwise.operators.clustering import k_means
 from stallwise.operators.groups import share_within
-from stallwise.operators.ranking import Probe, RankedGroups, median_of_others, quantile
+from stallwise.operators.ranking import Quantile, RankedGroups
 from stallwise.sources.warehouse import Warehouse
 
 PEER_GROUP_COUNT = 12
@@ -23,14 +23,15 @@ _IDENTITY = ("merchant_id", "month_start", "primary_category")
 def standing(months: DataFrame) -> DataFrame:
     """Each merchant-month's rank and percentile by sales among its peers, with the group's quartiles."""
     peers = RankedGroups(months.where("gmv IS NOT NULL").select(*_IDENTITY, "gmv"), PEER_GROUP)
-    return peers.attach(ranked_by="gmv", low=Probe("gmv", 0.25), high=Probe("gmv", 0.75)).select(
+    lower_quartile, upper_quartile = Quantile("gmv", 0.25), Quantile("gmv", 0.75)
+    return peers.attach(lower_quartile, upper_quartile, ranked_by="gmv").select(
         *_IDENTITY,
         "gmv",
         F.expr("group_rows AS peer_count"),
         F.expr("group_rows - below - ties + 1 AS gmv_rank"),
         F.expr("below / greatest(group_rows - 1, 1) AS gmv_percentile"),
-        quantile("low").alias("peer_p25_gmv"),
-        quantile("high").alias("peer_p75_gmv"),
+        lower_quartile.value().alias("peer_p25_gmv"),
+        upper_quartile.value().alias("peer_p75_gmv"),
     )
 
 
@@ -41,12 +42,13 @@ def service_against_others(months: DataFrame) -> DataFrame:
     """
     measures = ["avg_review_score", "avg_delivery_days"]
     peers = RankedGroups(months.select(*_IDENTITY, *measures), PEER_GROUP)
-    return peers.attach(scores=Probe("avg_review_score"), days=Probe("avg_delivery_days")).select(
+    score, days = map(Quantile, measures)
+    return peers.attach(score, days).select(
         *_IDENTITY,
         *measures,
         F.expr("group_rows - 1 AS other_merchants"),
-        median_of_others("avg_review_score", "scores").alias("others_median_review_score"),
-        median_of_others("avg_delivery_days", "days").alias("others_median_delivery_days"),
+        score.median_of_others().alias("others_median_review_score"),
+        days.median_of_others().alias("others_median_delivery_days"),
     )
 
 
@@ -59,11 +61,12 @@ def growth_against_peers(months: DataFrame) -> DataFrame:
         .select(*_IDENTITY, "gmv", F.when(follows_on, F.lag("gmv").over(in_time)).alias("previous_gmv"))
         .withColumn("growth", F.when(F.col("previous_gmv") > 0, relative_gap("gmv", "previous_gmv")))
     )
-    probed = RankedGroups(grown, PEER_GROUP).attach(middle=Probe("growth"))
-    return probed.select(
+    median = Quantile("growth")
+    with_peers = RankedGroups(grown, PEER_GROUP).attach(median)
+    return with_peers.select(
         *grown.columns,
-        snap_to_zero(quantile("middle")).alias("peer_median_growth"),
-        F.expr("middle.size AS peers_with_growth"),
+        snap_to_zero(median.value()).alias("peer_median_growth"),
+        median.size().alias("peers_with_growth"),
     )
 
 

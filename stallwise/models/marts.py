@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stallwise.functions.dates import month_start, week_start
 from stallwise.functions.numbers import ratio, relative_gap
 from stallwise.operators.groups import share_within
-from stallwise.operators.ranking import Probe, RankedGroups, quantile
+from stallwise.operators.ranking import Quantile, RankedGroups
 
 # The 85 full weeks, Monday to Sunday, in which trade is dense enough to train a forecast.
 TRAINING_START, TRAINING_END = date(2017, 1, 2), date(2018, 8, 19)
@@ -61,15 +61,18 @@ def merchant_months(sales: DataFrame, merchants: DataFrame) -> DataFrame:
 
 def benchmark_against_peers(months: DataFrame) -> DataFrame:
     """Set each merchant-month against the exact medians of its category and month, itself included."""
-    probed = RankedGroups(months, PEER_GROUP).attach(middle_gmv=Probe("gmv"), middle_aov=Probe("avg_order_value"))
-    median_gmv, median_aov = quantile("middle_gmv"), quantile("middle_aov")
-    return probed.select(
+    median_gmv, median_aov = Quantile("gmv"), Quantile("avg_order_value")
+    with_peers = RankedGroups(months, PEER_GROUP).attach(median_gmv, median_aov)
+    return with_peers.select(
         *months.columns,
-        median_gmv.alias("category_median_gmv"),
-        median_aov.alias("category_median_aov"),
+        median_gmv.value().alias("category_median_gmv"),
+        median_aov.value().alias("category_median_aov"),
         F.col("group_rows").alias("category_peer_count"),
-        relative_gap("gmv", median_gmv).alias("gmv_vs_median_pct"),
-        relative_gap("avg_order_value", median_aov).alias("aov_vs_median_pct"),
+    ).withColumns(
+        {
+            "gmv_vs_median_pct": relative_gap("gmv", "category_median_gmv"),
+            "aov_vs_median_pct": relative_gap("avg_order_value", "category_median_aov"),
+        }
     )
 
 

@@ -6,12 +6,13 @@ each group's distinct values in order, with the number of values below each. Tha
 sum, which can be taken in range-partitioned slices and then offset by the slices' totals.
 """
 
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stallwise.operators.frames import stack
 from stallwise.operators.joins import join_null_safe
 from stallwise.sources.scratch import materialise
 
@@ -23,32 +24,42 @@ MAX_BROADCAST_GROUPS = 100_000
 _SKETCH_ACCURACY, _BRACKET_MARGIN, _BRACKET_MIN_VALUES = 1000, 0.005, 1000
 
 
-class Probe(NamedTuple):
+@dataclass(frozen=True)
+class Quantile:
     """A place in the order of a numeric column: 0 is its least value, 0.5 the median, 1 the greatest.
 
-    A probe's result is a struct. ``size`` counts the group's non-null values, ``position`` is the place
-    counted from 0, ``at`` is the value at the whole place just below, and ``before`` and ``after`` are
-    that value's neighbours.
+    :class:`RankedGroups` looks it up in every group and puts what it finds in the struct column
+    ``name``: the group's ``size`` in non-null values, the value ``at`` the whole place just below,
+    and its neighbours ``before`` and ``after``. The methods are expressions over that column.
     """
 
     column: str
     fraction: float = 0.5
 
+    @property
+    def name(self) -> str:
+        """The column that holds the findings."""
+        return f"_{self.column}_{self.fraction}".replace(".", "_").replace("-", "_")
 
-def quantile(probe: str) -> Column:
-    """The value at a probe's position, interpolated linearly between the two values around it."""
-    weight = f"{probe}.position % 1"
-    return F.expr(f"IF({weight} = 0, {probe}.at, {probe}.at * (1 - {weight}) + {probe}.after * ({weight}))")
+    def size(self) -> Column:
+        """The number of non-null values in the group."""
+        return F.col(f"{self.name}.size")
 
+    def value(self) -> Column:
+        """The quantile, interpolated linearly between the two values around it; null without values."""
+        at, after = f"{self.name}.at", f"{self.name}.after"
+        weight = f"({self.fraction}D * ({self.name}.size - 1) % 1)"
+        return F.expr(f"IF({weight} = 0, {at}, {at} * (1 - {weight}) + {after} * {weight})")
 
-def median_of_others(own: str, probe: str) -> Column:
-    """The group's median without the row's ``own`` value, from a probe of the median.
+    def median_of_others(self) -> Column:
+        """For a median: that of the group without the row's own value.
 
-    Taking a value out moves all above it down one place, so the three middle values are enough.
-    """
-    lower, upper = f"IF({own} < {probe}.at, {probe}.at, {probe}.before)", f"IF({own} > {probe}.at, {probe}.at, {probe}.after)"
-    without_own = F.expr(f"IF({probe}.size % 2 = 0, {upper}, ({lower} + {upper}) / 2)")
-    return F.when(F.isnull(own), quantile(probe)).otherwise(without_own)
+        Taking a value out moves all above it down one place, so the three middle values are enough.
+        """
+        before, at, after = (F.col(f"{self.name}.{field}") for field in ("before", "at", "after"))
+        own = F.col(self.column)
+        lower, upper = F.when(own < at, at).otherwise(before), F.when(own > at, at).otherwise(after)
+        return F.when(own.isNull(), self.value()).when(self.size() % 2 == 0, upper).otherwise((lower + upper) / 2)
 
 
 class RankedGroups:
@@ -56,24 +67,24 @@ class RankedGroups:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._rows, self._keys = materialise(rows), list(keys)
-        group_count, largest = self._rows.groupBy(*keys).count().selectExpr("count(*)", "nvl(max(count), 0)").first()
+        sizes = self._rows.groupBy(*keys).count()
+        group_count, largest = sizes.selectExpr("count(*)", "coalesce(max(count), 0)").first()
         self._groups_are_small = largest <= MAX_ROWS_PER_TASK
         self._groups_are_few = group_count <= MAX_BROADCAST_GROUPS
 
-    def summarise(self, **probes: Probe) -> DataFrame:
-        """One row per group: its keys, its number of rows ``group_rows``, and each probe's result by name."""
-        if self._groups_are_small:
-            return _probe_whole_groups(self._rows, self._keys, probes)
-        return _probe_ladders(self._rows, self._keys, probes)
+    def summarise(self, *quantiles: Quantile) -> DataFrame:
+        """One row per group: its keys, its number of rows ``group_rows``, and the findings for each quantile."""
+        look_up = _look_up_in_lists if self._groups_are_small else _look_up_on_ladders
+        return look_up(self._rows, self._keys, quantiles)
 
-    def attach(self, ranked_by: str | None = None, **probes: Probe) -> DataFrame:
+    def attach(self, *quantiles: Quantile, ranked_by: str | None = None) -> DataFrame:
         """The rows, each with its group's :meth:`summarise` beside it.
 
         With ``ranked_by``, rows in which that column is null are left out. The others are told how many
         rows of their group are ``below`` them in it, and how many ``ties`` they have, themselves included.
         """
         rows = self._ranked(ranked_by) if ranked_by else self._rows
-        summary = self.summarise(**probes)
+        summary = self.summarise(*quantiles)
         return join_null_safe(rows, F.broadcast(summary) if self._groups_are_few else summary, self._keys)
 
     def _ranked(self, column: str) -> DataFrame:
@@ -85,62 +96,72 @@ class RankedGroups:
         return join_null_safe(rows, _ladder(rows, self._keys, column).drop("size"), [*self._keys, column])
 
 
-def _probe_whole_groups(rows: DataFrame, keys: Sequence[str], probes: Mapping[str, Probe]) -> DataFrame:
-    lists = [F.expr(f"sort_array(collect_list(double(`{probe.column}`))) AS {name}") for name, probe in probes.items()]
-    results = [_probe_result(name, probe, f"size({name})", f"get({name}, int({{}}))") for name, probe in probes.items()]
-    return rows.groupBy(*keys).agg(F.expr("count(*) AS group_rows"), *lists).selectExpr(*keys, "group_rows", *results)
+def _look_up_in_lists(rows: DataFrame, keys: Sequence[str], quantiles: Sequence[Quantile]) -> DataFrame:
+    """For small groups: sort each group's values in a list."""
+
+    def findings(quantile: Quantile) -> Column:
+        values = f"`{quantile.column}`"
+        place = f"int({quantile.fraction}D * (size({values}) - 1))"
+        return _findings(quantile, f"size({values})", lambda step: f"get({values}, {place} + {step})")
+
+    columns = dict.fromkeys(quantile.column for quantile in quantiles)
+    lists = [F.expr(f"sort_array(collect_list(double(`{column}`))) AS `{column}`") for column in columns]
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("group_rows"), *lists)
+    return groups.select(*keys, "group_rows", *map(findings, quantiles))
+
 
+def _look_up_on_ladders(rows: DataFrame, keys: Sequence[str], quantiles: Sequence[Quantile]) -> DataFrame:
+    """For groups of any size: bracket each quantile with a sketch, then rank only the values in the bracket."""
 
-def _probe_ladders(rows: DataFrame, keys: Sequence[str], probes: Mapping[str, Probe]) -> DataFrame:
-    # Of a value far from a probe only the side matters. Such values become minus or plus infinity and
-    # are merely counted, so about 1% of a large group is shuffled and sorted.
-    brackets, narrowed = [], []
-    for name, (column, fraction) in probes.items():
-        value, ends = f"double(`{column}`)", (max(fraction - _BRACKET_MARGIN, 0), min(fraction + _BRACKET_MARGIN, 1))
-        bracket = f"percentile_approx({value}, array{ends}, {_SKETCH_ACCURACY})"
-        brackets.append(F.expr(f"IF(count({value}) >= {_BRACKET_MIN_VALUES}, {bracket}, NULL) AS _{name}"))
-        narrowed.append(f"""('{name}' AS probe, CASE
-            WHEN {value} < _{name}[0] THEN double('-inf') WHEN {value} > _{name}[1] THEN double('inf') ELSE {value}
-        END AS value)""")
-    groups = materialise(rows.groupBy(*keys).agg(F.expr("count(*) AS group_rows"), *brackets))
-    values = join_null_safe(rows, groups, keys).selectExpr(*keys, f"inline(array({', '.join(narrowed)}))")
-    steps = _ladder(values.where("value IS NOT NULL"), [*keys, "probe"], "value")
+    def findings(quantile: Quantile) -> Column:
+        own = f"quantile = '{quantile.name}'"
+        place = f"floor({quantile.fraction}D * (size - 1))"
+        return _findings(
+            quantile,
+            f"coalesce(max(size) FILTER (WHERE {own}), 0)",
+            lambda step: f"max(value) FILTER (WHERE {own} AND {place} + {step} BETWEEN below AND below + ties - 1)",
+        )
 
+    groups = materialise(rows.groupBy(*keys).agg(F.count("*").alias("group_rows"), *map(_bracket, quantiles)))
+    values = join_null_safe(rows, groups, keys).select(*keys, F.inline(F.array(*map(_narrowed, quantiles))))
+    steps = _ladder(values.where("value IS NOT NULL"), [*keys, "quantile"], "value")
     # Joining by union keeps the groups that have no value at all.
-    results = []
-    for name, probe in probes.items():
-        size = f"nvl(max(size) FILTER (WHERE probe = '{name}'), 0)"
-        value_at = f"max(value) FILTER (WHERE probe = '{name}' AND {{}} BETWEEN below AND below + ties - 1)"
-        results.append(F.expr(_probe_result(name, probe, size, value_at, size_in_lookup="size")))
-    everything = steps.unionByName(groups.select(*keys, "group_rows"), allowMissingColumns=True)
-    return everything.groupBy(*keys).agg(F.expr("max(group_rows) AS group_rows"), *results)
+    everything = stack([steps, groups.select(*keys, "group_rows")])
+    return everything.groupBy(*keys).agg(F.max("group_rows").alias("group_rows"), *map(findings, quantiles))
+
+
+def _findings(quantile: Quantile, size: str, value_at: Callable[[int], str]) -> Column:
+    """A quantile's struct, from SQL for the group's size and for its value some steps from the quantile's place."""
+    fields = f"bigint({size}) AS size, {value_at(-1)} AS before, {value_at(0)} AS at, {value_at(1)} AS after"
+    return F.expr(f"struct({fields}) AS {quantile.name}")
 
 
-def _probe_result(name: str, probe: Probe, size: str, value_at: str, size_in_lookup: str | None = None) -> str:
-    """SQL for a probe's struct, from SQL for the group's size and a template for its value at a place."""
-    place = f"floor({probe.fraction}D * ({size_in_lookup or size} - 1))"
-    return f"""(
-        bigint({size}) AS size, {probe.fraction}D * ({size} - 1) AS position, {value_at.format(place)} AS at,
-        {value_at.format(f"{place} - 1")} AS before, {value_at.format(f"{place} + 1")} AS after) AS {name}"""
+def _bracket(quantile: Quantile) -> Column:
+    """Aggregate two values that are sure to enclose the quantile and its neighbours; null for a small group."""
+    value = F.col(quantile.column).cast("double")
+    ends = [max(quantile.fraction - _BRACKET_MARGIN, 0.0), min(quantile.fraction + _BRACKET_MARGIN, 1.0)]
+    bracket = F.percentile_approx(value, ends, _SKETCH_ACCURACY)
+    return F.when(F.count(value) >= _BRACKET_MIN_VALUES, bracket).alias(quantile.name)
+
+
+def _narrowed(quantile: Quantile) -> Column:
+    """The row's value, or an infinity outside the bracket. Those are merely counted, so about 1% get sorted."""
+    value, bracket = F.col(quantile.column).cast("double"), F.col(quantile.name)
+    narrowed = F.when(value < bracket[0], float("-inf")).when(value > bracket[1], float("inf")).otherwise(value)
+    return F.struct(F.lit(quantile.name).alias("quantile"), narrowed.alias("value"))
 
 
 def _ladder(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct value: its ``ties``, the rows ``below`` it, and the group's ``size``."""
-    tallies = rows.groupBy(*keys, value).agg(F.expr("count(*) AS ties"))
+    tallies = rows.groupBy(*keys, value).agg(F.count("*").alias("ties"))
     # Range boundaries come from a sample, so the slices are written down before they are used twice.
     sliced = materialise(tallies.repartitionByRange(*keys, value).withColumn("slice", F.spark_partition_id()))
     in_slice = [*keys, "slice"]
-    starts = (
-        sliced.groupBy(*in_slice)
-        .agg(F.expr("sum(ties) AS ties"))
-        .select(
-            *in_slice,
-            _ties_before(keys, "slice").alias("start"),
-            F.sum("ties").over(Window.partitionBy(*keys)).alias("size"),
-        )
-    )
+    slice_totals = sliced.groupBy(*in_slice).agg(F.sum("ties").alias("ties"))
+    size = F.sum("ties").over(Window.partitionBy(*keys))
+    starts = materialise(slice_totals.select(*in_slice, _ties_before(keys, "slice").alias("start"), size.alias("size")))
     below = F.col("start") + _ties_before(in_slice, value)
-    return join_null_safe(sliced, materialise(starts), in_slice).select(*keys, value, "ties", below.alias("below"), "size")
+    return join_null_safe(sliced, starts, in_slice).select(*keys, value, "ties", below.alias("below"), "size")
 
 
 def _ties_before(keys: Sequence[str], order: str) -> Column:
