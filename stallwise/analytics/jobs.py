@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.analytics import dashboard, geography, payments, peers, sales
 from stallwise.forecast import categories
-from stallwise.forecast.jobs import train_on_weekly_mart
 from stallwise.models import marts
 from stallwise.models.catalog import WEEKLY_MART, open_tables
 from stallwise.sources.scratch import materialise
@@ -31,10 +30,9 @@ def dash_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dash_sales_outlook(spark: SparkSession, data_dir: str, category: str | None = None) -> DataFrame:
     """Give the weekly actuals and the forecast of one category, by default the best-selling one."""
-    warehouse = train_on_weekly_mart(spark, data_dir)
-    categories.publish_views(warehouse)
-    outlook, weekly = spark.table(categories.OUTLOOK_VIEW), warehouse.read(WEEKLY_MART)
-    return dashboard.sales_outlook(outlook, weekly, category)
+    tables = open_tables(spark, data_dir)
+    categories.train_and_publish(tables, Warehouse(spark))
+    return dashboard.sales_outlook(spark.table(categories.OUTLOOK_VIEW), tables[WEEKLY_MART], category)
 
 
 def merchant_peer_standing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,5 +113,4 @@ def delivery_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merchant_months(spark: SparkSession, data_dir: str, reviews: bool = False) -> DataFrame:
-    tables = open_tables(spark, data_dir, reviews)
-    return marts.merchant_months(tables["fct_orders"], tables["dim_merchant"])
+    return open_tables(spark, data_dir, reviews).merchant_months()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stallwise.forecast.model import CONFIDENCE, FORECAST_COLUMNS, HORIZON_WEEKS, fit_models, forecast
 from stallwise.functions.dates import weeks_between
-from stallwise.models.catalog import WEEKLY_MART
+from stallwise.models.catalog import WEEKLY_MART, Tables
 from stallwise.models.marts import LAST_TRAINING_WEEK
 from stallwise.operators.groups import top_totals
 from stallwise.operators.series import as_histories, fill_weeks
@@ -56,6 +56,12 @@ def publish_views(warehouse: Warehouse, weeks: int = HORIZON_WEEKS, confidence:
     outlook.createOrReplaceTempView(OUTLOOK_VIEW)
 
 
+def train_and_publish(tables: Tables, warehouse: Warehouse) -> None:
+    """Store the weekly mart, train the models on it, and publish the views."""
+    train(tables.publish(WEEKLY_MART, warehouse), warehouse)
+    publish_views(warehouse)
+
+
 def actuals_and_forecast(weekly: DataFrame, forecast_view: DataFrame) -> DataFrame:
     """Actual and forecast weeks in one long table, told apart by ``series_type``. Actuals have no bounds."""
     future = forecast_view.toDF("product_category", "week_start", "sales", "lower_bound", "upper_bound")

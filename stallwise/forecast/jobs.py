@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.forecast import adjustment, baselines, categories, merchants
-from stallwise.models.catalog import open_tables
-from stallwise.models.marts import weekly_totals
+from stallwise.models.catalog import WEEKLY_MART, open_tables
 from stallwise.sources.scratch import materialise
 from stallwise.sources.warehouse import Warehouse
 
@@ -21,19 +20,20 @@ def forecast_training_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_train(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Fit and store one ARIMA model for each of the ten top categories, and return their parameters."""
-    models = train_on_weekly_mart(spark, data_dir, warehouse_dir).read(categories.MODEL_TABLE)
+    warehouse = Warehouse(spark, warehouse_dir)
+    models = categories.train(open_tables(spark, data_dir).publish(WEEKLY_MART, warehouse), warehouse)
     return models.drop("level_weights", "recent_values", "recent_errors")
 
 
 def forecast_category_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Train and store the models, and publish four weeks of forecast with 90% intervals from them."""
-    categories.publish_views(train_on_weekly_mart(spark, data_dir, warehouse_dir))
+    categories.train_and_publish(open_tables(spark, data_dir), Warehouse(spark, warehouse_dir))
     return spark.table(categories.FORECAST_VIEW)
 
 
 def sales_actuals_and_forecast(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish the weekly sales of all categories and the forecast of the top ten as one long table."""
-    categories.publish_views(train_on_weekly_mart(spark, data_dir, warehouse_dir))
+    categories.train_and_publish(open_tables(spark, data_dir), Warehouse(spark, warehouse_dir))
     return spark.table(categories.OUTLOOK_VIEW)
 
 
@@ -74,15 +74,8 @@ def forecast_smoothing_baseline(spark: SparkSession, data_dir: str) -> DataFrame
     return smoothed.select("merchant_id", "history_weeks", "alpha", "next_four_weeks_sales")
 
 
-def train_on_weekly_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> Warehouse:
-    """Store the weekly mart and the category models trained on it, and return the warehouse that has them."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    categories.train(open_tables(spark, data_dir).publish_weekly_mart(warehouse), warehouse)
-    return warehouse
-
-
 def _weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weekly_totals(open_tables(spark, data_dir).categorised_sales()).drop("orders")
+    return open_tables(spark, data_dir)[WEEKLY_MART].drop("orders")
 
 
 def _merchant_histories(spark: SparkSession, data_dir: str) -> DataFrame:

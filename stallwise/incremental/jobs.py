@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.incremental.marts import refresh_peer_mart, restate_weekly_mart
 from stallwise.incremental.orders import ORDERS_TABLE, merge_updates, store_orders
-from stallwise.models.catalog import PEER_MART, open_tables
+from stallwise.models.catalog import PEER_MART, WEEKLY_MART, open_tables
 from stallwise.models.marts import MERCHANT_PROFILE
 from stallwise.sources.scratch import materialise
 from stallwise.sources.warehouse import Warehouse
@@ -30,5 +30,5 @@ def peer_mart_incremental_refresh(spark: SparkSession, data_dir: str, warehouse_
 def weekly_sales_restatement(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the weekly mart, correct it for the changes, and report which published figures they alter."""
     tables, warehouse = open_tables(spark, data_dir), Warehouse(spark, warehouse_dir)
-    tables.publish_weekly_mart(warehouse)
+    tables.publish(WEEKLY_MART, warehouse)
     return restate_weekly_mart(tables, tables["raw_order_updates"], warehouse)

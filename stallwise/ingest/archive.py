@@ -9,60 +9,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.ingest.loader import Export
-from stallwise.operators.frames import literal_frame
+from stallwise.session import side_by_side
+from stallwise.sources.csv_files import write_records
 from stallwise.sources.schemas import SOURCE_TABLES
 from stallwise.sources.scratch import temporary_folder
 
-# A restored table has enough files to keep every core busy, within these limits on a file's records.
-MIN_FILE_RECORDS, MAX_FILE_RECORDS = 20_000, 2_000_000
+# A restored table has enough files to keep every core busy, but no file needs fewer records than this.
+MIN_FILE_RECORDS = 20_000
 
 
 class Archive:
-    """The archive's records, and how many there are of each table on each day."""
+    """The archive's records, and how many data records each export has of each table."""
 
     def __init__(self, records: DataFrame):
         self._records = records
-        self._counts = records.groupBy("export_date", "source_table").count().collect()
+        known_table = F.when(F.col("source_table").isin(*SOURCE_TABLES), F.col("source_table"))
+        counts = records.groupBy("export_date", known_table).agg(F.expr("count_if(record_no != 0)"))
+        self._counts = {(day, table): count for day, table, count in counts.collect()}
 
     def days(self) -> list[date]:
         """The days on which an export was taken, oldest first."""
-        return sorted({count.export_date for count in self._counts})
+        return sorted({day for day, _ in self._counts})
 
     @contextmanager
-    def restored(self, days: Collection[date], tables: Collection[str] = tuple(SOURCE_TABLES)) -> Iterator[list[Export]]:
-        """The exports of some days as folders of CSV files, for as long as the block runs.
+    def restored(self, day: date, tables: Collection[str] = tuple(SOURCE_TABLES)) -> Iterator[Export]:
+        """One day's export as a folder of CSV files, for as long as the block runs.
 
-        Records keep their text, but a table's records are dealt evenly over new files, each under the
-        table's standard header. A huge original file would otherwise have to be written by one task.
+        Records keep their text but not their files: each task writes what it reads, under the table's
+        standard header. Putting a huge original file together again would take a shuffle to one task.
         """
-        with temporary_folder(self._records.sparkSession) as folder:
-            self._write_files(days, tables, folder)
-            yield [Export(folder, f"file=*-{day}-{{table}}/part-*") for day in days]
+        spark = self._records.sparkSession
+        counts = {table: self._counts[day, table] for table in tables if (day, table) in self._counts}
+
+        def restore(table: str) -> None:
+            records = self._records.where(f"export_date = DATE '{day}' AND source_table = '{table}' AND record_no != 0")
+            per_file = max(ceil(counts[table] / spark.sparkContext.defaultParallelism), MIN_FILE_RECORDS)
+            write_records(records, f"{folder}/{table}", ",".join(SOURCE_TABLES[table]), per_file)
+
+        with temporary_folder(spark) as folder:
+            side_by_side(spark, restore, list(counts))
+            yield Export(folder, "{table}/part-*", record_counts=counts)
 
     @contextmanager
     def newest(self, tables: Collection[str] = tuple(SOURCE_TABLES)) -> Iterator[Export]:
         """The latest export, :meth:`restored`. That of an empty archive has no files."""
-        with self.restored([max(self.days(), default=date.max)], tables) as (export,):
+        with self.restored(max(self.days(), default=date.max), tables) as export:
             yield export
-
-    def _write_files(self, days: Collection[date], tables: Collection[str], folder: str) -> None:
-        spark, plan, total = self._records.sparkSession, [], 0
-        for day, table, records in self._counts:
-            if day in days and table in tables:
-                busy = min(ceil(records / MIN_FILE_RECORDS), spark.sparkContext.defaultParallelism)
-                files = max(busy, ceil(records / MAX_FILE_RECORDS))
-                plan.append((day, table, ",".join(SOURCE_TABLES[table]), f"-{day}-{table}", total, files))
-                total += files
-        layout = literal_frame(
-            spark, plan, "export_date date, source_table string, header string, name string, first int, files int"
-        )
-        headers = layout.selectExpr("explode(sequence(first, first + files - 1)) AS number", "name", "0 AS place", "header")
-        wanted = F.col("export_date").isin(*days) & F.col("source_table").isin(*tables) & (F.col("record_no") != 0)
-        bodies = (
-            self._records.where(wanted)
-            .join(F.broadcast(layout), ["export_date", "source_table"])
-            .selectExpr("first + pmod(hash(record_id), files)", "name", "1", "record_text")
-        )
-        lines = headers.union(bodies).repartitionById(max(total, 1), "number")
-        in_order = lines.selectExpr("number || name AS file", "place", "header AS line").sortWithinPartitions("file", "place")
-        in_order.drop("place").write.partitionBy("file").text(folder, lineSep="\n")

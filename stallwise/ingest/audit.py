@@ -10,7 +10,7 @@ from stallwise.operators.joins import differences
 from stallwise.sources.schemas import SOURCE_TABLES
 from stallwise.sources.scratch import materialise
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 QUARANTINE_TABLE = "export_quarantine"
 QUARANTINE_COLUMNS = (
     "record_id",

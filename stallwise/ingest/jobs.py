@@ -15,60 +15,51 @@ from stallwise.sources.warehouse import Warehouse
 def load_raw_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run the loader on every export, oldest first, and report each table's status and size after each."""
     archive, warehouse = Archive(read_table(spark, data_dir, "export_records")), Warehouse(spark, warehouse_dir)
-    days = archive.days()
-    if not days:
-        return empty_frame(spark, "export_date date, source_table string, status string, row_count bigint")
-    with archive.restored(days) as exports:
-        reports = [load_export(export, warehouse).report(spark) for export in exports]
-    return stack(report.select(F.lit(day).alias("export_date"), "*") for day, report in zip(days, reports))
-
-
-def load_newest(spark: SparkSession, data_dir: str, table: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replace one raw table from the newest export and return it. A load that fails returns no rows."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    with Archive(read_table(spark, data_dir, "export_records")).newest([table]) as export:
-        status = load_table(export, table, warehouse)
-    return warehouse.read(f"raw_{table}") if status == "loaded" else empty_frame(spark, ddl(f"raw_{table}"))
+    reports = [empty_frame(spark, "export_date date, source_table string, status string, row_count bigint")]
+    for day in archive.days():
+        with archive.restored(day) as export:
+            reports.append(load_export(export, warehouse).report(spark).withColumn("export_date", F.lit(day)))
+    return stack(reports)
 
 
 def load_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the newest export's orders, with their five times in UTC."""
-    return load_newest(spark, data_dir, "orders", warehouse_dir)
+    return _load_newest(spark, data_dir, "orders", warehouse_dir)
 
 
 def load_order_items(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the newest export's order items, with exact money values."""
-    return load_newest(spark, data_dir, "order_items", warehouse_dir)
+    return _load_newest(spark, data_dir, "order_items", warehouse_dir)
 
 
 def load_order_payments(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the newest export's payments, with exact money values."""
-    return load_newest(spark, data_dir, "order_payments", warehouse_dir)
+    return _load_newest(spark, data_dir, "order_payments", warehouse_dir)
 
 
 def load_order_reviews(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the newest export's reviews, keeping every line break of their comments."""
-    return load_newest(spark, data_dir, "order_reviews", warehouse_dir)
+    return _load_newest(spark, data_dir, "order_reviews", warehouse_dir)
 
 
 def load_products(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the newest export's catalogue under the source's own column names."""
-    return load_newest(spark, data_dir, "products", warehouse_dir)
+    return _load_newest(spark, data_dir, "products", warehouse_dir)
 
 
 def load_sellers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the newest export's sellers, keeping zip prefixes as text."""
-    return load_newest(spark, data_dir, "sellers", warehouse_dir)
+    return _load_newest(spark, data_dir, "sellers", warehouse_dir)
 
 
 def load_customers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the newest export's customers, keeping ids and zip prefixes as text."""
-    return load_newest(spark, data_dir, "customers", warehouse_dir)
+    return _load_newest(spark, data_dir, "customers", warehouse_dir)
 
 
 def load_geolocation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the newest export's zip-prefix coordinates."""
-    return load_newest(spark, data_dir, "geolocation", warehouse_dir)
+    return _load_newest(spark, data_dir, "geolocation", warehouse_dir)
 
 
 def load_bad_records(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -85,3 +76,11 @@ def load_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the orders that each export adds, changes or removes against the one before it."""
     return audit.order_changes(read_table(spark, data_dir, "export_records"))
+
+
+def _load_newest(spark: SparkSession, data_dir: str, table: str, warehouse_dir: str | None) -> DataFrame:
+    """Replace one raw table from the newest export and return it. A load that fails returns no rows."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    with Archive(read_table(spark, data_dir, "export_records")).newest([table]) as export:
+        status = load_table(export, table, warehouse)
+    return warehouse.read(f"raw_{table}") if status == "loaded" else empty_frame(spark, ddl(f"raw_{table}"))

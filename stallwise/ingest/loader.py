@@ -23,17 +23,18 @@ log = logging.getLogger(__name__)
 class Export:
     """A folder of CSV files, any number per table.
 
-    ``pattern`` is the glob that finds a table's files in it, and ``overrides`` has the globs of tables
-    whose files are named otherwise.
+    ``pattern`` is the glob that finds a table's files in it, with anything allowed between the words of
+    the table's name. ``record_counts`` are control totals, if the sender gives any: a table with
+    another number of data records, for example from a truncated file, fails to load.
     """
 
     folder: str
     pattern: str = "*{table}*.csv*"
-    overrides: Mapping[str, str] = field(default_factory=dict)
+    record_counts: Mapping[str, int] = field(default_factory=dict)
 
     def glob(self, table: str) -> str:
         """The pattern of one table's files, relative to the folder."""
-        return self.overrides.get(table) or self.pattern.replace("{table}", table)
+        return self.pattern.replace("{table}", table.replace("_", "*"))
 
     def has(self, spark: SparkSession, table: str) -> bool:
         """Whether the table has a file."""
@@ -118,15 +119,23 @@ def _load_in_order(export: Export, warehouse: Warehouse) -> dict[str, str]:
 def _draft_table(reader: CsvReader, export: Export, table: str, warehouse: Warehouse) -> Draft | None:
     """Write a table's records, checking every field on the way. None if any record is bad."""
     records = reader.records(f"{export.folder}/{export.glob(table)}")
-    verdict = Observation()
+    tally = Observation()
     checked = decode(records, table).observe(
-        verdict, F.count("reason").alias("bad"), F.min("column_name").alias("example_column")
+        tally, F.count("*").alias("records"), F.count("reason").alias("bad"), F.min("column_name").alias("column")
     )
     draft = warehouse.draft(f"raw_{table}", checked.select(*SOURCE_TABLES[table]))
-    bad, column = verdict.get["bad"], verdict.get["example_column"]
+    fault = _fault(export.record_counts.get(table), **tally.get)
+    if fault is None:
+        return draft
+    log.error("%s in %s has %s", table, export.folder, fault)
+    draft.home.remove()
+    return None
+
+
+def _fault(announced: int | None, records: int, bad: int, column: str | None) -> str | None:
     if bad:
-        cause = f"a bad value of {column}" if column else "broken quoting or a wrong number of fields"
-        log.error("%s has %d bad records of %s, for example %s", export.folder, bad, table, cause)
-        draft.home.remove()
-        return None
-    return draft
+        example = f"a bad value of {column}" if column else "broken quoting or a wrong number of fields"
+        return f"{bad} bad records, for example {example}"
+    if announced not in (None, records):
+        return f"{records} records where {announced} were announced"
+    return None

@@ -23,10 +23,14 @@ class Model:
     layer: str
     derive: Callable[..., DataFrame]
     inputs: tuple[str, ...] = ()
-    amount: str | None = None
+    amount: str = "NULL"
+
+    @property
+    def parents(self) -> list[str]:
+        """The inputs that are models themselves."""
+        return [name for name in self.inputs if name in MODELS]
 
 
-# Every model stands after those that it is made from or tested against.
 MODELS = {
     "stg_orders": Model("staging", staging.orders, ("raw_orders",)),
     "stg_order_items": Model("staging", staging.order_items, ("raw_order_items",), "item_price"),
@@ -53,49 +57,66 @@ MODELS = {
 }
 
 
+def models_of(layer: str) -> tuple[str, ...]:
+    """The names of one layer's models."""
+    return tuple(name for name, model in MODELS.items() if model.layer == layer)
+
+
 class Tables(dict[str, DataFrame]):
     """Input tables and models by name. One that has not been set is read or derived when first asked for."""
 
     def __init__(self, spark: SparkSession, read_input: Callable[[str], DataFrame]):
         super().__init__()
-        self.spark = spark
-        self._read_input = read_input
+        self.spark, self.read_input = spark, read_input
+        self._stored: set[str] = set()
 
     def __missing__(self, name: str) -> DataFrame:
-        if name in MODELS:
-            inputs = [self[source] for source in MODELS[name].inputs] or [self.spark]
-            self[name] = MODELS[name].derive(*inputs)
-        else:
-            self[name] = self._read_input(name)
+        self[name] = self._derive(name) if name in MODELS else self.read_input(name)
         return self[name]
 
     def categorised_sales(self) -> DataFrame:
-        """The sales of known products with their category, straight from the staged tables."""
+        """The sales of known products with their category, by the cheapest way from what is at hand."""
+        if "fct_orders" in self._stored:
+            return self["fct_orders"].join(self["dim_product"], "product_id")
         return core.categorised_sales(self["stg_order_items"], self["stg_orders"], self["dim_product"])
 
-    def publish_view(self, name: str) -> DataFrame:
-        """Make a model available to SQL under its name, without storing it."""
+    def merchant_months(self) -> DataFrame:
+        """The rows of the peer mart, without computing peer medians if it is not stored."""
+        if PEER_MART in self._stored:
+            return self[PEER_MART]
+        return marts.merchant_months(self["fct_orders"], self["dim_merchant"])
+
+    def use_stored(self, name: str, rows: DataFrame) -> None:
+        """From now on, read these stored rows in place of deriving the model."""
+        self[name] = rows
+        self._stored.add(name)
+
+    def publish(self, name: str, warehouse: Warehouse | None = None) -> DataFrame:
+        """Make a model available to SQL under its name. With a warehouse, all but staging models replace a table."""
+        if warehouse and MODELS[name].layer != "staging":
+            self.use_stored(name, warehouse.replace(name, self._derive(name)))
         self[name].createOrReplaceTempView(name)
         return self[name]
 
-    def publish_table(self, name: str, warehouse: Warehouse) -> DataFrame:
-        """Replace a model's stored table. Models derived from now on read that table."""
-        self[name] = warehouse.replace(name, self[name])
-        return self.publish_view(name)
-
-    def publish_weekly_mart(self, warehouse: Warehouse) -> DataFrame:
-        """Replace the stored weekly mart without building the sales fact on the way."""
-        self[WEEKLY_MART] = marts.weekly_totals(self.categorised_sales())
-        return self.publish_table(WEEKLY_MART, warehouse)
+    def _derive(self, name: str) -> DataFrame:
+        if name == WEEKLY_MART and "fct_orders" not in self._stored:
+            return marts.weekly_totals(self.categorised_sales())
+        inputs = [self[source] for source in MODELS[name].inputs] or [self.spark]
+        return MODELS[name].derive(*inputs)
 
 
 def open_tables(spark: SparkSession, data_dir: str, reviews: bool = True) -> Tables:
-    """The tables of a data folder and the models on top of them.
+    """The input tables of a folder, and the models on top of them.
 
-    A job that has no use for review scores passes ``reviews=False``. The scores are then null and
-    the reviews drop out of the plan, which is safe because they never add or remove a sale.
+    The folder is either a warehouse, whose stored models are then used as they are, or holds one
+    ``<table>.parquet`` for each input. A job that has no use for review scores passes ``reviews=False``.
+    The reviews then drop out of the plan, which is safe because they never add or remove a sale.
     """
-    tables = Tables(spark, partial(read_table, spark, data_dir))
+    warehouse = Warehouse(spark, data_dir)
+    stored = warehouse.tables
+    tables = Tables(spark, warehouse.read if "raw_orders" in stored else partial(read_table, spark, data_dir))
+    for name in MODELS.keys() & stored:
+        tables.use_stored(name, warehouse.read(name))
     if not reviews:
         tables["stg_order_reviews"] = empty_frame(spark, ddl("raw_order_reviews"))
     return tables

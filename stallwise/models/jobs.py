@@ -8,69 +8,69 @@ from stallwise.sources.warehouse import Warehouse
 
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the orders with their purchase date and days to delivery."""
-    return open_tables(spark, data_dir).publish_view("stg_orders")
+    return open_tables(spark, data_dir).publish("stg_orders")
 
 
 def stg_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the order items under their business names."""
-    return open_tables(spark, data_dir).publish_view("stg_order_items")
+    return open_tables(spark, data_dir).publish("stg_order_items")
 
 
 def stg_order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the payments with exact money values."""
-    return open_tables(spark, data_dir).publish_view("stg_order_payments")
+    return open_tables(spark, data_dir).publish("stg_order_payments")
 
 
 def stg_order_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the most recently answered review of each order."""
-    return open_tables(spark, data_dir).publish_view("stg_order_reviews")
+    return open_tables(spark, data_dir).publish("stg_order_reviews")
 
 
 def stg_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the catalogue with correctly spelt column names."""
-    return open_tables(spark, data_dir).publish_view("stg_products")
+    return open_tables(spark, data_dir).publish("stg_products")
 
 
 def stg_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the sellers with capitalised cities."""
-    return open_tables(spark, data_dir).publish_view("stg_sellers")
+    return open_tables(spark, data_dir).publish("stg_sellers")
 
 
 def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the customers with capitalised cities."""
-    return open_tables(spark, data_dir).publish_view("stg_customers")
+    return open_tables(spark, data_dir).publish("stg_customers")
 
 
 def dim_product(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the product dimension with English category names."""
-    return open_tables(spark, data_dir).publish_table("dim_product", Warehouse(spark, warehouse_dir))
+    return open_tables(spark, data_dir).publish("dim_product", Warehouse(spark, warehouse_dir))
 
 
 def dim_merchant(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the merchant dimension with place, primary category and lifetime activity."""
-    return open_tables(spark, data_dir).publish_table("dim_merchant", Warehouse(spark, warehouse_dir))
+    return open_tables(spark, data_dir).publish("dim_merchant", Warehouse(spark, warehouse_dir))
 
 
 def fct_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the sales fact: each item sold, with its order's facts and latest review score."""
-    return open_tables(spark, data_dir).publish_table("fct_orders", Warehouse(spark, warehouse_dir))
+    return open_tables(spark, data_dir).publish("fct_orders", Warehouse(spark, warehouse_dir))
 
 
 def fct_payments(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the payment fact: each payment with its order's purchase date and status."""
-    return open_tables(spark, data_dir).publish_table("fct_payments", Warehouse(spark, warehouse_dir))
+    return open_tables(spark, data_dir).publish("fct_payments", Warehouse(spark, warehouse_dir))
 
 
 def mart_peer_benchmarks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store each merchant's monthly figures beside the medians of its category."""
-    return open_tables(spark, data_dir).publish_table("mart_peer_benchmarks", Warehouse(spark, warehouse_dir))
+    return open_tables(spark, data_dir).publish("mart_peer_benchmarks", Warehouse(spark, warehouse_dir))
 
 
 def mart_payment_mix(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store each payment type's monthly count, volume, installments and share."""
-    return open_tables(spark, data_dir).publish_table("mart_payment_mix", Warehouse(spark, warehouse_dir))
+    return open_tables(spark, data_dir).publish("mart_payment_mix", Warehouse(spark, warehouse_dir))
 
 
 def mart_weekly_category_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the delivered sales per category and week that train the forecast."""
-    return open_tables(spark, data_dir).publish_weekly_mart(Warehouse(spark, warehouse_dir))
+    return open_tables(spark, data_dir).publish("mart_weekly_category_sales", Warehouse(spark, warehouse_dir))

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from stallwise.functions.literals import sql_literal
 from stallwise.operators.frames import stack
 
+RESULT_SCHEMA = "model string, test_name string, column_name string, failures bigint, passed boolean"
+
 
 @dataclass(frozen=True)
 class Check:
@@ -71,7 +73,7 @@ def offending_values(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -
 
 
 def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """One row per test, passing or not: ``model``, ``test_name``, ``column_name``, ``failures`` and ``passed``."""
+    """One row of ``RESULT_SCHEMA`` per test, passing or not."""
     offenders = _offenders(tables, checks)
     found = offenders.selectExpr("check_no", f"IF({_attribute(checks, 'fails_by_row')}, row_count, 1) AS failures")
     none_yet = offenders.sparkSession.range(len(checks), numPartitions=1).selectExpr("int(id) check_no", "0L failures")
@@ -98,11 +100,12 @@ def repeated_keys(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def _offenders(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    sightings = []
+    """``check_no``, each ``value`` that offends against the test of that number, and its ``row_count``."""
+    numbered, sightings = list(enumerate(checks)), []
     for model in dict.fromkeys(check.model for check in checks):
-        own = [f"({no} AS check_no, {check.counted} AS value)" for no, check in enumerate(checks) if check.model == model]
+        own = [f"({no} AS check_no, {check.counted} AS value)" for no, check in numbered if check.model == model]
         sightings.append(tables[model].selectExpr(f"inline(array({', '.join(own)}))", "false AS vouches"))
-    for no, check in enumerate(checks):
+    for no, check in numbered:
         if check.parent:
             key = f"string(`{check.parent_column}`) AS value"
             sightings.append(tables[check.parent].selectExpr(f"{no} AS check_no", key, "true AS vouches"))

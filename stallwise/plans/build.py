@@ -1,106 +1,102 @@
 """The warehouse build: publish every model and run its data tests."""
 
 import logging
-from collections.abc import Collection, Mapping, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stallwise.functions.numbers import MONEY
-from stallwise.models.catalog import LAYERS, MODELS, Tables
-from stallwise.operators.checks import run_checks
+from stallwise.models.catalog import LAYERS, MODELS, Tables, models_of
+from stallwise.operators.checks import RESULT_SCHEMA, run_checks
 from stallwise.operators.frames import literal_frame, stack
 from stallwise.quality.suite import checks_on
-from stallwise.session import submit
+from stallwise.session import side_by_side
 from stallwise.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-TEST_RESULTS = "test_results"
-_RESULT_SCHEMA = "model string, test_name string, column_name string, failures bigint, passed boolean"
+TEST_RESULTS, BUILD_NOTE = "test_results", "last_build"
+
+# The models of a wave are built at the same time, from those of earlier waves.
+WAVES = (
+    models_of("staging"),
+    ("dim_date", "dim_product"),
+    ("dim_merchant", "fct_orders", "fct_payments"),
+    models_of("marts"),
+)
 
 
 @dataclass(frozen=True)
 class Build:
-    """What a build published, and the test results of each model; None for a model that it held back."""
+    """The models that a build published, and the results of their tests."""
 
     tables: Tables
-    results: Mapping[str, Sequence[Row] | None]
+    built: Sequence[str]
+    results: Sequence[Row]
 
     @property
     def failed_models(self) -> list[str]:
         """The models with a failed test. The build as a whole has failed if there are any."""
-        return [model for model, results in self.results.items() if _status(results) == "failed"]
+        return [name for name in self.built if self.failed_tests(name)]
+
+    def failed_tests(self, model: str) -> int:
+        """How many of a model's tests found failures."""
+        return sum(result.model == model and not result.passed for result in self.results)
 
     def report(self) -> DataFrame:
-        """Each model's layer, status, failed tests, and the rows and money total of what was published."""
-        outcomes, contents = [], []
-        for name, results in self.results.items():
-            if results is None:
-                outcomes.append((name, MODELS[name].layer, "skipped", None, None))
-                continue
-            outcomes.append((name, MODELS[name].layer, _status(results), sum(not test.passed for test in results), 0))
-            amount = f"CAST({MODELS[name].amount or 'NULL'} AS {MONEY}) AS amount"
-            contents.append(self.tables[name].selectExpr(f"'{name}' AS model", amount))
-        totals = stack(contents).groupBy("model").agg(F.count("*").alias("rows"), F.sum("amount").alias("amount_total"))
-        schema = "model string, layer string, status string, failed_tests bigint, if_empty bigint"
+        """Each model's layer, status and failed tests, and the rows and money total of what was published."""
+        outcomes = []
+        for name, model in MODELS.items():
+            failures = self.failed_tests(name) if name in self.built else None
+            status = "skipped" if failures is None else "failed" if failures else "passed"
+            outcomes.append((name, model.layer, status, failures))
+        schema = "model string, layer string, status string, failed_tests bigint"
+        row_count = F.when(F.col("status") != "skipped", F.zeroifnull("row_count")).alias("row_count")
         return (
             literal_frame(self.tables.spark, outcomes, schema)
-            .join(totals, "model", "left")
-            .selectExpr("model", "layer", "status", "nvl(rows, if_empty) AS row_count", "amount_total", "failed_tests")
+            .join(self._contents(), "model", "left")
+            .select("model", "layer", "status", row_count, "amount_total", "failed_tests")
+        )
+
+    def _contents(self) -> DataFrame:
+        amounts = stack(
+            self.tables[name].selectExpr(f"'{name}' AS model", f"CAST({MODELS[name].amount} AS {MONEY}) AS amount")
+            for name in self.built
         )
+        return amounts.groupBy("model").agg(F.count("*").alias("row_count"), F.sum("amount").alias("amount_total"))
 
 
-def build_warehouse(tables: Tables, warehouse: Warehouse, gated: bool = True, layers: Collection[str] = LAYERS) -> Build:
+def build_warehouse(
+    read_raw: Callable[[str], DataFrame], warehouse: Warehouse, gated: bool = True, layers: Collection[str] = LAYERS
+) -> Build:
     """Publish the staging models as views and store the others, each from the published form of its inputs.
 
-    With ``gated``, a model waits for the tests of its inputs, and is held back if one of them failed
-    or was itself held back; its earlier table then stays as it is. Otherwise failures are only
-    recorded. Models that do not depend on each other are built at the same time. The results of all
-    tests that ran replace the table ``test_results``.
+    With ``gated``, every wave is tested before the next begins, and a model is held back if one of its
+    inputs failed or was itself held back; its earlier table then stays as it is. Otherwise all tests
+    run at the end and failures are only recorded. The results replace the table ``test_results``.
     """
-    models = [name for name, model in MODELS.items() if model.layer in layers]
-    published: dict[str, Future] = {}
-    tested: dict[str, Future] = {}
-
-    def publish(name: str) -> bool:
-        parents = [source for source in MODELS[name].inputs if source in MODELS]
-        if not all(published[parent].result() for parent in parents):
-            return False
-        if gated and any(_status(tested[parent].result()) != "passed" for parent in parents):
-            return False
-        if MODELS[name].layer == "staging":
-            tables.publish_view(name)
-        else:
-            tables.publish_table(name, warehouse)
-        return True
-
-    def test(name: str) -> list[Row] | None:
-        if not published[name].result():
-            return None
-        checks = checks_on(name)
-        for check in checks:
-            if check.parent:
-                published[check.parent].result()
-        return run_checks(tables, checks).collect() if checks else []
-
-    with ThreadPoolExecutor(max_workers=2 * len(models)) as pool:
-        for name in models:
-            published[name] = submit(tables.spark, pool, publish, name)
-            tested[name] = submit(tables.spark, pool, test, name)
-    build = Build(tables, {name: results.result() for name, results in tested.items()})
-
-    all_results = [result for results in build.results.values() for result in results or ()]
-    kept = warehouse.draft(TEST_RESULTS, literal_frame(tables.spark, all_results, _RESULT_SCHEMA))
-    warehouse.publish(kept, last_build="failed" if build.failed_models else "passed")
+    spark = warehouse.spark
+    tables, built, results = Tables(spark, read_raw), [], []
+    for wave in WAVES:
+        sound = set(built) - {result.model for result in results if not result.passed}
+        ready = [name for name in wave if MODELS[name].layer in layers and sound.issuperset(MODELS[name].parents)]
+        side_by_side(spark, lambda name: tables.publish(name, warehouse), ready)
+        built += ready
+        if gated:
+            results += _test(tables, ready)
+    if not gated:
+        results = _test(tables, built)
+
+    build = Build(tables, built, results)
+    kept = warehouse.draft(TEST_RESULTS, literal_frame(spark, results, RESULT_SCHEMA))
+    warehouse.publish(kept, notes={BUILD_NOTE: "failed" if build.failed_models else "passed"})
     if build.failed_models:
         log.log(logging.ERROR if gated else logging.WARNING, "data tests failed on %s", ", ".join(build.failed_models))
     return build
 
 
-def _status(results: Sequence[Row] | None) -> str:
-    if results is None:
-        return "skipped"
-    return "passed" if all(test.passed for test in results) else "failed"
+def _test(tables: Tables, models: Sequence[str]) -> list[Row]:
+    checks = checks_on(*models)
+    return run_checks(tables, checks).collect() if checks else []

@@ -43,7 +43,7 @@ def refresh(
     resumes = progress.get("export") == fingerprint and "publish" not in progress["finished"]
     finished = progress["finished"] if resumes else []
     if progress and not resumes:
-        warehouse.publish(**{PROGRESS_NOTE: {}})
+        warehouse.publish(notes={PROGRESS_NOTE: {}})
 
     stages = {
         "load": lambda: _load(export, warehouse),
@@ -59,7 +59,7 @@ def refresh(
         if stage == "build" and stop_before_marts:
             return
         finished.append(stage)
-        warehouse.publish(**{PROGRESS_NOTE: {"export": fingerprint, "finished": finished}})
+        warehouse.publish(notes={PROGRESS_NOTE: {"export": fingerprint, "finished": finished}})
 
 
 def attach(warehouse: Warehouse) -> None:
@@ -69,7 +69,7 @@ def attach(warehouse: Warehouse) -> None:
         warehouse.read(name).createOrReplaceTempView(name)
     for name, model in MODELS.items():
         if model.layer == "staging" and set(model.inputs) <= set(stored):
-            tables.publish_view(name)
+            tables.publish(name)
     if {categories.MODEL_TABLE, WEEKLY_MART} <= set(stored):
         categories.publish_views(warehouse)
 
@@ -82,7 +82,7 @@ def _load(export: Export, warehouse: Warehouse) -> None:
 
 
 def _build(warehouse: Warehouse, layers: tuple[str, ...]) -> None:
-    build = build_warehouse(Tables(warehouse.spark, warehouse.read), warehouse, layers=layers)
+    build = build_warehouse(warehouse.read, warehouse, layers=layers)
     if build.failed_models:
         raise RejectedData(f"data tests failed on {', '.join(build.failed_models)}")
 

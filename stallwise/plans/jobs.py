@@ -19,13 +19,13 @@ log = logging.getLogger(__name__)
 
 def warehouse_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build all 16 models from the raw tables, with failed tests as warnings, and report what each holds."""
-    build = build_warehouse(open_tables(spark, data_dir), Warehouse(spark, warehouse_dir), gated=False)
+    build = build_warehouse(open_tables(spark, data_dir).read_input, Warehouse(spark, warehouse_dir), gated=False)
     return build.report().drop("status")
 
 
 def warehouse_build_gated(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build and test the models, holding back all that depend on a failed one, and report each one's status."""
-    build = build_warehouse(open_tables(spark, data_dir), Warehouse(spark, warehouse_dir), gated=True)
+    build = build_warehouse(open_tables(spark, data_dir).read_input, Warehouse(spark, warehouse_dir), gated=True)
     return build.report().drop("layer", "amount_total")
 
 

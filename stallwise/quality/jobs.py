@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallwise.models import marts
-from stallwise.models.catalog import PEER_MART, WEEKLY_MART, Tables, open_tables
+from stallwise.models.catalog import PEER_MART, Tables, open_tables
 from stallwise.operators.checks import null_counts, offending_values, repeated_keys, run_checks
 from stallwise.operators.frames import stack
 from stallwise.quality.profile import profile_columns
@@ -73,8 +72,7 @@ def _tested_models(spark: SparkSession, data_dir: str) -> Tables:
     """All rows of every model, but without the review scores and peer medians, which no test looks at."""
     tables = open_tables(spark, data_dir)
     tables["fct_orders"] = open_tables(spark, data_dir, reviews=False)["fct_orders"]
-    tables[PEER_MART] = marts.merchant_months(tables["fct_orders"], tables["dim_merchant"])
-    tables[WEEKLY_MART] = marts.weekly_totals(tables.categorised_sales())
+    tables[PEER_MART] = tables.merchant_months()
     return tables
 
 

@@ -46,6 +46,6 @@ def checks_named(test_name: str) -> list[Check]:
     return [check for check in SUITE if check.test_name == test_name]
 
 
-def checks_on(model: str) -> list[Check]:
-    """The suite's tests of one model."""
-    return [check for check in SUITE if check.model == model]
+def checks_on(*models: str) -> list[Check]:
+    """The suite's tests of some models."""
+    return [check for check in SUITE if check.model in models]

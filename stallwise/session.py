@@ -1,7 +1,7 @@
 """Session settings, and running independent Spark jobs side by side."""
 
 from collections.abc import Callable, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -22,13 +22,13 @@ def split_hot_joins(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
-def submit(spark: SparkSession, pool: ThreadPoolExecutor, job: Callable, *args) -> Future:
-    """Start ``job`` on a pool thread that inherits the caller's job group and tags."""
-    return pool.submit(inheritable_thread_target(spark)(job), *args)
-
-
 def side_by_side(spark: SparkSession, job: Callable, items: Sequence) -> list:
-    """Run ``job`` for all items at once, so that small Spark jobs do not leave the cluster idle."""
+    """Run ``job`` for all items at once, so that small Spark jobs do not leave the cluster idle.
+
+    The threads inherit the caller's job group and tags. An error is raised once all of them have ended.
+    """
+    if len(items) <= 1:
+        return [job(item) for item in items]
     with ThreadPoolExecutor(max_workers=len(items)) as pool:
-        futures = [submit(spark, pool, job, item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]

@@ -1,4 +1,4 @@
-"""Reading CSV files record by record, in parallel even when quoted fields hold line breaks.
+"""Reading and writing CSV files record by record, in parallel even when quoted fields hold line breaks.
 
 Spark's ``multiLine`` mode gives each file to a single task. Here files are read as lines, which
 splits, and a line feed ends a record exactly when the file has an even number of quotes before it.
@@ -35,7 +35,10 @@ class CsvReader:
         conf.set("spark.sql.limit.initialNumPartitions", 2**20)
 
     def records(self, path: str) -> DataFrame:
-        """The ``record_text`` of every record in the files that match ``path``. Headers are skipped unread."""
+        """The ``record_text`` of every record in the files that match ``path``. Headers are skipped unread.
+
+        A line ``toggles`` if it opens or closes a quoted field. Files without such lines are not shuffled.
+        """
         lines = (
             self._session.read.text(path, lineSep="\n", recursiveFileLookup=True)
             .selectExpr(
@@ -52,6 +55,13 @@ class CsvReader:
         return _join_continued_lines(_count_earlier_toggles(lines))
 
 
+def write_records(records: DataFrame, path: str, header: str, per_file: int) -> None:
+    """Write each ``record_text`` as it is, without a shuffle, to new files that start with ``header``."""
+    opens_file = F.monotonically_increasing_id() % _IDS_PER_TASK % per_file == 0
+    lines = records.select(F.concat(F.when(opens_file, f"{header}\n").otherwise(""), "record_text"))
+    lines.write.option("maxRecordsPerFile", per_file).text(path, lineSep="\n")
+
+
 def _count_earlier_toggles(lines: DataFrame) -> DataFrame:
     """Add ``earlier``: how many lines before this one in its file open or close a quoted field."""
     lines = lines.withColumn("split", F.expr(f"line_id DIV {_IDS_PER_TASK}"))
@@ -73,6 +83,7 @@ def _count_earlier_toggles(lines: DataFrame) -> DataFrame:
 
 
 def _join_continued_lines(lines: DataFrame) -> DataFrame:
+    """Put the lines of each multi-line record, which share a ``span``, together again."""
     lines = lines.selectExpr("*", "earlier DIV 2 AS span", "earlier % 2 = 1 AS continues")
     whole = lines.where("NOT continues AND toggles = 0").select("record_text")
     fragments = lines.where("continues OR toggles = 1")

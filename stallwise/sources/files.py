@@ -25,14 +25,18 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of that name."""
+        return self._fs.exists(self._hadoop_path(self / name))
+
     def names(self, pattern: str) -> list[str]:
-        """The last path component of every match, in order."""
-        return [status.getPath().getName() for status in self._glob(pattern)]
+        """The name of every match, in order."""
+        return [_relative_name(status, pattern) for status in self._glob(pattern)]
 
     def last_name(self, pattern: str) -> str | None:
         """The last of :meth:`names`, or None if nothing matches."""
         matches = self._glob(pattern)
-        return matches[-1].getPath().getName() if matches else None
+        return _relative_name(matches[-1], pattern) if matches else None
 
     def files(self, pattern: str) -> list[FileInfo]:
         """The path, size and modification time of every match."""
@@ -76,3 +80,8 @@ class OwnFolder:
     def remove(self) -> None:
         """Remove the folder with all that was written to it."""
         self._fs.delete(self._hadoop_path, True)
+
+
+def _relative_name(status, pattern: str) -> str:
+    depth = pattern.count("/") + 1
+    return "/".join(status.getPath().toString().split("/")[-depth:])

@@ -7,8 +7,9 @@ table when one small file in ``_published`` names it. Published files are never
 
 import json
 from collections.abc import Collection, Mapping, Sequence
+from copy import deepcopy
 from dataclasses import dataclass, replace
-from threading import Lock
+from threading import RLock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,17 +65,18 @@ class Warehouse:
     Without a root, the tables live in a working folder until the application exits.
     """
 
-    _publishing = Lock()
+    _lock = RLock()
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         split_hot_joins(spark)
         self.spark = spark
         self.root = Folder(spark, root or scratch_folder(spark).path)
+        self._last_seen = {"version": 0, "tables": {}, "notes": {}}
 
     @property
     def notes(self) -> dict:
         """What jobs have recorded about their progress."""
-        return self._state()["notes"]
+        return deepcopy(self._state()["notes"])
 
     @property
     def tables(self) -> list[str]:
@@ -83,15 +85,27 @@ class Warehouse:
 
     def is_monthly(self, table: str) -> bool:
         """Whether the table is stored in monthly partitions."""
-        return self._state()["tables"][table]["by_month"]
+        return self._entry(table)["by_month"]
 
     def folders(self, table: str) -> list[str]:
-        """The folders that make up the table now. Any other folder below ``<root>/<table>`` is history."""
-        return [self.root / folder for folder in self._state()["tables"][table]["folders"]]
+        """The folders that make up the table now, for any other Parquet reader."""
+        return [self.root / folder for folder in self._entry(table)["folders"]]
+
+    def unused_folders(self) -> list[str]:
+        """Earlier versions and unpublished drafts, for the owner to remove at a time when no job is running."""
+        used = {folder for entry in self._state()["tables"].values() for folder in entry["folders"]}
+        unused = []
+        for home in self.root.names("[^_]*/*"):
+            parts = self.root.names(f"{home}/{_PART}=*")
+            if used.isdisjoint([home, *parts]):
+                unused.append(home)
+            else:
+                unused.extend(part for part in parts if part not in used)
+        return [self.root / folder for folder in unused]
 
     def read(self, table: str, months: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or only some months of it. Later writes do not change the result."""
-        entry = self._state()["tables"][table]
+        entry = self._entry(table)
         if months is not None and not entry["by_month"]:
             raise ValueError(f"{table} is not stored by month")
         folders = [folder for folder in entry["folders"] if months is None or _label(folder) in months]
@@ -115,39 +129,49 @@ class Warehouse:
             return Draft(table, rows.schema, [home.name], home)
         # Rebalancing gives a quiet month one file and spreads a busy month over many tasks.
         labelled = rows.withColumn(_PART, month_label(by_month)).hint("rebalance", _PART)
-        labelled.write.partitionBy(_PART).parquet(home.path)
-        folders = [f"{home.name}/{part}" for part in self.root.names(f"{home.name}/{_PART}=*")]
-        return Draft(table, rows.schema, folders, home, by_month=True)
+        return Draft(table, rows.schema, self._write_parts(labelled, home), home, by_month=True)
 
     def draft_split(self, rows: DataFrame, destination: Column, tables: Mapping[str, Sequence[str]]) -> list[Draft]:
         """In one pass, send each row to the table that ``destination`` names. ``tables`` gives their columns."""
         home = self.root.new_subfolder("shared/")
-        rows.withColumn(_PART, destination).write.partitionBy(_PART).parquet(home.path)
-        written = {_label(part): [f"{home.name}/{part}"] for part in self.root.names(f"{home.name}/{_PART}=*")}
+        written = {_label(part): [part] for part in self._write_parts(rows.withColumn(_PART, destination), home)}
         return [
             Draft(table, StructType([rows.schema[column] for column in columns]), written.get(table, []), home)
             for table, columns in tables.items()
         ]
 
-    def publish(self, *drafts: Draft, **notes) -> None:
-        """Make the drafts and notes visible together."""
-        with self._publishing:
+    def publish(self, *drafts: Draft, notes: Mapping[str, object] | None = None) -> None:
+        """Make the drafts visible, and record the notes, in one step."""
+        with self._lock:
             state = self._state()
+            tables = dict(state["tables"])
             for draft in drafts:
-                state["tables"][draft.table] = {
+                tables[draft.table] = {
                     "schema": draft.schema.jsonValue(),
                     "by_month": draft.by_month,
-                    "folders": _kept_folders(state["tables"].get(draft.table), draft) + draft.folders,
+                    "folders": _kept_folders(tables.get(draft.table), draft) + draft.folders,
                 }
-            state["notes"].update(notes)
-            state["version"] += 1
-            self.root.create_text(f"_published/{state['version']:012d}.json", json.dumps(state))
+            version = state["version"] + 1
+            text = json.dumps({"version": version, "tables": tables, "notes": {**state["notes"], **(notes or {})}})
+            self.root.create_text(_state_file(version), text)
+            self._last_seen = json.loads(text)
 
     def _state(self) -> dict:
-        newest = self.root.last_name("_published/*.json")
-        if newest is None:
-            return {"version": 0, "tables": {}, "notes": {}}
-        return json.loads(self.root.read_text(f"_published/{newest}"))
+        # Versions are numbered without gaps, so the folder is listed only when another writer has added one.
+        with self._lock:
+            if self.root.exists(_state_file(self._last_seen["version"] + 1)):
+                self._last_seen = json.loads(self.root.read_text(self.root.last_name("_published/*.json")))
+            return self._last_seen
+
+    def _entry(self, table: str) -> dict:
+        tables = self._state()["tables"]
+        if table not in tables:
+            raise LookupError(f"{self.root.path} has no table {table}")
+        return tables[table]
+
+    def _write_parts(self, labelled: DataFrame, home: OwnFolder) -> list[str]:
+        labelled.write.partitionBy(_PART).parquet(home.path)
+        return self.root.names(f"{home.name}/{_PART}=*")
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -156,6 +180,10 @@ class Warehouse:
         return reader.parquet(*(self.root / folder for folder in folders))
 
 
+def _state_file(version: int) -> str:
+    return f"_published/{version:012d}.json"
+
+
 def _label(folder: str) -> str:
     return folder.rpartition("=")[2]
 

@@ -44,7 +44,7 @@ class Stream:
         """Publish a batch's changes, unless that has been done already."""
         applied = self.warehouse.notes.get(self.name)
         if applied is None or batch_id > applied:
-            self.warehouse.publish(*self.draft_batch(batch), **{self.name: batch_id})
+            self.warehouse.publish(*self.draft_batch(batch), notes={self.name: batch_id})
 
     def _writer(self) -> DataStreamWriter:
         checkpoint = self.warehouse.root / f"_streams/{self.name}"
