@@ -20,9 +20,12 @@ MODEL_SCHEMA = """
     intercept double, error_variance double,
     level_weights array<double>, recent_values array<double>, recent_errors array<double>"""
 
+# The candidate orders (p, q), and which of a model's ten weights, five autoregressive and five
+# moving-average, each of them uses.
 _LAGS = np.arange(1, MAX_ORDER + 1)
 _ORDERS = np.array([(p, total - p) for total in range(MAX_ORDER + 1) for p in range(total + 1)])
 _TERMS = np.hstack([_LAGS <= _ORDERS[:, :1], _LAGS <= _ORDERS[:, 1:]])
+# Series of about one length are fitted together, in blocks small enough for the processor's cache.
 _BLOCK_ROWS, _WIDTH_STEP = 256, 16
 
 
@@ -43,16 +46,12 @@ def fit_batch(histories: pa.Array) -> pa.Array:
 
 
 def _fit(levels: np.ndarray, observed: np.ndarray) -> pa.StructArray:
-    values, differences = levels, np.zeros(len(levels), int)
-    for _ in range(MAX_DIFFERENCES):
-        wanders = _wanders(_centre(values, observed, levels)[0], observed.sum(1))[:, None]
-        observed = np.where(wanders, _lagged(observed, 1)[:, 0], observed)
-        values = np.where(wanders, np.diff(values, prepend=0.0) * observed, values)
-        differences += wanders[:, 0]
+    values, observed, differences = _difference(levels, observed)
+    points = observed.sum(1)
 
     # A series has a mean before differencing and none after two differences; after one, both are tried.
     centred, mean = _centre(values, observed, levels)
-    points, has_mean = observed.sum(1), differences < 2
+    has_mean = differences < 2
     working = np.where(has_mean[:, None], centred, values)
     score, choice, weights = _search(working, points, has_mean)
     once = np.flatnonzero(differences == 1)
@@ -65,9 +64,6 @@ def _fit(levels: np.ndarray, observed: np.ndarray) -> pa.StructArray:
 
     weights, errors = _refine(working, weights, _TERMS[choice])
     (p, q), (ar, ma) = _ORDERS[choice].T, np.hsplit(weights, 2)
-    polynomial = np.hstack([np.ones((len(ar), 1)), -ar, np.zeros((len(ar), MAX_DIFFERENCES))])
-    for done in range(MAX_DIFFERENCES):
-        polynomial = np.where(differences[:, None] > done, np.diff(polynomial, prepend=0.0), polynomial)
     columns = {
         "ar_order": p.astype("int32"),
         "difference_order": differences.astype("int32"),
@@ -76,13 +72,32 @@ def _fit(levels: np.ndarray, observed: np.ndarray) -> pa.StructArray:
         "ma_coefficients": _leading(ma, q),
         "intercept": np.where(has_mean, mean * (1 - ar.sum(1)), 0.0),
         "error_variance": (errors**2).sum(1) / np.maximum(points - p - q - has_mean, 1),
-        "level_weights": _leading(-polynomial[:, 1:], p + differences),
+        "level_weights": _leading(_level_weights(ar, differences), p + differences),
         "recent_values": _leading(levels[:, ::-1], p + differences),
         "recent_errors": _leading(errors[:, ::-1], q),
     }
     return pa.record_batch(columns).to_struct_array()
 
 
+def _difference(levels: np.ndarray, observed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Difference each series until its level is stable. Returns the values, where they are observed, and how often."""
+    values, differences = levels, np.zeros(len(levels), int)
+    for _ in range(MAX_DIFFERENCES):
+        wanders = _wanders(_centre(values, observed, levels)[0], observed.sum(1))[:, None]
+        observed = np.where(wanders, _lagged(observed, 1)[:, 0], observed)
+        values = np.where(wanders, np.diff(values, prepend=0.0) * observed, values)
+        differences += wanders[:, 0]
+    return values, observed, differences
+
+
+def _level_weights(ar: np.ndarray, differences: np.ndarray) -> np.ndarray:
+    """The autoregression restated for the undifferenced series: its polynomial times (1 - lag) per difference."""
+    polynomial = np.hstack([np.ones((len(ar), 1)), -ar, np.zeros((len(ar), MAX_DIFFERENCES))])
+    for done in range(MAX_DIFFERENCES):
+        polynomial = np.where(differences[:, None] > done, np.diff(polynomial, prepend=0.0), polynomial)
+    return -polynomial[:, 1:]
+
+
 def _centre(values: np.ndarray, observed: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Deviations from the mean, and the mean. A series that is constant but for rounding gets exact zeros."""
     last = values[:, -1:]
@@ -104,12 +119,14 @@ def _wanders(centred: np.ndarray, points: np.ndarray) -> np.ndarray:
 
 def _search(values: np.ndarray, points: np.ndarray, has_mean: np.ndarray) -> tuple[np.ndarray, ...]:
     """The least AICc of each series, with the row of ``_ORDERS`` and the weights that reach it."""
+    # A long autoregression stands in for the unknown errors, which makes every candidate a linear regression.
     history = _lagged(values, 2 * MAX_ORDER)
     surprises = values - (_solve(*_normal_equations(history, values), ridge=0.01)[:, None] @ history)[:, 0]
     gram, moments = _normal_equations(np.hstack([history[:, :MAX_ORDER], _lagged(surprises, MAX_ORDER)]), values)
     weights = np.zeros((len(values), *_TERMS.shape))
     for candidate, terms in enumerate(_TERMS[1:], start=1):
         weights[:, candidate, terms] = _solve(gram[:, terms][:, :, terms], moments[:, terms])
+    # An unstable estimate gets a second chance with its roots moved away from the unit circle.
     usable = _is_stable(weights)
     weights[~usable] *= np.tile(0.8**_LAGS, 2)
     usable[~usable] = _is_stable(weights[~usable])
@@ -146,6 +163,7 @@ def _errors(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def _undo_ma(values: np.ndarray, ma: np.ndarray) -> np.ndarray:
+    """The errors whose moving average gives ``values``. Time is put first, so that each step is one vector sum."""
     result = np.concatenate([np.zeros((MAX_ORDER, *values.shape[:-1])), np.moveaxis(values, -1, 0)]).copy()
     oldest_first = np.moveaxis(ma, -1, 0)[::-1].copy()
     for time in range(values.shape[-1]):
@@ -170,6 +188,7 @@ def _normal_equations(predictors: np.ndarray, target: np.ndarray) -> tuple[np.nd
 
 
 def _solve(gram: np.ndarray, moments: np.ndarray, ridge: float = 1e-8) -> np.ndarray:
+    """Least squares, with a ridge that keeps flat and short series solvable."""
     return np.linalg.solve(gram + ridge * (1 + gram) * np.eye(gram.shape[-1]), moments)[:, :, 0]
 
 

@@ -38,6 +38,8 @@ def forecast(models: DataFrame, weeks: int | Column = HORIZON_WEEKS, confidence:
     Adds ``week_start``, the expected ``forecast_value``, and the central prediction interval from
     ``lower_bound`` to ``upper_bound``.
     """
+    # ``path`` continues the series with all future errors at 0. ``error_echo`` is what one error of 1
+    # adds to its own and the following weeks, so its squares sum to the variance of a forecast.
     known_errors = _weighted_sum("recent_errors", "ma_coefficients", skip="ahead - 1")
     projected = models.withColumn("horizon", F.lit(weeks)).selectExpr(
         "*",
@@ -63,5 +65,6 @@ def _extend(start: str, impulse: str) -> str:
 
 
 def _weighted_sum(values: str, weights: str, skip: str = "0") -> str:
+    """SQL for the dot product of two arrays, without the first ``skip`` weights."""
     terms = f"transform({values}, (term, place) -> term * coalesce(get({weights}, place + {skip}), 0D))"
     return f"aggregate({terms}, 0D, (total, term) -> total + term)"

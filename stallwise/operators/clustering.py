@@ -1,10 +1,11 @@
 """k-means for sparse points, as a short series of aggregations.
 
 MLlib's k-means may return fewer than k groups, and its result changes with the partitioning. Groups
-that are shown to people have to be complete and repeatable, so this starts from the most common
-points and refills any group that runs empty.
+that are shown to people have to be complete and repeatable, so this starts from common points that
+lie far apart and refills any group that runs empty.
 
-A point is an array of ``(axis, value)`` structs sorted by axis. Only the k centres leave the cluster.
+A point is an array of ``(axis, value)`` structs sorted by axis. Every pass covers all rows; only the
+k centres, and at the start a few candidates for each, are collected.
 """
 
 import logging
@@ -20,6 +21,8 @@ log = logging.getLogger(__name__)
 
 Centres = list[dict[str, float]]
 
+_SEED_CANDIDATES_PER_GROUP = 20
+
 
 def k_means(rows: DataFrame, k: int, unsettled: float = 0.005, max_passes: int = 100) -> tuple[DataFrame, DataFrame]:
     """Split rows by their ``point`` into k groups, or one per distinct point if there are fewer.
@@ -29,7 +32,8 @@ def k_means(rows: DataFrame, k: int, unsettled: float = 0.005, max_passes: int =
     to another group's mean than to its own.
     """
     rows = materialise(rows)
-    dividers = _leading_points(rows.groupBy("point").count(), "count", k)
+    # A row belongs to the nearest of the ``dividers``; ``means`` and ``sizes`` describe the groups that this gives.
+    dividers = _seeds(rows, k)
     means, sizes, _ = _regroup(rows, dividers, dividers)
     for _ in range(max_passes):
         proposed = means if all(sizes) else _refill(rows, means)
@@ -48,6 +52,23 @@ def k_means(rows: DataFrame, k: int, unsettled: float = 0.005, max_passes: int =
     return members, literal_frame(rows.sparkSession, coordinates, "group int, axis string, value double")
 
 
+def _seeds(rows: DataFrame, k: int) -> Centres:
+    """k-means++ without chance: each next seed has the most rows times squared distance from the seeds so far."""
+    candidates = _leading_points(rows.groupBy("point").count(), "count", k * _SEED_CANDIDATES_PER_GROUP)
+    seeds: Centres = []
+
+    def pull(candidate: tuple[dict[str, float], int]) -> float:
+        point, count = candidate
+        gaps = (sum((point.get(axis, 0) - seed.get(axis, 0)) ** 2 for axis in point | seed) for seed in seeds)
+        return count * min(gaps, default=1.0)
+
+    while candidates and len(seeds) < k:
+        best = max(candidates, key=pull)
+        candidates.remove(best)
+        seeds.append(best[0])
+    return seeds
+
+
 def _regroup(rows: DataFrame, centres: Centres, previous: Centres) -> tuple[Centres, list[int], int]:
     """Group rows by their nearest centre: the groups' means and sizes, and how many rows changed group."""
     placed = rows.select("point", _nearest(centres).alias("group"), _nearest(previous).alias("old_group"))
@@ -70,12 +91,12 @@ def _refill(rows: DataFrame, means: Centres) -> Centres:
     """Replace the means of empty groups by the points that are farthest from all other means."""
     kept = [mean for mean in means if mean]
     gaps = rows.select("point").distinct().withColumn("gap", F.array_min(_squared_distances(kept)))
-    return kept + _leading_points(gaps, "gap", len(means) - len(kept))
+    return kept + [point for point, _ in _leading_points(gaps, "gap", len(means) - len(kept))]
 
 
-def _leading_points(points: DataFrame, score: str, count: int) -> Centres:
+def _leading_points(points: DataFrame, score: str, count: int) -> list[tuple[dict[str, float], float]]:
     leaders = points.orderBy(F.desc(score), F.xxhash64("point")).limit(count)
-    return [dict(map(tuple, leader.point)) for leader in leaders.collect()]
+    return [(dict(map(tuple, leader.point)), leader[score]) for leader in leaders.collect()]
 
 
 def _nearest(centres: Centres) -> Column:

@@ -48,7 +48,7 @@ def refresh(
     stages = {
         "load": lambda: _load(export, warehouse),
         "build": lambda: _build(warehouse, LAYERS[:-1] if stop_before_marts else LAYERS),
-        "train": lambda: categories.train(warehouse.read(WEEKLY_MART), warehouse),
+        "train": lambda: _train(warehouse),
         "publish": lambda: categories.publish_views(warehouse),
     }
     for stage, run in stages.items():
@@ -87,6 +87,10 @@ def _build(warehouse: Warehouse, layers: tuple[str, ...]) -> None:
         raise RejectedData(f"data tests failed on {', '.join(build.failed_models)}")
 
 
+def _train(warehouse: Warehouse) -> None:
+    categories.train(warehouse.read(WEEKLY_MART), warehouse)
+
+
 def _with_retries(stage: str, run: Callable[[], object], retries: int, delay: float) -> None:
     for _ in range(retries):
         try:

@@ -18,13 +18,14 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in INPUT_TABLES:
         path = Path(data_dir) / f"{table}.parquet"
-        connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        if path.exists():
+            connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 
-def defined_rows(name: str, data_dir: str) -> list[tuple]:
-    """The rows of a SQL definition."""
-    return connect(data_dir).sql(definitions.sql(name)).fetchall()
+def defined_rows(name: str, data_dir: str, select: str = "*", rest: str = "") -> list[tuple]:
+    """The rows of a SQL definition, or of a query on it."""
+    return connect(data_dir).sql(f"SELECT {select} FROM ({definitions.sql(name)}) {rest}").fetchall()
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
@@ -40,17 +41,22 @@ def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> No
     assert_matches_sql(result, definitions.sql(name), data_dir)
 
 
+def assert_rows(result: DataFrame, columns: str, expected: Iterable[Sequence]) -> None:
+    """Some columns of the result, separated by commas, hold the expected rows in any order."""
+    assert_same_rows(result.selectExpr(*columns.split(", ")).collect(), expected)
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Equal as multisets: doubles up to rounding, everything else exactly."""
-    actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
-    for got, wanted in zip(actual, expected):
-        assert len(got) == len(wanted) and all(map(_same_value, got, wanted)), f"{got} != {wanted}"
-    assert len(actual) == len(expected)
+    actual, expected = list(map(tuple, actual)), list(map(tuple, expected))
+    assert len(actual) == len(expected), f"{len(actual)} rows where {len(expected)} were expected"
+    inexact = {place for row in actual + expected for place, value in enumerate(row) if isinstance(value, float)}
 
+    def exact_columns_first(row: tuple) -> list:
+        return [(row[place] is None, row[place]) for place in sorted(range(len(row)), key=inexact.__contains__)]
 
-def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if value is not None and not isinstance(value, float)]
-    return exact, [value is None for value in row], [value for value in row if isinstance(value, float)]
+    for got, wanted in zip(sorted(actual, key=exact_columns_first), sorted(expected, key=exact_columns_first)):
+        assert len(got) == len(wanted) and all(map(_same_value, got, wanted)), f"{got} != {wanted}"
 
 
 def _same_value(got: object, wanted: object) -> bool:
