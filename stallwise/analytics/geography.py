@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.functions.numbers import great_circle_km
+from stallwise.functions.numbers import great_circle_km, ratio
 from stallwise.models.marts import is_delivered
 from stallwise.operators.ranking import Quantile, RankedGroups
 from stallwise.sources.scratch import materialise
 
 BAND_KM = 250
 
+_MEASURES = ("delivery_days", "freight_value", "review_score")
+
 
 def locate_prefixes(geolocation: DataFrame) -> DataFrame:
     """One location per zip prefix: the medians of its distinct points, which stray points hardly move."""
@@ -33,17 +35,24 @@ def deliveries_by_distance(
         placed = parties.join(locations, F.col(f"{role}_zip_code_prefix") == F.col("zip_code_prefix"))
         return placed.selectExpr(f"{role}_id AS {key}", f"lat AS {role}_lat", f"lng AS {role}_lng")
 
+    # The items that a merchant sends for one order travel together, so they are joined as one row.
+    parcels = (
+        sales.where(is_delivered())
+        .groupBy("order_id", "merchant_id", "customer_id")
+        .agg(
+            F.count("*").alias("items"),
+            *(F.sum(measure).alias(f"{measure}_sum") for measure in _MEASURES),
+            *(F.count(measure).alias(f"{measure}_count") for measure in _MEASURES),
+        )
+    )
     distance = great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng")
     return (
-        sales.where(is_delivered())
-        .join(located(sellers, "seller", "merchant_id"), "merchant_id", "left")
+        parcels.join(located(sellers, "seller", "merchant_id"), "merchant_id", "left")
         .join(located(customers, "customer", "customer_id"), "customer_id", "left")
         .groupBy((F.floor(distance / band_km) * band_km).cast("int").alias("band_start_km"))
         .agg(
-            F.count("*").alias("item_count"),
+            F.sum("items").alias("item_count"),
             F.count_distinct("order_id").alias("orders"),
-            F.avg("delivery_days").alias("avg_delivery_days"),
-            F.avg("freight_value").cast("double").alias("avg_freight_value"),
-            F.avg("review_score").alias("avg_review_score"),
+            *(ratio(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(f"avg_{name}") for name in _MEASURES),
         )
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stallwise.functions.numbers import ratio
 from stallwise.models.marts import purchase_month, standing_payments
 from stallwise.operators.groups import share_within
-from stallwise.operators.joins import join_reduced
+from stallwise.operators.salting import join_hot
 
 
 def mix_by_merchant(payments: DataFrame, items: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def mix_by_merchant(payments: DataFrame, items: DataFrame) -> DataFrame:
         .select("order_id", "payment_type", ratio("paid", "order_price").alias("paid_per_price"))
     )
     return (
-        join_reduced(priced, rates, ["order_id"])
+        join_hot(priced, rates, "order_id")
         .groupBy(F.col("seller_id").alias("merchant_id"), "payment_type")
         .agg(
             F.count_distinct("order_id").alias("orders"),

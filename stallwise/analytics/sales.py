@@ -29,9 +29,14 @@ def per_order(sales: DataFrame) -> DataFrame:
 def per_person(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Each person's delivered purchases. The source makes a new customer record for every order."""
     persons = customers.where("customer_unique_id IS NOT NULL")
-    return (
+    # However many items an order has, it brings one row per merchant to the join.
+    parcels = (
         sales.where(is_delivered())
-        .join(persons, "customer_id")
+        .groupBy("order_id", "merchant_id", "customer_id", "order_purchase_date")
+        .agg(F.sum("item_revenue").alias("item_revenue"))
+    )
+    return (
+        parcels.join(persons, "customer_id")
         .groupBy("customer_unique_id")
         .agg(
             F.count_distinct("order_id").alias("orders"),

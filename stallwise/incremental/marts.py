@@ -4,7 +4,7 @@ Both jobs take the tables as they were loaded, and the whole change feed since.
 periods that a change can have touched, so running one twice, or again on a longer feed, is safe.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.functions.dates import week_start
@@ -12,7 +12,9 @@ from stallwise.incremental.orders import with_updates
 from stallwise.incremental.upsert import draft_months
 from stallwise.models import core, marts, staging
 from stallwise.models.catalog import PEER_MART, WEEKLY_MART, Tables
-from stallwise.operators.joins import differences, join_reduced
+from stallwise.operators.joins import differences
+from stallwise.operators.salting import join_hot
+from stallwise.sources.scratch import materialise
 from stallwise.sources.warehouse import Warehouse, month_label, months_of
 
 RESTATEMENT_TABLE = "weekly_sales_restatement"
@@ -25,7 +27,7 @@ def refresh_peer_mart(tables: Tables, updates: DataFrame, warehouse: Warehouse)
     merchant dimension does not depend on the orders and stays valid.
     """
     months = months_of(_days_at_stake(tables["raw_orders"], updates), "order_purchase_date")
-    orders = _updated_orders(tables, updates).where(month_label("order_purchase_date").isin(months))
+    orders = _delivered_orders(tables, updates, month_label("order_purchase_date").isin(months))
     sales = core.sales_fact(tables["stg_order_items"], orders, tables["stg_order_reviews"])
     rebuilt = marts.peer_benchmarks(sales, tables["dim_merchant"])
     warehouse.publish(draft_months(warehouse, PEER_MART, rebuilt, "month_start", months))
@@ -39,7 +41,7 @@ def restate_weekly_mart(tables: Tables, updates: DataFrame, warehouse: Warehouse
     """
     at_stake = _days_at_stake(tables["raw_orders"], updates).where(marts.in_training_window())
     weeks = [week for (week,) in at_stake.select(marts.purchase_week()).distinct().collect()]
-    orders = _updated_orders(tables, updates).where(week_start("order_purchase_date").isin(weeks))
+    orders = _delivered_orders(tables, updates, week_start("order_purchase_date").isin(weeks))
     rebuilt = marts.weekly_totals(core.categorised_sales(tables["stg_order_items"], orders, tables["dim_product"]))
     published, keys = warehouse.read(WEEKLY_MART), ["week_start", "product_category"]
     changes = differences(published.where(F.col("week_start").isin(weeks)), rebuilt, keys).selectExpr(
@@ -64,10 +66,15 @@ def restate_weekly_mart(tables: Tables, updates: DataFrame, warehouse: Warehouse
 
 def _days_at_stake(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """The purchase date of every delivered image, old or new, of an updated order. No other image is a sale."""
-    before = join_reduced(orders, updates.select("order_id").distinct(), ["order_id"], "left_semi")
+    before = join_hot(orders, updates.select("order_id").distinct(), "order_id", "left_semi")
     images = staging.orders(before).union(staging.orders(updates))
     return images.where(marts.is_delivered()).select("order_purchase_date")
 
 
-def _updated_orders(tables: Tables, updates: DataFrame) -> DataFrame:
-    return staging.orders(with_updates(tables["raw_orders"], updates))
+def _delivered_orders(tables: Tables, updates: DataFrame, in_period: Column) -> DataFrame:
+    """The periods' delivered orders after the updates.
+
+    They are written down so that Spark knows their size: if they are few, the items are not shuffled.
+    """
+    orders = staging.orders(with_updates(tables["raw_orders"], updates))
+    return materialise(orders.where(marts.is_delivered() & in_period).select(*core.ORDER_FACTS))

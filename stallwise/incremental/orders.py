@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from stallwise.incremental.upsert import draft_upsert
 from stallwise.operators.groups import latest_per_key
-from stallwise.operators.joins import join_reduced
+from stallwise.operators.salting import join_hot
 from stallwise.sources.schemas import SOURCE_TABLES
 from stallwise.sources.warehouse import Warehouse
 
@@ -18,7 +18,7 @@ _MONTH_COLUMN = "order_purchase_timestamp"
 def with_updates(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """The raw orders with each updated order replaced by, or added as, its newest image."""
     newest = latest_per_key(updates, ["order_id"], ["changed_at", "update_id"])
-    untouched = join_reduced(orders, updates.select("order_id").distinct(), ["order_id"], "left_anti")
+    untouched = join_hot(orders, updates.select("order_id").distinct(), "order_id", "left_anti")
     return untouched.unionByName(newest.select(*_ORDER_COLUMNS))
 
 

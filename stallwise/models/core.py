@@ -8,11 +8,20 @@ from pyspark.sql import functions as F
 from stallwise.functions.dates import each_day, month_start, week_start
 from stallwise.functions.numbers import add_money
 from stallwise.functions.text import composite_key
-from stallwise.operators.joins import join_reduced
+from stallwise.operators.salting import Salted, join_hot
 
 # The days that the calendar dimension covers.
 CALENDAR_START, CALENDAR_END = date(2016, 1, 1), date(2019, 12, 31)
 UNKNOWN_CATEGORY = "unknown"
+# What the sales fact takes from a staged order.
+ORDER_FACTS = (
+    "order_id",
+    "customer_id",
+    "order_status",
+    "order_purchase_timestamp",
+    "order_purchase_date",
+    "delivery_days",
+)
 
 
 def calendar(spark: SparkSession, first: date = CALENDAR_START, last: date = CALENDAR_END) -> DataFrame:
@@ -102,9 +111,9 @@ def sales_columns() -> list[Column | str]:
     ]
 
 
-def with_review_score(rows: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Add the score of each row's order from the staged reviews; null if it has none."""
-    return join_reduced(rows, reviews.select("order_id", "review_score"), ["order_id"], "left")
+def review_scores(reviews: DataFrame) -> DataFrame:
+    """All that the sales fact takes from the staged reviews."""
+    return reviews.select("order_id", "review_score")
 
 
 def sales_fact(items: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -112,7 +121,7 @@ def sales_fact(items: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataF
 
     Both joins are on ``order_id``, so the items are shuffled once.
     """
-    return with_review_score(items.join(orders, "order_id"), reviews).select(*sales_columns())
+    return Salted(items, orders, "order_id").join(lookup=review_scores(reviews)).select(*sales_columns())
 
 
 def categorised_sales(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -121,12 +130,14 @@ def categorised_sales(items: DataFrame, orders: DataFrame, products: DataFrame)
     Orders are joined last, so that counting distinct orders afterwards needs no shuffle of its own.
     """
     sold = items.withColumnsRenamed({"seller_id": "merchant_id", "item_price": "item_revenue"})
-    return sold.join(products, "product_id").join(orders, "order_id")
+    by_order = Salted(sold, orders, "order_id")
+    return join_hot(by_order.left, products, "product_id").join(by_order.right, by_order.keys)
 
 
 def payment_fact(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per payment towards a known order, with that order's purchase date and status."""
-    return payments.join(orders, "order_id").select(
+    paid = Salted(payments, orders, "order_id").join()
+    return paid.select(
         composite_key("order_id", "payment_sequential").alias("payment_key"),
         *payments.columns,
         "order_purchase_date",

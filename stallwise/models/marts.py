@@ -9,6 +9,7 @@ from stallwise.functions.dates import month_start, week_start
 from stallwise.functions.numbers import ratio, relative_gap
 from stallwise.operators.groups import share_within
 from stallwise.operators.ranking import Quantile, RankedGroups
+from stallwise.operators.salting import join_hot
 
 # The 85 full weeks, Monday to Sunday, in which trade is dense enough to train a forecast.
 TRAINING_START, TRAINING_END = date(2017, 1, 2), date(2018, 8, 19)
@@ -130,5 +131,5 @@ def weekly_totals(categorised_sales: DataFrame, first: date = TRAINING_START, la
 
 
 def weekly_category_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """The :func:`weekly_totals` of the sales fact's known products, which train the forecast."""
-    return weekly_totals(sales.join(products, "product_id"))
+    """The :func:`weekly_totals` of a stored sales fact's known products, which train the forecast."""
+    return weekly_totals(join_hot(sales, products, "product_id"))

@@ -1,4 +1,4 @@
-"""Joins that stay parallel under hot keys, and joins in which null is a key like any other."""
+"""Joins in which null is a key like any other."""
 
 from collections.abc import Sequence
 
@@ -6,16 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_reduced(rows: DataFrame, reduced: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows, in which one key may be very hot, to a side that was just aggregated by that key.
-
-    Adaptive execution only splits a hot partition if both sides of the join come straight from a
-    shuffle. Spark would feed the aggregate into the join without one and leave the hot key to a
-    single task. Passing the key through an expression makes it shuffle the small, reduced side again.
-    """
-    return rows.join(reduced.withColumns({key: F.coalesce(key, key) for key in keys}), list(keys), how)
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal keys with null equal to null, keeping one copy of each key."""
     twins = {key: f"_right_{key}" for key in keys}

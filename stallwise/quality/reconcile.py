@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stallwise.functions.numbers import add_money, money_or_zero
 from stallwise.models.marts import in_training_window, is_delivered
 from stallwise.operators.frames import stack
-from stallwise.operators.joins import join_reduced
+from stallwise.operators.salting import join_hot
 
 
 def payment_mismatches(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def payment_mismatches(orders: DataFrame, items: DataFrame, payments: DataFrame)
     )
     difference = add_money("paid", F.negative("charged")).alias("difference")
     return (
-        join_reduced(orders, ledger, ["order_id"])
+        join_hot(orders, ledger, "order_id")
         .select("order_id", "order_status", "charged", "paid", difference, finding.alias("finding"))
         .distinct()
     )

@@ -6,8 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Joins and aggregations on one key share a shuffle here. By default Spark would rather keep that
-# saving than split a hot key, and only calls a partition skewed at 256 MB and five times the median.
+# For the joins that are not salted. By default Spark leaves a hot key whole if splitting it costs
+# another shuffle, and only calls a partition skewed at 256 MB and five times the median.
 SKEW_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",

@@ -16,11 +16,12 @@ from stallwise.streaming.runner import Stream
 HEADERS_TABLE, QUARANTINE_TABLE = "history_headers", "history_quarantine"
 
 _ORIGIN = ("export_date", "source_table", "file_name")
+_HEADER_COLUMNS = (*_ORIGIN, "record_text")
 _HISTORY = {f"history_{table}": (*columns, *_ORIGIN, "null_fields") for table, columns in SOURCE_TABLES.items()}
 
 
 def export_history(records: DataFrame, warehouse: Warehouse) -> Stream:
-    """Append good records, typed, to ``history_<table>``, bad ones to the quarantine, and headers to their own table."""
+    """Append good records, typed, to ``history_<table>``. Bad records and headers get a table each."""
 
     def draft_table(batch: DataFrame, table: str) -> list[Draft]:
         history = f"history_{table}"
@@ -29,8 +30,9 @@ def export_history(records: DataFrame, warehouse: Warehouse) -> Stream:
             "size(fields) - size(array_remove(fields, '')) AS null_fields",
             "IF(record_no = 0 OR reason IS NOT NULL, record_text, NULL) AS record_text",
         )
-        destination = F.expr(f"IF(record_no = 0, '{HEADERS_TABLE}', IF(reason IS NULL, '{history}', '{QUARANTINE_TABLE}'))")
-        tables = {history: _HISTORY[history], HEADERS_TABLE: (*_ORIGIN, "record_text"), QUARANTINE_TABLE: QUARANTINE_COLUMNS}
+        is_header, is_good = F.col("record_no") == 0, F.isnull("reason")
+        destination = F.when(is_header, HEADERS_TABLE).when(is_good, history).otherwise(QUARANTINE_TABLE)
+        tables = {history: _HISTORY[history], HEADERS_TABLE: _HEADER_COLUMNS, QUARANTINE_TABLE: QUARANTINE_COLUMNS}
         return warehouse.draft_split(rows, destination, tables)
 
     def draft_batch(batch: DataFrame) -> list[Draft]:

@@ -25,7 +25,8 @@ def order_state(updates: DataFrame, warehouse: Warehouse) -> Stream:
         return merged.select("*", "newest.*").select(*states.columns)
 
     def draft_batch(batch: DataFrame) -> list[Draft]:
-        history, messages, resent = draft_history(warehouse, UPDATES_TABLE, batch.distinct(), ["update_id"], "changed_at")
+        distinct = batch.distinct()
+        history, messages, resent = draft_history(warehouse, UPDATES_TABLE, distinct, ["update_id"], "changed_at")
         states = messages.join(resent, "update_id", "left_anti").selectExpr(
             "order_id",
             "order_status",

@@ -9,6 +9,7 @@ from stallwise.functions.numbers import ratio
 from stallwise.incremental.upsert import draft_upsert
 from stallwise.models import core, marts, staging
 from stallwise.operators.frames import stack
+from stallwise.operators.salting import Salted
 from stallwise.sources.warehouse import Draft, Warehouse
 from stallwise.streaming.history import draft_history
 from stallwise.streaming.runner import Stream
@@ -22,11 +23,11 @@ _HELD = {"held_items": ("order_id", "merchant_id", "item_revenue"), "held_orders
 
 
 def sales_fact(items: DataFrame, orders: DataFrame, reviews: DataFrame, warehouse: Warehouse) -> Stream:
-    """Append arriving items to the sales fact, given staged orders and reviews. Items without an order are set aside."""
+    """Append arriving items to the sales fact, given staged orders and reviews. Orderless items are set aside."""
 
     def draft_batch(batch: DataFrame) -> list[Draft]:
-        matched = staging.order_items(batch).join(orders.withColumn("has_order", F.lit(True)), "order_id", "left")
-        lines = core.with_review_score(matched, reviews)
+        arrived, known = staging.order_items(batch), orders.withColumn("has_order", F.lit(True))
+        lines = Salted(arrived, known, "order_id", split_right=False).join("left", core.review_scores(reviews))
         fact_columns = lines.select(*core.sales_columns()).columns
         both = lines.select(
             *core.sales_columns(), "seller_id", "shipping_limit_date", F.col("item_price").alias("price"), "has_order"
@@ -70,10 +71,11 @@ def merchant_months(items: DataFrame, orders: DataFrame, warehouse: Warehouse) -
     def draft_batch(batch: DataFrame) -> list[Draft]:
         held = [draft.appending() for draft in warehouse.draft_split(batch, F.col("side"), _HELD)]
         new_items, new_orders = map(warehouse.preview, held)
-        sales = new_items.join(new_orders, "order_id")
+        meetings = [(new_items, new_orders)]
         if MERCHANT_MONTHS_TABLE in warehouse.tables:
             old_items, old_orders = map(warehouse.read, _HELD)
-            sales = stack([sales, new_items.join(old_orders, "order_id"), old_items.join(new_orders, "order_id")])
+            meetings += [(new_items, old_orders), (old_items, new_orders)]
+        sales = stack(Salted(*sides, "order_id").join() for sides in meetings)
         keys = ["merchant_id", "month_start"]
         return [*held, *_draft_sales_totals(warehouse, MERCHANT_MONTHS_TABLE, sales, keys, "month_start")]
 

@@ -4,6 +4,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import SparkSession
 
+from stallwise.operators import salting
 from stallwise.sources.warehouse import Warehouse
 from tests.marketplace import awkward_marketplace, write_folder
 
@@ -40,6 +41,14 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def eager_salting(monkeypatch):
+    """Treat every key with more than two rows as hot."""
+    monkeypatch.setattr(salting, "MIN_SAMPLED_BYTES", 0)
+    monkeypatch.setattr(salting, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(salting, "ROWS_PER_LANE", 2)
+
+
 @pytest.fixture
 def mock(monkeypatch):
     """Count the calls of a module's function, which with ``run=False`` also does nothing."""

@@ -15,6 +15,7 @@ from stallwise.models.catalog import Tables
 from stallwise.sources.schemas import INPUT_TABLES, SOURCE_TABLES, ddl
 
 Marketplace = Mapping[str, Sequence[tuple]]
+RecordsByTable = Mapping[str, Sequence[str]]
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -66,11 +67,11 @@ def tables_of(spark: SparkSession, **marketplace: Sequence[tuple]) -> Tables:
 def write_folder(folder: Path, marketplace: Marketplace) -> str:
     """A data folder; the tables not given are empty."""
     for table in INPUT_TABLES:
-        pq.write_table(arrow_table(table, marketplace.get(table, ())), folder / f"{table}.parquet")
+        pq.write_table(arrow_table(table, marketplace.get(table, ())), folder / f"{table}.parquet", row_group_size=100)
     return str(folder)
 
 
-def write_export(folder: Path, export: Mapping[str, Sequence[str]]) -> str:
+def write_export(folder: Path, export: RecordsByTable) -> str:
     """A folder with one CSV file for each table."""
     folder.mkdir(parents=True, exist_ok=True)
     for table, records in export.items():
@@ -79,7 +80,7 @@ def write_export(folder: Path, export: Mapping[str, Sequence[str]]) -> str:
     return str(folder)
 
 
-def archive(exports: Mapping[str, Mapping[str, Sequence[str]]], headers: Mapping[str, str] | None = None) -> list[tuple]:
+def archive(exports: Mapping[str, RecordsByTable], headers: Mapping[str, str] | None = None) -> list[tuple]:
     """The rows of ``export_records`` for exports by day. ``headers`` replaces those of some files."""
     rows = []
     for day, export in exports.items():

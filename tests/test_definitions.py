@@ -7,11 +7,26 @@ import pytest
 from stallwise import definitions
 from stallwise.cli import jobs
 from stallwise.models.catalog import open_tables
+from stallwise.operators import ranking
 from tests.compare import assert_matches_definition
 
 JOBS = jobs()
 DEFINED = [name for name in JOBS if name in definitions.names()]
 OPEN_ENDED = [name for name in JOBS if name not in DEFINED]
+WITH_HOT_PATHS = (
+    "fct_orders",
+    "fct_payments",
+    "mart_peer_benchmarks",
+    "mart_weekly_category_sales",
+    "merchant_peer_standing",
+    "merchant_service_vs_peers",
+    "merchant_payment_mix",
+    "delivery_by_distance",
+    "reconcile_order_payments",
+    "weekly_sales_restatement",
+    "stream_sales_fact",
+    "stream_merchant_monthly",
+)
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
@@ -33,6 +48,19 @@ def test_job_returns_what_its_definition_says(comparisons, job):
     comparisons[job].result()
 
 
+def test_jobs_return_the_same_when_they_treat_every_group_as_hot(spark, awkward_dir, eager_salting, monkeypatch):
+    monkeypatch.setattr(ranking, "MAX_ROWS_PER_TASK", 0)
+
+    def compare(name):
+        session = spark.newSession()
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        session.conf.set("spark.sql.files.maxPartitionBytes", 4000)
+        assert_matches_definition(JOBS[name](session, awkward_dir), name, awkward_dir)
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        list(pool.map(compare, WITH_HOT_PATHS))
+
+
 @pytest.mark.parametrize("model", ["dim_date", "stg_category_translation"])
 def test_model_without_a_job_matches_its_definition(spark, awkward_dir, model):
     assert_matches_definition(open_tables(spark, awkward_dir)[model], model, awkward_dir)

@@ -14,6 +14,7 @@ from stallwise.operators.frames import literal_frame
 from stallwise.operators.groups import latest_per_key, top_totals
 from stallwise.operators.joins import differences
 from stallwise.operators.ranking import Quantile, RankedGroups
+from stallwise.operators.salting import Salted
 from stallwise.operators.series import fill_weeks
 from tests.compare import assert_rows, assert_same_rows
 
@@ -46,6 +47,21 @@ def test_gaps_are_interpolated_but_ends_are_not_extended(spark):
     assert_rows(filled, "day(week_start), sales, is_filled", expected)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_gives_the_rows_of_the_plain_join(spark, eager_salting, how):
+    def side(name, **rows_per_key):
+        keys = [None if key == "null" else key for key, rows in rows_per_key.items() for _ in range(rows)]
+        return literal_frame(spark, enumerate(keys), f"{name} int, key string")
+
+    left = side("a", both=20, left=30, right=2, cold=1, stray=9, null=9)
+    right = side("b", both=11, left=1, right=25, cold=2, unused=9, null=9)
+    lookup = side("c", both=1, right=1, stray=1, null=1)
+    salted = Salted(left, right, "key", split_right=how == "inner").join(how, lookup)
+    plain = left.join(right, "key", how).join(lookup, "key", "left")
+    assert salted.columns == plain.columns and not salted.sameSemantics(plain)
+    assert_same_rows(salted.collect(), plain.collect())
+
+
 class TestChecks:
     SUITE = (
         checks.not_null("child", "id"),
@@ -109,8 +125,8 @@ def test_quantiles_are_exact(grouped_values):
         known = [value for value in values if value is not None]
         places = [float(np.quantile(known, quantile.fraction)) if known else None for quantile in quantiles]
         expected.append((key, len(values), len(known), *places))
-    found = ranked.summarise(*quantiles).select("key", "group_rows", quantiles[0].size(), *map(Quantile.value, quantiles))
-    assert_same_rows(found.collect(), expected)
+    columns = ["key", "group_rows", quantiles[0].size(), *map(Quantile.value, quantiles)]
+    assert_same_rows(ranked.summarise(*quantiles).select(columns).collect(), expected)
 
 
 def test_median_of_others_leaves_out_exactly_one_value(grouped_values):
