@@ -27,10 +27,11 @@ class Season(NamedTuple):
     least_weeks: int
 
 
-# A week belongs to the year and month of its Thursday.
+# A week belongs to the year and month of its Thursday. The shorter season comes first, or the
+# longer one would take it for its own.
 SEASONS = {
-    "yearly_effect": Season("least(weekofyear(week_start), 52)", 26, 104),
     "monthly_effect": Season("least((day(date_add(week_start, 3)) - 1) DIV 7, 3)", 2, 26),
+    "yearly_effect": Season("least(weekofyear(week_start), 52)", 26, 104),
 }
 
 
@@ -39,14 +40,10 @@ def separate_effects(series: DataFrame, key: str, value: str) -> DataFrame:
 
     ``spike_effect`` is a lone week's excess over its neighbours. ``level_effect`` is a week's distance
     from today's level, owing to the lasting jumps that start in the weeks marked ``is_level_shift``.
-    ``yearly_effect`` and ``monthly_effect`` are the usual excess of its place in the year and month,
+    ``monthly_effect`` and ``yearly_effect`` are the usual excess of its place in the month and year,
     and 0 unless the series shows such a pattern clearly. ``adjusted_sales`` is what remains.
     """
-    parts = series.withColumn("adjusted_sales", F.col(value))
-    change = F.abs(F.col(value) - F.lag(value).over(_in_time(key)))
-    parts = parts.withColumn("change", change).withColumn(
-        "noise", _rolling_median("change", key, NOISE_REACH) * _NOISE_PER_CHANGE + 1e-9 * F.abs(value)
-    )
+    parts = _with_noise(series.withColumn("adjusted_sales", F.col(value)), key)
     parts = _take_out_shifts(_take_out_spikes(parts, key), key)
     for effect, season in SEASONS.items():
         parts = _take_out_season(parts, key, effect, season)
@@ -63,14 +60,35 @@ def adjusted_forecast(parts: DataFrame, key: str) -> DataFrame:
     return future.select(key, "week_start", *((F.col(name) + seasonal).alias(name) for name in FORECAST_COLUMNS))
 
 
+def _with_noise(parts: DataFrame, key: str) -> DataFrame:
+    """Add ``noise``, the standard deviation around a week. A quiet stretch is often chance and does not lower it."""
+    change = F.abs(F.col("adjusted_sales") - F.lag("adjusted_sales").over(_in_time(key)))
+    usual = F.greatest(_rolling_median("change", key, NOISE_REACH), F.median("change").over(Window.partitionBy(key)))
+    rounding = 1e-9 * F.abs("adjusted_sales")
+    return parts.withColumn("change", change).withColumn("noise", usual * _NOISE_PER_CHANGE + rounding)
+
+
 def _take_out_spikes(parts: DataFrame, key: str) -> DataFrame:
-    """A Hampel filter: a week far from the median of its neighbourhood is moved to that median."""
+    """A Hampel filter: a week far from the median of its neighbourhood is moved to that median.
+
+    The excess that comes back at the same place in every month is a season, and is left for later.
+    """
+    month = SEASONS["monthly_effect"]
+    recurring = F.median("excess").over(Window.partitionBy(key, F.expr(month.place)))
+    long_enough = F.count("*").over(Window.partitionBy(key)) >= month.least_weeks
     parts = parts.withColumn("excess", F.col("adjusted_sales") - _rolling_median("adjusted_sales", key, SPIKE_REACH))
-    return _take_out(parts, "spike_effect", F.expr(f"IF(abs(excess) > {THRESHOLD} * noise, excess, 0D)"))
+    parts = parts.withColumn("excess", F.col("excess") - F.when(long_enough, recurring).otherwise(0.0))
+    # The median of n neighbours is noisy too, with pi / 2n times the variance of one week.
+    standard_error = f"noise * sqrt(1 + pi() / (4 * {SPIKE_REACH}))"
+    return _take_out(parts, "spike_effect", F.expr(f"IF(abs(excess) > {THRESHOLD} * {standard_error}, excess, 0D)"))
 
 
 def _take_out_shifts(parts: DataFrame, key: str) -> DataFrame:
-    """A shift is where the weeks after differ most from the weeks before, beyond the series' usual growth."""
+    """A shift is where the weeks after differ most from the weeks before, beyond the series' usual growth.
+
+    At least half of the jump must remain after the slopes on both sides are allowed for; a gradual
+    climb is a trend or a season.
+    """
     before = _in_time(key).rowsBetween(-SHIFT_REACH, -1)
     after = _in_time(key).rowsBetween(0, SHIFT_REACH - 1)
     has_room = F.count("*").over(before) + F.count("*").over(after) == 2 * SHIFT_REACH
@@ -78,11 +96,12 @@ def _take_out_shifts(parts: DataFrame, key: str) -> DataFrame:
     jump = F.col("rise") - F.median("rise").over(Window.partitionBy(key))
     steepest = F.max(F.struct(F.abs("jump"), "week_start")).over(_around(key, SHIFT_REACH))["week_start"]
     stands_out = F.expr(f"abs(jump) > {THRESHOLD} * noise * sqrt(2 / {SHIFT_REACH})")
-    parts = (
-        parts.withColumn("rise", rise)
-        .withColumn("jump", jump)
-        .withColumn("is_level_shift", (stands_out & (steepest == F.col("week_start"))).eqNullSafe(True))
-    )
+    slope = F.expr("regr_slope(adjusted_sales, unix_date(week_start) / 7)")
+    climb = SHIFT_REACH * (slope.over(before) + slope.over(after)) / 2
+    is_abrupt = F.try_divide(F.col("rise") - climb, "jump") >= 0.5
+    is_shift = stands_out & is_abrupt & (steepest == F.col("week_start"))
+    parts = parts.withColumn("rise", rise).withColumn("jump", jump)
+    parts = parts.withColumn("is_level_shift", is_shift.eqNullSafe(True))
     later = _in_time(key).rowsBetween(1, Window.unboundedFollowing)
     return _take_out(parts, "level_effect", F.zeroifnull(F.expr("sum(IF(is_level_shift, -jump, 0D))").over(later)))
 

@@ -18,8 +18,9 @@ TOP_CATEGORIES = 10
 MODEL_TABLE = "category_sales_forecast"
 FORECAST_VIEW = "v_category_sales_forecast"
 OUTLOOK_VIEW = "v_sales_actuals_and_forecast"
-OUTLOOK_SCHEMA = """
-    product_category string, week_start date, sales double, lower_bound double, upper_bound double, series_type string"""
+OUTLOOK_SCHEMA = (
+    "product_category string, week_start date, sales double, lower_bound double, upper_bound double, series_type string"
+)
 
 
 def best_sellers(weekly: DataFrame, count: int = TOP_CATEGORIES) -> DataFrame:
