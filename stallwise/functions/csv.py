@@ -27,7 +27,8 @@ _SPELLING = {
 def split_record(column: str) -> Column:
     """A record's fields without their enclosing quotes; null if its quoting is broken."""
     return F.expr(rf"""CASE
-        WHEN NOT (contains({column}, '"') OR contains({column}, '\n') OR contains({column}, '\r')) THEN split({column}, ',')
+        WHEN NOT (contains({column}, '"') OR contains({column}, '\n') OR contains({column}, '\r'))
+            THEN split({column}, ',')
         WHEN {column} RLIKE r'{_RECORD}' THEN regexp_extract_all({column} || ',', r'{_NEXT_FIELD}', 1)
     END""")
 

@@ -55,9 +55,8 @@ def judge(records: DataFrame) -> DataFrame:
 
 def _with_verdict(records: DataFrame, width: str, first_misfit: str) -> DataFrame:
     blamed = records.selectExpr("*", f"IF(size(fields) = {width}, {first_misfit}, NULL) AS column_name")
-    return blamed.selectExpr(
-        "*", f"CASE WHEN NOT size(fields) <=> {width} THEN 'shape' WHEN column_name IS NOT NULL THEN 'value' END AS reason"
-    )
+    reason = f"CASE WHEN NOT size(fields) <=> {width} THEN 'shape' WHEN column_name IS NOT NULL THEN 'value' END"
+    return blamed.selectExpr("*", f"{reason} AS reason")
 
 
 def _of_source_table(lists: dict[str, list[str]]) -> Column:

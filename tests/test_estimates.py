@@ -66,9 +66,8 @@ def test_the_estimated_median_of_a_large_group_holds_across_partitions(spark):
 
 def test_peer_groups_are_full_settled_and_described_truly(spark, warehouse, data_dir):
     members = jobs.merchant_peer_clusters(spark, data_dir, warehouse.root.path).toPandas().set_index("merchant_id")
-    earned = defined_rows(
-        "merchant_category_sales", data_dir, "merchant_id, product_category, category_revenue::DOUBLE AS x", "WHERE x > 0"
-    )
+    columns = "merchant_id, product_category, category_revenue::DOUBLE"
+    earned = defined_rows("merchant_category_sales", data_dir, columns, "WHERE category_revenue > 0")
     revenue = pd.DataFrame(earned).pivot(index=0, columns=1, values=2).fillna(0)
     assert sorted(members.index) == sorted(revenue.index)
     mixes = revenue.div(revenue.sum(axis=1), axis=0).loc[members.index]
@@ -86,6 +85,6 @@ def test_peer_groups_are_full_settled_and_described_truly(spark, warehouse, data
 
 
 def test_merchants_of_different_sizes_with_one_mix_form_one_group(spark, warehouse):
-    rows = [(name, category, size * part) for name, size in [("a", 1), ("b", 7)] for category, part in [("x", 1), ("y", 2)]]
+    rows = [("small", "x", 1), ("small", "y", 2), ("large", "x", 7), ("large", "y", 14)]
     breakdown = literal_frame(spark, rows, "merchant_id string, product_category string, category_revenue int")
     assert_rows(peers.learn_peer_groups(breakdown, warehouse), "peer_group, group_size, distance", [(0, 2, 0.0)] * 2)

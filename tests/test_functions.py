@@ -38,7 +38,7 @@ def parse_slowly(record):
 
 
 def parse_with_spark(spark, records):
-    split = literal_frame(spark, [(record,) for record in records], "text string").select(split_record("text").alias("f"))
+    split = literal_frame(spark, zip(records), "text string").select(split_record("text").alias("f"))
     return [fields for (fields,) in split.selectExpr(f"transform(f, x -> {field_value_sql('x', 'string')})").collect()]
 
 
@@ -97,7 +97,7 @@ def test_a_very_long_field_is_kept_whole(spark):
 @pytest.mark.parametrize(
     ("data_type", "good", "bad"),
     [
-        ("bigint", {"007": 7, "-9223372036854775808": -(2**63)}, ["9223372036854775808", "1.0", "+1", " 1", "1\n", "１"]),
+        ("bigint", {"007": 7, str(-(2**63)): -(2**63)}, [str(2**63), "1.0", "+1", " 1", "1\n", "１"]),
         (MONEY, {"-1.50": Decimal("-1.5"), "1.0000000010": Decimal("1.000000001")}, ["12,50", ".5", "1e3", "9" * 30]),
         (MONEY, {"9" * 29: Decimal("9" * 29)}, ["1.0000000001", "1.", "$1"]),
         ("double", {"-23.5": -23.5, "191": 191.0}, ["NaN", "Infinity", "1d", "9" * 400]),

@@ -39,7 +39,8 @@ def test_only_the_months_that_an_order_left_or_entered_are_rewritten(spark, ware
     before = set(warehouse.folders(PEER_MART))
 
     for _ in range(2):
-        assert refresh_peer_mart(tables, tables["raw_order_updates"], warehouse) == ["2018-01-01", "2018-02-01", "undated"]
+        rewritten = refresh_peer_mart(tables, tables["raw_order_updates"], warehouse)
+        assert rewritten == ["2018-01-01", "2018-02-01", "undated"]
         assert_rows(warehouse.read(PEER_MART), "month(month_start), gmv", [(None, 10), (2, 60), (3, 30)])
     assert [folder[-10:] for folder in before & set(warehouse.folders(PEER_MART))] == ["2018-03-01"]
 
@@ -63,5 +64,6 @@ def test_a_restatement_corrects_the_stored_mart_and_reports_once(spark, warehous
 
     expected = [(1, "removed", 10, None), (2, "changed", 20, 60), (4, "added", None, 10)]
     assert_rows(report, "month(week_start), change_type, old_total_sales, new_total_sales", expected)
-    assert_rows(warehouse.read(WEEKLY_MART), "month(week_start), total_sales, orders", [(2, 60, 2), (3, 30, 1), (4, 10, 1)])
+    corrected = [(2, 60, 2), (3, 30, 1), (4, 10, 1)]
+    assert_rows(warehouse.read(WEEKLY_MART), "month(week_start), total_sales, orders", corrected)
     assert restate_weekly_mart(tables, tables["raw_order_updates"], warehouse).isEmpty()

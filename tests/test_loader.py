@@ -29,7 +29,8 @@ def test_an_export_is_loaded_with_exact_values_and_twice_changes_nothing(spark,
     load = load_export(export, warehouse)
 
     assert load.succeeded
-    assert_same_rows(load.report(spark).collect(), [(table, "loaded", len(rows)) for table, rows in SOUND_EXPORT.items()])
+    sizes = [(table, "loaded", len(records)) for table, records in SOUND_EXPORT.items()]
+    assert_same_rows(load.report(spark).collect(), sizes)
     expected_reviews = [("NULL", 'two\nlines, a "quote", a \\ and\r\n\nmore'), (" ", '"')]
     assert_rows(warehouse.read("raw_order_reviews"), "review_comment_title, review_comment_message", expected_reviews)
     assert_rows(warehouse.read("raw_sellers"), "seller_zip_code_prefix", [("01310",), ("1310",)])

@@ -29,8 +29,8 @@ def test_delivery_time_counts_calendar_days(spark):
         order("too early", delivered="2018-03-03"),
         order("pending"),
     ]
-    staged = tables_of(spark, raw_orders=orders)["stg_orders"]
-    assert_rows(staged, "order_id, delivery_days", [("overnight", 1), ("same day", 0), ("too early", -2), ("pending", None)])
+    expected = [("overnight", 1), ("same day", 0), ("too early", -2), ("pending", None)]
+    assert_rows(tables_of(spark, raw_orders=orders)["stg_orders"], "order_id, delivery_days", expected)
 
 
 def test_the_calendar_has_every_day_and_its_weeks_start_on_monday(spark):
@@ -55,9 +55,8 @@ def test_a_merchant_is_described_by_all_its_items_whatever_their_orders(spark):
         item("o1", "loss", -1, "b"),
         item(None, "loss", None, "a"),
     ]
-    tables = tables_of(
-        spark, raw_order_items=items, raw_products=[("a", "a"), ("b", "b")], raw_sellers=[("tied",), ("loss",), ("idle",)]
-    )
+    sellers = [("tied",), ("loss",), ("idle",)]
+    tables = tables_of(spark, raw_order_items=items, raw_products=[("a", "a"), ("b", "b")], raw_sellers=sellers)
     expected = [("tied", "a", 2, 109), ("loss", "b", 1, -1), ("idle", "unknown", None, None)]
     assert_rows(tables["dim_merchant"], "merchant_id, primary_category, lifetime_orders, lifetime_gmv", expected)
 
@@ -65,11 +64,11 @@ def test_a_merchant_is_described_by_all_its_items_whatever_their_orders(spark):
 def test_reviews_never_add_or_remove_a_sale(spark):
     tables = tables_of(
         spark,
-        raw_orders=[order("reviewed"), order("copied"), order("copied")],
-        raw_order_items=[item("reviewed", "s", 1), item("reviewed", "s", 2), item("copied", "s", 3), item("lost", "s", 4)],
-        raw_order_reviews=[review("reviewed", 5), review("reviewed", 1, MARCH, "r2"), review("reviewed", 3, MARCH, "r1")],
+        raw_orders=[order("rated"), order("copied"), order("copied")],
+        raw_order_items=[item("rated", "s", 1), item("rated", "s", 2), item("copied", "s", 3), item("lost", "s", 4)],
+        raw_order_reviews=[review("rated", 5), review("rated", 1, MARCH, "r2"), review("rated", 3, MARCH, "r1")],
     )
-    expected = [("reviewed-1", 1, 2), ("reviewed-1", 1, 3), ("copied-1", None, 4), ("copied-1", None, 4)]
+    expected = [("rated-1", 1, 2), ("rated-1", 1, 3), ("copied-1", None, 4), ("copied-1", None, 4)]
     assert_rows(tables["fct_orders"], "order_item_key, review_score, total_charge", expected)
 
 
@@ -88,7 +87,8 @@ def test_merchants_are_compared_with_the_median_of_their_category_and_month(spar
     )
     assert_rows(
         tables["mart_peer_benchmarks"],
-        "merchant_id, month(month_start), category_peer_count, category_median_gmv, gmv_vs_median_pct, aov_vs_median_pct",
+        "merchant_id, month(month_start), category_peer_count, category_median_gmv, "
+        "gmv_vs_median_pct, aov_vs_median_pct",
         [
             ("a", 3, 3, 30.0, -2 / 3, 10 / 17.5 - 1),
             ("b", 3, 3, 30.0, 2 / 3, 25 / 17.5 - 1),
@@ -113,7 +113,12 @@ def test_the_payment_mix_leaves_out_only_canceled_orders_and_those_without_a_sta
     assert_rows(
         tables["mart_payment_mix"],
         "month(month_start), payment_type, payment_count, avg_installments, share_of_monthly_volume",
-        [(3, "boleto", 2, 1.0, 0.25), (3, "voucher", 1, 0.0, 0.75), (4, "boleto", 1, 2.0, None), (4, "voucher", 1, None, None)],
+        [
+            (3, "boleto", 2, 1.0, 0.25),
+            (3, "voucher", 1, 0.0, 0.75),
+            (4, "boleto", 1, 2.0, None),
+            (4, "voucher", 1, None, None),
+        ],
     )
 
 

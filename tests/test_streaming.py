@@ -51,7 +51,7 @@ def restarted(spark, tmp_path_factory):
         return result, str(folder), Warehouse(spark, str(root))
 
     with ThreadPoolExecutor() as pool:
-        yield {job: pool.submit(run, job, tmp_path_factory.mktemp(job), tmp_path_factory.mktemp("out")) for job in FEEDS}
+        yield {job: pool.submit(run, job, *map(tmp_path_factory.mktemp, ("data", "warehouse"))) for job in FEEDS}
 
 
 @pytest.mark.parametrize("job", FEEDS)
