@@ -20,8 +20,8 @@ def scorecards(merchant_months: DataFrame) -> DataFrame:
 
 
 def merchants_against_peers(merchant_months: DataFrame, category: str | None = None) -> DataFrame:
-    """Each merchant-month of one category beside the peer median. The default category is the best-selling one."""
-    chosen = _one_category(merchant_months, "primary_category", category, merchant_months, "gmv")
+    """One category's stored merchant-months beside the peer median. The default is the best-selling category."""
+    chosen = merchant_months.where(_in_category("primary_category", category, merchant_months, "gmv"))
     return benchmark_against_peers(chosen).select(
         "primary_category",
         "merchant_id",
@@ -47,10 +47,11 @@ def payment_shares(payment_mix: DataFrame) -> DataFrame:
 
 def sales_outlook(outlook: DataFrame, weekly: DataFrame, category: str | None = None) -> DataFrame:
     """One category's actual and forecast weeks. The default category is the weekly mart's best-selling one."""
-    return _one_category(outlook, "product_category", category, weekly, "total_sales")
+    return outlook.where(_in_category("product_category", category, weekly, "total_sales"))
 
 
-def _one_category(rows: DataFrame, column: str, category: str | None, sales: DataFrame, amount: str) -> DataFrame:
-    if category is not None:
-        return rows.where(F.col(column) == category)
-    return rows.join(F.broadcast(top_totals(sales, column, amount, 1)), column, "left_semi")
+def _in_category(column: str, category: str | None, sales: DataFrame, amount: str) -> Column:
+    """A filter that reaches the scan, for the given category or else the one with the greatest ``amount``."""
+    if category is None and (leader := top_totals(sales, column, amount, 1).first()):
+        category = leader[column]
+    return F.col(column) == category

@@ -1,15 +1,19 @@
 """Where sellers and buyers are, and what the distance between them does to a delivery."""
 
+from itertools import chain
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.functions.numbers import great_circle_km, ratio
+from stallwise.functions.numbers import great_circle_km
+from stallwise.functions.sums import mean_of, sum_and_count
 from stallwise.models.marts import is_delivered
 from stallwise.operators.ranking import Quantile, RankedGroups
 from stallwise.sources.scratch import materialise
 
 BAND_KM = 250
 
+_PARCEL = ("order_id", "merchant_id", "customer_id")
 _MEASURES = ("delivery_days", "freight_value", "review_score")
 
 
@@ -19,7 +23,7 @@ def locate_prefixes(geolocation: DataFrame) -> DataFrame:
         "geolocation_zip_code_prefix AS zip_code_prefix", "geolocation_lat AS lat", "geolocation_lng AS lng"
     ).where("zip_code_prefix IS NOT NULL AND lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180")
     lat, lng = Quantile("lat"), Quantile("lng")
-    prefixes = RankedGroups(points.distinct(), ["zip_code_prefix"]).summarise(lat, lng)
+    prefixes = RankedGroups(materialise(points.distinct()), ["zip_code_prefix"]).summarise(lat, lng)
     return prefixes.select(
         "zip_code_prefix", F.col("group_rows").alias("point_count"), lat.value().alias("lat"), lng.value().alias("lng")
     )
@@ -38,21 +42,16 @@ def deliveries_by_distance(
     # The items that a merchant sends for one order travel together, so they are joined as one row.
     parcels = (
         sales.where(is_delivered())
-        .groupBy("order_id", "merchant_id", "customer_id")
-        .agg(
-            F.count("*").alias("items"),
-            *(F.sum(measure).alias(f"{measure}_sum") for measure in _MEASURES),
-            *(F.count(measure).alias(f"{measure}_count") for measure in _MEASURES),
-        )
+        .groupBy(*_PARCEL)
+        .agg(F.count("*").alias("item_count"), *chain.from_iterable(map(sum_and_count, _MEASURES)))
     )
+    sums = [F.sum(column).alias(column) for column in parcels.columns if column not in _PARCEL]
     distance = great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng")
-    return (
+    bands = (
         parcels.join(located(sellers, "seller", "merchant_id"), "merchant_id", "left")
         .join(located(customers, "customer", "customer_id"), "customer_id", "left")
         .groupBy((F.floor(distance / band_km) * band_km).cast("int").alias("band_start_km"))
-        .agg(
-            F.sum("items").alias("item_count"),
-            F.count_distinct("order_id").alias("orders"),
-            *(ratio(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(f"avg_{name}") for name in _MEASURES),
-        )
+        .agg(F.count_distinct("order_id").alias("orders"), *sums)
     )
+    means = [mean_of(measure).alias(f"avg_{measure}") for measure in _MEASURES]
+    return bands.select("band_start_km", "item_count", "orders", *means)

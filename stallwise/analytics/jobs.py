@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stallwise.analytics import dashboard, geography, payments, peers, sales
 from stallwise.forecast import categories
 from stallwise.models import marts
-from stallwise.models.catalog import WEEKLY_MART, open_tables
+from stallwise.models.catalog import PEER_MART, WEEKLY_MART, open_tables
 from stallwise.sources.scratch import materialise
 from stallwise.sources.warehouse import Warehouse
 
@@ -13,6 +13,8 @@ from stallwise.sources.warehouse import Warehouse
 def dash_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the headline figures of all known merchants: sales, orders, order value and review score."""
     tables = open_tables(spark, data_dir)
+    if tables.is_stored(PEER_MART):
+        return dashboard.scorecards(tables[PEER_MART])
     known = tables["stg_sellers"].selectExpr("seller_id AS merchant_id")
     return dashboard.scorecards(marts.monthly_figures(tables["fct_orders"]).join(known, "merchant_id", "left_semi"))
 
@@ -29,10 +31,16 @@ def dash_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dash_sales_outlook(spark: SparkSession, data_dir: str, category: str | None = None) -> DataFrame:
-    """Give the weekly actuals and the forecast of one category, by default the best-selling one."""
-    tables = open_tables(spark, data_dir)
-    categories.train_and_publish(tables, Warehouse(spark))
-    return dashboard.sales_outlook(spark.table(categories.OUTLOOK_VIEW), tables[WEEKLY_MART], category)
+    """Give the weekly actuals and the forecast of one category, by default the best-selling one.
+
+    The models are trained first only if the folder has none stored.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    if categories.MODEL_TABLE not in warehouse.tables:
+        warehouse = Warehouse(spark)
+        categories.store_and_train(open_tables(spark, data_dir)[WEEKLY_MART], warehouse)
+    categories.publish_views(warehouse)
+    return dashboard.sales_outlook(spark.table(categories.OUTLOOK_VIEW), warehouse.read(WEEKLY_MART), category)
 
 
 def merchant_peer_standing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from stallwise.models.marts import PEER_GROUP
 from stallwise.operators.clustering import k_means
 from stallwise.operators.groups import share_within
 from stallwise.operators.ranking import Quantile, RankedGroups
+from stallwise.sources.scratch import materialise
 from stallwise.sources.warehouse import Warehouse
 
 PEER_GROUP_COUNT = 12
@@ -22,7 +23,7 @@ _IDENTITY = ("merchant_id", "month_start", "primary_category")
 
 def standing(months: DataFrame) -> DataFrame:
     """Each merchant-month's rank and percentile by sales among its peers, with the group's quartiles."""
-    peers = RankedGroups(months.where("gmv IS NOT NULL").select(*_IDENTITY, "gmv"), PEER_GROUP)
+    peers = RankedGroups(materialise(months.where("gmv IS NOT NULL").select(*_IDENTITY, "gmv")), PEER_GROUP)
     lower_quartile, upper_quartile = Quantile("gmv", 0.25), Quantile("gmv", 0.75)
     return peers.attach(lower_quartile, upper_quartile, ranked_by="gmv").select(
         *_IDENTITY,
@@ -41,7 +42,7 @@ def service_against_others(months: DataFrame) -> DataFrame:
     Leaving the merchant out matters in small groups, where it would mostly be compared with itself.
     """
     measures = ["avg_review_score", "avg_delivery_days"]
-    peers = RankedGroups(months.select(*_IDENTITY, *measures), PEER_GROUP)
+    peers = RankedGroups(materialise(months.select(*_IDENTITY, *measures)), PEER_GROUP)
     score, days = map(Quantile, measures)
     return peers.attach(score, days).select(
         *_IDENTITY,
@@ -62,7 +63,7 @@ def growth_against_peers(months: DataFrame) -> DataFrame:
         .withColumn("growth", F.when(F.col("previous_gmv") > 0, relative_gap("gmv", "previous_gmv")))
     )
     median = Quantile("growth")
-    with_peers = RankedGroups(grown, PEER_GROUP).attach(median)
+    with_peers = RankedGroups(materialise(grown), PEER_GROUP).attach(median)
     return with_peers.select(
         *grown.columns,
         snap_to_zero(median.value()).alias("peer_median_growth"),

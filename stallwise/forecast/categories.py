@@ -5,12 +5,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.forecast.model import CONFIDENCE, FORECAST_COLUMNS, HORIZON_WEEKS, fit_models, forecast
+from stallwise.forecast.model import CONFIDENCE, FORECAST_COLUMNS, HORIZON_WEEKS, fit_models, forecast, forecast_sql
 from stallwise.functions.dates import weeks_between
-from stallwise.models.catalog import WEEKLY_MART, Tables
+from stallwise.models.catalog import WEEKLY_MART
 from stallwise.models.marts import LAST_TRAINING_WEEK
 from stallwise.operators.groups import top_totals
 from stallwise.operators.series import as_histories, fill_weeks
+from stallwise.sources.views import Views
 from stallwise.sources.warehouse import Warehouse
 
 TOP_CATEGORIES = 10
@@ -44,30 +45,34 @@ def train(weekly: DataFrame, warehouse: Warehouse, count: int = TOP_CATEGORIES)
     return warehouse.replace(MODEL_TABLE, fit_models(histories))
 
 
-def publish_views(warehouse: Warehouse, weeks: int = HORIZON_WEEKS, confidence: float = CONFIDENCE) -> None:
-    """Replace the two views over the stored models: the forecast, and all actuals followed by the forecast."""
-    forecast(warehouse.read(MODEL_TABLE), weeks, confidence).selectExpr(
-        "product_category",
-        "week_start",
-        "forecast_value",
-        "lower_bound AS prediction_interval_lower_bound",
-        "upper_bound AS prediction_interval_upper_bound",
-    ).createOrReplaceTempView(FORECAST_VIEW)
-    outlook = actuals_and_forecast(warehouse.read(WEEKLY_MART), warehouse.spark.table(FORECAST_VIEW))
-    outlook.createOrReplaceTempView(OUTLOOK_VIEW)
-
+def store_and_train(weekly: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Store the weekly mart, which the views need beside the models, and :func:`train` on it."""
+    return train(warehouse.replace(WEEKLY_MART, weekly), warehouse)
 
-def train_and_publish(tables: Tables, warehouse: Warehouse) -> None:
-    """Store the weekly mart, train the models on it, and publish the views."""
-    train(tables.publish(WEEKLY_MART, warehouse), warehouse)
-    publish_views(warehouse)
 
+def publish_views(
+    warehouse: Warehouse, database: str | None = None, weeks: int = HORIZON_WEEKS, confidence: float = CONFIDENCE
+) -> None:
+    """Replace the two views over the stored models, in this session or in a ``database`` of the catalog.
 
-def actuals_and_forecast(weekly: DataFrame, forecast_view: DataFrame) -> DataFrame:
-    """Actual and forecast weeks in one long table, told apart by ``series_type``. Actuals have no bounds."""
-    future = forecast_view.toDF("product_category", "week_start", "sales", "lower_bound", "upper_bound")
-    past = weekly.selectExpr("product_category", "week_start", "double(total_sales) AS sales", "'actual' series_type")
-    return future.withColumn("series_type", F.lit("forecast")).unionByName(past, allowMissingColumns=True)
+    One is the forecast. The other has all actual weeks, which have no bounds, and the forecast weeks.
+    """
+    views = Views(warehouse, database)
+    models, weekly = views.expose(MODEL_TABLE), views.expose(WEEKLY_MART)
+    future = views.define(
+        FORECAST_VIEW,
+        f"""SELECT product_category, week_start, forecast_value,
+                   lower_bound AS prediction_interval_lower_bound, upper_bound AS prediction_interval_upper_bound
+            FROM ({forecast_sql(models, weeks, confidence)})""",
+    )
+    views.define(
+        OUTLOOK_VIEW,
+        f"""SELECT product_category, week_start, double(total_sales) AS sales,
+                   double(NULL) AS lower_bound, double(NULL) AS upper_bound, 'actual' AS series_type
+            FROM {weekly}
+            UNION ALL
+            SELECT *, 'forecast' AS series_type FROM {future}""",
+    )
 
 
 def backtest(weekly: DataFrame, last_week: date = LAST_TRAINING_WEEK, weeks: int = HORIZON_WEEKS) -> DataFrame:

@@ -20,20 +20,19 @@ def forecast_training_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_train(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Fit and store one ARIMA model for each of the ten top categories, and return their parameters."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    models = categories.train(open_tables(spark, data_dir).publish(WEEKLY_MART, warehouse), warehouse)
+    models = categories.store_and_train(open_tables(spark, data_dir)[WEEKLY_MART], Warehouse(spark, warehouse_dir))
     return models.drop("level_weights", "recent_values", "recent_errors")
 
 
 def forecast_category_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Train and store the models, and publish four weeks of forecast with 90% intervals from them."""
-    categories.train_and_publish(open_tables(spark, data_dir), Warehouse(spark, warehouse_dir))
+    _train_and_publish(spark, data_dir, warehouse_dir)
     return spark.table(categories.FORECAST_VIEW)
 
 
 def sales_actuals_and_forecast(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish the weekly sales of all categories and the forecast of the top ten as one long table."""
-    categories.train_and_publish(open_tables(spark, data_dir), Warehouse(spark, warehouse_dir))
+    _train_and_publish(spark, data_dir, warehouse_dir)
     return spark.table(categories.OUTLOOK_VIEW)
 
 
@@ -74,6 +73,12 @@ def forecast_smoothing_baseline(spark: SparkSession, data_dir: str) -> DataFrame
     return smoothed.select("merchant_id", "history_weeks", "alpha", "next_four_weeks_sales")
 
 
+def _train_and_publish(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> None:
+    warehouse = Warehouse(spark, warehouse_dir)
+    categories.store_and_train(open_tables(spark, data_dir)[WEEKLY_MART], warehouse)
+    categories.publish_views(warehouse)
+
+
 def _weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_tables(spark, data_dir)[WEEKLY_MART].drop("orders")
 

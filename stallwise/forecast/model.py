@@ -38,24 +38,51 @@ def forecast(models: DataFrame, weeks: int | Column = HORIZON_WEEKS, confidence:
     Adds ``week_start``, the expected ``forecast_value``, and the central prediction interval from
     ``lower_bound`` to ``upper_bound``.
     """
-    # ``path`` continues the series with all future errors at 0. ``error_echo`` is what one error of 1
-    # adds to its own and the following weeks, so its squares sum to the variance of a forecast.
-    known_errors = _weighted_sum("recent_errors", "ma_coefficients", skip="ahead - 1")
-    projected = models.withColumn("horizon", F.lit(weeks)).selectExpr(
-        "*",
-        f"{_extend('recent_values', f'intercept + {known_errors}')} AS path",
-        f"{_extend('array(1D)', 'coalesce(get(ma_coefficients, ahead - 1), 0D)')} AS error_echo",
-    )
+    query = forecast_sql("{models}", "weeks", confidence)
+    return models.sparkSession.sql(query, models=models.withColumn("weeks", F.lit(weeks))).drop("weeks")
+
+
+def forecast_sql(models: str, weeks: int | str = HORIZON_WEEKS, confidence: float = CONFIDENCE) -> str:
+    """The query behind :func:`forecast`, on a table or view of models. ``weeks`` may name one of its columns."""
     spread = "aggregate(slice(error_echo, -step, step), 0D, (total, echo) -> total + echo * echo)"
-    steps = projected.selectExpr("*", "explode(sequence(1, horizon)) AS step").selectExpr(
-        *models.columns,
-        "date_add(last_week, 7 * step) AS week_start",
-        "path[horizon - step] AS forecast_value",
-        f"{NormalDist().inv_cdf((1 + confidence) / 2)}D * sqrt(error_variance * {spread}) AS margin",
-    )
-    return steps.selectExpr(
-        "* EXCEPT (margin)", "forecast_value - margin AS lower_bound", "forecast_value + margin AS upper_bound"
-    )
+    return f"""
+        SELECT * EXCEPT (horizon, path, error_echo, step),
+               date_add(last_week, 7 * step) AS week_start,
+               {_with_interval("path[horizon - step]", spread, confidence)}
+        FROM (SELECT *, explode(sequence(1, horizon)) AS step FROM ({_projection(models, weeks)}))"""
+
+
+def forecast_total(models: DataFrame, weeks: int = HORIZON_WEEKS, confidence: float = CONFIDENCE) -> DataFrame:
+    """Add to each model the ``FORECAST_COLUMNS`` for the sum of its next ``weeks``.
+
+    The weekly bounds do not add up to these: errors partly cancel, and partly carry into later weeks.
+    """
+    carried = "aggregate(slice(error_echo, -reach, reach), 0D, (effect, echo) -> effect + echo)"
+    spread = f"aggregate(sequence(1, horizon), 0D, (total, reach) -> total + pow({carried}, 2))"
+    expected = "aggregate(slice(path, 1, horizon), 0D, (total, week) -> total + week)"
+    columns = f"* EXCEPT (horizon, path, error_echo), {_with_interval(expected, spread, confidence)}"
+    return models.sparkSession.sql(f"SELECT {columns} FROM ({_projection('{models}', weeks)})", models=models)
+
+
+def _projection(models: str, weeks: int | str) -> str:
+    """A query that adds ``horizon`` and two lists, farthest week first, to each model.
+
+    ``path`` continues the series with all future errors at 0. ``error_echo`` is what one error of 1
+    adds to its own and the following weeks, so its squares sum to the variance of a forecast.
+    """
+    known_errors = _weighted_sum("recent_errors", "ma_coefficients", skip="ahead - 1")
+    return f"""
+        SELECT *,
+               {_extend("recent_values", f"intercept + {known_errors}")} AS path,
+               {_extend("array(1D)", "coalesce(get(ma_coefficients, ahead - 1), 0D)")} AS error_echo
+        FROM (SELECT *, {weeks} AS horizon FROM {models})"""
+
+
+def _with_interval(value: str, spread: str, confidence: float) -> str:
+    """SQL for the ``FORECAST_COLUMNS`` of a value whose variance is ``spread`` times that of one error."""
+    margin = f"{NormalDist().inv_cdf((1 + confidence) / 2)}D * sqrt(error_variance * {spread})"
+    bounds = f"forecast_value - {margin} AS lower_bound, forecast_value + {margin} AS upper_bound"
+    return f"{value} AS forecast_value, {bounds}"
 
 
 def _extend(start: str, impulse: str) -> str:

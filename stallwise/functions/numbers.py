@@ -42,6 +42,12 @@ def add_money(left: Column | str, right: Column | str) -> Column:
     return F.coalesce(left.try_cast("decimal(37,9)") + right.try_cast("decimal(37,9)"), (left + right).cast(MONEY))
 
 
+def multiply_money(amount: Column | str, count: Column | str) -> Column:
+    """An amount times a whole number, with the decimal places kept in the way of :func:`add_money`."""
+    amount, count = _column(amount), _column(count)
+    return F.coalesce(amount.try_cast("decimal(25,9)") * count.try_cast("decimal(12,0)"), (amount * count).cast(MONEY))
+
+
 def great_circle_km(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> Column:
     """The haversine distance between two points given in degrees; null if a coordinate is."""
 

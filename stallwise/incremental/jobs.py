@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallwise.incremental.marts import refresh_peer_mart, restate_weekly_mart
+from stallwise.incremental.marts import refresh_peer_mart, restate_weekly_mart, store_peer_mart, store_weekly_mart
 from stallwise.incremental.orders import ORDERS_TABLE, merge_updates, store_orders
-from stallwise.models.catalog import PEER_MART, WEEKLY_MART, open_tables
+from stallwise.models.catalog import PEER_MART, open_tables
 from stallwise.models.marts import MERCHANT_PROFILE
 from stallwise.sources.scratch import materialise
 from stallwise.sources.warehouse import Warehouse
@@ -22,7 +22,7 @@ def peer_mart_incremental_refresh(spark: SparkSession, data_dir: str, warehouse_
     """Store the peer mart, rewrite the months that the changes touch, and return the stored mart."""
     tables, warehouse = open_tables(spark, data_dir), Warehouse(spark, warehouse_dir)
     tables["dim_merchant"] = materialise(tables["dim_merchant"].select(*MERCHANT_PROFILE))
-    warehouse.replace(PEER_MART, tables[PEER_MART], by_month="month_start")
+    store_peer_mart(tables, warehouse)
     refresh_peer_mart(tables, tables["raw_order_updates"], warehouse)
     return warehouse.read(PEER_MART)
 
@@ -30,5 +30,5 @@ def peer_mart_incremental_refresh(spark: SparkSession, data_dir: str, warehouse_
 def weekly_sales_restatement(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the weekly mart, correct it for the changes, and report which published figures they alter."""
     tables, warehouse = open_tables(spark, data_dir), Warehouse(spark, warehouse_dir)
-    tables.publish(WEEKLY_MART, warehouse)
+    store_weekly_mart(tables, warehouse)
     return restate_weekly_mart(tables, tables["raw_order_updates"], warehouse)

@@ -1,50 +1,73 @@
-"""Bringing the stored sales marts up to date after order changes.
+"""Keeping the stored sales marts up to date from order changes, at a cost that follows the changes.
 
-Both jobs take the tables as they were loaded, and the whole change feed since. They recompute the
-periods that a change can have touched, so running one twice, or again on a longer feed, is safe.
+Beside each mart lie the sums and counts behind its figures. A changed order is taken out of them as it
+was and put in as it is, so only the items of changed orders are joined and aggregated. Distinct order
+counts stay exact, because an order always moves as a whole. Batches may come in any order, or twice.
+
+``tables`` must be the same from the call that stores a mart to the last one that corrects it.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.functions.dates import week_start
-from stallwise.incremental.orders import with_updates
-from stallwise.incremental.upsert import draft_months
+from stallwise.functions.numbers import MONEY, multiply_money
+from stallwise.incremental.changes import draft_changes, draft_empty_ledger
 from stallwise.models import core, marts, staging
 from stallwise.models.catalog import PEER_MART, WEEKLY_MART, Tables
+from stallwise.operators.groups import add_up
 from stallwise.operators.joins import differences
-from stallwise.operators.salting import join_hot
+from stallwise.operators.salting import join_counted, join_hot
 from stallwise.sources.scratch import materialise
-from stallwise.sources.warehouse import Warehouse, month_label, months_of
+from stallwise.sources.warehouse import Draft, Warehouse, months_of
 
+PEER_SUMS, WEEKLY_SUMS = f"{PEER_MART}_sums", f"{WEEKLY_MART}_sums"
 RESTATEMENT_TABLE = "weekly_sales_restatement"
 
 
+def store_peer_mart(tables: Tables, warehouse: Warehouse) -> None:
+    """Store the peer mart of the loaded orders, by month and ready for :func:`refresh_peer_mart`."""
+    sums = marts.with_profiles(marts.monthly_sums(tables["fct_orders"]), tables["dim_merchant"])
+    warehouse.publish(*_draft_peer_mart(sums, warehouse), draft_empty_ledger(warehouse, PEER_MART))
+
+
 def refresh_peer_mart(tables: Tables, updates: DataFrame, warehouse: Warehouse) -> list[str]:
-    """Rebuild the months of the stored peer mart that the updates touch, and return their labels.
+    """Rewrite the months of the stored peer mart that the updates alter, and return their labels.
 
-    A month is the least that can be rebuilt, because one sale moves the medians of all its peers. The
+    A month is the least that can be rewritten, because one sale moves the medians of all its peers. The
     merchant dimension does not depend on the orders and stays valid.
     """
-    months = months_of(_days_at_stake(tables["raw_orders"], updates), "order_purchase_date")
-    orders = _delivered_orders(tables, updates, month_label("order_purchase_date").isin(months))
-    sales = core.sales_fact(tables["stg_order_items"], orders, tables["stg_order_reviews"])
-    rebuilt = marts.peer_benchmarks(sales, tables["dim_merchant"])
-    warehouse.publish(draft_months(warehouse, PEER_MART, rebuilt, "month_start", months))
+    ledger, orders = draft_changes(warehouse, PEER_MART, tables["raw_orders"], updates)
+    months = months_of(orders, "order_purchase_date")
+    reviews = staging.order_reviews(join_counted(tables["raw_order_reviews"], orders, "order_id", "left_semi"))
+    scored = materialise(orders.join(core.review_scores(reviews), "order_id", "left"))
+    sales = join_counted(core.as_sold(tables["stg_order_items"]), scored, "order_id")
+    corrections = marts.with_profiles(marts.monthly_sums(sales, "weight"), tables["dim_merchant"])
+    sums = _corrected(warehouse.read(PEER_SUMS, months), corrections, [*marts.MERCHANT_PROFILE, "month_start"])
+    warehouse.publish(*(draft.replacing(months) for draft in _draft_peer_mart(sums, warehouse)), ledger)
     return months
 
 
+def store_weekly_mart(tables: Tables, warehouse: Warehouse) -> None:
+    """Store the weekly mart of the loaded orders, ready for :func:`restate_weekly_mart`."""
+    sums = marts.weekly_sums(tables.categorised_sales())
+    warehouse.publish(*_draft_weekly_mart(sums, warehouse), draft_empty_ledger(warehouse, WEEKLY_MART))
+
+
 def restate_weekly_mart(tables: Tables, updates: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Correct the stored weekly mart for the updates, and return the figures that this added, changed or removed.
 
     That report is stored too, and is published together with the corrected mart.
     """
-    at_stake = _days_at_stake(tables["raw_orders"], updates).where(marts.in_training_window())
-    weeks = [week for (week,) in at_stake.select(marts.purchase_week()).distinct().collect()]
-    orders = _delivered_orders(tables, updates, week_start("order_purchase_date").isin(weeks))
-    rebuilt = marts.weekly_totals(core.categorised_sales(tables["stg_order_items"], orders, tables["dim_product"]))
-    published, keys = warehouse.read(WEEKLY_MART), ["week_start", "product_category"]
-    changes = differences(published.where(F.col("week_start").isin(weeks)), rebuilt, keys).selectExpr(
+    ledger, orders = draft_changes(warehouse, WEEKLY_MART, tables["raw_orders"], updates)
+    sales = join_counted(core.as_sold(tables["stg_order_items"]), orders.where(marts.in_training_window()), "order_id")
+    sales = materialise(sales.select(*orders.columns, "product_id", "item_revenue"))
+    corrections = marts.weekly_sums(join_hot(sales, tables["dim_product"], "product_id"), "weight")
+    keys = ["week_start", "product_category"]
+    sums, mart = _draft_weekly_mart(_corrected(warehouse.read(WEEKLY_SUMS), corrections, keys), warehouse)
+
+    changes = differences(warehouse.read(WEEKLY_MART), warehouse.preview(mart), keys).selectExpr(
         *keys,
         "change_type",
         "old.total_sales AS old_total_sales",
@@ -52,29 +75,29 @@ def restate_weekly_mart(tables: Tables, updates: DataFrame, warehouse: Warehouse
         "old.orders AS old_orders",
         "new.orders AS new_orders",
     )
-    report_draft = warehouse.draft(RESTATEMENT_TABLE, changes)
-    report = warehouse.preview(report_draft)
+    report = warehouse.draft(RESTATEMENT_TABLE, changes)
+    warehouse.publish(sums, mart, report, ledger)
+    return warehouse.preview(report)
 
-    # The mart has a row per week and category at most, so it is rewritten in one piece.
-    corrected = report.where("change_type != 'removed'").selectExpr(
-        *keys, "new_total_sales AS total_sales", "new_orders AS orders"
-    )
-    merged = published.join(report, keys, "left_anti").unionByName(corrected)
-    warehouse.publish(warehouse.draft(WEEKLY_MART, merged), report_draft)
-    return report
 
+def _corrected(sums: DataFrame, corrections: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sums plus ``weight`` times each correction, without the groups in which this leaves no order."""
+    weighted = {
+        column: multiply_money(column, "weight") if data_type == MONEY else F.col(column) * F.col("weight")
+        for column, data_type in sums.drop(*keys).dtypes
+    }
+    # Copies of an order multiply its items, but it is still one order.
+    weighted["orders"] = F.expr("IF(weight < 0, -orders, orders)")
+    return add_up(sums.unionByName(corrections.withColumns(weighted).drop("weight")), keys).where("orders > 0")
 
-def _days_at_stake(orders: DataFrame, updates: DataFrame) -> DataFrame:
-    """The purchase date of every delivered image, old or new, of an updated order. No other image is a sale."""
-    before = join_hot(orders, updates.select("order_id").distinct(), "order_id", "left_semi")
-    images = staging.orders(before).union(staging.orders(updates))
-    return images.where(marts.is_delivered()).select("order_purchase_date")
 
+def _draft_peer_mart(sums: DataFrame, warehouse: Warehouse) -> tuple[Draft, Draft]:
+    kept = warehouse.draft(PEER_SUMS, sums, by_month="month_start")
+    months = warehouse.preview(kept).select(*marts.MERCHANT_PROFILE, *marts.monthly_columns())
+    return kept, warehouse.draft(PEER_MART, marts.benchmark_against_peers(months), by_month="month_start")
 
-def _delivered_orders(tables: Tables, updates: DataFrame, in_period: Column) -> DataFrame:
-    """The periods' delivered orders after the updates.
 
-    They are written down so that Spark knows their size: if they are few, the items are not shuffled.
-    """
-    orders = staging.orders(with_updates(tables["raw_orders"], updates))
-    return materialise(orders.where(marts.is_delivered() & in_period).select(*core.ORDER_FACTS))
+def _draft_weekly_mart(sums: DataFrame, warehouse: Warehouse) -> tuple[Draft, Draft]:
+    # There is a row per week and category at most, so both tables are rewritten in one piece.
+    kept = warehouse.draft(WEEKLY_SUMS, sums)
+    return kept, warehouse.draft(WEEKLY_MART, warehouse.preview(kept).select(*marts.weekly_columns()))

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from stallwise.incremental.upsert import draft_upsert
 from stallwise.operators.groups import latest_per_key
-from stallwise.operators.salting import join_hot
 from stallwise.sources.schemas import SOURCE_TABLES
 from stallwise.sources.warehouse import Warehouse
 
@@ -15,13 +14,6 @@ _ORDER_COLUMNS = tuple(SOURCE_TABLES["orders"])
 _MONTH_COLUMN = "order_purchase_timestamp"
 
 
-def with_updates(orders: DataFrame, updates: DataFrame) -> DataFrame:
-    """The raw orders with each updated order replaced by, or added as, its newest image."""
-    newest = latest_per_key(updates, ["order_id"], ["changed_at", "update_id"])
-    untouched = join_hot(orders, updates.select("order_id").distinct(), "order_id", "left_anti")
-    return untouched.unionByName(newest.select(*_ORDER_COLUMNS))
-
-
 def store_orders(orders: DataFrame, warehouse: Warehouse) -> None:
     """Start the table of current orders from the raw orders, with exact copies merged."""
     unchanged = orders.distinct().selectExpr(

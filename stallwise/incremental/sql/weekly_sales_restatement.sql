@@ -3,11 +3,5 @@ SELECT week_start, product_category,
        was.total_sales AS old_total_sales, now.total_sales AS new_total_sales,
        was.orders AS old_orders, now.orders AS new_orders
 FROM mart_weekly_category_sales AS was
-FULL JOIN (
-    SELECT date_trunc('week', bought)::DATE AS week_start, product_category,
-           sum(price) AS total_sales, count(DISTINCT order_id) AS orders
-    FROM updated_sales JOIN dim_product USING (product_id)
-    WHERE bought BETWEEN DATE '2017-01-02' AND DATE '2018-08-19'
-    GROUP BY ALL
-) AS now USING (week_start, product_category)
+FULL JOIN updated_weekly_sales AS now USING (week_start, product_category)
 WHERE was.total_sales IS DISTINCT FROM now.total_sales OR was.orders IS DISTINCT FROM now.orders

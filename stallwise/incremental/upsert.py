@@ -1,23 +1,12 @@
 """Changing a stored table by rewriting only the monthly partitions that the change touches."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from stallwise.operators.joins import join_null_safe
 from stallwise.sources.scratch import temporary_table
-from stallwise.sources.warehouse import Draft, Warehouse, month_label, months_of
-
-
-def draft_months(warehouse: Warehouse, table: str, rows: DataFrame, by_month: str, months: Collection[str]) -> Draft:
-    """Draft ``rows`` as the whole new content of some months of a stored table.
-
-    A table that a full build stored in one piece is split into months on this first occasion.
-    """
-    if warehouse.is_monthly(table):
-        return warehouse.draft(table, rows, by_month).replacing(months)
-    untouched = warehouse.read(table).where(~month_label(by_month).isin(*months))
-    return warehouse.draft(table, untouched.unionByName(rows), by_month)
+from stallwise.sources.warehouse import Draft, Warehouse, months_of
 
 
 def draft_upsert(
@@ -41,4 +30,4 @@ def draft_upsert(
             touched = touched.union(join_null_safe(warehouse.read(table), reduced, keys, "left_semi").select(by_month))
         months = months_of(touched, by_month)
         merged = combine(warehouse.read(table, months).unionByName(reduced))
-        return draft_months(warehouse, table, merged, by_month, months)
+        return warehouse.draft(table, merged, by_month).replacing(months)

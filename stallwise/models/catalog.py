@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,15 +74,19 @@ class Tables(dict[str, DataFrame]):
         self[name] = self._derive(name) if name in MODELS else self.read_input(name)
         return self[name]
 
+    def is_stored(self, name: str) -> bool:
+        """Whether a model is read from a table, and not derived."""
+        return name in self._stored
+
     def categorised_sales(self) -> DataFrame:
         """The sales of known products with their category, by the cheapest way from what is at hand."""
-        if "fct_orders" in self._stored:
+        if self.is_stored("fct_orders"):
             return join_hot(self["fct_orders"], self["dim_product"], "product_id")
         return core.categorised_sales(self["stg_order_items"], self["stg_orders"], self["dim_product"])
 
     def merchant_months(self) -> DataFrame:
         """The rows of the peer mart, without computing peer medians if it is not stored."""
-        if PEER_MART in self._stored:
+        if self.is_stored(PEER_MART):
             return self[PEER_MART]
         return marts.merchant_months(self["fct_orders"], self["dim_merchant"])
 
@@ -100,7 +103,7 @@ class Tables(dict[str, DataFrame]):
         return self[name]
 
     def _derive(self, name: str) -> DataFrame:
-        if name == WEEKLY_MART and "fct_orders" not in self._stored:
+        if name == WEEKLY_MART and not self.is_stored("fct_orders"):
             return marts.weekly_totals(self.categorised_sales())
         inputs = [self[source] for source in MODELS[name].inputs] or [self.spark]
         return MODELS[name].derive(*inputs)
@@ -109,13 +112,13 @@ class Tables(dict[str, DataFrame]):
 def open_tables(spark: SparkSession, data_dir: str, reviews: bool = True) -> Tables:
     """The input tables of a folder, and the models on top of them.
 
-    The folder is either a warehouse, whose stored models are then used as they are, or holds one
-    ``<table>.parquet`` for each input. A job that has no use for review scores passes ``reviews=False``.
+    If the folder is a warehouse, the tables and models stored in it are used as they are. Any other input
+    is read from ``<table>.parquet``. A job that has no use for review scores passes ``reviews=False``.
     The reviews then drop out of the plan, which is safe because they never add or remove a sale.
     """
     warehouse = Warehouse(spark, data_dir)
     stored = warehouse.tables
-    tables = Tables(spark, warehouse.read if "raw_orders" in stored else partial(read_table, spark, data_dir))
+    tables = Tables(spark, lambda name: warehouse.read(name) if name in stored else read_table(spark, data_dir, name))
     for name in MODELS.keys() & stored:
         tables.use_stored(name, warehouse.read(name))
     if not reviews:

@@ -13,15 +13,6 @@ from stallwise.operators.salting import Salted, join_hot
 # The days that the calendar dimension covers.
 CALENDAR_START, CALENDAR_END = date(2016, 1, 1), date(2019, 12, 31)
 UNKNOWN_CATEGORY = "unknown"
-# What the sales fact takes from a staged order.
-ORDER_FACTS = (
-    "order_id",
-    "customer_id",
-    "order_status",
-    "order_purchase_timestamp",
-    "order_purchase_date",
-    "delivery_days",
-)
 
 
 def calendar(spark: SparkSession, first: date = CALENDAR_START, last: date = CALENDAR_END) -> DataFrame:
@@ -124,13 +115,17 @@ def sales_fact(items: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataF
     return Salted(items, orders, "order_id").join(lookup=review_scores(reviews)).select(*sales_columns())
 
 
+def as_sold(items: DataFrame) -> DataFrame:
+    """Staged items under the names that they have in the sales fact."""
+    return items.withColumnsRenamed({"seller_id": "merchant_id", "item_price": "item_revenue"})
+
+
 def categorised_sales(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """The sales of known products with their category, for jobs that have no stored sales fact to start from.
 
     Orders are joined last, so that counting distinct orders afterwards needs no shuffle of its own.
     """
-    sold = items.withColumnsRenamed({"seller_id": "merchant_id", "item_price": "item_revenue"})
-    by_order = Salted(sold, orders, "order_id")
+    by_order = Salted(as_sold(items), orders, "order_id")
     return join_hot(by_order.left, products, "product_id").join(by_order.right, by_order.keys)
 
 

@@ -6,17 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.functions.dates import month_start, week_start
-from stallwise.functions.numbers import ratio, relative_gap
+from stallwise.functions.numbers import MONEY, ratio, relative_gap
+from stallwise.functions.sums import mean_of, sum_and_count, total_of
 from stallwise.operators.groups import share_within
 from stallwise.operators.ranking import Quantile, RankedGroups
 from stallwise.operators.salting import join_hot
+from stallwise.sources.scratch import materialise
 
 # The 85 full weeks, Monday to Sunday, in which trade is dense enough to train a forecast.
 TRAINING_START, TRAINING_END = date(2017, 1, 2), date(2018, 8, 19)
 LAST_TRAINING_WEEK = TRAINING_END - timedelta(days=TRAINING_END.weekday())
 MERCHANT_PROFILE = ("merchant_id", "merchant_city", "merchant_state", "primary_category")
 PEER_GROUP = ("primary_category", "month_start")
-INSTALLMENT_SUMS = ("installment_total", "installment_count")
+INSTALLMENT_SUMS = ("payment_installments_sum", "payment_installments_count")
 
 
 def is_delivered() -> Column:
@@ -24,9 +26,9 @@ def is_delivered() -> Column:
     return F.col("order_status") == "delivered"
 
 
-def in_training_window(first: date = TRAINING_START, last: date = TRAINING_END) -> Column:
+def in_training_window() -> Column:
     """Whether a sale was bought within the weeks that train the forecast."""
-    return F.col("order_purchase_date").between(first, last)
+    return F.col("order_purchase_date").between(TRAINING_START, TRAINING_END)
 
 
 def purchase_month() -> Column:
@@ -39,29 +41,45 @@ def purchase_week() -> Column:
     return week_start("order_purchase_date").alias("week_start")
 
 
-def monthly_figures(sales: DataFrame) -> DataFrame:
-    """Delivered sales per ``merchant_id`` and month. Scores and delivery times are means over items."""
-    gmv, orders = F.sum("item_revenue"), F.count_distinct("order_id")
+def monthly_sums(sales: DataFrame, *further_keys: str) -> DataFrame:
+    """Sums and counts of the delivered sales per merchant and month, which add up across separate orders."""
     return (
         sales.where(is_delivered())
-        .groupBy("merchant_id", purchase_month())
-        .agg(
-            gmv.alias("gmv"),
-            orders.alias("orders"),
-            ratio(gmv, orders).alias("avg_order_value"),
-            F.avg("review_score").alias("avg_review_score"),
-            F.avg("delivery_days").alias("avg_delivery_days"),
-        )
+        .groupBy("merchant_id", purchase_month(), *further_keys)
+        .agg(*_revenue_and_orders(), *sum_and_count("review_score"), *sum_and_count("delivery_days"))
     )
 
 
+def monthly_columns() -> list[Column | str]:
+    """A month's figures, over its :func:`monthly_sums`. Scores and delivery times are means over items."""
+    gmv = total_of("item_revenue")
+    return [
+        "month_start",
+        gmv.alias("gmv"),
+        "orders",
+        ratio(gmv, "orders").alias("avg_order_value"),
+        mean_of("review_score").alias("avg_review_score"),
+        mean_of("delivery_days").alias("avg_delivery_days"),
+    ]
+
+
+def monthly_figures(sales: DataFrame) -> DataFrame:
+    """The figures of each ``merchant_id`` and month with a delivered sale."""
+    return monthly_sums(sales).select("merchant_id", *monthly_columns())
+
+
+def with_profiles(months: DataFrame, merchants: DataFrame) -> DataFrame:
+    """The monthly rows of known merchants, with their place and primary category."""
+    return merchants.select(*MERCHANT_PROFILE).join(months, "merchant_id")
+
+
 def merchant_months(sales: DataFrame, merchants: DataFrame) -> DataFrame:
-    """The :func:`monthly_figures` of known merchants, with their place and primary category."""
-    return merchants.select(*MERCHANT_PROFILE).join(monthly_figures(sales), "merchant_id")
+    """The rows of the peer mart before they are set against each other."""
+    return with_profiles(monthly_figures(sales), merchants)
 
 
 def benchmark_against_peers(months: DataFrame) -> DataFrame:
-    """Set each merchant-month against the exact medians of its category and month, itself included."""
+    """Set each stored merchant-month against the exact medians of its category and month, itself included."""
     median_gmv, median_aov = Quantile("gmv"), Quantile("avg_order_value")
     with_peers = RankedGroups(months, PEER_GROUP).attach(median_gmv, median_aov)
     return with_peers.select(
@@ -79,7 +97,7 @@ def benchmark_against_peers(months: DataFrame) -> DataFrame:
 
 def peer_benchmarks(sales: DataFrame, merchants: DataFrame) -> DataFrame:
     """How each merchant's month compares with that of businesses like it."""
-    return benchmark_against_peers(merchant_months(sales, merchants))
+    return benchmark_against_peers(materialise(merchant_months(sales, merchants)))
 
 
 def standing_payments(payments: DataFrame) -> DataFrame:
@@ -95,8 +113,7 @@ def payment_totals(payments: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("payment_count"),
             F.sum("payment_value").alias("payment_volume"),
-            F.sum(F.col("payment_installments").cast("double")).alias("installment_total"),
-            F.count("payment_installments").alias("installment_count"),
+            *sum_and_count("payment_installments"),
         )
     )
 
@@ -105,7 +122,7 @@ def with_payment_mix(totals: DataFrame) -> DataFrame:
     """Add the mean installments and the share of the volume to the :func:`payment_totals` of whole months."""
     return totals.withColumns(
         {
-            "avg_installments": ratio(*INSTALLMENT_SUMS),
+            "avg_installments": mean_of("payment_installments"),
             "share_of_monthly_volume": share_within("payment_volume", "month_start"),
         }
     )
@@ -116,20 +133,31 @@ def payment_mix(payments: DataFrame) -> DataFrame:
     return with_payment_mix(payment_totals(payments)).drop(*INSTALLMENT_SUMS)
 
 
-def weekly_sales(sales: DataFrame, first: date = TRAINING_START, last: date = TRAINING_END) -> DataFrame:
-    """The delivered sales within the window, each with its ``week_start``."""
-    return sales.where(is_delivered() & in_training_window(first, last)).select(purchase_week(), "*")
+def weekly_sales(sales: DataFrame) -> DataFrame:
+    """The delivered sales within the training window, each with its ``week_start``."""
+    return sales.where(is_delivered() & in_training_window()).select(purchase_week(), "*")
+
+
+def weekly_sums(categorised_sales: DataFrame, *further_keys: str) -> DataFrame:
+    """Sums and counts of the :func:`weekly_sales` per week and category, which add up across separate orders."""
+    groups = weekly_sales(categorised_sales).groupBy("week_start", "product_category", *further_keys)
+    return groups.agg(*_revenue_and_orders())
+
+
+def weekly_columns() -> list[Column | str]:
+    """The weekly mart's columns, over the :func:`weekly_sums`."""
+    return ["week_start", "product_category", total_of("item_revenue").alias("total_sales"), "orders"]
 
 
-def weekly_totals(categorised_sales: DataFrame, first: date = TRAINING_START, last: date = TRAINING_END) -> DataFrame:
+def weekly_totals(categorised_sales: DataFrame) -> DataFrame:
     """Revenue and distinct orders per week and ``product_category``. A week without a sale has no row."""
-    return (
-        weekly_sales(categorised_sales, first, last)
-        .groupBy("week_start", "product_category")
-        .agg(F.sum("item_revenue").alias("total_sales"), F.count_distinct("order_id").alias("orders"))
-    )
+    return weekly_sums(categorised_sales).select(*weekly_columns())
 
 
 def weekly_category_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     """The :func:`weekly_totals` of a stored sales fact's known products, which train the forecast."""
     return weekly_totals(join_hot(sales, products, "product_id"))
+
+
+def _revenue_and_orders() -> list[Column]:
+    return [*sum_and_count("item_revenue", MONEY), F.count_distinct("order_id").alias("orders")]

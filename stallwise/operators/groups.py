@@ -1,4 +1,4 @@
-"""Picking and comparing rows within groups."""
+"""Picking, adding up and comparing rows within groups."""
 
 from collections.abc import Sequence
 
@@ -17,6 +17,11 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> D
     return rows.withColumn("_place", F.row_number().over(newest_first)).where("_place = 1").drop("_place")
 
 
+def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, with the sum of every other column."""
+    return rows.groupBy(*keys).agg(*(F.sum(column).alias(column) for column in rows.columns if column not in keys))
+
+
 def share_within(amount: str, *group: str) -> Column:
     """Each row's fraction of its group's total; null where that total is 0.
 

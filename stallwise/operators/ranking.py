@@ -63,10 +63,13 @@ class Quantile:
 
 
 class RankedGroups:
-    """Rows grouped by ``keys``, with null as a key of its own. The rows are computed and counted on construction."""
+    """Rows grouped by ``keys``, with null as a key of its own.
+
+    The rows are counted on construction and read again later, so they should come from stored files.
+    """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._rows, self._keys = materialise(rows), list(keys)
+        self._rows, self._keys = rows, list(keys)
         sizes = self._rows.groupBy(*keys).count()
         group_count, largest = sizes.selectExpr("count(*)", "coalesce(max(count), 0)").first()
         self._groups_are_small = largest <= MAX_ROWS_PER_TASK

@@ -20,6 +20,7 @@ ROWS_PER_LANE = 100_000
 SAMPLE_FRACTION = 0.001
 # A smaller table cannot hold up a task for long. Keys after the hottest are left to adaptive execution.
 MIN_SAMPLED_BYTES, MAX_HOT_KEYS = 32 * 2**20, 100
+MAX_BROADCAST_ROWS = 500_000
 
 
 class Salted:
@@ -65,6 +66,13 @@ def join_hot(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") ->
     return Salted(rows, other, key, split_right=False).join(how)
 
 
+def join_counted(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Like :func:`join_hot`, for a side that is cheap to count. If it is small enough, ``rows`` are not shuffled."""
+    if other.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(other), key, how)
+    return join_hot(rows, other, key, how)
+
+
 def _measure(key: str, sides: list[DataFrame]) -> dict[str, list[int]]:
     """The lanes on the left and on the right of every hot value."""
     samples = [

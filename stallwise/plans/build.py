@@ -13,11 +13,13 @@ from stallwise.operators.checks import RESULT_SCHEMA, run_checks
 from stallwise.operators.frames import literal_frame, stack
 from stallwise.quality.suite import checks_on
 from stallwise.session import side_by_side
+from stallwise.sources.schemas import RAW_TABLES
 from stallwise.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-TEST_RESULTS, BUILD_NOTE = "test_results", "last_build"
+TEST_RESULTS = "test_results"
+OUTCOME_NOTE, INPUTS_NOTE = "last_build", "last_build_inputs"
 
 # The models of a wave are built at the same time, from those of earlier waves.
 WAVES = (
@@ -91,12 +93,23 @@ def build_warehouse(
 
     build = Build(tables, built, results)
     kept = warehouse.draft(TEST_RESULTS, literal_frame(spark, results, RESULT_SCHEMA))
-    warehouse.publish(kept, notes={BUILD_NOTE: "failed" if build.failed_models else "passed"})
+    outcome = "failed" if build.failed_models else "passed"
+    warehouse.publish(kept, notes={OUTCOME_NOTE: outcome, INPUTS_NOTE: _raw_versions(warehouse)})
     if build.failed_models:
         log.log(logging.ERROR if gated else logging.WARNING, "data tests failed on %s", ", ".join(build.failed_models))
     return build
 
 
+def is_built(warehouse: Warehouse) -> bool:
+    """Whether the last build passed its data tests, and no raw table has been loaded since."""
+    notes = warehouse.notes
+    return notes.get(OUTCOME_NOTE) == "passed" and notes.get(INPUTS_NOTE) == _raw_versions(warehouse)
+
+
+def _raw_versions(warehouse: Warehouse) -> list[int]:
+    return [warehouse.version(table) for table in warehouse.tables if table in RAW_TABLES]
+
+
 def _test(tables: Tables, models: Sequence[str]) -> list[Row]:
     checks = checks_on(*models)
     return run_checks(tables, checks).collect() if checks else []

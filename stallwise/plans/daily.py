@@ -9,8 +9,9 @@ from pyspark.errors import PySparkException
 
 from stallwise.forecast import categories
 from stallwise.ingest.loader import Export, load_export
-from stallwise.models.catalog import LAYERS, MODELS, WEEKLY_MART, Tables
+from stallwise.models.catalog import LAYERS, MODELS, WEEKLY_MART, Tables, models_of
 from stallwise.plans.build import build_warehouse
+from stallwise.sources.views import Views
 from stallwise.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -64,14 +65,23 @@ def refresh(
 
 def attach(warehouse: Warehouse) -> None:
     """Give SQL in this session every stored table by name, and the staging and forecast views over them."""
-    stored, tables = warehouse.tables, Tables(warehouse.spark, warehouse.read)
-    for name in stored:
-        warehouse.read(name).createOrReplaceTempView(name)
-    for name, model in MODELS.items():
-        if model.layer == "staging" and set(model.inputs) <= set(stored):
+    share(warehouse, database=None)
+    stored, tables = set(warehouse.tables), Tables(warehouse.spark, warehouse.read)
+    for name in models_of("staging"):
+        if stored.issuperset(MODELS[name].inputs):
             tables.publish(name)
-    if {categories.MODEL_TABLE, WEEKLY_MART} <= set(stored):
-        categories.publish_views(warehouse)
+
+
+def share(warehouse: Warehouse, database: str | None) -> None:
+    """Point the views of a catalog database at the tables and the forecast as they are now.
+
+    Readers of the database see nothing of a later run, or of one that fails, until this is called again.
+    """
+    views = Views(warehouse, database)
+    for table in warehouse.tables:
+        views.expose(table)
+    if {categories.MODEL_TABLE, WEEKLY_MART} <= set(warehouse.tables):
+        categories.publish_views(warehouse, database)
 
 
 def _load(export: Export, warehouse: Warehouse) -> None:

@@ -25,6 +25,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which means the same in every application."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of that name."""
         return self._fs.exists(self._hadoop_path(self / name))

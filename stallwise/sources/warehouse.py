@@ -42,7 +42,7 @@ class Draft:
     schema: StructType
     folders: list[str]
     home: OwnFolder
-    by_month: bool = False
+    by_month: str | None = None
     replaced_months: Collection[str] | None = None
 
     @property
@@ -83,14 +83,23 @@ class Warehouse:
         """The names of the published tables."""
         return list(self._state()["tables"])
 
-    def is_monthly(self, table: str) -> bool:
-        """Whether the table is stored in monthly partitions."""
-        return self._entry(table)["by_month"]
+    def version(self, table: str) -> int:
+        """A number that grows whenever the table is written to."""
+        return self._entry(table)["version"]
+
+    def schema(self, table: str) -> StructType:
+        """The table's columns."""
+        return StructType.fromJson(self._entry(table)["schema"])
 
     def folders(self, table: str) -> list[str]:
         """The folders that make up the table now, for any other Parquet reader."""
         return [self.root / folder for folder in self._entry(table)["folders"]]
 
+    def glob(self, table: str) -> str | None:
+        """One absolute path pattern for all :meth:`folders`; None if the table has none."""
+        folders = self._entry(table)["folders"]
+        return f"{self.root.uri}/{{{','.join(folders)}}}" if folders else None
+
     def unused_folders(self) -> list[str]:
         """Earlier versions and unpublished drafts, for the owner to remove at a time when no job is running."""
         used = {folder for entry in self._state()["tables"].values() for folder in entry["folders"]}
@@ -109,7 +118,7 @@ class Warehouse:
         if months is not None and not entry["by_month"]:
             raise ValueError(f"{table} is not stored by month")
         folders = [folder for folder in entry["folders"] if months is None or _label(folder) in months]
-        return self._scan(StructType.fromJson(entry["schema"]), folders)
+        return self._scan(self.schema(table), folders)
 
     def preview(self, draft: Draft) -> DataFrame:
         """The rows of a draft."""
@@ -121,6 +130,10 @@ class Warehouse:
         self.publish(draft)
         return self.preview(draft)
 
+    def compact(self, table: str) -> DataFrame:
+        """Gather a table that has gained a folder with every append into few files, and return it as stored."""
+        return self.replace(table, self.read(table), self._entry(table)["by_month"])
+
     def draft(self, table: str, rows: DataFrame, by_month: str | None = None) -> Draft:
         """Write rows for a table, partitioned by the month of the column ``by_month`` if one is named."""
         home = self.root.new_subfolder(f"{table}/")
@@ -129,7 +142,11 @@ class Warehouse:
             return Draft(table, rows.schema, [home.name], home)
         # Rebalancing gives a quiet month one file and spreads a busy month over many tasks.
         labelled = rows.withColumn(_PART, month_label(by_month)).hint("rebalance", _PART)
-        return Draft(table, rows.schema, self._write_parts(labelled, home), home, by_month=True)
+        return Draft(table, rows.schema, self._write_parts(labelled, home), home, by_month)
+
+    def draft_empty(self, table: str, schema: str) -> Draft:
+        """A table without rows, for which nothing has to be written."""
+        return Draft(table, StructType.fromDDL(schema), [], self.root.new_subfolder(f"{table}/"))
 
     def draft_split(self, rows: DataFrame, destination: Column, tables: Mapping[str, Sequence[str]]) -> list[Draft]:
         """In one pass, send each row to the table that ``destination`` names. ``tables`` gives their columns."""
@@ -144,14 +161,14 @@ class Warehouse:
         """Make the drafts visible, and record the notes, in one step."""
         with self._lock:
             state = self._state()
-            tables = dict(state["tables"])
+            tables, version = dict(state["tables"]), state["version"] + 1
             for draft in drafts:
                 tables[draft.table] = {
+                    "version": version,
                     "schema": draft.schema.jsonValue(),
                     "by_month": draft.by_month,
                     "folders": _kept_folders(tables.get(draft.table), draft) + draft.folders,
                 }
-            version = state["version"] + 1
             text = json.dumps({"version": version, "tables": tables, "notes": {**state["notes"], **(notes or {})}})
             self.root.create_text(_state_file(version), text)
             self._last_seen = json.loads(text)

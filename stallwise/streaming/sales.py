@@ -9,6 +9,7 @@ from stallwise.functions.numbers import ratio
 from stallwise.incremental.upsert import draft_upsert
 from stallwise.models import core, marts, staging
 from stallwise.operators.frames import stack
+from stallwise.operators.groups import add_up
 from stallwise.operators.salting import Salted
 from stallwise.sources.warehouse import Draft, Warehouse
 from stallwise.streaming.history import draft_history
@@ -47,7 +48,7 @@ def payment_mix(payments: DataFrame, orders: DataFrame, warehouse: Warehouse) ->
         totals = marts.payment_totals(core.payment_fact(staging.order_payments(batch), orders))
 
         def combine(rows: DataFrame) -> DataFrame:
-            return marts.with_payment_mix(_add_up(rows.select(*totals.columns), keys))
+            return marts.with_payment_mix(add_up(rows.select(*totals.columns), keys))
 
         return [draft_upsert(warehouse, PAYMENT_MIX_TABLE, totals, keys, "month_start", combine)]
 
@@ -114,8 +115,4 @@ def _draft_sales_totals(
     per_order = sales.groupBy(*line).agg(F.count("*").alias("item_count"), F.sum("item_revenue").alias("revenue"))
     history, lines, counted = draft_history(warehouse, f"{table}_orders", per_order, line, by_month)
     changes = stack([lines.selectExpr("*", "1L AS orders"), counted.selectExpr("*", "-1L AS orders")]).drop("order_id")
-    return [history, draft_upsert(warehouse, table, changes, keys, by_month, lambda rows: _add_up(rows, keys))]
-
-
-def _add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(*(F.sum(column).alias(column) for column in rows.columns if column not in keys))
+    return [history, draft_upsert(warehouse, table, changes, keys, by_month, lambda rows: add_up(rows, keys))]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stallwise.functions.csv import field_value_sql, split_record
 from stallwise.functions.literals import sql_literal
-from stallwise.functions.numbers import MONEY, add_money, great_circle_km, ratio, relative_gap
+from stallwise.functions.numbers import MONEY, add_money, great_circle_km, multiply_money, ratio, relative_gap
 from stallwise.functions.text import capitalise_words, composite_key
 from stallwise.operators.frames import literal_frame
 
@@ -67,6 +67,13 @@ def test_adding_money_keeps_the_ninth_decimal_place_and_the_largest_amounts(spar
     assert evaluate(spark, add_money("a", "b"), f"a {MONEY}, b {MONEY}", rows) == [Decimal("1.000000003"), huge, None]
 
 
+def test_multiplying_money_keeps_the_ninth_decimal_place_and_the_largest_amounts(spark):
+    huge = Decimal("9" * 29)
+    rows = [(Decimal("1.000000001"), -(10**11) - 1), (huge, 1), (None, 2)]
+    products = evaluate(spark, multiply_money("a", "n"), f"a {MONEY}, n bigint", rows)
+    assert products == [Decimal("-100000000101.000000001"), huge, None]
+
+
 def test_dividing_by_zero_gives_null(spark):
     rows = [(3.0, 2.0), (1.0, 0.0), (None, 1.0), (0.1 + 0.2, 0.3)]
     assert evaluate(spark, ratio("a", "b"), "a double, b double", rows[:3]) == [1.5, None, None]

@@ -2,12 +2,21 @@
 
 from datetime import date
 
-from stallwise.incremental.marts import refresh_peer_mart, restate_weekly_mart
+import pytest
+
+from stallwise.incremental.marts import refresh_peer_mart, restate_weekly_mart, store_peer_mart, store_weekly_mart
 from stallwise.incremental.orders import ORDERS_TABLE, merge_updates, store_orders
 from stallwise.models.catalog import PEER_MART, WEEKLY_MART, open_tables
+from stallwise.operators import salting
+from stallwise.plans.build import build_warehouse
+from stallwise.plans.daily import RejectedData
+from stallwise.plans.intraday import apply_changes
+from stallwise.sources.schemas import RAW_TABLES
 from tests.compare import assert_matches_definition, assert_rows
 from tests.marketplace import tables_of
 
+UNORDERED_BATCHES = ("update_id >= 20", "update_id < 5", "update_id BETWEEN 3 AND 25", "false")
+
 
 def update(update_id, order_id, status, bought):
     return update_id, "2018-10-02", "2018-10-02", order_id, "c", status, bought
@@ -28,28 +37,67 @@ def shop(spark, *updates):
 def test_changes_may_come_in_any_order_and_twice(spark, warehouse, awkward_dir):
     tables = open_tables(spark, awkward_dir)
     store_orders(tables["raw_orders"], warehouse)
-    for batch in ("update_id >= 20", "update_id < 5", "update_id BETWEEN 3 AND 25", "false"):
+    for batch in UNORDERED_BATCHES:
         merge_updates(tables["raw_order_updates"].where(batch), warehouse)
     assert_matches_definition(warehouse.read(ORDERS_TABLE).drop("last_changed_at"), "orders_upsert", awkward_dir)
 
 
+def test_the_peer_mart_takes_changes_in_any_order_and_twice(spark, warehouse, awkward_dir):
+    tables = open_tables(spark, awkward_dir)
+    store_peer_mart(tables, warehouse)
+    for batch in UNORDERED_BATCHES:
+        refresh_peer_mart(tables, tables["raw_order_updates"].where(batch), warehouse)
+    assert_matches_definition(warehouse.read(PEER_MART), "peer_mart_incremental_refresh", awkward_dir)
+
+
+def test_the_weekly_mart_takes_batches_too_large_to_broadcast(spark, warehouse, awkward_dir, monkeypatch):
+    monkeypatch.setattr(salting, "MAX_BROADCAST_ROWS", 0)
+    tables = open_tables(spark, awkward_dir)
+    store_weekly_mart(tables, warehouse)
+    for batch in UNORDERED_BATCHES:
+        restate_weekly_mart(tables, tables["raw_order_updates"].where(batch), warehouse)
+    assert_matches_definition(warehouse.read(WEEKLY_MART), "updated_weekly_sales", awkward_dir)
+
+
 def test_only_the_months_that_an_order_left_or_entered_are_rewritten(spark, warehouse):
     tables = shop(spark, update(1, "o1", "delivered", None), update(2, "o4", "delivered", "2018-02-28"))
-    warehouse.replace(PEER_MART, tables[PEER_MART], by_month="month_start")
+    store_peer_mart(tables, warehouse)
     before = set(warehouse.folders(PEER_MART))
 
-    for _ in range(2):
-        rewritten = refresh_peer_mart(tables, tables["raw_order_updates"], warehouse)
-        assert rewritten == ["2018-01-01", "2018-02-01", "undated"]
+    first_time, second_time = ["2018-01-01", "2018-02-01", "undated"], []
+    for expected in (first_time, second_time):
+        assert refresh_peer_mart(tables, tables["raw_order_updates"], warehouse) == expected
         assert_rows(warehouse.read(PEER_MART), "month(month_start), gmv", [(None, 10), (2, 60), (3, 30)])
     assert [folder[-10:] for folder in before & set(warehouse.folders(PEER_MART))] == ["2018-03-01"]
 
 
-def test_a_mart_from_a_full_build_can_be_refreshed(spark, warehouse):
-    tables = shop(spark, update(1, "o2", "canceled", "2018-02-05"))
-    tables.publish(PEER_MART, warehouse)
-    refresh_peer_mart(tables, tables["raw_order_updates"], warehouse)
+def test_an_update_that_only_merges_copies_takes_out_their_revenue_but_keeps_the_order(spark, warehouse):
+    tables = shop(spark, update(1, "o2", "delivered", "2018-02-05"))
+    tables["raw_orders"] = tables["raw_orders"].union(tables["raw_orders"])
+    store_weekly_mart(tables, warehouse)
+    report = restate_weekly_mart(tables, tables["raw_order_updates"], warehouse)
+    assert_rows(report, "old_total_sales, new_total_sales, old_orders, new_orders", [(40, 20, 1, 1)])
+
+
+def test_the_marts_of_a_full_build_take_changes_until_the_next_load(spark, warehouse):
+    tables = shop(spark, update(1, "o2", "canceled", "2018-02-05"), update(2, "o3", "delivered", "2018-04-05"))
+    tables["raw_order_items"] = tables["raw_order_items"].where("order_id != 'o4'")
+    first, second = (tables["raw_order_updates"].where(f"update_id = {number}") for number in (1, 2))
+    warehouse.publish(*(warehouse.draft(table, tables[table]) for table in RAW_TABLES))
+    build_warehouse(warehouse.read, warehouse)
+
+    apply_changes(first, warehouse)
     assert_rows(warehouse.read(PEER_MART), "month(month_start), gmv", [(1, 10), (3, 30)])
+    assert_rows(apply_changes(second, warehouse), "month(week_start), change_type", [(3, "removed"), (4, "added")])
+    assert_rows(warehouse.read(PEER_MART), "month(month_start), gmv", [(1, 10), (4, 30)])
+    assert_rows(warehouse.read(ORDERS_TABLE), "order_id, last_update_id", [("o1", None), ("o2", 1), ("o3", 2)])
+
+    warehouse.replace("raw_orders", tables["raw_orders"])
+    with pytest.raises(RejectedData):
+        apply_changes(second, warehouse)
+    build_warehouse(warehouse.read, warehouse)
+    apply_changes(second, warehouse)
+    assert_rows(warehouse.read(WEEKLY_MART), "month(week_start), total_sales", [(1, 10), (2, 20), (4, 30)])
 
 
 def test_a_restatement_corrects_the_stored_mart_and_reports_once(spark, warehouse):
@@ -59,7 +107,7 @@ def test_a_restatement_corrects_the_stored_mart_and_reports_once(spark, warehous
         update(2, "o4", "delivered", "2018-02-11"),
         update(3, "o3", "delivered", "2018-03-06"),
     )
-    tables.publish(WEEKLY_MART, warehouse)
+    store_weekly_mart(tables, warehouse)
     report = restate_weekly_mart(tables, tables["raw_order_updates"], warehouse)
 
     expected = [(1, "removed", 10, None), (2, "changed", 20, 60), (4, "added", None, 10)]

@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 
 from stallwise.operators.frames import literal_frame
 from stallwise.sources.scratch import materialise, shared_folder, temporary_table
+from stallwise.sources.views import Views
 from stallwise.sources.warehouse import Warehouse
 from tests.compare import assert_rows
 
@@ -53,6 +54,25 @@ def test_months_are_replaced_emptied_and_appended_to_one_by_one(spark, warehouse
         warehouse.publish(warehouse.draft("days", dated(spark)).appending())
 
 
+def test_compacting_leaves_one_folder_per_month_and_every_row(spark, warehouse):
+    for value in range(3):
+        warehouse.publish(warehouse.draft("days", dated(spark, (JANUARY, value), (None, 9)), "day").appending())
+    assert_rows(warehouse.compact("days"), "value", zip([0, 1, 2, 9, 9, 9]))
+    assert len(warehouse.folders("days")) == 2
+
+
+def test_a_view_in_the_catalog_shows_other_sessions_the_table_as_it_was_exposed(spark, own_session, warehouse):
+    warehouse.replace("days", dated(spark, (JANUARY, 1), (None, 2)), by_month="day")
+    warehouse.publish(warehouse.draft("days", dated(spark, (JANUARY, 3)), "day").appending())
+    views = Views(warehouse, "exposed")
+    views.expose("days")
+    warehouse.replace("days", dated(spark), by_month="day")
+    assert_rows(own_session.table("exposed.days"), "*", [(JANUARY, 1), (None, 2), (JANUARY, 3)])
+    views.expose("days")
+    emptied = own_session.table("exposed.days")
+    assert emptied.dtypes == [("day", "date"), ("value", "int")] and emptied.isEmpty()
+
+
 def test_unused_folders_are_all_that_no_table_needs(spark, warehouse):
     warehouse.replace("numbers", spark.range(1))
     warehouse.replace("numbers", spark.range(2))
