@@ -9,10 +9,13 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.forecast import categories
-from stallwise.ingest.loader import Export, load_export
+from stallwise.ingest.loader import Export, load_export, rejected_records
 from stallwise.models.catalog import WEEKLY_MART
 from stallwise.plans import daily
 from stallwise.plans.build import build_warehouse
+from stallwise.plans.intraday import apply_changes
+from stallwise.sources.schemas import ddl
+from stallwise.sources.scratch import materialise
 from stallwise.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -41,16 +44,17 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("stallwise").setLevel(logging.INFO)
     settings = {"spark.ui.enabled": "false"} | dict(setting.split("=", 1) for setting in args.conf)
     active = SparkSession.getActiveSession()
-    return args.command(active or SparkSession.builder.appName("stallwise").config(map=settings).getOrCreate(), args)
-
-
-def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
+    spark = active or SparkSession.builder.appName("stallwise").config(map=settings).getOrCreate()
     try:
-        daily.refresh(_export(args), Warehouse(spark, args.warehouse), args.retries, args.retry_delay)
+        return args.command(spark, args)
     except daily.RejectedData as fault:
-        log.error("the export was rejected: %s", fault)
+        log.error("the data was rejected: %s", fault)
         return 1
-    return 0
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
+    daily.refresh(_export(args), Warehouse(spark, args.warehouse), args.retries, args.retry_delay)
+    return _share(spark, args) if args.database else 0
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -59,6 +63,12 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0 if load.succeeded else 1
 
 
+def _check(spark: SparkSession, args: argparse.Namespace) -> int:
+    rejected = materialise(rejected_records(spark, _export(args)))
+    _deliver(rejected, args.output)
+    return 0 if rejected.isEmpty() else 1
+
+
 def _build(spark: SparkSession, args: argparse.Namespace) -> int:
     warehouse = Warehouse(spark, args.warehouse)
     build = build_warehouse(warehouse.read, warehouse, gated=not args.warn_only)
@@ -74,12 +84,28 @@ def _forecast(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _apply(spark: SparkSession, args: argparse.Namespace) -> int:
+    updates = spark.read.schema(ddl("raw_order_updates")).parquet(args.changes)
+    _show(apply_changes(updates, Warehouse(spark, args.warehouse)))
+    return _share(spark, args) if args.database else 0
+
+
+def _share(spark: SparkSession, args: argparse.Namespace) -> int:
+    daily.share(Warehouse(spark, args.warehouse), args.database)
+    return 0
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
     daily.attach(Warehouse(spark, args.warehouse))
     _deliver(spark.sql(args.statement), args.output)
     return 0
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> int:
+    Warehouse(spark, args.warehouse).compact(args.table)
+    return 0
+
+
 def _unused(spark: SparkSession, args: argparse.Namespace) -> int:
     for folder in Warehouse(spark, args.warehouse).unused_folders():
         print(folder)
@@ -102,7 +128,7 @@ def _list_jobs() -> int:
 
 
 def _export(args: argparse.Namespace) -> Export:
-    return Export(args.export, args.pattern)
+    return Export(args.export, args.pattern, crlf=args.crlf)
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:
@@ -132,13 +158,20 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--retries", type=int, default=daily.RETRIES, help="further attempts at a failed stage")
     refresh.add_argument("--retry-delay", type=float, default=daily.RETRY_DELAY_SECONDS, metavar="SECONDS")
     load = command("load", _load, "replace the raw tables from a folder of CSV files", "export", "warehouse")
-    for loading in (refresh, load):
-        loading.add_argument("--pattern", default=Export.pattern, help="glob of one {table}'s files")
+    check = command("check", _check, "list the records that keep an export from loading", "export")
+    for reading in (refresh, load, check):
+        reading.add_argument("--pattern", default=Export.pattern, help="glob of one {table}'s files")
+        reading.add_argument("--crlf", action="store_true", help="accept a carriage return at the end of a record")
     build = command("build", _build, "build and test the models from the raw tables", "warehouse")
     build.add_argument("--warn-only", action="store_true", help="hold nothing back when a data test fails")
     forecast = command("forecast", _forecast, "train the category forecast on the weekly mart", "warehouse")
     forecast.add_argument("--categories", type=int, default=categories.TOP_CATEGORIES, help="how many top categories")
+    apply = command("apply", _apply, "merge Parquet files of order changes into the marts", "changes", "warehouse")
+    for changing in (refresh, apply):
+        changing.add_argument("--database", help="on success, share the warehouse in this database of the catalog")
+    command("share", _share, "keep views of a warehouse in a database of the catalog", "warehouse", "database")
     sql = command("sql", _sql, "query a warehouse's tables and views", "warehouse", "statement")
+    command("compact", _compact, "gather the small files of a table that a stream appends to", "warehouse", "table")
     command("unused", _unused, "list the folders that a warehouse no longer needs", "warehouse")
     command("jobs", _list_jobs, "list the jobs that can be run by name")
     run = command("run", _run, "run one job")
@@ -146,6 +179,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data", help="a warehouse, or a folder of <table>.parquet")
     run.add_argument("--warehouse", dest="warehouse_dir", help="where to keep the tables that the job stores")
     run.add_argument("--category", help="for the dashboard jobs that show one category")
-    for querying in (sql, run):
+    for querying in (check, sql, run):
         querying.add_argument("--output", help="a new folder for the whole result, in place of printing its start")
     return parser

@@ -25,12 +25,14 @@ class Export:
 
     ``pattern`` is the glob that finds a table's files in it, with anything allowed between the words of
     the table's name. ``record_counts`` are control totals, if the sender gives any: a table with
-    another number of data records, for example from a truncated file, fails to load.
+    another number of data records, for example from a truncated file, fails to load. Records end with
+    a line feed; with ``crlf``, a carriage return may stand before it.
     """
 
     folder: str
     pattern: str = "*{table}*.csv*"
     record_counts: Mapping[str, int] = field(default_factory=dict)
+    crlf: bool = False
 
     def glob(self, table: str) -> str:
         """The pattern of one table's files, relative to the folder."""
@@ -40,6 +42,13 @@ class Export:
         """Whether the table has a file."""
         return Folder(spark, self.folder).last_name(self.glob(table)) is not None
 
+    def decoded(self, reader: CsvReader, table: str) -> DataFrame:
+        """Every data record of a table, with its typed columns and the ``reason`` why it is bad, if it is."""
+        records = reader.records(f"{self.folder}/{self.glob(table)}")
+        if self.crlf:
+            records = records.withColumn("record_text", F.regexp_replace("record_text", r"\r\z", ""))
+        return decode(records, table)
+
     def fingerprint(self, spark: SparkSession) -> str:
         """A digest of the file listing, which changes when a file is added, removed or rewritten."""
         folder = Folder(spark, self.folder)
@@ -102,6 +111,19 @@ def load_export(export: Export, warehouse: Warehouse) -> LoadResult:
     return LoadResult(statuses, stored)
 
 
+def rejected_records(spark: SparkSession, export: Export) -> DataFrame:
+    """The records that keep an export from loading: their table, fault and text."""
+    reader = CsvReader(spark)
+    faults = [
+        export.decoded(reader, table).selectExpr(f"'{table}' AS source_table", "reason", "column_name", "record_text")
+        for table in SOURCE_TABLES
+        if export.has(spark, table)
+    ]
+    if not faults:
+        raise FileNotFoundError(f"no file in {export.folder} matches {export.pattern}")
+    return stack(faults).where("reason IS NOT NULL")
+
+
 def _load_in_order(export: Export, warehouse: Warehouse) -> dict[str, str]:
     # Drafts are invisible, so all tables can be written at once; the order decides which are published.
     reader, tables = CsvReader(warehouse.spark), list(SOURCE_TABLES)
@@ -118,9 +140,8 @@ def _load_in_order(export: Export, warehouse: Warehouse) -> dict[str, str]:
 
 def _draft_table(reader: CsvReader, export: Export, table: str, warehouse: Warehouse) -> Draft | None:
     """Write a table's records, checking every field on the way. None if any record is bad."""
-    records = reader.records(f"{export.folder}/{export.glob(table)}")
     tally = Observation()
-    checked = decode(records, table).observe(
+    checked = export.decoded(reader, table).observe(
         tally, F.count("*").alias("records"), F.count("reason").alias("bad"), F.min("column_name").alias("column")
     )
     draft = warehouse.draft(f"raw_{table}", checked.select(*SOURCE_TABLES[table]))

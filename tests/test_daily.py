@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from stallwise import cli
-from stallwise.analytics.jobs import dash_merchant_vs_peers
+from stallwise.analytics.jobs import dash_merchant_vs_peers, dash_sales_outlook, dash_scorecards
 from stallwise.ingest.loader import Export
 from stallwise.models.catalog import MODELS, PEER_MART, WEEKLY_MART, models_of
 from stallwise.plans import daily, jobs
@@ -14,7 +14,7 @@ from stallwise.quality.suite import SUITE
 from stallwise.sources.schemas import RAW_TABLES
 from stallwise.sources.warehouse import Warehouse
 from tests.compare import assert_matches_definition, assert_rows, assert_same_rows, defined_rows
-from tests.marketplace import SOUND_EXPORT, tables_of, write_export
+from tests.marketplace import SOUND_EXPORT, tables_of, write_export, write_folder
 
 
 def as_data_folder(warehouse, folder):
@@ -114,7 +114,8 @@ def test_a_finished_run_or_changed_files_start_from_the_load(warehouse, tmp_path
 
 def test_the_command_line_takes_an_export_to_queryable_results(spark, tmp_path, capsys):
     export, root = write_export(tmp_path / "export", SOUND_EXPORT), str(tmp_path / "warehouse")
-    assert cli.main(["refresh", export, root]) == 0
+    assert cli.main(["check", export]) == 0
+    assert cli.main(["refresh", export, root, "--database", "analytics"]) == 0
     assert set(models_of("core") + models_of("marts")) < set(Warehouse(spark, root).tables)
 
     statement = "SELECT count(*) AS weeks FROM v_category_sales_forecast JOIN stg_sellers ON seller_city = 'São Paulo'"
@@ -124,6 +125,13 @@ def test_the_command_line_takes_an_export_to_queryable_results(spark, tmp_path,
     assert "|home            |s1 " in capsys.readouterr().out
     assert_rows(dash_merchant_vs_peers(spark, root, "unknown"), "merchant_id", [("s2",)])
 
+    changes = write_folder(tmp_path, {"raw_order_updates": [(1, "2018-10-02", "2018-10-02", "o1", "c1", "canceled")]})
+    assert cli.main(["apply", f"{changes}/raw_order_updates.parquet", root, "--database", "analytics"]) == 0
+    outlook = spark.newSession().table("analytics.v_sales_actuals_and_forecast").groupBy("series_type").count()
+    assert_same_rows(outlook.collect(), [("actual", 1), ("forecast", 8)])
+    assert_rows(dash_scorecards(spark, root), "total_gmv, total_orders", [(-3, 1)])
+    assert dash_sales_outlook(spark, root, "unknown").count() == 4
+
 
 def test_the_command_line_reports_a_rejected_export(spark, tmp_path):
     export, root = write_export(tmp_path / "export", {"orders": []}), str(tmp_path / "warehouse")

@@ -12,7 +12,7 @@ import pytest
 from stallwise.ingest import archive as archive_module
 from stallwise.ingest.archive import Archive
 from stallwise.ingest.jobs import load_bad_records
-from stallwise.ingest.loader import Export, load_export, load_table
+from stallwise.ingest.loader import Export, load_export, load_table, rejected_records
 from stallwise.sources import csv_files
 from stallwise.sources.csv_files import CsvReader
 from stallwise.sources.schemas import SOURCE_TABLES
@@ -63,6 +63,22 @@ def test_a_misshapen_record_fails_its_table(warehouse, tmp_path, record):
     assert warehouse.tables == []
 
 
+def test_records_may_end_with_a_carriage_return_if_the_export_says_so(warehouse, tmp_path):
+    (tmp_path / f"{TRANSLATION}.csv").write_bytes(b'name,english\r\na,1\r\nb,"2\r\n2\r"\r\nc,\r\nd,4\n')
+    assert load_table(Export(str(tmp_path), crlf=True), TRANSLATION, warehouse) == "loaded"
+    expected = [("a", "1"), ("b", "2\r\n2\r"), ("c", None), ("d", "4")]
+    assert_same_rows(warehouse.read(f"raw_{TRANSLATION}").collect(), expected)
+
+
+def test_the_bad_records_of_a_folder_are_listed_with_their_text(spark, tmp_path):
+    spoilt = {"order_payments": ["o,1,boleto,1,1", "o,1,boleto,x,1"], TRANSLATION: ['a,"b\nc"', 'a,"b\nc",d']}
+    expected = [
+        ("order_payments", "value", "payment_installments", "o,1,boleto,x,1"),
+        (TRANSLATION, "shape", None, 'a,"b\nc",d'),
+    ]
+    assert_same_rows(rejected_records(spark, Export(write_export(tmp_path, spoilt))).collect(), expected)
+
+
 def test_a_table_must_have_the_announced_number_of_records(warehouse, tmp_path):
     folder = write_export(tmp_path / "export", {TRANSLATION: ["x,y", "x,y"]})
     assert load_table(Export(folder, record_counts={TRANSLATION: 3}), TRANSLATION, warehouse) == "failed"
