@@ -4,6 +4,8 @@ Spark's own CSV parser is too forgiving for a loader that has to reject bad reco
 quotes, reads ``12,50`` as 1250, drops blank lines and rewrites line breaks inside quoted text.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,27 @@ _SPELLING = {
     "timestamp_ntz": r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d",
 }
 
+# Narrower spellings, whose values are sure to fit the type. They leave out very long numbers and leap days.
+_COMMON_DAY = r"(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
+_SAFE_SPELLING = {
+    "bigint": r"-?\d{1,18}+",
+    MONEY: r"-?\d{1,29}+(?:\.\d{1,9}+)?+",
+    "double": r"-?\d{1,300}+(?:\.\d++)?+",
+    "timestamp_ntz": rf"[1-9]\d\d\d-{_COMMON_DAY} (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d",
+}
+
+
+def safe_record_pattern(data_types: Iterable[str]) -> str:
+    """A regular expression that nearly every good record of these types matches, and no bad one."""
+
+    def field(data_type: str) -> str:
+        if data_type == "string":
+            return _FIELD
+        value = f"(?:{_SAFE_SPELLING[data_type]})?+"
+        return f'(?:"{value}"|{value})'
+
+    return rf"\A{','.join(map(field, data_types))}\z"
+
 
 def split_record(column: str) -> Column:
     """A record's fields without their enclosing quotes; null if its quoting is broken."""

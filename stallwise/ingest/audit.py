@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.ingest.archive import Archive
-from stallwise.ingest.records import decode, expected_names, judge, with_fields
+from stallwise.ingest.records import decode, expected_names, judge, suspects, with_fields
 from stallwise.operators.groups import latest_per_key
 from stallwise.operators.joins import differences
 from stallwise.sources.schemas import SOURCE_TABLES
@@ -26,7 +26,7 @@ QUARANTINE_COLUMNS = (
 
 def bad_records(archive: DataFrame) -> DataFrame:
     """Every record that would fail a load, with its place, its fault and its unchanged text."""
-    return judge(archive.where("record_no != 0")).where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)
+    return judge(suspects(archive.where("record_no != 0"))).where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)
 
 
 def header_verdicts(archive: DataFrame) -> DataFrame:

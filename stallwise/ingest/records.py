@@ -8,7 +8,7 @@ its quoting is broken or it has the wrong number of fields, and otherwise 'value
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.functions.csv import field_value_sql, split_record
+from stallwise.functions.csv import field_value_sql, safe_record_pattern, split_record
 from stallwise.functions.literals import constant
 from stallwise.sources.schemas import SOURCE_TABLES, TEXT
 
@@ -39,6 +39,15 @@ def decode(records: DataFrame, table: str) -> DataFrame:
     return _with_verdict(with_fields(records).selectExpr("*", *values), str(len(fields)), first_misfit)
 
 
+def suspects(records: DataFrame) -> DataFrame:
+    """The records of known tables that may be bad. One pattern match clears the others, without splitting them."""
+    cases = " ".join(
+        f"WHEN '{table}' THEN record_text NOT RLIKE r'{safe_record_pattern(columns.values())}'"
+        for table, columns in SOURCE_TABLES.items()
+    )
+    return records.where(f"CASE source_table {cases} END")
+
+
 def judge(records: DataFrame) -> DataFrame:
     """Add ``column_name`` and ``reason`` to records of any ``source_table``, in one pass. Unknown tables drop out."""
     described = with_fields(records.where(F.col("source_table").isin(*SOURCE_TABLES))).withColumns(

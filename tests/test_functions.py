@@ -1,5 +1,7 @@
 """Column expressions on hand-picked values, and the CSV grammar against a parser that goes letter by letter."""
 
+import re
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 from itertools import product
@@ -7,10 +9,10 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from stallwise.functions.csv import field_value_sql, split_record
+from stallwise.functions.csv import field_value_sql, safe_record_pattern, split_record
 from stallwise.functions.literals import sql_literal
 from stallwise.functions.numbers import MONEY, add_money, great_circle_km, multiply_money, ratio, relative_gap
-from stallwise.functions.text import capitalise_words, composite_key
+from stallwise.functions.text import WORD_SEPARATORS, capitalise_words, composite_key
 from stallwise.operators.frames import literal_frame
 
 
@@ -56,6 +58,14 @@ def test_words_are_capitalised_after_separators_but_not_after_apostrophes_or_dig
     assert evaluate(spark, capitalise_words("city"), "city string", zip(cities)) == list(cities.values())
 
 
+def test_every_latin_letter_is_capitalised_by_the_same_rule_in_every_place(spark):
+    letters = [chr(code) for code in range(ord(" "), 0x130)]
+    cities = [city for letter in letters for city in (f"{letter}A", f"a{letter}b {letter}", f"A'{letter} 2{letter}")]
+    word_start = re.compile(rf"(?:\A|(?<=[\s{re.escape(WORD_SEPARATORS)}])).", re.ASCII)
+    expected = [word_start.sub(lambda first: first[0].upper(), city.lower()) for city in cities]
+    assert evaluate(spark, capitalise_words("city"), "city string", zip(cities)) == expected
+
+
 def test_composite_key_is_null_if_a_part_is(spark):
     rows = [("o", 12), ("o", None), (None, 1)]
     assert evaluate(spark, composite_key("id", "number"), "id string, number bigint", rows) == ["o-12", None, None]
@@ -118,3 +128,18 @@ def test_a_very_long_field_is_kept_whole(spark):
 def test_a_field_has_a_value_only_if_it_is_strictly_of_its_type(spark, data_type, good, bad):
     values = evaluate(spark, F.expr(field_value_sql("field", data_type)), "field string", zip([*good, *bad, ""]))
     assert values == [*good.values(), *[None] * (len(bad) + 1)]
+
+
+@pytest.mark.parametrize("data_type", ["bigint", MONEY, "double", "timestamp_ntz"])
+def test_the_quick_pattern_clears_most_good_fields_and_no_bad_one(spark, data_type):
+    digits = ["", *("9" * length for length in (1, 2, 9, 10, 17, 18, 19, 29, 30, 300, 309))]
+    numbers = ["".join(parts) for parts in product(("", "-", "+"), digits, ("", ".", "e"), digits)]
+    days = [f"{year}-{month:02}-{day:02}" for year in ("0000", 2016, 2017) for month in range(14) for day in range(33)]
+    times = [f"{day} {clock}" for day in days for clock in ("00:00:00", "23:59:59", "24:00:00", "10:60:00", "10:00:60")]
+    fields = literal_frame(spark, zip(set(numbers + times) - {""}), "field string")
+    verdicts = fields.select(
+        F.expr(field_value_sql("field", data_type)).isNotNull().alias("good"),
+        F.expr("""field || ',"' || field || '"'""").rlike(safe_record_pattern([data_type] * 2)).alias("cleared"),
+    )
+    counts = Counter(map(tuple, verdicts.collect()))
+    assert counts[False, True] == 0 and counts[True, True] > 10 * counts[True, False]
