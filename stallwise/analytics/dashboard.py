@@ -1,13 +1,26 @@
-"""The four panels of the merchant dashboard."""
+"""The four panels of the marketplace's dashboard, and the card that each merchant gets."""
+
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallwise.forecast.model import forecast_total
 from stallwise.functions.numbers import money_or_zero, ratio
-from stallwise.models.marts import benchmark_against_peers
-from stallwise.operators.groups import top_totals
+from stallwise.models.marts import TRAINING_END, benchmark_against_peers
+from stallwise.operators.groups import latest_per_key, top_totals
 from stallwise.sources.schemas import PAYMENT_TYPES
 
+_PEER_PANEL = (
+    "primary_category",
+    "merchant_id",
+    "month_start",
+    "gmv",
+    "category_median_gmv",
+    "category_peer_count",
+    "gmv_vs_median_pct",
+)
+
 
 def scorecards(merchant_months: DataFrame) -> DataFrame:
     """One row of headline figures. An order counts once per merchant in it, and merchant-months weigh the same."""
@@ -22,15 +35,7 @@ def scorecards(merchant_months: DataFrame) -> DataFrame:
 def merchants_against_peers(merchant_months: DataFrame, category: str | None = None) -> DataFrame:
     """One category's stored merchant-months beside the peer median. The default is the best-selling category."""
     chosen = merchant_months.where(_in_category("primary_category", category, merchant_months, "gmv"))
-    return benchmark_against_peers(chosen).select(
-        "primary_category",
-        "merchant_id",
-        "month_start",
-        "gmv",
-        "category_median_gmv",
-        "category_peer_count",
-        "gmv_vs_median_pct",
-    )
+    return benchmark_against_peers(chosen).select(*_PEER_PANEL)
 
 
 def payment_shares(payment_mix: DataFrame) -> DataFrame:
@@ -50,6 +55,25 @@ def sales_outlook(outlook: DataFrame, weekly: DataFrame, category: str | None =
     return outlook.where(_in_category("product_category", category, weekly, "total_sales"))
 
 
+def report_cards(peer_mart: DataFrame, merchant_models: DataFrame) -> DataFrame:
+    """For each merchant with a model: its latest month against its peers, and its sales in the next four weeks.
+
+    Only months that were over when the forecast begins count, so a new merchant may have none. The
+    expected total and its 90% interval are cut off at 0.
+    """
+    forecast_month = (TRAINING_END + timedelta(days=1)).replace(day=1)
+    ended = peer_mart.where(F.col("month_start") < forecast_month).select(*_PEER_PANEL)
+    latest = latest_per_key(ended, ["merchant_id"], ["month_start"])
+    cards = forecast_total(merchant_models).join(latest, "merchant_id", "left")
+    return cards.selectExpr(
+        *_PEER_PANEL,
+        "history_weeks",
+        "greatest(forecast_value, 0D) AS expected_sales",
+        "greatest(lower_bound, 0D) AS lower_bound",
+        "greatest(upper_bound, 0D) AS upper_bound",
+    )
+
+
 def _in_category(column: str, category: str | None, sales: DataFrame, amount: str) -> Column:
     """A filter that reaches the scan, for the given category or else the one with the greatest ``amount``."""
     if category is None and (leader := top_totals(sales, column, amount, 1).first()):

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallwise.analytics import dashboard, geography, payments, peers, sales
-from stallwise.forecast import categories
+from stallwise.analytics import dashboard, geography, payments, peers, punctuality, sales
+from stallwise.forecast import categories, merchants
 from stallwise.models import marts
 from stallwise.models.catalog import PEER_MART, WEEKLY_MART, open_tables
 from stallwise.sources.scratch import materialise
@@ -43,6 +43,13 @@ def dash_sales_outlook(spark: SparkSession, data_dir: str, category: str | None
     return dashboard.sales_outlook(spark.table(categories.OUTLOOK_VIEW), warehouse.read(WEEKLY_MART), category)
 
 
+def merchant_report_card(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Tell each merchant in one row how its latest month compares with its peers, and what to expect next."""
+    tables = open_tables(spark, data_dir, reviews=False)
+    histories = merchants.merchant_histories(tables["fct_orders"], tables["stg_sellers"])
+    return dashboard.report_cards(tables[PEER_MART], merchants.train(histories, Warehouse(spark, warehouse_dir)))
+
+
 def merchant_peer_standing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each merchant's monthly sales in its peer group by rank, percentile and the group's quartiles."""
     return peers.standing(_merchant_months(spark, data_dir))
@@ -58,6 +65,17 @@ def merchant_growth_vs_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     return peers.growth_against_peers(_merchant_months(spark, data_dir))
 
 
+def merchant_punctuality_vs_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare how often each merchant's orders were handed over or delivered late with the rest of its peers."""
+    tables = open_tables(spark, data_dir)
+    return punctuality.lapses_against_others(tables["stg_order_items"], tables["stg_orders"], tables["dim_merchant"])
+
+
+def peer_group_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how concentrated each peer group is, and flag those whose figures would give a merchant away."""
+    return peers.concentration(_merchant_months(spark, data_dir))
+
+
 def approx_peer_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each peer group's median sales and order value in one aggregation, without ranking it."""
     return peers.estimated_medians(_merchant_months(spark, data_dir))

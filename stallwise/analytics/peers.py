@@ -6,7 +6,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallwise.functions.numbers import ratio, relative_gap, snap_to_zero
+from stallwise.functions.numbers import multiply_money, ratio, relative_gap, snap_to_zero
 from stallwise.models.core import category_precedence, category_revenue
 from stallwise.models.marts import PEER_GROUP
 from stallwise.operators.clustering import k_means
@@ -16,6 +16,7 @@ from stallwise.sources.scratch import materialise
 from stallwise.sources.warehouse import Warehouse
 
 PEER_GROUP_COUNT = 12
+MIN_ANONYMOUS_PEERS = 5
 CENTRES_TABLE = "peer_group_centres"
 
 _IDENTITY = ("merchant_id", "month_start", "primary_category")
@@ -81,6 +82,24 @@ def estimated_medians(months: DataFrame, rank_error: float = 0.001) -> DataFrame
     )
 
 
+def concentration(months: DataFrame) -> DataFrame:
+    """How each peer group's sales are spread over its merchants with positive sales.
+
+    ``effective_merchants`` is the number of equal merchants that would be as concentrated. A group
+    ``is_revealing`` if it is so small, or one merchant has so much of it, that showing its figures to
+    the members would tell them about a single competitor.
+    """
+    merchants, largest, total = F.count("*"), F.max("gmv"), F.sum("gmv")
+    selling = months.where("gmv > 0").groupBy(*PEER_GROUP)
+    return selling.agg(
+        merchants.alias("selling_merchants"),
+        total.alias("group_gmv"),
+        ratio(largest, total).alias("largest_share"),
+        ratio(F.pow(total, 2), F.sum(F.pow("gmv", 2))).alias("effective_merchants"),
+        ((merchants < MIN_ANONYMOUS_PEERS) | (multiply_money(largest, F.lit(2)) > total)).alias("is_revealing"),
+    )
+
+
 def category_breakdown(sellers: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Each known merchant's revenue per category, ranked and as a share. Rank 1 is its primary category."""
     revenue = category_revenue(items, products).join(sellers, "seller_id", "left_semi")

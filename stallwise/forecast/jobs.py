@@ -67,6 +67,11 @@ def forecast_merchant_sales(spark: SparkSession, data_dir: str, warehouse_dir: s
     return merchants.next_month(merchants.train(_merchant_histories(spark, data_dir), Warehouse(spark, warehouse_dir)))
 
 
+def forecast_merchant_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the merchant forecasts on four held-out weeks, against smoothing and a naive guess."""
+    return merchants.accuracy(_merchant_histories(spark, data_dir))
+
+
 def forecast_smoothing_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every merchant's next four weeks by exponential smoothing tuned on its own history."""
     smoothed = baselines.exponential_smoothing(_merchant_histories(spark, data_dir))

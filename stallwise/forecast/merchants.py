@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.forecast.model import FORECAST_COLUMNS, fit_models, forecast
+from stallwise.forecast.baselines import exponential_smoothing
+from stallwise.forecast.model import FORECAST_COLUMNS, HORIZON_WEEKS, fit_models, forecast, forecast_total
 from stallwise.functions.dates import week_start, weeks_between
 from stallwise.functions.numbers import money_or_zero
 from stallwise.models.marts import LAST_TRAINING_WEEK, in_training_window, is_delivered
 from stallwise.sources.warehouse import Warehouse
 
 MODEL_TABLE = "merchant_sales_forecast"
+# Merchants are scored in bands, each from this many weeks with a sale: rare, occasional, regular and steady sellers.
+SELLING_WEEK_BANDS = (0, 4, 13, 52)
 
 
 def merchant_histories(sales: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -47,3 +50,33 @@ def train(histories: DataFrame, warehouse: Warehouse) -> DataFrame:
 def next_month(models: DataFrame) -> DataFrame:
     """Each merchant's next four weeks from its stored model, with how much history stands behind them."""
     return forecast(models).select("merchant_id", "week_start", "history_weeks", "history_sales", *FORECAST_COLUMNS)
+
+
+def accuracy(histories: DataFrame) -> DataFrame:
+    """Hold out every merchant's last four weeks, and score the forecasts of their total by how often it sells.
+
+    Beside the fitted models' mean absolute error stand those of exponential smoothing and of repeating
+    the four weeks before. Merchants with no earlier history cannot be tested.
+    """
+
+    def sales_in_last_weeks(history: str) -> str:
+        return f"aggregate(slice(reverse({history}), 1, {HORIZON_WEEKS}), 0D, (total, week) -> total + week)"
+
+    earlier = f"slice(history, 1, size(history) - {HORIZON_WEEKS})"
+    held_out = histories.where(f"history_weeks > {HORIZON_WEEKS}").selectExpr(
+        f"{sales_in_last_weeks('history')} AS actual_sales",
+        f"{sales_in_last_weeks(earlier)} AS naive_value",
+        f"size(array_remove({earlier}, 0D)) AS selling_weeks",
+        f"{earlier} AS history",
+    )
+    band = F.array_max(F.filter(F.lit(list(SELLING_WEEK_BANDS)), lambda least: least <= F.col("selling_weeks")))
+    scored = forecast_total(fit_models(exponential_smoothing(held_out))).groupBy(band.alias("selling_weeks_from"))
+    return scored.agg(
+        F.expr("count(*) AS merchants"),
+        F.expr("avg(actual_sales) AS mean_actual_sales"),
+        F.expr("avg(abs(forecast_value - actual_sales)) AS mean_absolute_error"),
+        F.expr("avg(abs(next_four_weeks_sales - actual_sales)) AS smoothing_absolute_error"),
+        F.expr("avg(abs(naive_value - actual_sales)) AS naive_absolute_error"),
+        F.expr("avg(forecast_value - actual_sales) AS bias"),
+        F.expr("avg(int(actual_sales BETWEEN lower_bound AND upper_bound)) AS interval_coverage"),
+    )

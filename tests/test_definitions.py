@@ -20,6 +20,7 @@ WITH_HOT_PATHS = (
     "mart_weekly_category_sales",
     "merchant_peer_standing",
     "merchant_service_vs_peers",
+    "merchant_punctuality_vs_peers",
     "merchant_payment_mix",
     "delivery_by_distance",
     "reconcile_order_payments",

@@ -6,11 +6,11 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from stallwise.analytics.jobs import dash_sales_outlook
-from stallwise.forecast import adjustment, categories, jobs
-from stallwise.forecast.model import fit_models, forecast
+from stallwise.analytics.jobs import dash_sales_outlook, merchant_report_card
+from stallwise.forecast import adjustment, categories, jobs, merchants
+from stallwise.forecast.model import fit_models, forecast, forecast_total
 from stallwise.functions.numbers import MONEY
-from stallwise.models.catalog import WEEKLY_MART
+from stallwise.models.catalog import PEER_MART, WEEKLY_MART
 from stallwise.models.marts import LAST_TRAINING_WEEK, TRAINING_START
 from stallwise.operators.frames import literal_frame
 from tests.compare import assert_rows, assert_same_rows, defined_rows
@@ -80,6 +80,38 @@ def test_intervals_hold_about_nine_in_ten_future_values(spark, model):
     assert np.mean(held) == pytest.approx(0.9, abs=0.05)
 
 
+@pytest.mark.parametrize("model", [{"ar": [0.6]}, {"ma": [-0.5], "differences": 1, "intercept": 0.3}])
+def test_the_interval_of_a_total_allows_for_errors_that_carry_over(spark, model):
+    series = simulate(20, 85, **model)
+    models = fit_models(histories(spark, series))
+    expected = []
+    for fitted in models.collect():
+        path = continue_by_hand(fitted, series[fitted.id])
+        carried = (continue_by_hand(fitted, series[fitted.id], surprise=1.0) - path).cumsum()
+        total, margin = float(path.sum()), float(Z_90 * np.sqrt(fitted.error_variance * (carried**2).sum()))
+        expected.append((fitted.id, total, total - margin, total + margin))
+    assert_rows(forecast_total(models), "id, forecast_value, lower_bound, upper_bound", expected)
+
+
+def test_merchants_are_scored_on_weeks_that_their_models_have_not_seen(spark):
+    series = [[5.0] * 60 + [9.0] * 4, [5.0] * 52 + [5.0] * 4, [2.0, 0.0, 0.0, 0.0, 1.0], [7.0] * 4]
+    scores = merchants.accuracy(histories(spark, series).selectExpr("history", "size(history) AS history_weeks"))
+    assert_same_rows(scores.collect(), [(52, 2, 28.0, 8.0, 8.0, 8.0, -8.0, 0.5), (0, 1, 1.0, 7.0, 7.0, 1.0, 7.0, 0.0)])
+
+
+def test_a_report_card_has_the_latest_ended_month_and_the_sum_of_the_weekly_forecasts(spark, warehouse, sample_dir):
+    cards = merchant_report_card(spark, sample_dir, warehouse.root.path)
+
+    totals = merchants.next_month(warehouse.read(merchants.MODEL_TABLE)).groupBy("merchant_id").sum("forecast_value")
+    expected = {merchant: max(total, 0.0) for merchant, total in totals.collect()}
+    assert_rows(cards, "merchant_id, expected_sales", expected.items())
+    assert cards.where("NOT expected_sales BETWEEN lower_bound AND upper_bound OR lower_bound < 0").isEmpty()
+    shown = "merchant_id, month_start, gmv, category_peer_count, gmv_vs_median_pct"
+    ended = "WHERE month_start < '2018-08-01' QUALIFY month_start = max(month_start) OVER (PARTITION BY merchant_id)"
+    latest = [month for month in defined_rows(PEER_MART, sample_dir, shown, ended) if month[0] in expected]
+    assert_rows(cards.where("month_start IS NOT NULL"), shown, latest)
+
+
 def test_the_backtest_never_sees_the_held_out_weeks(spark):
     sales = 100 + simulate(1, 85, [0.5])[0]
     tested = categories.backtest(weekly(spark, usual=sales, surge=[*sales[:81], 1e6, 1e6], stopped=sales[:30]))
