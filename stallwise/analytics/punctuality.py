@@ -44,5 +44,5 @@ def _tally(items: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def _rates(lapse: str) -> list[Column]:
-    of_others = f"try_divide(all_{lapse}_sum - {lapse}_sum, all_{lapse}_count - {lapse}_count)"
+    of_others = f"try_divide(all_{lapse}_sum - zeroifnull({lapse}_sum), all_{lapse}_count - {lapse}_count)"
     return [mean_of(lapse).alias(f"{lapse}_rate"), F.expr(f"{of_others} AS others_{lapse}_rate")]

@@ -23,7 +23,8 @@ def snap_to_zero(value: Column, tolerance: float = 1e-9) -> Column:
 
 def relative_gap(value: Column | str, base: Column | str) -> Column:
     """The fraction by which ``value`` exceeds ``base``; null where the base is 0."""
-    base = snap_to_zero(_column(base).cast("double"))
+    # Money goes down to 1e-9 and a mean of it further, so only what rounding leaves of a base counts as 0.
+    base = snap_to_zero(_column(base).cast("double"), 1e-12)
     return snap_to_zero(F.try_divide(_column(value).cast("double") - base, base))
 
 

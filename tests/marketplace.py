@@ -111,7 +111,7 @@ def awkward_marketplace(seed: int = 7) -> Marketplace:
 
     def image(order_id: str) -> tuple:
         status = pick(*["delivered"] * 8, "canceled", "shipped", "Delivered", "", None)
-        return order_id, key("c", 12), status, time(), time(), None, time(), None
+        return order_id, key("c", 12), status, *(time() for _ in range(5))
 
     def address() -> tuple:
         city = pick("SÃO-joão d'el rei", " a  b\tc", "", None, "x_y/z(w)", "évora 2a", "ÉCOLE.é")

@@ -85,9 +85,9 @@ def test_multiplying_money_keeps_the_ninth_decimal_place_and_the_largest_amounts
 
 
 def test_dividing_by_zero_gives_null(spark):
-    rows = [(3.0, 2.0), (1.0, 0.0), (None, 1.0), (0.1 + 0.2, 0.3)]
+    rows = [(3.0, 2.0), (1.0, 0.0), (None, 1.0), (0.1 + 0.2, 0.3), (1e-9, 5e-10), (1.0, 0.1 + 0.2 - 0.3)]
     assert evaluate(spark, ratio("a", "b"), "a double, b double", rows[:3]) == [1.5, None, None]
-    assert evaluate(spark, relative_gap("a", "b"), "a double, b double", rows) == [0.5, None, None, 0.0]
+    assert evaluate(spark, relative_gap("a", "b"), "a double, b double", rows) == [0.5, None, None, 0.0, 1.0, None]
 
 
 def test_great_circle_distances(spark):
