@@ -18,7 +18,7 @@ from stallwise.models import core, marts, staging
 from stallwise.models.catalog import PEER_MART, WEEKLY_MART, Tables
 from stallwise.operators.groups import add_up
 from stallwise.operators.joins import differences
-from stallwise.operators.salting import join_counted, join_hot
+from stallwise.operators.salting import join_counted
 from stallwise.sources.scratch import materialise
 from stallwise.sources.warehouse import Draft, Warehouse, months_of
 
@@ -63,7 +63,7 @@ def restate_weekly_mart(tables: Tables, updates: DataFrame, warehouse: Warehouse
     ledger, orders = draft_changes(warehouse, WEEKLY_MART, tables["raw_orders"], updates)
     sales = join_counted(core.as_sold(tables["stg_order_items"]), orders.where(marts.in_training_window()), "order_id")
     sales = materialise(sales.select(*orders.columns, "product_id", "item_revenue"))
-    corrections = marts.weekly_sums(join_hot(sales, tables["dim_product"], "product_id"), "weight")
+    corrections = marts.weekly_sums(join_counted(sales, tables["dim_product"], "product_id"), "weight")
     keys = ["week_start", "product_category"]
     sums, mart = _draft_weekly_mart(_corrected(warehouse.read(WEEKLY_SUMS), corrections, keys), warehouse)
 

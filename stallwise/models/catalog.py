@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.models import core, marts, staging
 from stallwise.operators.frames import empty_frame
-from stallwise.operators.salting import join_hot
+from stallwise.operators.salting import join_counted
 from stallwise.sources.parquet import read_table
 from stallwise.sources.schemas import ddl
 from stallwise.sources.warehouse import Warehouse
@@ -81,7 +81,7 @@ class Tables(dict[str, DataFrame]):
     def categorised_sales(self) -> DataFrame:
         """The sales of known products with their category, by the cheapest way from what is at hand."""
         if self.is_stored("fct_orders"):
-            return join_hot(self["fct_orders"], self["dim_product"], "product_id")
+            return join_counted(self["fct_orders"], self["dim_product"], "product_id")
         return core.categorised_sales(self["stg_order_items"], self["stg_orders"], self["dim_product"])
 
     def merchant_months(self) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stallwise.functions.dates import each_day, month_start, week_start
 from stallwise.functions.numbers import add_money
 from stallwise.functions.text import composite_key
-from stallwise.operators.salting import Salted, join_hot
+from stallwise.operators.salting import Salted, join_counted
 
 # The days that the calendar dimension covers.
 CALENDAR_START, CALENDAR_END = date(2016, 1, 1), date(2019, 12, 31)
@@ -41,13 +41,8 @@ def product_dimension(products: DataFrame, translation: DataFrame) -> DataFrame:
 
 def category_revenue(items: DataFrame, products: DataFrame) -> DataFrame:
     """Each seller's revenue per category, over all its items of known products."""
-    # Summing first leaves a best-seller one row per seller in the join, not one per unit sold.
-    per_product = items.groupBy("seller_id", "product_id").agg(F.sum("item_price").alias("revenue"))
-    return (
-        per_product.join(products, "product_id")
-        .groupBy("seller_id", "product_category")
-        .agg(F.sum("revenue").alias("category_revenue"))
-    )
+    categorised = join_counted(items, products, "product_id")
+    return categorised.groupBy("seller_id", "product_category").agg(F.sum("item_price").alias("category_revenue"))
 
 
 def category_precedence() -> Column:
@@ -126,7 +121,7 @@ def categorised_sales(items: DataFrame, orders: DataFrame, products: DataFrame)
     Orders are joined last, so that counting distinct orders afterwards needs no shuffle of its own.
     """
     by_order = Salted(as_sold(items), orders, "order_id")
-    return join_hot(by_order.left, products, "product_id").join(by_order.right, by_order.keys)
+    return join_counted(by_order.left, products, "product_id").join(by_order.right, by_order.keys)
 
 
 def payment_fact(payments: DataFrame, orders: DataFrame) -> DataFrame:

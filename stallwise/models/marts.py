@@ -10,7 +10,7 @@ from stallwise.functions.numbers import MONEY, ratio, relative_gap
 from stallwise.functions.sums import mean_of, sum_and_count, total_of
 from stallwise.operators.groups import share_within
 from stallwise.operators.ranking import Quantile, RankedGroups
-from stallwise.operators.salting import join_hot
+from stallwise.operators.salting import join_counted
 from stallwise.sources.scratch import materialise
 
 # The 85 full weeks, Monday to Sunday, in which trade is dense enough to train a forecast.
@@ -156,7 +156,7 @@ def weekly_totals(categorised_sales: DataFrame) -> DataFrame:
 
 def weekly_category_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     """The :func:`weekly_totals` of a stored sales fact's known products, which train the forecast."""
-    return weekly_totals(join_hot(sales, products, "product_id"))
+    return weekly_totals(join_counted(sales, products, "product_id"))
 
 
 def _revenue_and_orders() -> list[Column]:

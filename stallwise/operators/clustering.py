@@ -4,12 +4,15 @@ MLlib's k-means may return fewer than k groups, and its result changes with the
 that are shown to people have to be complete and repeatable, so this starts from common points that
 lie far apart and refills any group that runs empty.
 
-A point is an array of ``(axis, value)`` structs sorted by axis. Every pass covers all rows; only the
-k centres, and at the start a few candidates for each, are collected.
+A point is a non-empty array of ``(axis, value)`` structs sorted by axis. Every pass covers all rows;
+only the k centres, and at the start a few candidates for each, are collected.
 """
 
 import logging
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -100,18 +103,21 @@ def _leading_points(points: DataFrame, score: str, count: int) -> list[tuple[dic
 
 
 def _nearest(centres: Centres) -> Column:
-    numbered = F.transform(_squared_distances(centres), lambda gap, group: F.struct(gap, group.alias("group")))
-    return F.array_min(numbered)["group"]
+    gaps = _squared_distances(centres)
+    return (F.array_position(gaps, F.array_min(gaps)) - 1).cast("int")
 
 
 def _squared_distances(centres: Centres) -> Column:
     """From ``point`` to each centre. Starting from the centres' lengths, only the point's own axes are visited."""
-    axes = {axis for centre in centres for axis in centre}
-    along = constant({axis: [centre.get(axis) for centre in centres] for axis in axes}, "map<string, array<double>>")
-    lengths = constant([sum(value * value for value in centre.values()) for centre in centres], "array<double>")
-
-    def add_axis(sums: Column, entry: Column) -> Column:
-        own, others = entry["value"], F.coalesce(along[entry["axis"]], F.array())
-        return F.zip_with(sums, others, lambda total, other: total + own * (own - 2 * F.zeroifnull(other)))
-
-    return F.aggregate("point", lengths, add_axis)
+    axes = sorted({axis for centre in centres for axis in centre})
+    # One row per axis and one column per centre. The last row stands for the axes that no centre has.
+    coordinates = np.array([[centre.get(axis, 0.0) for centre in centres] for axis in [*axes, None]])
+
+    def measure(points: pa.Array) -> pa.Array:
+        names, values = points.flatten().flatten()
+        along = coordinates[pc.index_in(names, pa.array(axes, names.type)).fill_null(len(axes)).to_numpy()]
+        own, sizes = values.to_numpy()[:, None], points.value_lengths().to_numpy()
+        gaps = (coordinates**2).sum(0) + np.add.reduceat(own * (own - 2 * along), sizes.cumsum() - sizes)
+        return pa.ListArray.from_arrays(np.arange(len(gaps) + 1) * gaps.shape[1], gaps.ravel())
+
+    return F.arrow_udf(measure, "array<double>")("point")

@@ -22,21 +22,23 @@ SAMPLE_FRACTION = 0.001
 MIN_SAMPLED_BYTES, MAX_HOT_KEYS = 32 * 2**20, 100
 MAX_BROADCAST_ROWS = 500_000
 
+_LEFT, _RIGHT = 0, 1
+
 
 class Salted:
     """The two sides of a join as ``left`` and ``right``, to be joined on ``keys``.
 
     A hot value with m lanes on the left and n on the right gets a grid of m by n. A left row is copied
     along one line of the grid and a right row down one column, so every pair meets exactly once. Without
-    a hot value nothing is added to the plan. Only an inner join may have ``split_right``.
+    a hot value nothing is added to the plan. Only inner and left joins may have ``split_right``.
     """
 
     def __init__(self, left: DataFrame, right: DataFrame, key: str, split_right: bool = True):
         self._key, self._lane = key, f"_{key}_lane"
-        self._grids = _measure(key, [left, right] if split_right else [left])
+        self._grids = _measure(key, [left, right.where(F.isnotnull(key))] if split_right else [left])
         self.left, self.right, self.keys = left, right, [key]
         if self._grids:
-            lines, columns = self._lanes(0), self._lanes(1)
+            lines, columns = self._lanes(_LEFT), self._lanes(_RIGHT)
             turn = F.hash(F.monotonically_increasing_id())
             self.left = self._copies(left, F.pmod(turn, lines) * columns, columns)
             self.right = self._copies(right, F.pmod(turn, columns) if split_right else F.lit(0), lines, step=columns)
@@ -44,12 +46,18 @@ class Salted:
 
     def join(self, how: str = "inner", lookup: DataFrame | None = None) -> DataFrame:
         """Join the sides, and then left-join ``lookup``, which has one row per key, in the same tasks."""
-        joined = self.left.join(self.right, self.keys, how)
+        joined = self._left_join() if how == "left" and self._grids else self.left.join(self.right, self.keys, how)
         if lookup is not None:
-            everywhere = self._copies(lookup, F.lit(0), self._lanes(0) * self._lanes(1)) if self._grids else lookup
-            joined = joined.join(everywhere, self.keys, "left")
+            if self._grids:
+                lookup = self._copies(lookup, F.lit(0), self._lanes(_LEFT) * self._lanes(_RIGHT))
+            joined = joined.join(lookup, self.keys, "left")
         return joined.drop(self._lane)
 
+    def _left_join(self) -> DataFrame:
+        # A value that is split on the right has partners there, so its copy in an empty lane is no orphan.
+        joined = self.left.join(self.right.withColumn("_matched", F.lit(True)), self.keys, "left")
+        return joined.where(F.isnotnull("_matched") | (self._lanes(_RIGHT) == 1)).drop("_matched")
+
     def _lanes(self, side: int) -> Column:
         lanes = constant({value: grid[side] for value, grid in self._grids.items()}, "map<string, int>")
         return F.coalesce(lanes[_as_text(self._key)], F.lit(1))
@@ -76,15 +84,15 @@ def join_counted(rows: DataFrame, other: DataFrame, key: str, how: str = "inner"
 def _measure(key: str, sides: list[DataFrame]) -> dict[str, list[int]]:
     """The lanes on the left and on the right of every hot value."""
     samples = [
-        rows.select(F.lit(side).alias("side"), _as_text(key).alias("value")).sample(SAMPLE_FRACTION, seed=side)
+        rows.select(F.lit(side).alias("side"), key).sample(SAMPLE_FRACTION, seed=side)
         for side, rows in enumerate(sides)
         if _estimated_bytes(rows) >= MIN_SAMPLED_BYTES
     ]
     if not samples:
         return {}
     sampled_per_lane = ROWS_PER_LANE * SAMPLE_FRACTION
-    hot = stack(samples).groupBy("side", "value").count().where(F.col("count") > sampled_per_lane)
-    most_lanes = 4 * int(sides[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = stack(samples).groupBy("side", _as_text(key)).count().where(F.col("count") > sampled_per_lane)
+    most_lanes = 4 * int(sides[_LEFT].sparkSession.conf.get("spark.sql.shuffle.partitions"))
     grids: dict[str, list[int]] = {}
     for side, value, count in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect():
         grids.setdefault(value, [1, 1])[side] = min(ceil(count / sampled_per_lane), most_lanes)
@@ -92,7 +100,8 @@ def _measure(key: str, sides: list[DataFrame]) -> dict[str, list[int]]:
 
 
 def _as_text(key: str) -> Column:
-    return F.coalesce(F.col(key).cast("string"), F.lit(""))
+    """A key's value in a form that a map can hold, and in which null differs from the empty text."""
+    return F.coalesce(F.concat(F.col(key).cast("string"), F.lit(".")), F.lit(""))
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -1,11 +1,13 @@
 """Reconciliations: do payments match charges, and where does the sales fact's revenue go?"""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.functions.numbers import add_money, money_or_zero
+from stallwise.models.catalog import PEER_MART, WEEKLY_MART
 from stallwise.models.marts import in_training_window, is_delivered
 from stallwise.operators.frames import stack
+from stallwise.operators.groups import add_up
 from stallwise.operators.salting import join_hot
 
 
@@ -41,23 +43,22 @@ def payment_mismatches(orders: DataFrame, items: DataFrame, payments: DataFrame)
 
 def revenue_outcomes(sales: DataFrame, sellers: DataFrame, products: DataFrame) -> DataFrame:
     """For each sales mart, how many fact rows and how much revenue it includes, and why it leaves out the rest."""
-    flagged = sales.withColumns(
-        {"delivered": is_delivered().eqNullSafe(True), "in_window": in_training_window().eqNullSafe(True)}
-    )
-
-    def account(mart: str, key: str, known_keys: DataFrame, outcome: Column, *flags: str) -> DataFrame:
-        per_key = flagged.groupBy(key, *flags).agg(F.count("*").alias("rows"), F.sum("item_revenue").alias("revenue"))
-        return (
-            per_key.join(known_keys.toDF(key).withColumn("known", F.lit(True)), key, "left")
-            .groupBy(F.lit(mart).alias("mart"), outcome.otherwise("included").alias("outcome"))
-            .agg(F.sum("rows").alias("item_rows"), money_or_zero(F.sum("revenue")).alias("revenue"))
-        )
+    delivered, in_window = is_delivered().eqNullSafe(True), in_training_window().eqNullSafe(True)
+    # The sales are summed before each look-up, so that a best-seller brings few rows to either join.
+    per_product = sales.groupBy(
+        "merchant_id", "product_id", delivered.alias("delivered"), in_window.alias("in_window")
+    ).agg(F.count("*").alias("item_rows"), money_or_zero(F.sum("item_revenue")).alias("revenue"))
 
     undelivered = F.when(~F.col("delivered"), "not_delivered")
-    peer = undelivered.when(F.isnull("known"), "unknown_merchant")
     weekly = undelivered.when(F.isnull("known"), "unknown_product").when(~F.col("in_window"), "outside_window")
-    return account("mart_peer_benchmarks", "merchant_id", sellers.select("seller_id"), peer, "delivered").union(
-        account(
-            "mart_weekly_category_sales", "product_id", products.select("product_id"), weekly, "delivered", "in_window"
-        )
+    peer = undelivered.when(F.isnull("known"), "unknown_merchant")
+    with_product = per_product.join(products.selectExpr("product_id", "true AS known"), "product_id", "left")
+    per_merchant = add_up(
+        with_product.select("merchant_id", "delivered", weekly.alias("weekly"), "item_rows", "revenue"),
+        ["merchant_id", "delivered", "weekly"],
+    )
+    judged = per_merchant.join(sellers.selectExpr("seller_id AS merchant_id", "true AS known"), "merchant_id", "left")
+    outcomes = judged.withColumns({PEER_MART: peer, WEEKLY_MART: F.col("weekly")}).unpivot(
+        ["item_rows", "revenue"], [PEER_MART, WEEKLY_MART], "mart", "outcome"
     )
+    return add_up(outcomes.fillna({"outcome": "included"}), ["mart", "outcome"])

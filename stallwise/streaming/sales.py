@@ -28,7 +28,7 @@ def sales_fact(items: DataFrame, orders: DataFrame, reviews: DataFrame, warehous
 
     def draft_batch(batch: DataFrame) -> list[Draft]:
         arrived, known = staging.order_items(batch), orders.withColumn("has_order", F.lit(True))
-        lines = Salted(arrived, known, "order_id", split_right=False).join("left", core.review_scores(reviews))
+        lines = Salted(arrived, known, "order_id").join("left", core.review_scores(reviews))
         fact_columns = lines.select(*core.sales_columns()).columns
         both = lines.select(
             *core.sales_columns(), "seller_id", "shipping_limit_date", F.col("item_price").alias("price"), "has_order"

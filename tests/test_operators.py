@@ -56,7 +56,7 @@ def test_a_salted_join_gives_the_rows_of_the_plain_join(spark, eager_salting, ho
     left = side("a", both=20, left=30, right=2, cold=1, stray=9, null=9)
     right = side("b", both=11, left=1, right=25, cold=2, unused=9, null=9)
     lookup = side("c", both=1, right=1, stray=1, null=1)
-    salted = Salted(left, right, "key", split_right=how == "inner").join(how, lookup)
+    salted = Salted(left, right, "key", split_right=how in ("inner", "left")).join(how, lookup)
     plain = left.join(right, "key", how).join(lookup, "key", "left")
     assert salted.columns == plain.columns and not salted.sameSemantics(plain)
     assert_same_rows(salted.collect(), plain.collect())
