@@ -14,6 +14,7 @@ from stallwise.models.catalog import WEEKLY_MART
 from stallwise.plans import daily
 from stallwise.plans.build import build_warehouse
 from stallwise.plans.intraday import apply_changes
+from stallwise.session import start_session
 from stallwise.sources.schemas import ddl
 from stallwise.sources.scratch import materialise
 from stallwise.sources.warehouse import Warehouse
@@ -42,9 +43,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return _list_jobs()
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("stallwise").setLevel(logging.INFO)
-    settings = {"spark.ui.enabled": "false"} | dict(setting.split("=", 1) for setting in args.conf)
-    active = SparkSession.getActiveSession()
-    spark = active or SparkSession.builder.appName("stallwise").config(map=settings).getOrCreate()
+    spark = start_session(dict(setting.split("=", 1) for setting in args.conf))
     try:
         return args.command(spark, args)
     except daily.RejectedData as fault:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 WORD_SEPARATORS = '[](){}/|\\<>!?@"^#$&~_,.:;*%+-'
 
 _AFTER_SEPARATOR = r"(?<=[\s" + "".join("\\" + mark for mark in WORD_SEPARATORS) + "])"
-# Text that ``initcap`` gets right, at a fifth of the cost: Latin-1 letters but the sharp s, digits and spaces.
+# Text that the cheaper ``initcap`` gets right: Latin-1 letters but the sharp s, digits and spaces.
 _PLAIN_WORDS = r"\A[A-Za-zÀ-Þà-ÿ0-9' ]*+\z"
 
 

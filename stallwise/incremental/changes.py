@@ -35,9 +35,8 @@ def draft_changes(warehouse: Warehouse, mart: str, orders: DataFrame, updates: D
     changed_first_time = current.select("order_id").join(applied, "order_id", "left_anti")
     as_loaded = join_counted(orders, changed_first_time, "order_id", "left_semi")
 
-    images = stack(
-        staging.orders(rows).withColumn("is_current", F.lit(rows is current)) for rows in (current, applied, as_loaded)
-    )
+    replaced = stack([staging.orders(applied), staging.orders(as_loaded)]).withColumn("is_current", F.lit(False))
+    images = stack([replaced, staging.orders(current).withColumn("is_current", F.lit(True))])
     net = (
         images.where(is_delivered())
         .groupBy(*_IMAGE)

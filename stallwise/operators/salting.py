@@ -18,7 +18,7 @@ from stallwise.operators.frames import stack
 
 ROWS_PER_LANE = 100_000
 SAMPLE_FRACTION = 0.001
-# A smaller table cannot hold up a task for long. Keys after the hottest are left to adaptive execution.
+# Smaller tables cannot hold up a task for long. Keys after the hottest are left to adaptive execution.
 MIN_SAMPLED_BYTES, MAX_HOT_KEYS = 32 * 2**20, 100
 MAX_BROADCAST_ROWS = 500_000
 
@@ -81,15 +81,25 @@ def join_counted(rows: DataFrame, other: DataFrame, key: str, how: str = "inner"
     return join_hot(rows, other, key, how)
 
 
+def narrow_to(batch: DataFrame, key: str, *tables: DataFrame) -> tuple[DataFrame, ...]:
+    """Cut large tables down to the keys of a small batch, so that joining them to it shuffles little.
+
+    Beside a batch that is not much smaller than they are, or too large to broadcast, they stay whole.
+    """
+    is_much_smaller = 10 * _estimated_bytes(batch) < sum(map(_estimated_bytes, tables))
+    if is_much_smaller and batch.count() <= MAX_BROADCAST_ROWS:
+        return tuple(table.join(F.broadcast(batch.select(key)), key, "left_semi") for table in tables)
+    return tables
+
+
 def _measure(key: str, sides: list[DataFrame]) -> dict[str, list[int]]:
     """The lanes on the left and on the right of every hot value."""
+    if max(map(_estimated_bytes, sides)) < MIN_SAMPLED_BYTES:
+        return {}
     samples = [
         rows.select(F.lit(side).alias("side"), key).sample(SAMPLE_FRACTION, seed=side)
         for side, rows in enumerate(sides)
-        if _estimated_bytes(rows) >= MIN_SAMPLED_BYTES
     ]
-    if not samples:
-        return {}
     sampled_per_lane = ROWS_PER_LANE * SAMPLE_FRACTION
     hot = stack(samples).groupBy("side", _as_text(key)).count().where(F.col("count") > sampled_per_lane)
     most_lanes = 4 * int(sides[_LEFT].sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,6 +1,6 @@
 """Session settings, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -14,6 +14,19 @@ SKEW_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
 }
 
+# For a session of our own. A daily run compiles several hundred pieces of code, of which Spark would keep 100.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def start_session(settings: Mapping[str, str]) -> SparkSession:
+    """The running session, or else a new one with ``SESSION_SETTINGS`` and then the given settings."""
+    builder = SparkSession.builder.appName("stallwise").config(map={**SESSION_SETTINGS, **settings})
+    return SparkSession.getActiveSession() or builder.getOrCreate()
+
 
 def split_hot_joins(spark: SparkSession) -> None:
     """Let adaptive execution split hot join keys. Settings that the session already has are kept."""

@@ -36,7 +36,7 @@ def stream_sales_fact(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     """Append arriving items to the sales fact with their order and review, and set aside those without an order."""
     tables, warehouse = open_tables(spark, data_dir), Warehouse(spark, warehouse_dir)
     items = stream_table(spark, data_dir, "raw_order_items")
-    sales.sales_fact(items, tables["stg_orders"], tables["stg_order_reviews"], warehouse).catch_up()
+    sales.sales_fact(items, tables["stg_orders"], tables["raw_order_reviews"], warehouse).catch_up()
     return warehouse.read(sales.FACT_TABLE)
 
 

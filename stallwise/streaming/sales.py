@@ -10,7 +10,7 @@ from stallwise.incremental.upsert import draft_upsert
 from stallwise.models import core, marts, staging
 from stallwise.operators.frames import stack
 from stallwise.operators.groups import add_up
-from stallwise.operators.salting import Salted
+from stallwise.operators.salting import Salted, narrow_to
 from stallwise.sources.warehouse import Draft, Warehouse
 from stallwise.streaming.history import draft_history
 from stallwise.streaming.runner import Stream
@@ -23,12 +23,13 @@ WEEKLY_TABLE, MERCHANT_MONTHS_TABLE = "live_weekly_category_sales", "live_mercha
 _HELD = {"held_items": ("order_id", "merchant_id", "item_revenue"), "held_orders": ("order_id", "month_start")}
 
 
-def sales_fact(items: DataFrame, orders: DataFrame, reviews: DataFrame, warehouse: Warehouse) -> Stream:
-    """Append arriving items to the sales fact, given staged orders and reviews. Orderless items are set aside."""
+def sales_fact(items: DataFrame, orders: DataFrame, raw_reviews: DataFrame, warehouse: Warehouse) -> Stream:
+    """Append arriving items to the sales fact, given staged orders. Items without an order are set aside."""
 
     def draft_batch(batch: DataFrame) -> list[Draft]:
-        arrived, known = staging.order_items(batch), orders.withColumn("has_order", F.lit(True))
-        lines = Salted(arrived, known, "order_id").join("left", core.review_scores(reviews))
+        known, reviews = narrow_to(batch, "order_id", orders, raw_reviews)
+        sides = Salted(staging.order_items(batch), known.withColumn("has_order", F.lit(True)), "order_id")
+        lines = sides.join("left", lookup=core.review_scores(staging.order_reviews(reviews)))
         fact_columns = lines.select(*core.sales_columns()).columns
         both = lines.select(
             *core.sales_columns(), "seller_id", "shipping_limit_date", F.col("item_price").alias("price"), "has_order"
@@ -59,7 +60,8 @@ def weekly_category_sales(items: DataFrame, orders: DataFrame, products: DataFra
     """Keep the weekly category sales, given staged orders and the product dimension."""
 
     def draft_batch(batch: DataFrame) -> list[Draft]:
-        sales = marts.weekly_sales(core.categorised_sales(batch, orders, products))
+        (known,) = narrow_to(batch, "order_id", orders)
+        sales = marts.weekly_sales(core.categorised_sales(batch, known, products))
         return _draft_sales_totals(warehouse, WEEKLY_TABLE, sales, ["week_start", "product_category"], "week_start")
 
     feed = staging.order_items(items).select("order_id", "product_id", "item_price")

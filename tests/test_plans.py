@@ -1,6 +1,7 @@
 """What makes the jobs scale, read off Spark's plans: pruned scans, few shuffles, split hot keys and no Python."""
 
 import re
+from itertools import pairwise
 
 import pytest
 
@@ -13,6 +14,8 @@ from stallwise.operators.checks import run_checks
 from stallwise.quality.suite import checks_on
 from stallwise.session import SKEW_SETTINGS, split_hot_joins
 from stallwise.sources.csv_files import CsvReader
+from stallwise.sources.warehouse import Warehouse
+from stallwise.streaming import sales as sales_streams
 from tests.marketplace import SOUND_EXPORT, tables_of, write_export
 
 
@@ -86,6 +89,16 @@ def test_copies_that_make_up_a_third_of_a_table_are_joined_by_several_tasks(larg
     assert sum(per_task) == 1_000_000 and len(per_task) >= 3 and max(per_task) <= 500_000
 
 
+def test_a_small_batch_of_items_shuffles_only_its_own_orders_and_reviews(large_session, larger_dir, plan_of, mock):
+    tables, warehouse = open_tables(large_session, larger_dir), Warehouse(large_session)
+    batch = tables_of(large_session, raw_order_items=[("o",)])["raw_order_items"]
+    written = mock(warehouse, "draft_split")
+    sales_streams.sales_fact(batch, tables["stg_orders"], tables["raw_order_reviews"], warehouse).draft_batch(batch)
+
+    steps = re.findall("Exchange hashpartitioning|LeftSemi|FileScan", plan_of(written.call_args.args[0], "simple"))
+    assert [above for above, step in pairwise(steps) if step == "FileScan"] == ["LeftSemi", "LeftSemi"]
+
+
 def test_skew_settings_that_the_user_has_made_are_kept(own_session):
     chosen, *others = SKEW_SETTINGS
     own_session.conf.set(chosen, "false")

@@ -67,6 +67,15 @@ def test_items_without_an_order_are_set_aside(restarted):
     assert_same_rows(warehouse.read(sales.ORPHANS_TABLE).collect(), strays)
 
 
+@pytest.mark.parametrize("job", ["stream_sales_fact", "stream_weekly_category_sales"])
+def test_a_few_items_find_their_orders_in_much_larger_tables(own_session, larger_dir, tmp_path, job):
+    for table in ("raw_orders", "raw_order_reviews", "raw_products", "raw_category_translation"):
+        (tmp_path / f"{table}.parquet").symlink_to(f"{larger_dir}/{table}.parquet")
+    items = pq.read_table(f"{larger_dir}/raw_order_items.parquet")
+    pq.write_table(items[::200], tmp_path / "raw_order_items.parquet")
+    assert_matches_definition(getattr(jobs, job)(own_session, str(tmp_path)), job, str(tmp_path))
+
+
 def test_good_records_are_kept_typed_with_their_export_date(restarted):
     _, _, warehouse = restarted["stream_export_load"].result()
     sellers = warehouse.read("history_sellers").selectExpr("day(export_date)", "seller_zip_code_prefix")
