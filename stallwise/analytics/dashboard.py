@@ -1,13 +1,12 @@
 """The four panels of the marketplace's dashboard, and the card that each merchant gets."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.forecast.model import forecast_total
 from stallwise.functions.numbers import money_or_zero, ratio
-from stallwise.models.marts import TRAINING_END, benchmark_against_peers
+from stallwise.models.marts import benchmark_against_peers
+from stallwise.models.training import TrainingWindow
 from stallwise.operators.groups import latest_per_key, top_totals
 from stallwise.sources.schemas import PAYMENT_TYPES
 
@@ -61,8 +60,7 @@ def report_cards(peer_mart: DataFrame, merchant_models: DataFrame) -> DataFrame:
     Only months that were over when the forecast begins count, so a new merchant may have none. The
     expected total and its 90% interval are cut off at 0.
     """
-    forecast_month = (TRAINING_END + timedelta(days=1)).replace(day=1)
-    ended = peer_mart.where(F.col("month_start") < forecast_month).select(*_PEER_PANEL)
+    ended = peer_mart.where(F.col("month_start") < TrainingWindow.of(peer_mart).open_month).select(*_PEER_PANEL)
     latest = latest_per_key(ended, ["merchant_id"], ["month_start"])
     cards = forecast_total(merchant_models).join(latest, "merchant_id", "left")
     return cards.selectExpr(

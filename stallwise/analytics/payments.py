@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stallwise.functions.numbers import ratio
 from stallwise.models.marts import purchase_month, standing_payments
 from stallwise.operators.groups import share_within
-from stallwise.operators.salting import join_hot
+from stallwise.operators.joins import join_hot
 
 
 def mix_by_merchant(payments: DataFrame, items: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The category forecast: trained on the weekly mart, stored as a table and published as two views."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stallwise.forecast.model import CONFIDENCE, FORECAST_COLUMNS, HORIZON_WEEKS, fit_models, forecast, forecast_sql
 from stallwise.functions.dates import weeks_between
 from stallwise.models.catalog import WEEKLY_MART
-from stallwise.models.marts import LAST_TRAINING_WEEK
+from stallwise.models.training import TrainingWindow
 from stallwise.operators.groups import top_totals
 from stallwise.operators.series import as_histories, fill_weeks
 from stallwise.sources.views import Views
@@ -75,11 +75,12 @@ def publish_views(
     )
 
 
-def backtest(weekly: DataFrame, last_week: date = LAST_TRAINING_WEEK, weeks: int = HORIZON_WEEKS) -> DataFrame:
-    """Hold out the ``weeks`` up to ``last_week``, and forecast them for every category from earlier weeks alone.
+def backtest(weekly: DataFrame, weeks: int = HORIZON_WEEKS) -> DataFrame:
+    """Hold out the last training ``weeks``, and forecast them for every category from earlier weeks alone.
 
     Beside each forecast stand the actual sales and the naive guess: the last value seen in training.
     """
+    last_week = TrainingWindow.of(weekly).last_week
     held_out = F.col("week_start") > last_week - timedelta(weeks=weeks)
     histories = as_histories(category_series(weekly.where(~held_out)), "product_category", "total_sales")
     models = fit_models(histories.withColumn("naive_value", F.element_at("history", -1)))

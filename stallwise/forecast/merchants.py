@@ -7,7 +7,8 @@ from stallwise.forecast.baselines import exponential_smoothing
 from stallwise.forecast.model import FORECAST_COLUMNS, HORIZON_WEEKS, fit_models, forecast, forecast_total
 from stallwise.functions.dates import week_start, weeks_between
 from stallwise.functions.numbers import money_or_zero
-from stallwise.models.marts import LAST_TRAINING_WEEK, in_training_window, is_delivered
+from stallwise.models.marts import is_delivered
+from stallwise.models.training import TrainingWindow
 from stallwise.sources.warehouse import Warehouse
 
 MODEL_TABLE = "merchant_sales_forecast"
@@ -20,9 +21,10 @@ def merchant_histories(sales: DataFrame, sellers: DataFrame) -> DataFrame:
 
     Unlike a category, a merchant often sells nothing in a week, so an empty week is 0 and not a gap.
     """
-    last_week = F.lit(LAST_TRAINING_WEEK)
+    window = TrainingWindow.of(sales)
+    last_week = F.lit(window.last_week)
     weekly = (
-        sales.where(is_delivered() & in_training_window())
+        sales.where(is_delivered() & window.holds_purchase())
         .groupBy("merchant_id", weeks_between(week_start("order_purchase_date"), last_week).alias("weeks_ago"))
         .agg(money_or_zero(F.sum("item_revenue")).alias("revenue"))
     )

@@ -44,9 +44,9 @@ def add_money(left: Column | str, right: Column | str) -> Column:
 
 
 def multiply_money(amount: Column | str, count: Column | str) -> Column:
-    """An amount times a whole number, with the decimal places kept in the way of :func:`add_money`."""
-    amount, count = _column(amount), _column(count)
-    return F.coalesce(amount.try_cast("decimal(25,9)") * count.try_cast("decimal(12,0)"), (amount * count).cast(MONEY))
+    """An amount times a whole number. Spark's plain product would keep only six decimal places."""
+    whole, fraction = F.floor(amount) * _column(count), F.pmod(amount, F.lit(1)) * _column(count)
+    return add_money(whole.cast(MONEY), fraction)
 
 
 def great_circle_km(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> Column:

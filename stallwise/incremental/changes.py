@@ -7,7 +7,7 @@ from stallwise.models import staging
 from stallwise.models.marts import is_delivered
 from stallwise.operators.frames import stack
 from stallwise.operators.groups import latest_per_key
-from stallwise.operators.salting import join_counted
+from stallwise.operators.joins import join_counted
 from stallwise.sources.schemas import ddl
 from stallwise.sources.scratch import materialise
 from stallwise.sources.warehouse import Draft, Warehouse

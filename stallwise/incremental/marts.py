@@ -16,9 +16,9 @@ from stallwise.functions.numbers import MONEY, multiply_money
 from stallwise.incremental.changes import draft_changes, draft_empty_ledger
 from stallwise.models import core, marts, staging
 from stallwise.models.catalog import PEER_MART, WEEKLY_MART, Tables
+from stallwise.models.training import TrainingWindow
 from stallwise.operators.groups import add_up
-from stallwise.operators.joins import differences
-from stallwise.operators.salting import join_counted
+from stallwise.operators.joins import differences, join_counted
 from stallwise.sources.scratch import materialise
 from stallwise.sources.warehouse import Draft, Warehouse, months_of
 
@@ -61,7 +61,8 @@ def restate_weekly_mart(tables: Tables, updates: DataFrame, warehouse: Warehouse
     That report is stored too, and is published together with the corrected mart.
     """
     ledger, orders = draft_changes(warehouse, WEEKLY_MART, tables["raw_orders"], updates)
-    sales = join_counted(core.as_sold(tables["stg_order_items"]), orders.where(marts.in_training_window()), "order_id")
+    orders = orders.where(TrainingWindow.of(orders).holds_purchase())
+    sales = join_counted(core.as_sold(tables["stg_order_items"]), orders, "order_id")
     sales = materialise(sales.select(*orders.columns, "product_id", "item_revenue"))
     corrections = marts.weekly_sums(join_counted(sales, tables["dim_product"], "product_id"), "weight")
     keys = ["week_start", "product_category"]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.models import core, marts, staging
 from stallwise.operators.frames import empty_frame
-from stallwise.operators.salting import join_counted
+from stallwise.operators.joins import join_counted
 from stallwise.sources.parquet import read_table
 from stallwise.sources.schemas import ddl
 from stallwise.sources.warehouse import Warehouse

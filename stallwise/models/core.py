@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from stallwise.functions.dates import each_day, month_start, week_start
 from stallwise.functions.numbers import add_money
 from stallwise.functions.text import composite_key
-from stallwise.operators.salting import Salted, join_counted
+from stallwise.operators.joins import join_counted
+from stallwise.operators.salting import Salted
 
 # The days that the calendar dimension covers.
 CALENDAR_START, CALENDAR_END = date(2016, 1, 1), date(2019, 12, 31)

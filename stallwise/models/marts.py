@@ -1,21 +1,17 @@
 """The marts: merchants against their peers, the payment mix, and weekly category sales."""
 
-from datetime import date, timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.functions.dates import month_start, week_start
 from stallwise.functions.numbers import MONEY, ratio, relative_gap
 from stallwise.functions.sums import mean_of, sum_and_count, total_of
+from stallwise.models.training import TrainingWindow
 from stallwise.operators.groups import share_within
+from stallwise.operators.joins import join_counted
 from stallwise.operators.ranking import Quantile, RankedGroups
-from stallwise.operators.salting import join_counted
 from stallwise.sources.scratch import materialise
 
-# The 85 full weeks, Monday to Sunday, in which trade is dense enough to train a forecast.
-TRAINING_START, TRAINING_END = date(2017, 1, 2), date(2018, 8, 19)
-LAST_TRAINING_WEEK = TRAINING_END - timedelta(days=TRAINING_END.weekday())
 MERCHANT_PROFILE = ("merchant_id", "merchant_city", "merchant_state", "primary_category")
 PEER_GROUP = ("primary_category", "month_start")
 INSTALLMENT_SUMS = ("payment_installments_sum", "payment_installments_count")
@@ -26,11 +22,6 @@ def is_delivered() -> Column:
     return F.col("order_status") == "delivered"
 
 
-def in_training_window() -> Column:
-    """Whether a sale was bought within the weeks that train the forecast."""
-    return F.col("order_purchase_date").between(TRAINING_START, TRAINING_END)
-
-
 def purchase_month() -> Column:
     """A fact row's ``month_start``."""
     return month_start("order_purchase_date").alias("month_start")
@@ -135,7 +126,7 @@ def payment_mix(payments: DataFrame) -> DataFrame:
 
 def weekly_sales(sales: DataFrame) -> DataFrame:
     """The delivered sales within the training window, each with its ``week_start``."""
-    return sales.where(is_delivered() & in_training_window()).select(purchase_week(), "*")
+    return sales.where(is_delivered() & TrainingWindow.of(sales).holds_purchase()).select(purchase_week(), "*")
 
 
 def weekly_sums(categorised_sales: DataFrame, *further_keys: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Making and stacking DataFrames."""
+"""Making, stacking and sizing DataFrames."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -26,3 +26,8 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     row_type = StructType.fromDDL(schema)
     records = [dict(zip(row_type.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(row_type)), row_type)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that ``explain("cost")`` prints for the rows. It comes from file sizes, so no job is run."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

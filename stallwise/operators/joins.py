@@ -1,10 +1,38 @@
-"""Joins in which null is a key like any other."""
+"""Joins of a large table to a smaller one, and joins in which null is a key like any other."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallwise.operators.frames import estimated_bytes
+from stallwise.operators.salting import Salted
+
+MAX_BROADCAST_ROWS = 500_000
+
+
+def join_hot(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join stored rows, in which a key may be very hot, to any side that has few rows per key."""
+    return Salted(rows, other, key, split_right=False).join(how)
+
+
+def join_counted(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Like :func:`join_hot`, for a side that is cheap to count. If it is small enough, ``rows`` are not shuffled."""
+    if other.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(other), key, how)
+    return join_hot(rows, other, key, how)
+
+
+def narrow_to(batch: DataFrame, key: str, *tables: DataFrame) -> tuple[DataFrame, ...]:
+    """Cut large tables down to the keys of a small batch, so that joining them to it shuffles little.
+
+    Beside a batch that is not much smaller than they are, or too large to broadcast, they stay whole.
+    """
+    is_much_smaller = 10 * estimated_bytes(batch) < sum(map(estimated_bytes, tables))
+    if is_much_smaller and batch.count() <= MAX_BROADCAST_ROWS:
+        return tuple(table.join(F.broadcast(batch.select(key)), key, "left_semi") for table in tables)
+    return tables
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal keys with null equal to null, keeping one copy of each key."""

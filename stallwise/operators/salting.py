@@ -14,13 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.functions.literals import constant
-from stallwise.operators.frames import stack
+from stallwise.operators.frames import estimated_bytes, stack
 
 ROWS_PER_LANE = 100_000
 SAMPLE_FRACTION = 0.001
 # Smaller tables cannot hold up a task for long. Keys after the hottest are left to adaptive execution.
 MIN_SAMPLED_BYTES, MAX_HOT_KEYS = 32 * 2**20, 100
-MAX_BROADCAST_ROWS = 500_000
 
 _LEFT, _RIGHT = 0, 1
 
@@ -69,32 +68,9 @@ class Salted:
         return rows.withColumn(self._lane, first).withColumn(self._lane, F.explode(lanes))
 
 
-def join_hot(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join stored rows, in which a key may be very hot, to any side that has few rows per key."""
-    return Salted(rows, other, key, split_right=False).join(how)
-
-
-def join_counted(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Like :func:`join_hot`, for a side that is cheap to count. If it is small enough, ``rows`` are not shuffled."""
-    if other.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(other), key, how)
-    return join_hot(rows, other, key, how)
-
-
-def narrow_to(batch: DataFrame, key: str, *tables: DataFrame) -> tuple[DataFrame, ...]:
-    """Cut large tables down to the keys of a small batch, so that joining them to it shuffles little.
-
-    Beside a batch that is not much smaller than they are, or too large to broadcast, they stay whole.
-    """
-    is_much_smaller = 10 * _estimated_bytes(batch) < sum(map(_estimated_bytes, tables))
-    if is_much_smaller and batch.count() <= MAX_BROADCAST_ROWS:
-        return tuple(table.join(F.broadcast(batch.select(key)), key, "left_semi") for table in tables)
-    return tables
-
-
 def _measure(key: str, sides: list[DataFrame]) -> dict[str, list[int]]:
     """The lanes on the left and on the right of every hot value."""
-    if max(map(_estimated_bytes, sides)) < MIN_SAMPLED_BYTES:
+    if max(map(estimated_bytes, sides)) < MIN_SAMPLED_BYTES:
         return {}
     samples = [
         rows.select(F.lit(side).alias("side"), key).sample(SAMPLE_FRACTION, seed=side)
@@ -112,7 +88,3 @@ def _measure(key: str, sides: list[DataFrame]) -> dict[str, list[int]]:
 def _as_text(key: str) -> Column:
     """A key's value in a form that a map can hold, and in which null differs from the empty text."""
     return F.coalesce(F.concat(F.col(key).cast("string"), F.lit(".")), F.lit(""))
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

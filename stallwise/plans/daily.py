@@ -56,7 +56,9 @@ def refresh(
         if stage in finished:
             log.info("%s is already finished", stage)
             continue
+        started = time.monotonic()
         _with_retries(stage, run, retries, retry_delay)
+        log.info("%s took %.1f seconds", stage, time.monotonic() - started)
         if stage == "build" and stop_before_marts:
             return
         finished.append(stage)

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from stallwise.functions.numbers import add_money, money_or_zero
 from stallwise.models.catalog import PEER_MART, WEEKLY_MART
-from stallwise.models.marts import in_training_window, is_delivered
+from stallwise.models.marts import is_delivered
+from stallwise.models.training import TrainingWindow
 from stallwise.operators.frames import stack
 from stallwise.operators.groups import add_up
-from stallwise.operators.salting import join_hot
+from stallwise.operators.joins import join_hot
 
 
 def payment_mismatches(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
@@ -43,7 +44,8 @@ def payment_mismatches(orders: DataFrame, items: DataFrame, payments: DataFrame)
 
 def revenue_outcomes(sales: DataFrame, sellers: DataFrame, products: DataFrame) -> DataFrame:
     """For each sales mart, how many fact rows and how much revenue it includes, and why it leaves out the rest."""
-    delivered, in_window = is_delivered().eqNullSafe(True), in_training_window().eqNullSafe(True)
+    delivered = is_delivered().eqNullSafe(True)
+    in_window = TrainingWindow.of(sales).holds_purchase().eqNullSafe(True)
     # The sales are summed before each look-up, so that a best-seller brings few rows to either join.
     per_product = sales.groupBy(
         "merchant_id", "product_id", delivered.alias("delivered"), in_window.alias("in_window")

@@ -10,7 +10,8 @@ from stallwise.incremental.upsert import draft_upsert
 from stallwise.models import core, marts, staging
 from stallwise.operators.frames import stack
 from stallwise.operators.groups import add_up
-from stallwise.operators.salting import Salted, narrow_to
+from stallwise.operators.joins import narrow_to
+from stallwise.operators.salting import Salted
 from stallwise.sources.warehouse import Draft, Warehouse
 from stallwise.streaming.history import draft_history
 from stallwise.streaming.runner import Stream

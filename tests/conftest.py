@@ -1,3 +1,5 @@
+"""The session, warehouses and data folders that the tests share."""
+
 import os
 from unittest.mock import Mock
 

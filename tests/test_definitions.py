@@ -7,7 +7,7 @@ import pytest
 from stallwise import definitions
 from stallwise.cli import jobs
 from stallwise.models.catalog import open_tables
-from stallwise.operators import ranking
+from stallwise.operators import joins, ranking
 from tests.compare import assert_matches_definition
 
 JOBS = jobs()
@@ -51,6 +51,7 @@ def test_job_returns_what_its_definition_says(comparisons, job):
 
 def test_jobs_return_the_same_when_they_treat_every_group_as_hot(spark, awkward_dir, eager_salting, monkeypatch):
     monkeypatch.setattr(ranking, "MAX_ROWS_PER_TASK", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
 
     def compare(name):
         session = spark.newSession()

@@ -11,12 +11,13 @@ from stallwise.forecast import adjustment, categories, jobs, merchants
 from stallwise.forecast.model import fit_models, forecast, forecast_total
 from stallwise.functions.numbers import MONEY
 from stallwise.models.catalog import PEER_MART, WEEKLY_MART
-from stallwise.models.marts import LAST_TRAINING_WEEK, TRAINING_START
+from stallwise.models.training import END_SETTING, START_SETTING
 from stallwise.operators.frames import literal_frame
 from tests.compare import assert_rows, assert_same_rows, defined_rows
 from tests.test_arima import simulate
 
 Z_90 = 1.6448536269514722
+TRAINING_START, LAST_TRAINING_WEEK = date(2017, 1, 2), date(2018, 8, 13)
 
 
 def histories(spark, series):
@@ -123,6 +124,18 @@ def test_the_backtest_never_sees_the_held_out_weeks(spark):
         assert (rows["stopped", week].training_weeks, rows["stopped", week].actual_sales) == (30, None)
 
 
+def test_the_training_weeks_are_a_setting_of_the_session(own_session, sample_dir):
+    own_session.conf.set(START_SETTING, "2018-01-01")
+    own_session.conf.set(END_SETTING, "2018-06-03")
+    actuals = jobs.sales_actuals_and_forecast(own_session, sample_dir).where("series_type = 'actual'")
+    assert_rows(actuals, "min(week_start), max(week_start)", [(date(2018, 1, 1), date(2018, 5, 28))])
+    assert_rows(jobs.forecast_merchant_sales(own_session, sample_dir), "min(week_start)", [(date(2018, 6, 4),)])
+
+    own_session.conf.set(END_SETTING, "2018-06-02")
+    with pytest.raises(ValueError, match="Sunday"):
+        jobs.top_categories(own_session, sample_dir)
+
+
 def test_the_forecast_beats_repeating_the_last_week(spark, larger_dir):
     scores = jobs.forecast_accuracy(spark, larger_dir).where("training_weeks >= 52").toArrow().to_pydict()
     error, naive_error, coverage = (

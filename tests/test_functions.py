@@ -79,9 +79,9 @@ def test_adding_money_keeps_the_ninth_decimal_place_and_the_largest_amounts(spar
 
 def test_multiplying_money_keeps_the_ninth_decimal_place_and_the_largest_amounts(spark):
     huge = Decimal("9" * 29)
-    rows = [(Decimal("1.000000001"), -(10**11) - 1), (huge, 1), (None, 2)]
+    rows = [(Decimal("1.000000001"), -(10**11) - 1), (Decimal(f"-{10**20}.000000001"), 3), (huge, 1), (None, 2)]
     products = evaluate(spark, multiply_money("a", "n"), f"a {MONEY}, n bigint", rows)
-    assert products == [Decimal("-100000000101.000000001"), huge, None]
+    assert products == [Decimal("-100000000101.000000001"), Decimal(f"-{3 * 10**20}.000000003"), huge, None]
 
 
 def test_dividing_by_zero_gives_null(spark):

@@ -7,7 +7,7 @@ import pytest
 from stallwise.incremental.marts import refresh_peer_mart, restate_weekly_mart, store_peer_mart, store_weekly_mart
 from stallwise.incremental.orders import ORDERS_TABLE, merge_updates, store_orders
 from stallwise.models.catalog import PEER_MART, WEEKLY_MART, open_tables
-from stallwise.operators import salting
+from stallwise.operators import joins
 from stallwise.plans.build import build_warehouse
 from stallwise.plans.daily import RejectedData
 from stallwise.plans.intraday import apply_changes
@@ -51,7 +51,7 @@ def test_the_peer_mart_takes_changes_in_any_order_and_twice(spark, warehouse, aw
 
 
 def test_the_weekly_mart_takes_batches_too_large_to_broadcast(spark, warehouse, awkward_dir, monkeypatch):
-    monkeypatch.setattr(salting, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     tables = open_tables(spark, awkward_dir)
     store_weekly_mart(tables, warehouse)
     for batch in UNORDERED_BATCHES:
