@@ -100,11 +100,6 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
-def _compact(spark: SparkSession, args: argparse.Namespace) -> int:
-    Warehouse(spark, args.warehouse).compact(args.table)
-    return 0
-
-
 def _unused(spark: SparkSession, args: argparse.Namespace) -> int:
     for folder in Warehouse(spark, args.warehouse).unused_folders():
         print(folder)
@@ -170,7 +165,6 @@ def _parser() -> argparse.ArgumentParser:
         changing.add_argument("--database", help="on success, share the warehouse in this database of the catalog")
     command("share", _share, "keep views of a warehouse in a database of the catalog", "warehouse", "database")
     sql = command("sql", _sql, "query a warehouse's tables and views", "warehouse", "statement")
-    command("compact", _compact, "gather the small files of a table that a stream appends to", "warehouse", "table")
     command("unused", _unused, "list the folders that a warehouse no longer needs", "warehouse")
     command("jobs", _list_jobs, "list the jobs that can be run by name")
     run = command("run", _run, "run one job")

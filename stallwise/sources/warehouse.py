@@ -21,7 +21,7 @@ from stallwise.session import split_hot_joins
 from stallwise.sources.files import Folder, OwnFolder
 from stallwise.sources.scratch import scratch_folder
 
-_PART = "part"
+_PART, _GATHERED = "part", "gathered-"
 
 
 def month_label(time_column: str) -> Column:
@@ -36,23 +36,28 @@ def months_of(rows: DataFrame, time_column: str) -> list[str]:
 
 @dataclass(frozen=True)
 class Draft:
-    """Written rows that no reader sees yet. Unless told otherwise they will replace the whole table."""
+    """Written rows that no reader sees yet. They replace the months or folders ``replaced``, by default all."""
 
     table: str
     schema: StructType
     folders: list[str]
     home: OwnFolder
     by_month: str | None = None
-    replaced_months: Collection[str] | None = None
+    replaced: Collection[str] | None = None
 
     @property
     def months(self) -> list[str]:
         """The labels of the months that a monthly draft has rows for."""
         return [_label(folder) for folder in self.folders]
 
+    @property
+    def appends(self) -> bool:
+        """Whether the draft replaces nothing."""
+        return self.replaced == ()
+
     def replacing(self, months: Collection[str]) -> "Draft":
         """Replace only these months; one that the draft has no rows for is emptied."""
-        return replace(self, replaced_months=months)
+        return replace(self, replaced=months)
 
     def appending(self) -> "Draft":
         """Add to the table's rows."""
@@ -130,19 +135,19 @@ class Warehouse:
         self.publish(draft)
         return self.preview(draft)
 
-    def compact(self, table: str) -> DataFrame:
-        """Gather a table that has gained a folder with every append into few files, and return it as stored."""
-        return self.replace(table, self.read(table), self._entry(table)["by_month"])
+    def compact(self, table: str, min_writes: int = 2) -> None:
+        """Gather what was written to a table since it was last compacted, if that took ``min_writes`` writes."""
+        entry, prefix = self._entry(table), f"{table}/{_GATHERED}"
+        loose = [folder for folder in entry["folders"] if not folder.startswith(prefix)]
+        if len({folder.partition(f"/{_PART}=")[0] for folder in loose}) >= min_writes:
+            rows, by_month = self._scan(self.schema(table), loose), entry["by_month"]
+            evened = rows if by_month else rows.hint("rebalance")
+            draft = self._write(table, evened, by_month, self.root.new_subfolder(prefix))
+            self.publish(replace(draft, replaced=loose))
 
     def draft(self, table: str, rows: DataFrame, by_month: str | None = None) -> Draft:
         """Write rows for a table, partitioned by the month of the column ``by_month`` if one is named."""
-        home = self.root.new_subfolder(f"{table}/")
-        if by_month is None:
-            rows.write.parquet(home.path)
-            return Draft(table, rows.schema, [home.name], home)
-        # Rebalancing gives a quiet month one file and spreads a busy month over many tasks.
-        labelled = rows.withColumn(_PART, month_label(by_month)).hint("rebalance", _PART)
-        return Draft(table, rows.schema, self._write_parts(labelled, home), home, by_month)
+        return self._write(table, rows, by_month, self.root.new_subfolder(f"{table}/"))
 
     def draft_empty(self, table: str, schema: str) -> Draft:
         """A table without rows, for which nothing has to be written."""
@@ -186,6 +191,14 @@ class Warehouse:
             raise LookupError(f"{self.root.path} has no table {table}")
         return tables[table]
 
+    def _write(self, table: str, rows: DataFrame, by_month: str | None, home: OwnFolder) -> Draft:
+        if by_month is None:
+            rows.write.parquet(home.path)
+            return Draft(table, rows.schema, [home.name], home)
+        # Rebalancing gives a quiet month one file and spreads a busy month over many tasks.
+        labelled = rows.withColumn(_PART, month_label(by_month)).hint("rebalance", _PART)
+        return Draft(table, rows.schema, self._write_parts(labelled, home), home, by_month)
+
     def _write_parts(self, labelled: DataFrame, home: OwnFolder) -> list[str]:
         labelled.write.partitionBy(_PART).parquet(home.path)
         return self.root.names(f"{home.name}/{_PART}=*")
@@ -206,8 +219,9 @@ def _label(folder: str) -> str:
 
 
 def _kept_folders(entry: dict | None, draft: Draft) -> list[str]:
-    if entry is None or draft.replaced_months is None:
+    if entry is None or draft.replaced is None:
         return []
     if entry["by_month"] != draft.by_month:
         raise ValueError(f"a partial write to {draft.table} must be partitioned like the table")
-    return [folder for folder in entry["folders"] if _label(folder) not in draft.replaced_months]
+    replaced = set(draft.replaced)
+    return [folder for folder in entry["folders"] if replaced.isdisjoint([folder, _label(folder)])]

@@ -14,6 +14,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from stallwise.operators.frames import empty_frame
 from stallwise.sources.warehouse import Draft, Warehouse
 
+# Appends leave small files, which are gathered whenever this many batches have added some.
+BATCHES_PER_COMPACTION = 100
+
 _BEFORE_FIRST_BATCH = -1
 
 
@@ -43,8 +46,12 @@ class Stream:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Publish a batch's changes, unless that has been done already."""
         applied = self.warehouse.notes.get(self.name)
-        if applied is None or batch_id > applied:
-            self.warehouse.publish(*self.draft_batch(batch), notes={self.name: batch_id})
+        if applied is not None and batch_id <= applied:
+            return
+        drafts = self.draft_batch(batch)
+        self.warehouse.publish(*drafts, notes={self.name: batch_id})
+        for table in {draft.table for draft in drafts if draft.appends}:
+            self.warehouse.compact(table, BATCHES_PER_COMPACTION)
 
     def _writer(self) -> DataStreamWriter:
         checkpoint = self.warehouse.root / f"_streams/{self.name}"

@@ -4,9 +4,9 @@ import os
 from unittest.mock import Mock
 
 import pytest
-from pyspark.sql import SparkSession
 
 from stallwise.operators import salting
+from stallwise.session import start_session
 from stallwise.sources.warehouse import Warehouse
 from tests.marketplace import awkward_marketplace, write_folder
 
@@ -14,18 +14,19 @@ from tests.marketplace import awkward_marketplace, write_folder
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session in a time zone far from UTC, which no result may depend on."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "4g")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
-        .config("spark.sql.session.timeZone", "Asia/Tokyo")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
+    session = start_session(
+        {
+            "spark.master": "local[*]",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "4g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.sql.session.timeZone": "Asia/Tokyo",
+            "spark.sql.shuffle.partitions": "8",
+            # The tests' many sessions share their compiled code, and nobody reads their plans' descriptions.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from stallwise.sources.parquet import stream_table
 from stallwise.sources.warehouse import Warehouse
-from stallwise.streaming import jobs, orders, sales
+from stallwise.streaming import jobs, orders, runner, sales
 from stallwise.streaming.runner import Stream
 from tests.compare import assert_matches_definition, assert_same_rows, connect
 from tests.marketplace import arrow_table, awkward_marketplace
@@ -82,6 +82,17 @@ def test_good_records_are_kept_typed_with_their_export_date(restarted):
     assert sorted(sellers.collect()) == [(1, "01310"), (1, "1310")]
 
 
+def test_appended_batches_are_gathered_now_and_then_and_only_once(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 2)
+    stream = Stream("numbers", spark.range(0), warehouse, lambda batch: [warehouse.draft("numbers", batch).appending()])
+    folders = []
+    for number in range(5):
+        stream.apply(spark.range(number, number + 1), number)
+        folders.append(warehouse.folders("numbers"))
+    assert list(map(len, folders)) == [1, 1, 2, 2, 3] and folders[1][0] == folders[4][0]
+    assert_same_rows(warehouse.read("numbers").collect(), zip(range(5)))
+
+
 @pytest.mark.parametrize("published", [False, True])
 def test_a_batch_counts_once_if_the_stream_dies_just_before_or_after_publishing(
     spark, warehouse, tmp_path, monkeypatch, published

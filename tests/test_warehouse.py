@@ -57,7 +57,8 @@ def test_months_are_replaced_emptied_and_appended_to_one_by_one(spark, warehouse
 def test_compacting_leaves_one_folder_per_month_and_every_row(spark, warehouse):
     for value in range(3):
         warehouse.publish(warehouse.draft("days", dated(spark, (JANUARY, value), (None, 9)), "day").appending())
-    assert_rows(warehouse.compact("days"), "value", zip([0, 1, 2, 9, 9, 9]))
+    warehouse.compact("days")
+    assert_rows(warehouse.read("days"), "value", zip([0, 1, 2, 9, 9, 9]))
     assert len(warehouse.folders("days")) == 2
 
 
