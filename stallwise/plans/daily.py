@@ -11,6 +11,7 @@ from stallwise.forecast import categories
 from stallwise.ingest.loader import Export, load_export
 from stallwise.models.catalog import LAYERS, MODELS, WEEKLY_MART, Tables, models_of
 from stallwise.plans.build import build_warehouse
+from stallwise.sources.schemas import RAW_TABLES
 from stallwise.sources.views import Views
 from stallwise.sources.warehouse import Warehouse
 
@@ -67,22 +68,27 @@ def refresh(
 
 def attach(warehouse: Warehouse) -> None:
     """Give SQL in this session every stored table by name, and the staging and forecast views over them."""
-    share(warehouse, database=None)
     stored, tables = set(warehouse.tables), Tables(warehouse.spark, warehouse.read)
+    _expose(warehouse, stored)
     for name in models_of("staging"):
         if stored.issuperset(MODELS[name].inputs):
             tables.publish(name)
 
 
-def share(warehouse: Warehouse, database: str | None) -> None:
+def share(warehouse: Warehouse, database: str) -> None:
     """Point the views of a catalog database at the tables and the forecast as they are now.
 
     Readers of the database see nothing of a later run, or of one that fails, until this is called again.
+    The raw tables are left out, so that dashboards are built on the models.
     """
+    _expose(warehouse, set(warehouse.tables) - RAW_TABLES.keys(), database)
+
+
+def _expose(warehouse: Warehouse, tables: set[str], database: str | None = None) -> None:
     views = Views(warehouse, database)
-    for table in warehouse.tables:
+    for table in tables:
         views.expose(table)
-    if {categories.MODEL_TABLE, WEEKLY_MART} <= set(warehouse.tables):
+    if {categories.MODEL_TABLE, WEEKLY_MART} <= tables:
         categories.publish_views(warehouse, database)
 
 

@@ -12,10 +12,18 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(ddl(table)).parquet(f"{data_dir}/{table}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """One input table as a stream of the files that it has and gets. By default a batch takes all new files."""
-    reader = spark.readStream.schema(ddl(table))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_table(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
+) -> DataFrame:
+    """One input table as a stream of the files that it has and gets.
+
+    A batch takes all new files, unless one of the two bounds leaves some of them to the next batch.
+    """
+    bounds = {"maxFilesPerTrigger": files_per_batch, "maxBytesPerTrigger": bytes_per_batch}
+    reader = spark.readStream.schema(ddl(table)).options(**{name: bound for name, bound in bounds.items() if bound})
     # The file source takes a folder or a pattern but not a lone file; the braces make it a pattern.
     return reader.parquet(f"{data_dir}/{{{table}.parquet}}")

@@ -14,6 +14,8 @@ from stallwise.sources.warehouse import Draft, Warehouse
 from stallwise.streaming.runner import Stream
 
 HEADERS_TABLE, QUARANTINE_TABLE = "history_headers", "history_quarantine"
+# A batch is cached while its nine tables are decoded, so a backlog is worked off in pieces of about this size.
+BATCH_BYTES = 64 * 2**30
 
 _ORIGIN = ("export_date", "source_table", "file_name")
 _HEADER_COLUMNS = (*_ORIGIN, "record_text")

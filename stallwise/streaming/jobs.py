@@ -14,7 +14,8 @@ from stallwise.streaming import exports, orders, sales
 def stream_export_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load arriving CSV records into typed history tables and a quarantine, and count them per export."""
     warehouse = Warehouse(spark, warehouse_dir)
-    exports.export_history(stream_table(spark, data_dir, "export_records"), warehouse).catch_up()
+    records = stream_table(spark, data_dir, "export_records", bytes_per_batch=exports.BATCH_BYTES)
+    exports.export_history(records, warehouse).catch_up()
     return exports.load_summary(warehouse)
 
 
