@@ -5,9 +5,10 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
+from stallwise.functions.csv import has_odd_quotes
 from stallwise.ingest.records import decode
 from stallwise.operators.frames import literal_frame, stack
 from stallwise.session import side_by_side
@@ -18,6 +19,9 @@ from stallwise.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
 
+# The tables with free text, in which quoted line breaks are to be expected.
+MULTILINE_TABLES = ("order_reviews",)
+
 
 @dataclass(frozen=True)
 class Export:
@@ -42,9 +46,9 @@ class Export:
         """Whether the table has a file."""
         return Folder(spark, self.folder).last_name(self.glob(table)) is not None
 
-    def decoded(self, reader: CsvReader, table: str) -> DataFrame:
+    def decoded(self, reader: CsvReader, table: str, multiline: bool = True) -> DataFrame:
         """Every data record of a table, with its typed columns and the ``reason`` why it is bad, if it is."""
-        records = reader.records(f"{self.folder}/{self.glob(table)}")
+        records = reader.records(f"{self.folder}/{self.glob(table)}", multiline)
         if self.crlf:
             records = records.withColumn("record_text", F.regexp_replace("record_text", r"\r\z", ""))
         return decode(records, table)
@@ -139,13 +143,17 @@ def _load_in_order(export: Export, warehouse: Warehouse) -> dict[str, str]:
 
 
 def _draft_table(reader: CsvReader, export: Export, table: str, warehouse: Warehouse) -> Draft | None:
-    """Write a table's records, checking every field on the way. None if any record is bad."""
-    tally = Observation()
-    checked = export.decoded(reader, table).observe(
-        tally, F.count("*").alias("records"), F.count("reason").alias("bad"), F.min("column_name").alias("column")
-    )
-    draft = warehouse.draft(f"raw_{table}", checked.select(*SOURCE_TABLES[table]))
-    fault = _fault(export.record_counts.get(table), **tally.get)
+    """Write a table's records, checking every field on the way. None if any record is bad.
+
+    Most tables are read line by line, in a single pass. If a line then leaves a quote open, it may be
+    part of a longer record, and the table is read again with such lines put together.
+    """
+    multiline = table in MULTILINE_TABLES
+    draft, tally = _write_and_tally(export.decoded(reader, table, multiline), table, warehouse)
+    if tally.open_quotes and not multiline:
+        draft.home.remove()
+        draft, tally = _write_and_tally(export.decoded(reader, table, multiline=True), table, warehouse)
+    fault = _fault(tally, export.record_counts.get(table))
     if fault is None:
         return draft
     log.error("%s in %s has %s", table, export.folder, fault)
@@ -153,10 +161,24 @@ def _draft_table(reader: CsvReader, export: Export, table: str, warehouse: Wareh
     return None
 
 
-def _fault(announced: int | None, records: int, bad: int, column: str | None) -> str | None:
-    if bad:
-        example = f"a bad value of {column}" if column else "broken quoting or a wrong number of fields"
-        return f"{bad} bad records, for example {example}"
-    if announced not in (None, records):
-        return f"{records} records where {announced} were announced"
+def _write_and_tally(decoded: DataFrame, table: str, warehouse: Warehouse) -> tuple[Draft, Row]:
+    tally = Observation()
+    is_open = (F.isnotnull("reason") & has_odd_quotes("record_text")).alias("is_open")
+    checked = decoded.select(*SOURCE_TABLES[table], "reason", "column_name", is_open).observe(
+        tally,
+        F.count("*").alias("records"),
+        F.count("reason").alias("bad"),
+        F.count_if("is_open").alias("open_quotes"),
+        F.min("column_name").alias("column"),
+    )
+    draft = warehouse.draft(f"raw_{table}", checked.select(*SOURCE_TABLES[table]))
+    return draft, Row(**tally.get)
+
+
+def _fault(tally: Row, announced: int | None) -> str | None:
+    if tally.bad:
+        example = f"a bad value of {tally.column}" if tally.column else "broken quoting or a wrong number of fields"
+        return f"{tally.bad} bad records, for example {example}"
+    if announced not in (None, tally.records):
+        return f"{tally.records} records where {announced} were announced"
     return None

@@ -78,7 +78,8 @@ def _measure(key: str, sides: list[DataFrame]) -> dict[str, list[int]]:
     ]
     sampled_per_lane = ROWS_PER_LANE * SAMPLE_FRACTION
     hot = stack(samples).groupBy("side", _as_text(key)).count().where(F.col("count") > sampled_per_lane)
-    most_lanes = 4 * int(sides[_LEFT].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Lanes fall into partitions at random, so it takes many to each partition to even them out.
+    most_lanes = 16 * int(sides[_LEFT].sparkSession.conf.get("spark.sql.shuffle.partitions"))
     grids: dict[str, list[int]] = {}
     for side, value, count in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect():
         grids.setdefault(value, [1, 1])[side] = min(ceil(count / sampled_per_lane), most_lanes)

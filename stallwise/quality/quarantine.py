@@ -18,19 +18,18 @@ _ITEM_KEY = ("order_id", "order_item_id")
 def judge_items(items: DataFrame, orders: DataFrame, sellers: DataFrame, products: DataFrame) -> DataFrame:
     """Each distinct raw item with its number of ``copies`` and the first ``reason`` to reject it, if any.
 
-    Repeated and unknown keys are first found from the key columns alone. They are usually few enough
-    for Spark to broadcast, and then the sound items are never shuffled.
+    Repeated and unknown keys are first found from the key columns alone. Each kind is written down,
+    so that Spark broadcasts those that are few enough, and the sound items are not shuffled for them.
     """
     parents = {"order_id": orders, "seller_id": sellers, "product_id": products}
-    orphans = offending_values({"items": items, **parents}, [relationship("items", key, key) for key in parents])
-    repeated, unknown = side_by_side(items.sparkSession, materialise, [repeated_keys(items, *_ITEM_KEY), orphans])
+    orphans = [_unknown_keys(items, parent, key) for key, parent in parents.items()]
+    repeated, *unknown = side_by_side(items.sparkSession, materialise, [repeated_keys(items, *_ITEM_KEY), *orphans])
 
     lone = join_null_safe(items, repeated, _ITEM_KEY, "left_anti").selectExpr("*", "1L AS copies")
     rivals = join_null_safe(items, repeated, _ITEM_KEY, "left_semi")
     merged = materialise(rivals.groupBy(*items.columns).agg(F.count("*").alias("copies")))
     distinct = stack([lone, join_null_safe(merged, repeated_keys(merged, *_ITEM_KEY), _ITEM_KEY, "left")])
-    for key in parents:
-        strays = unknown.where(f"column_name = '{key}'").selectExpr(f"value AS {key}", f"true AS unknown_{key}")
+    for key, strays in zip(parents, unknown):
         distinct = distinct.join(strays, key, "left")
     reason = """CASE
         WHEN order_id IS NULL OR order_item_id IS NULL THEN 'null_key'
@@ -49,3 +48,8 @@ def store_verdicts(judged: DataFrame, warehouse: Warehouse) -> DataFrame:
     columns = {CLEAN_TABLE: judged.drop("copies", "reason").columns, QUARANTINE_TABLE: judged.columns}
     warehouse.publish(*warehouse.draft_split(judged, destination, columns))
     return warehouse.read(QUARANTINE_TABLE)
+
+
+def _unknown_keys(items: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    missing = offending_values({"items": items, "parent": parent}, [relationship("items", key, "parent")])
+    return missing.selectExpr(f"value AS {key}", f"true AS unknown_{key}")

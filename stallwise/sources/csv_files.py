@@ -31,13 +31,11 @@ class CsvReader:
             conf.set(key, value)
         conf.set("spark.sql.files.openCostInBytes", conf.get("spark.sql.files.maxPartitionBytes"))
         conf.unset("spark.sql.files.maxPartitionNum")
-        # Look for a quoted line break in all splits at once, not in a growing series of jobs.
-        conf.set("spark.sql.limit.initialNumPartitions", 2**20)
 
-    def records(self, path: str) -> DataFrame:
+    def records(self, path: str, multiline: bool = True) -> DataFrame:
         """The ``record_text`` of every record in the files that match ``path``. Headers are skipped unread.
 
-        A line ``toggles`` if it opens or closes a quoted field. Files without such lines are not shuffled.
+        Without ``multiline``, every line is taken for a record, which needs one scan and no shuffle.
         """
         lines = (
             self._session.read.text(path, lineSep="\n", recursiveFileLookup=True)
@@ -48,9 +46,8 @@ class CsvReader:
                 "_metadata.file_block_start AS split_start",
             )
             .where(f"split_start > 0 OR line_id % {_IDS_PER_TASK} > 0")
-            .withColumn("toggles", has_odd_quotes("record_text").cast("int"))
         )
-        if lines.where("toggles = 1").isEmpty():
+        if not multiline:
             return lines.select("record_text")
         return _join_continued_lines(_count_earlier_toggles(lines))
 
@@ -63,8 +60,10 @@ def write_records(records: DataFrame, path: str, header: str, per_file: int) ->
 
 
 def _count_earlier_toggles(lines: DataFrame) -> DataFrame:
-    """Add ``earlier``: how many lines before this one in its file open or close a quoted field."""
-    lines = lines.withColumn("split", F.expr(f"line_id DIV {_IDS_PER_TASK}"))
+    """Add whether a line ``toggles``, by opening or closing a quoted field, and how many ``earlier`` in its file do."""
+    lines = lines.withColumns(
+        {"toggles": has_odd_quotes("record_text").cast("int"), "split": F.expr(f"line_id DIV {_IDS_PER_TASK}")}
+    )
     before = Window.rowsBetween(Window.unboundedPreceding, -1)
     in_file = F.sum("toggles").over(before.partitionBy("file").orderBy("split_start"))
     in_split = F.sum("toggles").over(before.partitionBy("split").orderBy("line_id"))

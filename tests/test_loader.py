@@ -94,6 +94,14 @@ def test_a_table_may_come_in_several_files_whose_headers_are_not_read(warehouse,
     assert_same_rows(warehouse.read(f"raw_{TRANSLATION}").collect(), [("a", "1"), ("b", "2\n2")])
 
 
+@pytest.mark.parametrize("table", ["orders", "order_reviews"])
+@pytest.mark.parametrize("text", ["", "only a header\n"])
+def test_a_file_without_records_empties_its_table(warehouse, tmp_path, table, text):
+    (tmp_path / f"{table}.csv").write_text(text)
+    assert load_table(Export(str(tmp_path), record_counts={table: 0}), table, warehouse) == "loaded"
+    assert warehouse.read(f"raw_{table}").isEmpty()
+
+
 def test_records_that_span_lines_survive_the_splitting_of_a_file(own_session, tmp_path):
     rng = random.Random(3)
     rows = [(str(n), "".join(rng.choices('ab,"\n\ré🙂', k=rng.choice([1, 5, 30, 900])))) for n in range(60)]

@@ -6,14 +6,13 @@ from itertools import pairwise
 import pytest
 
 from stallwise.forecast import jobs as forecast_jobs
-from stallwise.ingest.records import decode
+from stallwise.ingest.loader import Export, load_table
 from stallwise.models import core
 from stallwise.models.catalog import WEEKLY_MART, open_tables
 from stallwise.operators import salting
 from stallwise.operators.checks import run_checks
 from stallwise.quality.suite import checks_on
 from stallwise.session import SKEW_SETTINGS, split_hot_joins
-from stallwise.sources.csv_files import CsvReader
 from stallwise.sources.warehouse import Warehouse
 from stallwise.streaming import sales as sales_streams
 from tests.marketplace import SOUND_EXPORT, tables_of, write_export
@@ -62,9 +61,10 @@ def test_the_tests_of_a_table_share_one_scan(spark, sample_dir, plan_of):
     assert plan.count("Location: ") == 1
 
 
-def test_single_line_records_are_decoded_without_a_shuffle_or_python(spark, tmp_path, plan_of):
-    folder = write_export(tmp_path, {"orders": SOUND_EXPORT["orders"]})
-    assert not re.search("Exchange|Python", plan_of(decode(CsvReader(spark).records(folder), "orders")))
+def test_single_line_records_are_loaded_in_one_pass_without_a_shuffle_or_python(warehouse, tmp_path, plan_of, mock):
+    written = mock(warehouse, "draft")
+    load_table(Export(write_export(tmp_path / "export", SOUND_EXPORT)), "orders", warehouse)
+    assert written.call_count == 1 and not re.search("Exchange|Python", plan_of(written.call_args.args[1]))
 
 
 def test_the_forecast_view_reads_the_stored_models_without_fitting(own_session, sample_dir, plan_of):
