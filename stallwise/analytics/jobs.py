@@ -76,6 +76,11 @@ def peer_group_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return peers.concentration(_merchant_months(spark, data_dir))
 
 
+def merchant_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many of the merchants that began in each month still sell in the months after."""
+    return peers.cohort_retention(_merchant_months(spark, data_dir))
+
+
 def approx_peer_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each peer group's median sales and order value in one aggregation, without ranking it."""
     return peers.estimated_medians(_merchant_months(spark, data_dir))
@@ -103,6 +108,12 @@ def installment_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.installment_plans(open_tables(spark, data_dir)["fct_payments"])
 
 
+def payment_approval_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how long orders wait for approval, by month and payment type."""
+    tables = open_tables(spark, data_dir)
+    return payments.approval_times(tables["stg_order_payments"], tables["stg_orders"])
+
+
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the sales fact up to one row per order."""
     return sales.per_order(open_tables(spark, data_dir)["fct_orders"])

@@ -1,4 +1,4 @@
-"""How buyers pay: by merchant, and by installment plan. ``payments`` is the payment fact."""
+"""How buyers pay: by merchant, by installment plan, and how fast. ``payments`` is the payment fact."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +7,8 @@ from stallwise.functions.numbers import ratio
 from stallwise.models.marts import purchase_month, standing_payments
 from stallwise.operators.groups import share_within
 from stallwise.operators.joins import join_hot
+from stallwise.operators.ranking import Quantile, RankedGroups
+from stallwise.sources.scratch import materialise
 
 
 def mix_by_merchant(payments: DataFrame, items: DataFrame) -> DataFrame:
@@ -42,3 +44,23 @@ def installment_plans(payments: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("payment_count"), F.sum("payment_value").alias("payment_volume"))
         .withColumn("share_of_card_payments", share_within("payment_count", "month_start"))
     )
+
+
+def approval_times(staged_payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """The exact median and 90th percentile of the hours from purchase to approval, per month and payment type.
+
+    An order counts once for each type that it was paid with, whatever became of it. ``timed_orders``
+    are those that have both times.
+    """
+    methods = staged_payments.select("order_id", "payment_type").distinct()
+    hours = F.expr("timestampdiff(MICROSECOND, order_purchase_timestamp, order_approved_at) / 3.6e9 AS hours")
+    waits = join_hot(orders, methods, "order_id").select("order_id", purchase_month(), "payment_type", hours).distinct()
+    keys, median, slow = ["month_start", "payment_type"], Quantile("hours"), Quantile("hours", 0.9)
+    groups = RankedGroups(materialise(waits.drop("order_id")), keys).summarise(median, slow)
+    return groups.select(
+        *keys,
+        F.col("group_rows").alias("orders"),
+        median.size().alias("timed_orders"),
+        median.value().alias("median_approval_hours"),
+        slow.value().alias("p90_approval_hours"),
+    )

@@ -100,6 +100,25 @@ def concentration(months: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention(months: DataFrame) -> DataFrame:
+    """Group merchants by the month of their first delivered sale, and count how many sell in each later month.
+
+    Peer medians only see the merchants that still sell; this shows how many have dropped out of them.
+    A month in which none of a cohort sells has no row.
+    """
+    first_month = F.min("month_start").over(Window.partitionBy("merchant_id"))
+    age = F.months_between("month_start", "cohort_month").cast("int")
+    # Every member sells in the first month, so no later month has more.
+    cohort_size = F.max("active_merchants").over(Window.partitionBy("cohort_month"))
+    return (
+        months.where("month_start IS NOT NULL")
+        .withColumn("cohort_month", first_month)
+        .groupBy("cohort_month", age.alias("months_since_first"))
+        .agg(F.count("*").alias("active_merchants"), F.sum("gmv").alias("gmv"))
+        .withColumn("retention", ratio("active_merchants", cohort_size))
+    )
+
+
 def category_breakdown(sellers: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Each known merchant's revenue per category, ranked and as a share. Rank 1 is its primary category."""
     revenue = category_revenue(items, products).join(sellers, "seller_id", "left_semi")
