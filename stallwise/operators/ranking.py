@@ -19,9 +19,10 @@ from stallwise.sources.scratch import materialise
 MAX_ROWS_PER_TASK = 100_000
 MAX_BROADCAST_GROUPS = 100_000
 
-# A sketch that is off by at most 0.1% of the places brackets a quantile by 0.5% on either side. From
-# 1,000 values on, that leaves at least four places to spare.
-_SKETCH_ACCURACY, _BRACKET_MARGIN, _BRACKET_MIN_VALUES = 1000, 0.005, 1000
+# A sketch that is off by at most 0.1% of the places brackets a quantile by a margin on either side. Each
+# margin is for groups of at least so many values, in which it leaves four places or more to spare.
+_SKETCH_ACCURACY = 1000
+_BRACKET_MARGINS = {1000: 0.005, 100: 0.05}
 
 
 @dataclass(frozen=True)
@@ -142,13 +143,17 @@ def _findings(quantile: Quantile, size: str, value_at: Callable[[int], str]) ->
 def _bracket(quantile: Quantile) -> Column:
     """Aggregate two values that are sure to enclose the quantile and its neighbours; null for a small group."""
     value = F.col(quantile.column).cast("double")
-    ends = [max(quantile.fraction - _BRACKET_MARGIN, 0.0), min(quantile.fraction + _BRACKET_MARGIN, 1.0)]
-    bracket = F.percentile_approx(value, ends, _SKETCH_ACCURACY)
-    return F.when(F.count(value) >= _BRACKET_MIN_VALUES, bracket).alias(quantile.name)
+    ends = [quantile.fraction + side * margin for margin in _BRACKET_MARGINS.values() for side in (-1, 1)]
+    found = F.percentile_approx(value, [min(max(end, 0.0), 1.0) for end in ends], _SKETCH_ACCURACY)
+    narrowest_first = [
+        F.when(F.count(value) >= least, F.slice(found, 2 * place + 1, 2))
+        for place, least in enumerate(_BRACKET_MARGINS)
+    ]
+    return F.coalesce(*narrowest_first).alias(quantile.name)
 
 
 def _narrowed(quantile: Quantile) -> Column:
-    """The row's value, or an infinity outside the bracket. Those are merely counted, so about 1% get sorted."""
+    """The row's value, or an infinity outside the bracket. Those are merely counted, so few values get sorted."""
     value, bracket = F.col(quantile.column).cast("double"), F.col(quantile.name)
     narrowed = F.when(value < bracket[0], float("-inf")).when(value > bracket[1], float("inf")).otherwise(value)
     return F.struct(F.lit(quantile.name).alias("quantile"), narrowed.alias("value"))

@@ -52,7 +52,7 @@ class Draft:
 
     @property
     def appends(self) -> bool:
-        """Whether the draft replaces nothing."""
+        """Whether the draft comes from :meth:`appending`."""
         return self.replaced == ()
 
     def replacing(self, months: Collection[str]) -> "Draft":

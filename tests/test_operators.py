@@ -106,6 +106,7 @@ def grouped_values(request, own_session, monkeypatch):
         "hot": [rng.lognormvariate(0, 2) for _ in range(3000)] + [None] * 50,
         "tied": [float(rng.randrange(3)) for _ in range(1001)],
         "split": [1.0] * 500 + [2.0] * 500,
+        **{f"{size} values": [rng.random() for _ in range(size)] for size in (99, 100, 101, 350, 999)},
         None: [4.0, -1.0, None, 4.0, 9.0],
         "one": [5.0],
         "two": [1.0, 2.0],
