@@ -57,14 +57,18 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new text file that appears complete or not at all."""
-        pending, target = self._hadoop_path(self / f"{name}.{uuid4().hex}.pending"), self._hadoop_path(self / name)
-        stream = self._fs.create(pending, False)
+        pending = f"{name}.{uuid4().hex}.pending"
+        stream = self._fs.create(self._hadoop_path(self / pending), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(pending, target):
-            raise FileExistsError(self / name)
+        self.rename(pending, name)
+
+    def rename(self, old: str, new: str) -> None:
+        """Give a file a name that nothing else has."""
+        if self.exists(new) or not self._fs.rename(self._hadoop_path(self / old), self._hadoop_path(self / new)):
+            raise FileExistsError(self / new)
 
     def new_subfolder(self, prefix: str) -> "OwnFolder":
         """Reserve a subfolder under a name that nothing else has."""
