@@ -7,6 +7,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallwise.operators.joins import MAX_BROADCAST_ROWS
 from stallwise.session import SKEW_SETTINGS, default_settings
 from stallwise.sources.scratch import scratch_folder, temporary_folder
 
@@ -57,6 +58,13 @@ def join_spread(
     return dealt.drop("_lanes").join(copied.drop("_lanes"), [key, "_lane"], how).drop("_lane")
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, by: str, how: str = "inner") -> DataFrame:
+    """Like :func:`join_spread`, for a stored table of short rows. If it counts few enough, ``rows`` are not shuffled."""
+    if table.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key, how)
+    return join_spread(rows, table, key, by, how)
+
+
 def document_key(id_column: str, text_column: str) -> list[Column]:
     """The columns ``id`` and ``variant``, which tell documents apart even if their ids repeat or are null.
 
@@ -70,11 +78,12 @@ def attach(
     docs: DataFrame, key: list[Column], findings: DataFrame, results: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:
     """Add ``results`` of each document's row in ``findings``, which is null if its :func:`document_key` has none."""
-    name = unused_name(docs)
-    found = F.col(name)
-    packed = findings.select(F.struct("*").alias(name))
-    joined = docs.join(packed, [key[0] == found["id"], key[1] == found["variant"]], "left")
-    return joined.withColumns(dict(results(found))).drop(name)
+    # The key is computed before the join, so that the texts are shuffled only if the caller goes on to use them.
+    own = unused_name(docs)
+    keyed = docs.withColumn(own, F.struct(*key))
+    name = unused_name(keyed)
+    packed = findings.select(F.struct("id", "variant").alias(own), F.struct("*").alias(name))
+    return keyed.join(packed, own, "left").withColumns(dict(results(F.col(name)))).drop(own, name)
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
