@@ -2,14 +2,26 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.llm.decontamination import find_overlap
+from stallwise.llm.frames import keep
+from stallwise.llm.kernels.identifiers import LEARNED, RULES
 from stallwise.llm.language import identify_languages, train_languages
+from stallwise.llm.mixing import Mix, count_copies, cycled_weights, plan_mix, word_count
+from stallwise.llm.near_duplicates import Similarity, find_near_duplicates
+from stallwise.llm.personal_data import find_personal_data
+from stallwise.llm.pseudo_likelihood import score_documents, train_masked_model
+from stallwise.llm.repeats import remove_repeats
+from stallwise.llm.search import quantise, top_k
 from stallwise.llm.token_counts import count_tokens
+from stallwise.llm.warc import page_id_of, read_warc, write_warc
+from stallwise.sources.scratch import scratch_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+# The standard mix: the sources' weights in turn, its size against that of the corpus, and the most uses of a source.
+MIX_WEIGHTS, MIX_BUDGET, MIX_REPEATS = (5, 2, 1), 1.5, 2
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -17,6 +29,82 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "document
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest inner product, in units of 1/1024 per component."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", quantise("embedding", 1024).alias("vector"))
+    return top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
+
+
+def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Write all pages to WARC files, and report what reading them back finds for each page.
+
+    Without ``archive_dir``, which must not exist yet, the files last until the application exits.
+    """
+    folder = archive_dir or scratch_folder(spark).path
+    write_warc(read_corpus_table(spark, data_dir, "pages"), folder, min_revisit_bytes=0)
+    return read_warc(spark, folder, payloads=False).select(
+        page_id_of("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        page_id_of("refers_to").alias("refers_to"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every later occurrence of a string of 100 bytes is removed."""
+    n_bytes = _utf8_bytes("text")
+    return remove_repeats(read_corpus_table(spark, data_dir), length=100).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a masked model of the whole corpus predicts each document. Junk has a high perplexity."""
+    docs = read_corpus_table(spark, data_dir)
+    return score_documents(docs, train_masked_model(docs)).select("doc_id", "n_tokens", "log_likelihood", "perplexity")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group among those that share 80% of their 4-word shingles, and whether it is the one to keep."""
+    found = find_near_duplicates(read_corpus_table(spark, data_dir), Similarity(words=4))
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def standard_mix(sizes: DataFrame) -> Mix:
+    """The plan of the standard mix for documents with ``doc_id``, ``source`` and ``size``."""
+    return plan_mix(sizes, cycled_weights(sizes, MIX_WEIGHTS), [MIX_BUDGET], MIX_REPEATS)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document the standard mix takes, beside the size and the target of its source."""
+    sizes = keep(read_corpus_table(spark, data_dir).select("doc_id", "source", word_count("text").alias("size")))
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    counted = count_copies(sizes, standard_mix(sizes), MIX_BUDGET)
+    return counted.select("doc_id", "size", "source_size", "target", taken, "source")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of what the rules find, and all spans, learned ones too."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return find_personal_data(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        *map(count, RULES),
+        F.sha2(listed(F.filter("spans", lambda span: span.kind != LEARNED)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in 13-word windows of benchmark items, and of which items."""
     found = find_overlap(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
@@ -39,7 +127,7 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     return count_tokens(read_corpus_table(spark, data_dir), tokenizer_file).select(
         "doc_id",
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        _utf8_bytes("text").alias("n_bytes"),
         "n_tokens",
         (F.col("n_tokens") > 1024).alias("over_limit"),
     )
@@ -51,3 +139,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir)
     predicted = identify_languages(docs, train_languages(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "code_bits")
+
+
+def _utf8_bytes(text: str) -> Column:
+    return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
