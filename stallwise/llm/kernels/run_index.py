@@ -40,11 +40,13 @@ class RunLengthIndex:
         self._heads_before = offsets_of(np.bitwise_count(self._head_bits))
 
         # A step back in the text moves each run, as a whole, to just below the run before it in this order.
+        # The first run of a byte lands below the last terminator.
         run_ends = np.append(self._run_starts[1:], self.size)
         order = np.argsort(self._run_symbols, kind="stable")
         self._targets, self._samples = np.empty((2, self.runs), np.int64)
         self._targets[order] = offsets_of((run_ends - self._run_starts)[order])[:-1]
-        self._samples[order] = np.roll(suffixes[run_ends - 1][order], 1) - 1
+        last_positions = np.where(self._run_symbols == 0, self.size, suffixes[run_ends - 1]) - 1
+        self._samples[order] = np.roll(last_positions[order], 1)
         self._sample_lengths = _match_lengths(symbols, remaining, suffixes[self._run_starts] - 1, self._samples)
 
     @property

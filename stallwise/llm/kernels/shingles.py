@@ -26,12 +26,17 @@ class Similarity:
     """
 
     words: int = 5
-    threshold: Fraction = Fraction(4, 5)
+    threshold: Fraction | float = 0.8
     bands: int = 32
     rows: int = 5
     miss_rate: float = 1e-7
     seed: int = 0
 
+    def __post_init__(self):
+        if not 0 < self.threshold <= 1:
+            raise ValueError("the threshold must be above 0 and at most 1")
+        object.__setattr__(self, "threshold", Fraction(str(self.threshold)))
+
     @property
     def hashes(self) -> int:
         """The length of a signature."""
