@@ -8,7 +8,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from stallwise import definitions
-from stallwise.sources.schemas import INPUT_TABLES
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -16,10 +15,8 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_n
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with the folder's tables as views."""
     connection = duckdb.connect()
-    for table in INPUT_TABLES:
-        path = Path(data_dir) / f"{table}.parquet"
-        if path.exists():
-            connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 
