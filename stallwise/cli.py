@@ -9,7 +9,8 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.forecast import categories
-from stallwise.ingest.loader import Export, load_export, rejected_records
+from stallwise.ingest.export import Export, RejectedData
+from stallwise.ingest.loader import load_export, rejected_records
 from stallwise.models.catalog import WEEKLY_MART
 from stallwise.plans import daily
 from stallwise.plans.build import build_warehouse
@@ -46,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = start_session(dict(setting.split("=", 1) for setting in args.conf))
     try:
         return args.command(spark, args)
-    except daily.RejectedData as fault:
+    except RejectedData as fault:
         log.error("the data was rejected: %s", fault)
         return 1
 
@@ -59,6 +60,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     load = load_export(_export(args), Warehouse(spark, args.warehouse))
     _show(load.report(spark))
+    if args.manifest:
+        _deliver(load.manifest(spark), args.manifest)
     return 0 if load.succeeded else 1
 
 
@@ -152,9 +155,10 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--retries", type=int, default=daily.RETRIES, help="further attempts at a failed stage")
     refresh.add_argument("--retry-delay", type=float, default=daily.RETRY_DELAY_SECONDS, metavar="SECONDS")
     load = command("load", _load, "replace the raw tables from a folder of CSV files", "export", "warehouse")
+    load.add_argument("--manifest", help="a new folder for the list of all files and the rows loaded from each")
     check = command("check", _check, "list the records that keep an export from loading", "export")
     for reading in (refresh, load, check):
-        reading.add_argument("--pattern", default=Export.pattern, help="glob of one {table}'s files")
+        reading.add_argument("--pattern", default=Export.pattern, help="regular expression for a {table}'s file names")
         reading.add_argument("--crlf", action="store_true", help="accept a carriage return at the end of a record")
     build = command("build", _build, "build and test the models from the raw tables", "warehouse")
     build.add_argument("--warn-only", action="store_true", help="hold nothing back when a data test fails")

@@ -15,6 +15,8 @@ from stallwise.functions.numbers import MONEY
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",\r\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_OPEN_RECORD = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
+_RECORD_OR_CRLF = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
 _NEXT_FIELD = rf'\G"?+((?<="){_QUOTED_TEXT}|[^,]*+)"?,'
 
 # How a value of each type is written. Money may not need more than nine decimal places.
@@ -56,11 +58,32 @@ def split_record(column: str) -> Column:
     END""")
 
 
+def is_well_quoted(column: str) -> Column:
+    """Whether a text is exactly one record, with every quote and line break inside a quoted field."""
+    text = F.col(column)
+    return ~(text.contains('"') | text.contains("\n") | text.contains("\r")) | text.rlike(_RECORD)
+
+
 def has_odd_quotes(column: str) -> Column:
-    """Whether a line opens or closes a quoted field that runs over a line break."""
+    """Whether a line may open or close a quoted field that runs over a line break."""
     return F.expr(f"""(octet_length({column}) - octet_length(replace({column}, '"'))) % 2 = 1""")
 
 
+def line_flags(column: str) -> dict[str, Column]:
+    """What a line does to quoted fields that run over line breaks.
+
+    It ``opens`` one if, as the start of a record, it ends inside a quoted field. Read from inside such a field, it
+    ``closes`` the record if it ends validly, and ``is_mark`` unless it ends inside a quoted field again.
+    """
+    line, is_odd = F.col(column), has_odd_quotes(column)
+    resumed = F.concat(F.lit('"'), line)
+    return {
+        "is_mark": line.contains('"') & ~resumed.rlike(_OPEN_RECORD),
+        "opens": is_odd & line.rlike(_OPEN_RECORD),
+        "closes": is_odd & resumed.rlike(_RECORD_OR_CRLF),
+    }
+
+
 def field_value_sql(field: str, data_type: str) -> str:
     """SQL for the value of one field from :func:`split_record`; null if it is empty or not of the type."""
     if data_type == "string":

@@ -5,10 +5,11 @@ from contextlib import contextmanager
 from datetime import date
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from stallwise.ingest.loader import Export
+from stallwise.functions.csv import is_well_quoted
+from stallwise.ingest.export import Export
 from stallwise.session import side_by_side
 from stallwise.sources.csv_files import write_records
 from stallwise.sources.schemas import SOURCE_TABLES
@@ -37,18 +38,23 @@ class Archive:
 
         Records keep their text but not their files: each task writes what it reads, under the table's
         standard header. Putting a huge original file together again would take a shuffle to one task.
+        Quoting is judged on the way, since broken records could run together in a file and pass for good ones.
         """
         spark = self._records.sparkSession
         counts = {table: self._counts[day, table] for table in tables if (day, table) in self._counts}
 
-        def restore(table: str) -> None:
+        def restore(table: str) -> int:
             records = self._records.where(f"export_date = DATE '{day}' AND source_table = '{table}' AND record_no != 0")
             per_file = max(ceil(counts[table] / spark.sparkContext.defaultParallelism), MIN_FILE_RECORDS)
-            write_records(records, f"{folder}/{table}", ",".join(SOURCE_TABLES[table]), per_file)
+            tally = Observation()
+            texts = records.select("record_text").observe(tally, F.count_if(~is_well_quoted("record_text")).alias("broken"))
+            write_records(texts, f"{folder}/{table}", ",".join(SOURCE_TABLES[table]), per_file)
+            return tally.get["broken"]
 
         with temporary_folder(spark) as folder:
-            side_by_side(spark, restore, list(counts))
-            yield Export(folder, "{table}/part-*", record_counts=counts)
+            broken = zip(counts, side_by_side(spark, restore, list(counts)))
+            faults = {table: f"{count} records with broken quoting" for table, count in broken if count}
+            yield Export(folder, "{table}/part-.*", record_counts=counts, known_faults=faults)
 
     @contextmanager
     def newest(self, tables: Collection[str] = tuple(SOURCE_TABLES)) -> Iterator[Export]:

@@ -1,16 +1,15 @@
 """The loader: replace the raw tables from the CSV files of one full export."""
 
-import hashlib
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.functions.csv import has_odd_quotes
-from stallwise.ingest.records import decode
-from stallwise.operators.frames import literal_frame, stack
+from stallwise.ingest.export import Export, Listing
+from stallwise.operators.frames import empty_frame, literal_frame, stack
 from stallwise.session import side_by_side
 from stallwise.sources.csv_files import CsvReader
 from stallwise.sources.files import Folder
@@ -21,43 +20,8 @@ log = logging.getLogger(__name__)
 
 # The tables with free text, in which quoted line breaks are to be expected.
 MULTILINE_TABLES = ("order_reviews",)
-
-
-@dataclass(frozen=True)
-class Export:
-    """A folder of CSV files, any number per table.
-
-    ``pattern`` is the glob that finds a table's files in it, with anything allowed between the words of
-    the table's name. ``record_counts`` are control totals, if the sender gives any: a table with
-    another number of data records, for example from a truncated file, fails to load. Records end with
-    a line feed; with ``crlf``, a carriage return may stand before it.
-    """
-
-    folder: str
-    pattern: str = "*{table}*.csv*"
-    record_counts: Mapping[str, int] = field(default_factory=dict)
-    crlf: bool = False
-
-    def glob(self, table: str) -> str:
-        """The pattern of one table's files, relative to the folder."""
-        return self.pattern.replace("{table}", table.replace("_", "*"))
-
-    def has(self, spark: SparkSession, table: str) -> bool:
-        """Whether the table has a file."""
-        return Folder(spark, self.folder).last_name(self.glob(table)) is not None
-
-    def decoded(self, reader: CsvReader, table: str, multiline: bool = True) -> DataFrame:
-        """Every data record of a table, with its typed columns and the ``reason`` why it is bad, if it is."""
-        records = reader.records(f"{self.folder}/{self.glob(table)}", multiline)
-        if self.crlf:
-            records = records.withColumn("record_text", F.regexp_replace("record_text", r"\r\z", ""))
-        return decode(records, table)
-
-    def fingerprint(self, spark: SparkSession) -> str:
-        """A digest of the file listing, which changes when a file is added, removed or rewritten."""
-        folder = Folder(spark, self.folder)
-        listing = [folder.files(self.glob(table)) for table in SOURCE_TABLES]
-        return hashlib.sha256(repr(listing).encode()).hexdigest()
+# Beside a raw table's own columns, its Parquet files hold the address of each row's CSV file.
+LINEAGE_COLUMN = "source_file"
 
 
 @dataclass(frozen=True)
@@ -70,6 +34,8 @@ class LoadResult:
 
     statuses: Mapping[str, str]
     stored: Mapping[str, DataFrame]
+    listing: Listing
+    loaded_folders: list[str]
 
     @property
     def succeeded(self) -> bool:
@@ -86,13 +52,34 @@ class LoadResult:
         rows = stack([literal_frame(spark, start, "source_table string, status string, row_count bigint"), *counted])
         return rows.groupBy("source_table", "status").agg(F.sum("row_count").alias("row_count"))
 
+    def manifest(self, spark: SparkSession) -> DataFrame:
+        """Each ``file_name`` of the folder, 'loaded' with its ``source_table`` and stored ``row_count``, or 'ignored'.
+
+        A load that did not succeed has no rows.
+        """
+        schema = "file_name string, source_table string, status string, row_count bigint"
+        if not self.succeeded:
+            return empty_frame(spark, schema)
+        listed = [
+            (file.name, table, "loaded", 0) if table else (file.name, None, "ignored", None)
+            for file, table in self.listing.tables.items()
+        ]
+        rows = spark.read.schema(f"{LINEAGE_COLUMN} string").parquet(*self.loaded_folders)
+        address = F.url_decode(F.replace(LINEAGE_COLUMN, F.lit("+"), F.lit("%2B")))
+        folder = Folder(spark, self.listing.export.folder).uri.partition(":")[2].lstrip("/")
+        name = F.substring_index(address, f"{folder}/", -1).alias("file_name")
+        counted = rows.groupBy(LINEAGE_COLUMN).count().select(name, F.col("count").alias("row_count"))
+        files = stack([literal_frame(spark, listed, schema), counted]).groupBy("file_name")
+        return files.agg(*(F.max(one).alias(one) for one in ("source_table", "status", "row_count")))
+
 
 def load_table(export: Export, table: str, warehouse: Warehouse) -> str:
     """Replace ``raw_<table>`` from its files. Returns 'loaded', or 'missing' or 'failed' with the table untouched."""
-    if not export.has(warehouse.spark, table):
+    listing = export.listing(warehouse.spark)
+    if not listing.has(table):
         log.error("%s has no files for %s", export.folder, table)
         return "missing"
-    draft = _draft_table(CsvReader(warehouse.spark), export, table, warehouse)
+    draft = _draft_table(CsvReader(warehouse.spark), listing, table, warehouse)
     if draft is None:
         return "failed"
     warehouse.publish(draft)
@@ -104,34 +91,37 @@ def load_export(export: Export, warehouse: Warehouse) -> LoadResult:
 
     If any table has no file, all missing tables are reported and nothing is written.
     """
-    missing = [table for table in SOURCE_TABLES if not export.has(warehouse.spark, table)]
+    listing = export.listing(warehouse.spark)
+    missing = [table for table in SOURCE_TABLES if not listing.has(table)]
     if missing:
         log.error("%s has no files for %s", export.folder, ", ".join(missing))
         statuses = dict.fromkeys(SOURCE_TABLES, "blocked") | dict.fromkeys(missing, "missing")
     else:
-        statuses = _load_in_order(export, warehouse)
+        statuses = _load_in_order(listing, warehouse)
     published = warehouse.tables
     stored = {table: warehouse.read(f"raw_{table}") for table in SOURCE_TABLES if f"raw_{table}" in published}
-    return LoadResult(statuses, stored)
+    loaded = [folder for table in stored if statuses[table] == "loaded" for folder in warehouse.folders(f"raw_{table}")]
+    return LoadResult(statuses, stored, listing, loaded)
 
 
 def rejected_records(spark: SparkSession, export: Export) -> DataFrame:
-    """The records that keep an export from loading: their table, fault and text."""
-    reader = CsvReader(spark)
+    """The records that keep an export from loading: their table, fault, text and file."""
+    reader, listing = CsvReader(spark), export.listing(spark)
+    columns = ("reason", "column_name", "record_text", "file")
     faults = [
-        export.decoded(reader, table).selectExpr(f"'{table}' AS source_table", "reason", "column_name", "record_text")
+        listing.decoded(reader, table).selectExpr(f"'{table}' AS source_table", *columns)
         for table in SOURCE_TABLES
-        if export.has(spark, table)
+        if listing.has(table)
     ]
     if not faults:
         raise FileNotFoundError(f"no file in {export.folder} matches {export.pattern}")
     return stack(faults).where("reason IS NOT NULL")
 
 
-def _load_in_order(export: Export, warehouse: Warehouse) -> dict[str, str]:
+def _load_in_order(listing: Listing, warehouse: Warehouse) -> dict[str, str]:
     # Drafts are invisible, so all tables can be written at once; the order decides which are published.
     reader, tables = CsvReader(warehouse.spark), list(SOURCE_TABLES)
-    drafts = side_by_side(warehouse.spark, lambda table: _draft_table(reader, export, table, warehouse), tables)
+    drafts = side_by_side(warehouse.spark, lambda table: _draft_table(reader, listing, table, warehouse), tables)
     good = drafts.index(None) if None in drafts else len(drafts)
     warehouse.publish(*drafts[:good])
     for unused in filter(None, drafts[good:]):
@@ -142,18 +132,18 @@ def _load_in_order(export: Export, warehouse: Warehouse) -> dict[str, str]:
     }
 
 
-def _draft_table(reader: CsvReader, export: Export, table: str, warehouse: Warehouse) -> Draft | None:
+def _draft_table(reader: CsvReader, listing: Listing, table: str, warehouse: Warehouse) -> Draft | None:
     """Write a table's records, checking every field on the way. None if any record is bad.
 
     Most tables are read line by line, in a single pass. If a line then leaves a quote open, it may be
     part of a longer record, and the table is read again with such lines put together.
     """
-    multiline = table in MULTILINE_TABLES
-    draft, tally = _write_and_tally(export.decoded(reader, table, multiline), table, warehouse)
+    export, multiline = listing.export, table in MULTILINE_TABLES
+    draft, tally = _write_and_tally(listing.decoded(reader, table, multiline), table, warehouse)
     if tally.open_quotes and not multiline:
         draft.home.remove()
-        draft, tally = _write_and_tally(export.decoded(reader, table, multiline=True), table, warehouse)
-    fault = _fault(tally, export.record_counts.get(table))
+        draft, tally = _write_and_tally(listing.decoded(reader, table, multiline=True), table, warehouse)
+    fault = export.known_faults.get(table) or _fault(tally, export.record_counts.get(table))
     if fault is None:
         return draft
     log.error("%s in %s has %s", table, export.folder, fault)
@@ -164,15 +154,16 @@ def _draft_table(reader: CsvReader, export: Export, table: str, warehouse: Wareh
 def _write_and_tally(decoded: DataFrame, table: str, warehouse: Warehouse) -> tuple[Draft, Row]:
     tally = Observation()
     is_open = (F.isnotnull("reason") & has_odd_quotes("record_text")).alias("is_open")
-    checked = decoded.select(*SOURCE_TABLES[table], "reason", "column_name", is_open).observe(
+    checked = decoded.select(*SOURCE_TABLES[table], "file", "reason", "column_name", is_open).observe(
         tally,
         F.count("*").alias("records"),
         F.count("reason").alias("bad"),
         F.count_if("is_open").alias("open_quotes"),
         F.min("column_name").alias("column"),
     )
-    draft = warehouse.draft(f"raw_{table}", checked.select(*SOURCE_TABLES[table]))
-    return draft, Row(**tally.get)
+    rows = checked.select(*SOURCE_TABLES[table], F.col("file").alias(LINEAGE_COLUMN))
+    draft = warehouse.draft(f"raw_{table}", rows)
+    return replace(draft, schema=rows.schema[:-1]), Row(**tally.get)
 
 
 def _fault(tally: Row, announced: int | None) -> str | None:

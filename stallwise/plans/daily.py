@@ -8,7 +8,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from stallwise.forecast import categories
-from stallwise.ingest.loader import Export, load_export
+from stallwise.ingest.export import Export, RejectedData
+from stallwise.ingest.loader import load_export
 from stallwise.models.catalog import LAYERS, MODELS, WEEKLY_MART, Tables, models_of
 from stallwise.plans.build import build_warehouse
 from stallwise.sources.schemas import RAW_TABLES
@@ -19,10 +20,7 @@ log = logging.getLogger(__name__)
 
 RETRIES, RETRY_DELAY_SECONDS = 2, 300
 PROGRESS_NOTE = "daily_refresh"
-
-
-class RejectedData(Exception):
-    """The export lacks a table, has a bad record or fails a data test."""
+_MISHAPS = (PySparkException, Py4JJavaError, OSError)
 
 
 def refresh(
@@ -36,9 +34,10 @@ def refresh(
 
     Finished stages are recorded in the warehouse. If the last run on the very same files did not get
     to the end, this one resumes at the stage it stopped in; otherwise everything is replaced. A stage
-    that fails is tried ``retries`` more times, which also gives late files a chance, before its error
-    is raised. ``stop_before_marts`` ends the run in the middle of the build, when the core tables are
-    written and nothing that the dashboard reads has changed.
+    that fails is tried ``retries`` more times before its error is raised. So is a rejected load, which
+    gives late files a chance, but not a failed data test, which would only fail again. ``stop_before_marts``
+    ends the run in the middle of the build, when the core tables are written and nothing that the dashboard
+    reads has changed.
     """
     fingerprint = export.fingerprint(warehouse.spark)
     progress = warehouse.notes.get(PROGRESS_NOTE, {})
@@ -47,8 +46,13 @@ def refresh(
     if progress and not resumes:
         warehouse.publish(notes={PROGRESS_NOTE: {}})
 
+    def load() -> None:
+        nonlocal fingerprint
+        fingerprint = export.fingerprint(warehouse.spark)
+        _load(export, warehouse)
+
     stages = {
-        "load": lambda: _load(export, warehouse),
+        "load": load,
         "build": lambda: _build(warehouse, LAYERS[:-1] if stop_before_marts else LAYERS),
         "train": lambda: _train(warehouse),
         "publish": lambda: categories.publish_views(warehouse),
@@ -110,11 +114,12 @@ def _train(warehouse: Warehouse) -> None:
 
 
 def _with_retries(stage: str, run: Callable[[], object], retries: int, delay: float) -> None:
+    curable = (*_MISHAPS, RejectedData) if stage == "load" else _MISHAPS
     for _ in range(retries):
         try:
             run()
             return
-        except (RejectedData, PySparkException, Py4JJavaError, OSError) as error:
+        except curable as error:
             log.warning("%s failed and will be tried again in %s seconds: %s", stage, delay, error)
             time.sleep(delay)
     run()

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from stallwise.incremental.marts import refresh_peer_mart, restate_weekly_mart, store_peer_mart, store_weekly_mart
 from stallwise.incremental.orders import merge_updates, store_orders
+from stallwise.ingest.export import RejectedData
 from stallwise.models.catalog import open_tables
 from stallwise.plans.build import TEST_RESULTS, is_built
-from stallwise.plans.daily import RejectedData
 from stallwise.sources.warehouse import Warehouse
 
 BASIS_NOTE = "changes_since_build"

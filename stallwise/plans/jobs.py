@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.forecast.categories import OUTLOOK_SCHEMA, OUTLOOK_VIEW
 from stallwise.ingest.archive import Archive
+from stallwise.ingest.export import RejectedData
 from stallwise.models.catalog import Tables, open_tables
 from stallwise.operators.frames import empty_frame
 from stallwise.plans.build import build_warehouse
-from stallwise.plans.daily import RejectedData, refresh
+from stallwise.plans.daily import refresh
 from stallwise.sources.parquet import read_table
 from stallwise.sources.schemas import ddl
 from stallwise.sources.warehouse import Warehouse

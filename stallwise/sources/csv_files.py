@@ -1,19 +1,29 @@
 """Reading and writing CSV files record by record, in parallel even when quoted fields hold line breaks.
 
-Spark's ``multiLine`` mode gives each file to a single task. Here files are read as lines, which
-splits, and a line feed ends a record exactly when the file has an even number of quotes before it.
+Spark's ``multiLine`` mode gives each file to a single task. Here files are read as lines, which splits. Each task
+joins the lines of its own records, and only the few records that cross from one split to another are shuffled.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+import re
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched, chain
 
-from stallwise.functions.csv import has_odd_quotes
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-# A quoted field that is still open after this many bytes is taken for a quote that was never closed.
-MAX_RECORD_BYTES = 100 * 2**20
+from stallwise.functions.csv import line_flags
+from stallwise.operators.frames import literal_frame
+from stallwise.sources import csv_spans
 
 # ``monotonically_increasing_id`` is the task's number times this, plus the row's place in the task.
 _IDS_PER_TASK = 2**33
+_FLAGS = ("is_mark", "opens", "closes")
+
+cloudpickle.register_pickle_by_value(csv_spans)
 
 
 class CsvReader:
@@ -32,24 +42,20 @@ class CsvReader:
         conf.set("spark.sql.files.openCostInBytes", conf.get("spark.sql.files.maxPartitionBytes"))
         conf.unset("spark.sql.files.maxPartitionNum")
 
-    def records(self, path: str, multiline: bool = True) -> DataFrame:
-        """The ``record_text`` of every record in the files that match ``path``. Headers are skipped unread.
+    def records(self, files: Sequence[str], multiline: bool = True) -> DataFrame:
+        """The ``record_text`` and the ``file`` of every record. Headers are skipped unread.
 
-        Without ``multiline``, every line is taken for a record, which needs one scan and no shuffle.
+        Without ``multiline``, every line is taken for a record, which needs one scan and no Python.
         """
-        lines = (
-            self._session.read.text(path, lineSep="\n", recursiveFileLookup=True)
-            .selectExpr(
-                "value AS record_text",
-                "monotonically_increasing_id() AS line_id",
-                "_metadata.file_path AS file",
-                "_metadata.file_block_start AS split_start",
-            )
-            .where(f"split_start > 0 OR line_id % {_IDS_PER_TASK} > 0")
+        exact = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files]
+        lines = self._session.read.text(exact, lineSep="\n", recursiveFileLookup=True).selectExpr(
+            "value AS record_text",
+            "_metadata.file_path AS file",
+            "_metadata.file_block_start AS split_start",
+            f"monotonically_increasing_id() % {_IDS_PER_TASK} AS line_id",
         )
-        if not multiline:
-            return lines.select("record_text")
-        return _join_continued_lines(_count_earlier_toggles(lines))
+        lines = lines.where("split_start > 0 OR line_id > 0")
+        return _whole_records(lines) if multiline else lines.select("record_text", "file")
 
 
 def write_records(records: DataFrame, path: str, header: str, per_file: int) -> None:
@@ -59,42 +65,40 @@ def write_records(records: DataFrame, path: str, header: str, per_file: int) ->
     lines.write.option("maxRecordsPerFile", per_file).text(path, lineSep="\n")
 
 
-def _count_earlier_toggles(lines: DataFrame) -> DataFrame:
-    """Add whether a line ``toggles``, by opening or closing a quoted field, and how many ``earlier`` in its file do."""
-    lines = lines.withColumns(
-        {"toggles": has_odd_quotes("record_text").cast("int"), "split": F.expr(f"line_id DIV {_IDS_PER_TASK}")}
-    )
-    before = Window.rowsBetween(Window.unboundedPreceding, -1)
-    in_file = F.sum("toggles").over(before.partitionBy("file").orderBy("split_start"))
-    in_split = F.sum("toggles").over(before.partitionBy("split").orderBy("line_id"))
-    splits = (
-        lines.groupBy("split", "file", "split_start")
-        .agg(F.sum("toggles").alias("toggles"))
-        .select(
-            "split",
-            "split_start",
-            F.min("split").over(Window.partitionBy("file")).alias("file_id"),
-            F.zeroifnull(in_file).alias("carried"),
-        )
-    )
-    placed = lines.drop("file", "split_start").join(splits, "split")
-    return placed.withColumn("earlier", F.col("carried") + F.zeroifnull(in_split))
-
-
-def _join_continued_lines(lines: DataFrame) -> DataFrame:
-    """Put the lines of each multi-line record, which share a ``span``, together again."""
-    lines = lines.selectExpr("*", "earlier DIV 2 AS span", "earlier % 2 = 1 AS continues")
-    whole = lines.where("NOT continues AND toggles = 0").select("record_text")
-    fragments = lines.where("continues OR toggles = 1")
-    # An unclosed quote would gather the rest of its file in one task. Its opening line stands for it
-    # instead, and is a bad record by itself.
-    tail = ["file_id", "span", "continues"]
-    runaways = fragments.groupBy(*tail).agg(F.sum(F.octet_length("record_text") + 1).alias("bytes"))
-    runaways = runaways.where(f"continues AND bytes > {MAX_RECORD_BYTES}")
-    in_order = F.sort_array(F.collect_list(F.struct("split_start", "line_id", "record_text")))
-    joined = (
-        fragments.join(runaways, tail, "left_anti")
-        .groupBy("file_id", "span")
-        .agg(F.array_join(in_order["record_text"], "\n").alias("record_text"))
-    )
-    return whole.unionByName(joined.select("record_text"))
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """A split has a few stretches and crossings, so these lists are about as long as Spark's own list of splits."""
+    lines = lines.withColumns(line_flags("record_text"))
+    crossings = list(csv_spans.crossings(csv_spans.Stretch(*row) for row in _stretches(lines).collect()))
+    if not crossings:
+        return _join_within_splits(lines)
+    spans = F.broadcast(literal_frame(lines.sparkSession, crossings, csv_spans.CROSSING_SCHEMA))
+    inside = F.expr("line_id BETWEEN coalesce(first, line_id) AND coalesce(last, line_id)")
+    same_split = (lines.file == spans.file) & (lines.split_start == spans.split_start)
+    placed = lines.join(spans, same_split & inside, "left").select(lines["*"], "span")
+    in_order = F.sort_array(F.collect_list(F.struct("split_start", "line_id", "record_text")))["record_text"]
+    gathered = placed.where("span IS NOT NULL").groupBy("file", "span").agg(F.array_join(in_order, "\n").alias("text"))
+    # A crossing's lines stay behind without their text, so that its first still ends whatever was open before it.
+    local = F.isnull("span")
+    blanked = {"record_text": F.when(local, F.col("record_text"))} | {flag: F.col(flag) & local for flag in _FLAGS[1:]}
+    return _join_within_splits(placed.withColumns(blanked)).dropna().union(gathered.select("text", "file"))
+
+
+def _stretches(lines: DataFrame) -> DataFrame:
+    schema = to_arrow_schema(StructType.fromDDL(csv_spans.STRETCH_SCHEMA))
+
+    def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = csv_spans.stretches(line for batch in batches for line in batch.to_pylist())
+        yield pa.RecordBatch.from_pylist(list(map(vars, found)), schema)
+
+    return lines.where("is_mark OR line_id = 0").drop("record_text").mapInArrow(summarise, csv_spans.STRETCH_SCHEMA)
+
+
+def _join_within_splits(lines: DataFrame) -> DataFrame:
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in batches:
+            columns = (batch.drop_columns("file").to_pydict().values() for batch in chain([first], batches))
+            for texts in batched(csv_spans.joined_lines(line for part in columns for line in zip(*part)), len(first)):
+                yield pa.record_batch([pa.array(texts, pa.string()), pa.repeat(first["file"][0], len(texts))], names)
+
+    names = ["record_text", "file"]
+    return lines.select(*names, *_FLAGS).mapInArrow(join, "record_text string, file string")

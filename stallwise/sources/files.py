@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 class FileInfo(NamedTuple):
     """What a listing tells about a file."""
 
-    path: str
+    name: str
     size: int
     modified: int
 
@@ -43,9 +43,18 @@ class Folder:
         matches = self._glob(pattern)
         return _relative_name(matches[-1], pattern) if matches else None
 
-    def files(self, pattern: str) -> list[FileInfo]:
-        """The path, size and modification time of every match."""
-        return [FileInfo(s.getPath().toString(), s.getLen(), s.getModificationTime()) for s in self._glob(pattern)]
+    def files(self) -> list[FileInfo]:
+        """Every file at any depth, in the order of their relative names. A folder that does not exist has none."""
+        found, pending = [], [""] if self._fs.exists(self._hadoop_path(self.path)) else []
+        while pending:
+            prefix = pending.pop()
+            for status in self._fs.listStatus(self._hadoop_path(self / prefix)):
+                name = prefix + status.getPath().getName()
+                if status.isDirectory():
+                    pending.append(f"{name}/")
+                else:
+                    found.append(FileInfo(name, status.getLen(), status.getModificationTime()))
+        return sorted(found)
 
     def read_text(self, name: str) -> str:
         """The whole content of a small text file."""

@@ -6,7 +6,7 @@ import pytest
 
 from stallwise import cli
 from stallwise.analytics.jobs import dash_merchant_vs_peers, dash_sales_outlook, dash_scorecards
-from stallwise.ingest.loader import Export
+from stallwise.ingest.export import Export, RejectedData
 from stallwise.models.catalog import MODELS, PEER_MART, WEEKLY_MART, models_of
 from stallwise.plans import daily, jobs
 from stallwise.plans.build import WAVES, build_warehouse
@@ -102,6 +102,27 @@ def test_a_failing_stage_is_tried_three_times_and_resumed_later(warehouse, tmp_p
     assert attempts(stages) == [1, 5, 1, 1]
 
 
+def test_a_failed_data_test_costs_one_build(warehouse, tmp_path, stages):
+    stages["build"].side_effect = RejectedData("data tests failed")
+    with pytest.raises(RejectedData):
+        daily.refresh(Export(write_export(tmp_path / "export", SOUND_EXPORT)), warehouse, retry_delay=0)
+    assert attempts(stages) == [1, 1, 0, 0]
+
+
+def test_a_load_waits_for_late_files_and_is_then_not_repeated(warehouse, tmp_path, stages):
+    export = Export(write_export(tmp_path / "export", {"orders": []}))
+
+    def deliver_late(*_):
+        stages["load"].side_effect = None
+        write_export(tmp_path / "export", SOUND_EXPORT)
+        raise RejectedData("sellers missing")
+
+    stages["load"].side_effect = deliver_late
+    daily.refresh(export, warehouse, retry_delay=0, stop_before_marts=True)
+    daily.refresh(export, warehouse)
+    assert attempts(stages) == [2, 2, 1, 1]
+
+
 def test_a_finished_run_or_changed_files_start_from_the_load(warehouse, tmp_path, stages):
     export = Export(write_export(tmp_path / "export", SOUND_EXPORT))
     daily.refresh(export, warehouse)

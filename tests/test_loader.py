@@ -4,6 +4,7 @@ import csv
 import gzip
 import io
 import random
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -11,14 +12,15 @@ import pytest
 
 from stallwise.ingest import archive as archive_module
 from stallwise.ingest.archive import Archive
-from stallwise.ingest.jobs import load_bad_records
-from stallwise.ingest.loader import Export, load_export, load_table, rejected_records
-from stallwise.sources import csv_files
+from stallwise.ingest.export import Export, RejectedData
+from stallwise.ingest.jobs import load_bad_records, load_sellers
+from stallwise.ingest.loader import load_export, load_table, rejected_records
+from stallwise.sources import csv_spans
 from stallwise.sources.csv_files import CsvReader
 from stallwise.sources.schemas import SOURCE_TABLES
 from stallwise.sources.warehouse import Warehouse
 from tests.compare import assert_rows, assert_same_rows
-from tests.marketplace import SOUND_EXPORT, archive, tables_of, write_export
+from tests.marketplace import SOUND_EXPORT, archive, tables_of, write_export, write_folder
 
 TRANSLATION = "category_translation"
 
@@ -76,7 +78,7 @@ def test_the_bad_records_of_a_folder_are_listed_with_their_text(spark, tmp_path)
         ("order_payments", "value", "payment_installments", "o,1,boleto,x,1"),
         (TRANSLATION, "shape", None, 'a,"b\nc",d'),
     ]
-    assert_same_rows(rejected_records(spark, Export(write_export(tmp_path, spoilt))).collect(), expected)
+    assert_same_rows(rejected_records(spark, Export(write_export(tmp_path, spoilt))).drop("file").collect(), expected)
 
 
 def test_a_table_must_have_the_announced_number_of_records(warehouse, tmp_path):
@@ -116,10 +118,64 @@ def test_records_that_span_lines_survive_the_splitting_of_a_file(own_session, tm
     assert_same_rows(warehouse.read(f"raw_{TRANSLATION}").collect(), rows)
 
 
-def test_a_quote_that_is_never_closed_does_not_gather_the_rest_of_its_file(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 50)
-    folder = write_export(tmp_path, {TRANSLATION: ['a,"b\nc"', 'd,"open', *["e,f"] * 100]})
-    assert_same_rows(CsvReader(spark).records(folder).collect(), [('a,"b\nc"',), ('d,"open',)])
+def test_a_stray_quote_spoils_only_its_own_record(spark, tmp_path):
+    bad = ['a,5" disk', "only one", 'b,"never closed', "one,two,three", 'c,"open to the end']
+    records = [bad[0], "g,1", bad[1], 'g,"2\n2"', bad[2], "g,3", bad[3], '"g","4"', bad[4], *["g,5"] * 100]
+    assert_rows(rejected_records(spark, Export(write_export(tmp_path, {TRANSLATION: records}))), "record_text", zip(bad))
+
+
+def records_by_grammar(lines):
+    field = r'(?:"(?:[^"]|"")*"|[^",\n]*)'
+    while lines:
+        lengths = range(1, len(lines) + 1)
+        length = next((n for n in lengths if re.fullmatch(rf"{field}(?:,{field})*", "\n".join(lines[:n]))), 1)
+        yield ("\n".join(lines[:length]),)
+        lines = lines[length:]
+
+
+@pytest.mark.parametrize(("split_bytes", "local_lines"), [(10**6, csv_spans.LOCAL_LINES), (90, 100), (10**6, 2)])
+def test_every_line_is_in_one_record_whatever_the_splits_and_sizes(
+    own_session, tmp_path, monkeypatch, split_bytes, local_lines
+):
+    monkeypatch.setattr(csv_spans, "LOCAL_LINES", local_lines)
+    own_session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    rng = random.Random(5)
+    lines = ['a,"long', *["middle"] * 60, 'end"', *("".join(rng.choices('a,""', k=rng.randrange(5))) for _ in range(400))]
+    (tmp_path / "odd [1].csv").write_text("\n".join(["header", *lines, ""]))
+    records = CsvReader(own_session).records([str(tmp_path / "odd [1].csv")])
+    assert_rows(records, "record_text", records_by_grammar(lines))
+
+
+def test_archived_records_whose_faults_cancel_out_in_a_file_still_fail(spark, tmp_path):
+    sellers = ['s1,1,"x', 'y",SP', "s2,2,a,SP\ns3,3,b,SP"]
+    data_dir = write_folder(tmp_path, {"export_records": archive({"2018-09-01": {"sellers": sellers}})})
+    assert load_sellers(spark, data_dir).isEmpty() and load_bad_records(spark, data_dir).count() == 3
+
+
+def test_stray_files_are_listed_but_never_read(spark, warehouse, tmp_path):
+    folder = tmp_path / "new export"
+    write_export(folder, SOUND_EXPORT)
+    strays = ["sellers.csv.bak", "orders.csv.md5", "._orders.csv", "notes.txt"]
+    for name in [*strays, "sellers + more%20é.csv"]:
+        (folder / name).write_text("header\ns9,1,a,SP\n")
+    (folder / "no_orders.csv").write_text("header\n")
+    expected = [(f"shop_{table}_full.csv", table, "loaded", len(records)) for table, records in SOUND_EXPORT.items()]
+    expected += [("sellers + more%20é.csv", "sellers", "loaded", 1), ("no_orders.csv", "orders", "loaded", 0)]
+    manifest = load_export(Export(str(folder)), warehouse).manifest(spark)
+    assert_same_rows(manifest.collect(), expected + [(name, None, "ignored", None) for name in strays])
+
+
+def test_a_checksum_file_does_not_stand_in_for_its_table(warehouse, tmp_path):
+    (tmp_path / "orders.csv.md5").write_text("0123\n")
+    assert load_table(Export(str(tmp_path)), "orders", warehouse) == "missing"
+
+
+def test_a_file_of_two_tables_is_refused_before_any_write(warehouse, tmp_path):
+    folder = write_export(tmp_path / "export", SOUND_EXPORT)
+    (tmp_path / "export" / "orders_by_sellers.csv").write_text("header\n")
+    with pytest.raises(RejectedData, match="orders or sellers"):
+        load_export(Export(folder), warehouse)
+    assert not (tmp_path / "warehouse").exists()
 
 
 def test_an_archived_table_is_restored_over_several_files_without_loss(spark, warehouse, monkeypatch):

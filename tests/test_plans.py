@@ -6,7 +6,8 @@ from itertools import pairwise
 import pytest
 
 from stallwise.forecast import jobs as forecast_jobs
-from stallwise.ingest.loader import Export, load_table
+from stallwise.ingest.export import Export
+from stallwise.ingest.loader import load_table
 from stallwise.models import core
 from stallwise.models.catalog import WEEKLY_MART, open_tables
 from stallwise.operators import salting
