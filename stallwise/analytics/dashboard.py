@@ -54,21 +54,21 @@ def sales_outlook(outlook: DataFrame, weekly: DataFrame, category: str | None =
     return outlook.where(_in_category("product_category", category, weekly, "total_sales"))
 
 
-def report_cards(peer_mart: DataFrame, merchant_models: DataFrame) -> DataFrame:
-    """For each merchant with a model: its latest month against its peers, and its sales in the next four weeks.
+def report_cards(merchants: DataFrame, peer_mart: DataFrame, merchant_models: DataFrame) -> DataFrame:
+    """For every merchant of the dimension: its latest month against its peers, and its sales in the next four weeks.
 
-    Only months that were over when the forecast begins count, so a new merchant may have none. The
-    expected total and its 90% interval are cut off at 0.
+    Only months that were over when the forecast begins count, so a new merchant may have none, and one without a sale
+    in the training weeks has no forecast. The expected total and its 90% interval are cut off at 0. The bounds are
+    null if the history is too short or too even to tell how much the sales vary.
     """
     ended = peer_mart.where(F.col("month_start") < TrainingWindow.of(peer_mart).open_month).select(*_PEER_PANEL)
-    latest = latest_per_key(ended, ["merchant_id"], ["month_start"])
-    cards = forecast_total(merchant_models).join(latest, "merchant_id", "left")
-    return cards.selectExpr(
+    latest = latest_per_key(ended.drop("primary_category"), ["merchant_id"], ["month_start"])
+    cards = merchants.select("merchant_id", "primary_category").join(latest, "merchant_id", "left")
+    return cards.join(forecast_total(merchant_models), "merchant_id", "left").selectExpr(
         *_PEER_PANEL,
         "history_weeks",
-        "greatest(forecast_value, 0D) AS expected_sales",
-        "greatest(lower_bound, 0D) AS lower_bound",
-        "greatest(upper_bound, 0D) AS upper_bound",
+        "IF(forecast_value < 0, 0D, forecast_value) AS expected_sales",
+        *(f"IF(error_variance > 0, greatest({bound}, 0D), NULL) AS {bound}" for bound in ("lower_bound", "upper_bound")),
     )
 
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from stallwise.functions.numbers import great_circle_km
 from stallwise.functions.sums import mean_of, sum_and_count
 from stallwise.models.marts import is_delivered
+from stallwise.operators.joins import join_counted, join_hot
 from stallwise.operators.ranking import Quantile, RankedGroups
+from stallwise.operators.salting import Salted
 from stallwise.sources.scratch import materialise
 
 BAND_KM = 250
@@ -36,20 +38,22 @@ def deliveries_by_distance(
     locations = materialise(locations)
 
     def located(parties: DataFrame, role: str, key: str) -> DataFrame:
-        placed = parties.join(locations, F.col(f"{role}_zip_code_prefix") == F.col("zip_code_prefix"))
+        prefix = f"{role}_zip_code_prefix"
+        placed = join_counted(parties, locations.withColumnRenamed("zip_code_prefix", prefix), prefix)
         return placed.selectExpr(f"{role}_id AS {key}", f"lat AS {role}_lat", f"lng AS {role}_lng")
 
     # The items that a merchant sends for one order travel together, so they are joined as one row.
-    parcels = (
+    parcels = materialise(
         sales.where(is_delivered())
         .groupBy(*_PARCEL)
         .agg(F.count("*").alias("item_count"), *chain.from_iterable(map(sum_and_count, _MEASURES)))
     )
     sums = [F.sum(column).alias(column) for column in parcels.columns if column not in _PARCEL]
     distance = great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng")
+    by_buyer = Salted(parcels, located(customers, "customer", "customer_id"), "customer_id", split_right=False)
     bands = (
-        parcels.join(located(sellers, "seller", "merchant_id"), "merchant_id", "left")
-        .join(located(customers, "customer", "customer_id"), "customer_id", "left")
+        join_hot(by_buyer.left, located(sellers, "seller", "merchant_id"), "merchant_id", "left")
+        .join(by_buyer.right, by_buyer.keys, "left")
         .groupBy((F.floor(distance / band_km) * band_km).cast("int").alias("band_start_km"))
         .agg(F.count_distinct("order_id").alias("orders"), *sums)
     )

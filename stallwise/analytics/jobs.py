@@ -46,8 +46,10 @@ def dash_sales_outlook(spark: SparkSession, data_dir: str, category: str | None
 def merchant_report_card(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Tell each merchant in one row how its latest month compares with its peers, and what to expect next."""
     tables = open_tables(spark, data_dir, reviews=False)
+    tables["dim_merchant"] = materialise(tables["dim_merchant"].select(*marts.MERCHANT_PROFILE))
     histories = merchants.merchant_histories(tables["fct_orders"], tables["stg_sellers"])
-    return dashboard.report_cards(tables[PEER_MART], merchants.train(histories, Warehouse(spark, warehouse_dir)))
+    models = merchants.train(histories, Warehouse(spark, warehouse_dir))
+    return dashboard.report_cards(tables["dim_merchant"], tables[PEER_MART], models)
 
 
 def merchant_peer_standing(spark: SparkSession, data_dir: str) -> DataFrame:

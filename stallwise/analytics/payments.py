@@ -53,7 +53,9 @@ def approval_times(staged_payments: DataFrame, orders: DataFrame) -> DataFrame:
     are those that have both times.
     """
     methods = staged_payments.select("order_id", "payment_type").distinct()
-    hours = F.expr("timestampdiff(MICROSECOND, order_purchase_timestamp, order_approved_at) / 3.6e9 AS hours")
+    # Unlike ``timestampdiff``, subtracting does not place the times in the session's zone, which may have summer time.
+    seconds = "CAST(CAST(order_approved_at - order_purchase_timestamp AS INTERVAL SECOND) AS DECIMAL(20, 6))"
+    hours = F.expr(f"double({seconds}) / 3600 AS hours")
     waits = join_hot(orders, methods, "order_id").select("order_id", purchase_month(), "payment_type", hours).distinct()
     keys, median, slow = ["month_start", "payment_type"], Quantile("hours"), Quantile("hours", 0.9)
     groups = RankedGroups(materialise(waits.drop("order_id")), keys).summarise(median, slow)

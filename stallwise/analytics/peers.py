@@ -6,7 +6,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallwise.functions.numbers import multiply_money, ratio, relative_gap, snap_to_zero
+from stallwise.functions.numbers import money_or_zero, multiply_money, ratio, relative_gap, snap_to_zero
 from stallwise.models.core import category_precedence, category_revenue
 from stallwise.models.marts import PEER_GROUP
 from stallwise.operators.clustering import k_means
@@ -104,18 +104,26 @@ def cohort_retention(months: DataFrame) -> DataFrame:
     """Group merchants by the month of their first delivered sale, and count how many sell in each later month.
 
     Peer medians only see the merchants that still sell; this shows how many have dropped out of them.
-    A month in which none of a cohort sells has no row.
+    Every cohort has a row for each month up to the last with any sale, with zeros where none of it sells.
     """
     first_month = F.min("month_start").over(Window.partitionBy("merchant_id"))
-    age = F.months_between("month_start", "cohort_month").cast("int")
-    # Every member sells in the first month, so no later month has more.
-    cohort_size = F.max("active_merchants").over(Window.partitionBy("cohort_month"))
-    return (
+    active = (
         months.where("month_start IS NOT NULL")
         .withColumn("cohort_month", first_month)
-        .groupBy("cohort_month", age.alias("months_since_first"))
-        .agg(F.count("*").alias("active_merchants"), F.sum("gmv").alias("gmv"))
-        .withColumn("retention", ratio("active_merchants", cohort_size))
+        .groupBy("cohort_month", "month_start")
+        .agg(F.struct(F.count("*").alias("merchants"), F.sum("gmv").alias("gmv")).alias("sold"))
+    )
+    # From here on there is a row per cohort, so the calendar bounds the map and the window.
+    cohorts = active.groupBy("cohort_month").agg(F.expr("map_from_entries(collect_list((month_start, sold))) AS sold"))
+    ended = cohorts.withColumn("last_month", F.max(F.array_max(F.map_keys("sold"))).over(Window.partitionBy()))
+    aged = ended.selectExpr("*", "explode(sequence(0, int(months_between(last_month, cohort_month)))) months_since_first")
+    return aged.withColumn("month", F.add_months("cohort_month", "months_since_first")).select(
+        "cohort_month",
+        "months_since_first",
+        F.expr("sold[cohort_month].merchants AS cohort_size"),
+        F.expr("zeroifnull(sold[month].merchants) AS active_merchants"),
+        money_or_zero(F.expr("sold[month].gmv")).alias("gmv"),
+        ratio("active_merchants", "cohort_size").alias("retention"),
     )
 
 

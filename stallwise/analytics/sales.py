@@ -10,6 +10,7 @@ from stallwise.functions.numbers import money_or_zero
 from stallwise.functions.sketches import distinct_sketch, merged_estimate
 from stallwise.models.core import CALENDAR_END, CALENDAR_START, calendar
 from stallwise.models.marts import is_delivered
+from stallwise.operators.joins import join_hot
 from stallwise.sources.scratch import materialise
 
 SKETCH_TABLE = "weekly_sales_sketches"
@@ -30,13 +31,13 @@ def per_person(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Each person's delivered purchases. The source makes a new customer record for every order."""
     persons = customers.where("customer_unique_id IS NOT NULL")
     # However many items an order has, it brings one row per merchant to the join.
-    parcels = (
+    parcels = materialise(
         sales.where(is_delivered())
         .groupBy("order_id", "merchant_id", "customer_id", "order_purchase_date")
         .agg(F.sum("item_revenue").alias("item_revenue"))
     )
     return (
-        parcels.join(persons, "customer_id")
+        join_hot(parcels, persons, "customer_id")
         .groupBy("customer_unique_id")
         .agg(
             F.count_distinct("order_id").alias("orders"),

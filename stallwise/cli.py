@@ -73,6 +73,7 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> int:
     warehouse = Warehouse(spark, args.warehouse)
+    daily.publish_staging_views(warehouse)
     build = build_warehouse(warehouse.read, warehouse, gated=not args.warn_only)
     _show(build.report())
     return 1 if build.failed_models and not args.warn_only else 0
@@ -83,6 +84,8 @@ def _forecast(spark: SparkSession, args: argparse.Namespace) -> int:
     categories.train(warehouse.read(WEEKLY_MART), warehouse, args.categories)
     categories.publish_views(warehouse)
     _show(spark.table(categories.FORECAST_VIEW))
+    if args.adjusted:
+        _show(categories.train_adjusted(warehouse.read(WEEKLY_MART), warehouse))
     return 0
 
 
@@ -93,7 +96,7 @@ def _apply(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _share(spark: SparkSession, args: argparse.Namespace) -> int:
-    daily.share(Warehouse(spark, args.warehouse), args.database)
+    daily.share(Warehouse(spark, args.warehouse), args.database, args.staging)
     return 0
 
 
@@ -164,10 +167,13 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--warn-only", action="store_true", help="hold nothing back when a data test fails")
     forecast = command("forecast", _forecast, "train the category forecast on the weekly mart", "warehouse")
     forecast.add_argument("--categories", type=int, default=categories.TOP_CATEGORIES, help="how many top categories")
+    forecast.add_argument("--adjusted", action="store_true", help="also store one that allows for spikes and shifts")
     apply = command("apply", _apply, "merge Parquet files of order changes into the marts", "changes", "warehouse")
     for changing in (refresh, apply):
         changing.add_argument("--database", help="on success, share the warehouse in this database of the catalog")
-    command("share", _share, "keep views of a warehouse in a database of the catalog", "warehouse", "database")
+    share = command("share", _share, "keep views of a warehouse in a database of the catalog", "warehouse", "database")
+    for sharing in (refresh, apply, share):
+        sharing.add_argument("--staging", action="store_true", help="share the staging views too")
     sql = command("sql", _sql, "query a warehouse's tables and views", "warehouse", "statement")
     command("unused", _unused, "list the folders that a warehouse no longer needs", "warehouse")
     command("jobs", _list_jobs, "list the jobs that can be run by name")

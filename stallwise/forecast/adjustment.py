@@ -1,63 +1,129 @@
-"""Separating spikes, level shifts and seasons from weekly sales, so that a model fits what is left.
+"""Separating holidays, spikes, level shifts and seasons from weekly sales, so that a model fits what is left.
 
-All of it is window arithmetic within one series, which has a row per week and no more.
+Nearly all of it is window arithmetic within one series, which has a row per week and no more. Holidays, shifts and
+seasons are factors, so they grow with the sales and never make them negative.
 """
 
+from collections.abc import Sequence
+from statistics import NormalDist
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stallwise.forecast.model import FORECAST_COLUMNS, fit_models, forecast
+from stallwise.forecast.model import CONFIDENCE, FORECAST_COLUMNS, fit_models, forecast
+from stallwise.functions.dates import week_start, weeks_between
+from stallwise.functions.literals import constant
 from stallwise.operators.series import as_histories
+from stallwise.sources.scratch import materialise
 
 # How far a spike or a shift must stand out, in standard errors.
 THRESHOLD = 4.0
 # Weeks on either side that set the usual noise, the usual value, and the levels around a shift.
 NOISE_REACH, SPIKE_REACH, SHIFT_REACH = 13, 3, 6
+# A holiday that was seen less often cannot be told from a spike.
+LEAST_HOLIDAYS = 2
 # The standard deviation of normal noise, in medians of its absolute week-to-week changes.
 _NOISE_PER_CHANGE = 1.0483
+_Z = NormalDist().inv_cdf((1 + CONFIDENCE) / 2)
+_LEAST_FACTOR = 0.1
+_DATES = ("string(week_start) AS week_start", "holiday_name", "common")
+_DATES_TYPE = "array<struct<week_start: date, holiday_name: string, common: double>>"
 
 
 class Season(NamedTuple):
-    """A repeating pattern: SQL for a week's place in it, half its length, and the weeks needed to measure it."""
+    """A repeating pattern: SQL for a week's place in it, half its length, and the weeks needed to measure it.
+
+    One that changes slowly is averaged over ``blur`` weeks on either side, since each place is seen only a few times.
+    """
 
     place: str
     reach: int
     least_weeks: int
+    blur: int = 0
 
 
 # A week belongs to the year and month of its Thursday. The shorter season comes first, or the
 # longer one would take it for its own.
 SEASONS = {
-    "monthly_effect": Season("least((day(date_add(week_start, 3)) - 1) DIV 7, 3)", 2, 26),
-    "yearly_effect": Season("least(weekofyear(week_start), 52)", 26, 104),
+    "monthly": Season("least((day(date_add(week_start, 3)) - 1) DIV 7, 3)", 2, 26),
+    "yearly": Season("least(weekofyear(week_start), 52)", 26, 104, blur=2),
 }
+EFFECTS = ("holiday_effect", "spike_effect", "level_effect", "monthly_effect", "yearly_effect")
+
+
+def holiday_factors(series: DataFrame, key: str, value: str, holidays: DataFrame) -> DataFrame:
+    """For each series, the ``holiday_factor`` of every week of the calendar, past or coming, that has a holiday.
+
+    A holiday's factor is the median of how its weeks compared with those around them. Two in one week share it.
+    A series that has seen the holiday too seldom gets the median of those that have seen it often enough.
+    """
+    calendar = holidays.select(week_start("holiday_date").alias("week_start"), "holiday_name").distinct()
+    calendar = materialise(calendar.withColumn("sharing", F.count("*").over(Window.partitionBy("week_start"))))
+    marked = series.join(calendar.select("week_start", "sharing").distinct(), "week_start", "left")
+    ordinary = F.avg(F.when(F.isnull("sharing"), F.col(value))).over(_around(key, SPIKE_REACH))
+    lifts = marked.withColumn("lift", F.log(F.try_divide(value, ordinary)) / F.col("sharing")).where("NOT is_filled")
+    seen = lifts.join(calendar, "week_start").groupBy(key, "holiday_name")
+    own = seen.agg(F.median("lift").alias("lift"), F.count("lift").alias("times")).where(f"times >= {LEAST_HOLIDAYS}")
+    own = materialise(own)
+    common = own.groupBy("holiday_name").agg(F.percentile_approx("lift", 0.5).alias("common"))
+    # The calendar has a few rows a year, so every series can be given all of it.
+    dates = [row.asDict() for row in calendar.join(common, "holiday_name").selectExpr(*_DATES).collect()]
+    every = series.select(key).distinct().select(key, F.inline(constant(dates, _DATES_TYPE)))
+    factor = F.expr("exp(sum(coalesce(lift, common))) AS holiday_factor")
+    return every.join(own, [key, "holiday_name"], "left").groupBy(key, "week_start").agg(factor)
+
+
+def separate_effects(
+    series: DataFrame, key: str, value: str, market: Sequence[str] = (), holidays: DataFrame | None = None
+) -> DataFrame:
+    """Split each unbroken series so that ``value`` is the sum of the ``EFFECTS`` and of ``adjusted_sales``.
+
+    ``holiday_effect`` follows from the :func:`holiday_factors` in ``holidays``. ``spike_effect`` is a lone week's
+    excess over its neighbours, if it stands out in its series or among all series that agree in the columns
+    ``market``. ``level_effect`` is a week's distance from today's level, owing to the lasting jumps that start in the
+    weeks marked ``is_level_shift``. ``monthly_effect`` and ``yearly_effect`` are the usual excess of its place in the
+    month and year, and 0 unless the series shows such a pattern clearly. An effect that could not be measured, for
+    want of weeks or of a calendar, is null. No spike or shift is placed on a week that ``is_filled``.
+    """
+    parts = series.withColumn("adjusted_sales", F.col(value))
+    parts = _scale_out(_with_holidays(parts, key, holidays), "holiday", F.col("holiday_factor"))
+    parts = _take_out_shifts(_take_out_spikes(_with_noise(parts, key), key, market), key)
+    for name, season in SEASONS.items():
+        parts = _take_out_season(parts, key, name, season)
+    factors = [f"{name}_factor" for name in ("shift", *SEASONS)]
+    return parts.select(*series.columns, "is_level_shift", *EFFECTS, *factors, "adjusted_sales")
+
+
+def fit_adjusted(parts: DataFrame, key: str) -> DataFrame:
+    """A model of each adjusted series of :func:`separate_effects`, with a map of each season's factors by place."""
+    factors = (
+        F.expr(f"map_from_entries(collect_set(({season.place}, {name}_factor))) AS {name}_factors")
+        for name, season in SEASONS.items()
+    )
+    shifts = F.avg(F.pow(F.log("shift_factor"), 2)).alias("shift_variance")
+    return fit_models(as_histories(parts, key, "adjusted_sales", shifts, *factors))
 
 
-def separate_effects(series: DataFrame, key: str, value: str) -> DataFrame:
-    """Split each unbroken series so that ``value`` is the sum of five columns.
+def adjusted_forecast(models: DataFrame, key: str, holidays: DataFrame | None = None) -> DataFrame:
+    """Forecast from the models of :func:`fit_adjusted`, and put seasons and holidays back into the coming weeks.
 
-    ``spike_effect`` is a lone week's excess over its neighbours. ``level_effect`` is a week's distance
-    from today's level, owing to the lasting jumps that start in the weeks marked ``is_level_shift``.
-    ``monthly_effect`` and ``yearly_effect`` are the usual excess of its place in the month and year,
-    and 0 unless the series shows such a pattern clearly. ``adjusted_sales`` is what remains.
+    An interval allows for shifts as frequent as those of the past. It grows with its week's factors, but is never
+    narrower than that of the week before.
     """
-    parts = _with_noise(series.withColumn("adjusted_sales", F.col(value)), key)
-    parts = _take_out_shifts(_take_out_spikes(parts, key), key)
-    for effect, season in SEASONS.items():
-        parts = _take_out_season(parts, key, effect, season)
-    return parts.select(*series.columns, "spike_effect", "is_level_shift", "level_effect", *SEASONS, "adjusted_sales")
+    known = ["holiday_factor", *(f"{name}_factors[{season.place}]" for name, season in SEASONS.items())]
+    factor = F.expr(" * ".join(f"coalesce({one}, 1D)" for one in known))
+    value = F.col("forecast_value") * factor
+    shifts = _Z * value * F.sqrt(F.col("shift_variance") * weeks_between("last_week", "week_start"))
+    margin = F.max(F.hypot(F.expr("upper_bound - forecast_value") * factor, shifts)).over(_in_time(key))
+    future = _with_holidays(forecast(models), key, holidays)
+    return future.select(key, "week_start", value, value - margin, value + margin).toDF(key, "week_start", *FORECAST_COLUMNS)
 
 
-def adjusted_forecast(parts: DataFrame, key: str) -> DataFrame:
-    """Forecast the adjusted series of :func:`separate_effects`, and put the seasons back into the coming weeks."""
-    future = forecast(fit_models(as_histories(parts, key, "adjusted_sales")))
-    for effect, season in SEASONS.items():
-        usual = parts.groupBy(key, F.expr(season.place).alias("place")).agg(F.max(effect).alias(effect))
-        future = future.withColumn("place", F.expr(season.place)).join(usual, [key, "place"], "left")
-    seasonal = sum(map(F.zeroifnull, SEASONS))
-    return future.select(key, "week_start", *((F.col(name) + seasonal).alias(name) for name in FORECAST_COLUMNS))
+def _with_holidays(weeks: DataFrame, key: str, holidays: DataFrame | None) -> DataFrame:
+    if holidays is None:
+        return weeks.withColumn("holiday_factor", F.lit(None).cast("double"))
+    return weeks.join(holidays, [key, "week_start"], "left").fillna({"holiday_factor": 1.0})
 
 
 def _with_noise(parts: DataFrame, key: str) -> DataFrame:
@@ -68,19 +134,37 @@ def _with_noise(parts: DataFrame, key: str) -> DataFrame:
     return parts.withColumn("change", change).withColumn("noise", usual * _NOISE_PER_CHANGE + rounding)
 
 
-def _take_out_spikes(parts: DataFrame, key: str) -> DataFrame:
+def _take_out_spikes(parts: DataFrame, key: str, market: Sequence[str]) -> DataFrame:
     """A Hampel filter: a week far from the median of its neighbourhood is moved to that median.
 
-    The excess that comes back at the same place in every month is a season, and is left for later.
+    A peak that the noise of each series hides is found from the median evidence of the whole market. The excess that
+    comes back at the same place in every month is a season, and is left for later.
     """
-    month = SEASONS["monthly_effect"]
+    month = SEASONS["monthly"]
     recurring = F.median("excess").over(Window.partitionBy(key, F.expr(month.place)))
     long_enough = F.count("*").over(Window.partitionBy(key)) >= month.least_weeks
     parts = parts.withColumn("excess", F.col("adjusted_sales") - _rolling_median("adjusted_sales", key, SPIKE_REACH))
     parts = parts.withColumn("excess", F.col("excess") - F.when(long_enough, recurring).otherwise(0.0))
-    # The median of n neighbours is noisy too, with pi / 2n times the variance of one week.
-    standard_error = f"noise * sqrt(1 + pi() / (4 * {SPIKE_REACH}))"
-    return _take_out(parts, "spike_effect", F.expr(f"IF(abs(excess) > {THRESHOLD} * {standard_error}, excess, 0D)"))
+    # The median of n values is noisy too, with pi / 2n times the variance of one.
+    error = f"noise * sqrt(1 + pi() / (4 * {SPIKE_REACH}))"
+    parts = materialise(parts.withColumn("evidence", F.expr(f"IF(is_filled, NULL, try_divide(excess, {error}))")))
+    weeks = materialise(_pooled_evidence(parts, market))
+    is_spike = f"NOT is_filled AND (abs(excess) > {THRESHOLD} * {error} OR pooled * sign(excess) > {THRESHOLD})"
+    spike = F.expr(f"IF({is_spike}, least(excess, abs(adjusted_sales)), 0D)")
+    parts = parts.join(weeks, [*market, "week_start"]).withColumn("spike_effect", spike)
+    return parts.withColumn("adjusted_sales", F.expr("adjusted_sales - spike_effect"))
+
+
+def _pooled_evidence(parts: DataFrame, market: Sequence[str]) -> DataFrame:
+    """Each week's median ``evidence`` in its own standard errors. Series that always move together count as fewer."""
+    weeks = parts.groupBy(*market, "week_start").agg(
+        F.percentile_approx("evidence", 0.5).alias("typical"),
+        F.avg(F.abs("evidence")).alias("spread"),
+        F.sqrt(2 * F.count("evidence") / F.pi()).alias("gain"),
+    )
+    whole = Window.partitionBy(*market)
+    measured_gain = F.try_divide(F.avg("spread").over(whole), F.avg(F.abs("typical")).over(whole))
+    return weeks.select(*market, "week_start", (F.col("typical") * F.least("gain", measured_gain)).alias("pooled"))
 
 
 def _take_out_shifts(parts: DataFrame, key: str) -> DataFrame:
@@ -92,28 +176,32 @@ def _take_out_shifts(parts: DataFrame, key: str) -> DataFrame:
     before = _in_time(key).rowsBetween(-SHIFT_REACH, -1)
     after = _in_time(key).rowsBetween(0, SHIFT_REACH - 1)
     has_room = F.count("*").over(before) + F.count("*").over(after) == 2 * SHIFT_REACH
-    rise = F.when(has_room, F.avg("adjusted_sales").over(after) - F.avg("adjusted_sales").over(before))
+    level = F.avg("adjusted_sales").over(after)
+    rise = F.when(has_room & ~F.col("is_filled"), level - F.avg("adjusted_sales").over(before))
     jump = F.col("rise") - F.median("rise").over(Window.partitionBy(key))
     steepest = F.max(F.struct(F.abs("jump"), "week_start")).over(_around(key, SHIFT_REACH))["week_start"]
-    stands_out = F.expr(f"abs(jump) > {THRESHOLD} * noise * sqrt(2 / {SHIFT_REACH})")
+    stands_out = F.expr(f"abs(jump) > {THRESHOLD} * noise * sqrt(2 / {SHIFT_REACH}) AND level > greatest(jump, 0D)")
     slope = F.expr("regr_slope(adjusted_sales, unix_date(week_start) / 7)")
     climb = SHIFT_REACH * (slope.over(before) + slope.over(after)) / 2
     is_abrupt = F.try_divide(F.col("rise") - climb, "jump") >= 0.5
     is_shift = stands_out & is_abrupt & (steepest == F.col("week_start"))
-    parts = parts.withColumn("rise", rise).withColumn("jump", jump)
+    parts = parts.withColumns({"level": level, "rise": rise}).withColumn("jump", jump)
     parts = parts.withColumn("is_level_shift", is_shift.eqNullSafe(True))
-    later = _in_time(key).rowsBetween(1, Window.unboundedFollowing)
-    return _take_out(parts, "level_effect", F.zeroifnull(F.expr("sum(IF(is_level_shift, -jump, 0D))").over(later)))
+    parts = parts.withColumn("shift_factor", F.expr("IF(is_level_shift, level / (level - jump), 1D)"))
+    from_the_end = Window.partitionBy(key).orderBy(F.desc("week_start")).rowsBetween(Window.unboundedPreceding, -1)
+    return _scale_out(parts, "level", F.exp(-F.zeroifnull(F.sum(F.log("shift_factor")).over(from_the_end))))
 
 
-def _take_out_season(parts: DataFrame, key: str, effect: str, season: Season) -> DataFrame:
+def _take_out_season(parts: DataFrame, key: str, name: str, season: Season) -> DataFrame:
     """Average the detrended weeks by place, and keep as much as an analysis of variance says is not noise."""
     series, place = Window.partitionBy(key), Window.partitionBy(key, "place")
-    detrended = F.col("adjusted_sales") - F.avg("adjusted_sales").over(_around(key, season.reach))
     parts = (
-        parts.withColumns({"place": F.expr(season.place), "excess": detrended})
+        _with_trend(parts, key, season.reach)
+        .withColumn("place", F.expr(season.place))
+        .withColumn("excess", F.expr("IF(trend > 0, adjusted_sales / trend - 1, 0D)"))
         .withColumn("excess", F.col("excess") - F.avg("excess").over(series))
-        .withColumns({"usual": F.avg("excess").over(place), "alike": F.count("*").over(place)})
+        .withColumn("blurred", F.avg("excess").over(_around(key, season.blur)))
+        .withColumns({"usual": F.avg("blurred").over(place), "alike": F.count("*").over(place) * (2 * season.blur + 1)})
         .withColumns(
             {
                 "weeks": F.count("*").over(series),
@@ -124,12 +212,27 @@ def _take_out_season(parts: DataFrame, key: str, effect: str, season: Season) ->
         )
     )
     by_chance = F.expr("try_divide(unexplained * (places - 1), explained * (weeks - places))")
-    is_clear = (F.col("weeks") >= season.least_weeks) & (by_chance < 1 / THRESHOLD)
-    return _take_out(parts, effect, F.when(is_clear, F.col("usual") * (1 - by_chance)).otherwise(0.0))
-
-
-def _take_out(parts: DataFrame, effect: str, amount: Column) -> DataFrame:
-    return parts.withColumn(effect, amount).withColumn("adjusted_sales", F.expr(f"adjusted_sales - {effect}"))
+    factor = F.when(by_chance < 1 / THRESHOLD, 1 + F.col("usual") * (1 - by_chance)).otherwise(1.0)
+    return _scale_out(parts, name, F.when(F.col("weeks") >= season.least_weeks, F.greatest(factor, F.lit(_LEAST_FACTOR))))
+
+
+def _with_trend(parts: DataFrame, key: str, reach: int) -> DataFrame:
+    """Add ``trend``, the mean of a whole season around each week. At both ends it goes on at the series' own slope."""
+    slope = F.expr("regr_slope(adjusted_sales, unix_date(week_start))").over(Window.partitionBy(key))
+    is_whole = F.count("*").over(_around(key, reach)) == 2 * reach + 1
+    parts = parts.withColumn("line", slope * F.unix_date("week_start"))
+    parts = parts.withColumn("offset", F.when(is_whole, F.expr("avg(adjusted_sales - line)").over(_around(key, reach))))
+    everything = _in_time(key).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    nearest = F.coalesce(F.last("offset", True).over(_in_time(key)), F.first("offset", True).over(everything))
+    return parts.withColumn("trend", F.col("line") + nearest)
+
+
+def _scale_out(parts: DataFrame, name: str, factor: Column) -> DataFrame:
+    """Divide the adjusted sales by a factor, unless it is null, and call the difference its effect."""
+    rest = F.col("adjusted_sales") / F.col(f"{name}_factor")
+    return parts.withColumn(f"{name}_factor", factor).withColumns(
+        {f"{name}_effect": F.col("adjusted_sales") - rest, "adjusted_sales": F.coalesce(rest, "adjusted_sales")}
+    )
 
 
 def _rolling_median(column: str, key: str, reach: int) -> Column:

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallwise.forecast.adjustment import adjusted_forecast, fit_adjusted, separate_effects
 from stallwise.forecast.model import CONFIDENCE, FORECAST_COLUMNS, HORIZON_WEEKS, fit_models, forecast, forecast_sql
 from stallwise.functions.dates import weeks_between
 from stallwise.models.catalog import WEEKLY_MART
@@ -17,6 +18,7 @@ from stallwise.sources.warehouse import Warehouse
 TOP_CATEGORIES = 10
 
 MODEL_TABLE = "category_sales_forecast"
+ADJUSTED_MODEL_TABLE, ADJUSTED_FORECAST_TABLE = "adjusted_sales_models", "adjusted_sales_forecast"
 FORECAST_VIEW = "v_category_sales_forecast"
 OUTLOOK_VIEW = "v_sales_actuals_and_forecast"
 OUTLOOK_SCHEMA = (
@@ -50,6 +52,19 @@ def store_and_train(weekly: DataFrame, warehouse: Warehouse) -> DataFrame:
     return train(warehouse.replace(WEEKLY_MART, weekly), warehouse)
 
 
+def adjusted_series(weekly: DataFrame) -> DataFrame:
+    """The :func:`category_series`, split into spikes, level shifts, seasons and the rest."""
+    return separate_effects(category_series(weekly), "product_category", "total_sales")
+
+
+def train_adjusted(weekly: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace the stored models of the :func:`adjusted_series` and their forecast together, and return the latter."""
+    models = warehouse.draft(ADJUSTED_MODEL_TABLE, fit_adjusted(adjusted_series(weekly), "product_category"))
+    future = warehouse.draft(ADJUSTED_FORECAST_TABLE, adjusted_forecast(warehouse.preview(models), "product_category"))
+    warehouse.publish(models, future)
+    return warehouse.preview(future)
+
+
 def publish_views(
     warehouse: Warehouse, database: str | None = None, weeks: int = HORIZON_WEEKS, confidence: float = CONFIDENCE
 ) -> None:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallwise.forecast import adjustment, baselines, categories, merchants
+from stallwise.forecast import baselines, categories, markets, merchants
 from stallwise.models.catalog import WEEKLY_MART, open_tables
 from stallwise.sources.scratch import materialise
 from stallwise.sources.warehouse import Warehouse
@@ -53,13 +53,18 @@ def forecast_trend_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_series_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every category's weekly sales into spikes, level shifts, seasons and the rest."""
-    series = categories.category_series(_weekly_totals(spark, data_dir))
-    return adjustment.separate_effects(series, "product_category", "total_sales")
+    return categories.adjusted_series(_weekly_totals(spark, data_dir))
 
 
-def forecast_adjusted_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast every category from its adjusted series, so that a one-off peak does not widen the interval."""
-    return adjustment.adjusted_forecast(materialise(forecast_series_adjustment(spark, data_dir)), "product_category")
+def forecast_adjusted_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store a model of every category's adjusted series, and its forecast, which no one-off peak has widened."""
+    return categories.train_adjusted(_weekly_totals(spark, data_dir), Warehouse(spark, warehouse_dir))
+
+
+def forecast_market_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store a forecast for every category of the older marketplaces that expects their holidays and seasons."""
+    tables = open_tables(spark, data_dir)
+    return markets.train_and_forecast(tables["sales_history"], tables["holidays"], Warehouse(spark, warehouse_dir))
 
 
 def forecast_merchant_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stallwise.functions.literals import sql_literal
+
 # Besides ASCII white space, these characters end a word. Apostrophes and digits do not.
 WORD_SEPARATORS = '[](){}/|\\<>!?@"^#$&~_,.:;*%+-'
 
@@ -11,14 +13,19 @@ _AFTER_SEPARATOR = r"(?<=[\s" + "".join("\\" + mark for mark in WORD_SEPARATORS)
 _PLAIN_WORDS = r"\A[A-Za-zÀ-Þà-ÿ0-9' ]*+\z"
 
 
-def capitalise_words(text: Column | str) -> Column:
-    """Lower-case the text, then upper-case each word's first character: "VORA-LIM d'ura" is "Vora-Lim D'ura".
+def capitalise_words_sql(text: str) -> str:
+    """SQL that lower-cases a text and upper-cases each word's first character: "VORA-LIM d'ura" is "Vora-Lim D'ura".
 
     Spark's ``initcap`` only starts a word after a space, which leaves hyphenated names half done.
     """
-    words = F.split(F.lower(text), _AFTER_SEPARATOR)
-    capitalised = F.transform(words, lambda word: F.overlay(word, F.upper(F.substring(word, 1, 1)), 1, 1))
-    return F.when(F.rlike(text, F.lit(_PLAIN_WORDS)), F.initcap(text)).otherwise(F.array_join(capitalised, ""))
+    words = f"split(lower({text}), {sql_literal(_AFTER_SEPARATOR)})"
+    capitalised = f"array_join(transform({words}, word -> overlay(word, upper(left(word, 1)), 1, 1)), '')"
+    return f"IF({text} RLIKE {sql_literal(_PLAIN_WORDS)}, initcap({text}), {capitalised})"
+
+
+def capitalise_words(column: str) -> Column:
+    """:func:`capitalise_words_sql` of a column."""
+    return F.expr(capitalise_words_sql(f"`{column}`"))
 
 
 def composite_key(parent_id: str, number: str) -> Column:

@@ -1,11 +1,16 @@
-"""Store a table as a data folder's raw tables give it, then apply the folder's order changes to it."""
+"""Keep stored tables up to date from a data folder's order changes and archived exports."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.incremental.marts import refresh_peer_mart, restate_weekly_mart, store_peer_mart, store_weekly_mart
+from stallwise.incremental.merchant_history import is_merged, merge_merchants, read_history
 from stallwise.incremental.orders import ORDERS_TABLE, merge_updates, store_orders
-from stallwise.models.catalog import PEER_MART, open_tables
+from stallwise.ingest.archive import Archive
+from stallwise.models.catalog import PEER_MART, Tables, open_tables
 from stallwise.models.marts import MERCHANT_PROFILE
+from stallwise.sources.parquet import read_table
 from stallwise.sources.scratch import materialise
 from stallwise.sources.warehouse import Warehouse
 
@@ -32,3 +37,22 @@ def weekly_sales_restatement(spark: SparkSession, data_dir: str, warehouse_dir:
     tables, warehouse = open_tables(spark, data_dir), Warehouse(spark, warehouse_dir)
     store_weekly_mart(tables, warehouse)
     return restate_weekly_mart(tables, tables["raw_order_updates"], warehouse)
+
+
+def merchant_dimension_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Merge the merchant dimension of each archived export into a stored history, and return all its versions.
+
+    Exports that lack a table of the dimension are passed over, and so are those that the history already has.
+    """
+    archive, warehouse = Archive(read_table(spark, data_dir, "export_records")), Warehouse(spark, warehouse_dir)
+    for day in archive.days(("sellers", "order_items", "products", "category_translation")):
+        if not is_merged(warehouse, day):
+            merge_merchants(_archived_tables(spark, archive, day)["dim_merchant"], day, warehouse)
+    return read_history(warehouse)
+
+
+def _archived_tables(spark: SparkSession, archive: Archive, day: date) -> Tables:
+    def read(name: str) -> DataFrame:
+        return materialise(archive.good_rows(day, name.removeprefix("raw_"), keyed=name != "raw_order_items"))
+
+    return Tables(spark, read)

@@ -3,8 +3,9 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stallwise.operators.joins import join_null_safe
+from stallwise.operators.joins import is_small, join_null_safe
 from stallwise.sources.scratch import temporary_table
 from stallwise.sources.warehouse import Draft, Warehouse, months_of
 
@@ -19,15 +20,19 @@ def draft_upsert(
 ) -> Draft:
     """Draft the merge of ``changes`` into a table that is stored by month, creating the table if need be.
 
-    ``combine`` reduces rows to one per key, for example the newest or their sum, and is given stored
-    rows and changes alike. It always sees whole months, and a row may move from one month to another.
+    ``combine`` reduces the rows of each key, for example to the newest or to their sum. It is given the changes and
+    the stored rows of their keys, and a row may move from one month to another. The other rows of the touched months
+    are copied, and unless the changes are very many, without a shuffle.
     """
     if table not in warehouse.tables:
         return warehouse.draft(table, combine(changes), by_month)
     with temporary_table(combine(changes)) as reduced:
+        changed = F.broadcast(reduced.select(*keys)) if is_small(reduced) else reduced.select(*keys)
         touched = reduced.select(by_month)
         if by_month not in keys:
-            touched = touched.union(join_null_safe(warehouse.read(table), reduced, keys, "left_semi").select(by_month))
+            touched = touched.union(join_null_safe(warehouse.read(table), changed, keys, "left_semi").select(by_month))
         months = months_of(touched, by_month)
-        merged = combine(warehouse.read(table, months).unionByName(reduced))
-        return warehouse.draft(table, merged, by_month).replacing(months)
+        stored = warehouse.read(table, months)
+        merged = combine(join_null_safe(stored, changed, keys, "left_semi").unionByName(reduced))
+        untouched = join_null_safe(stored, changed, keys, "left_anti")
+        return warehouse.draft(table, merged, by_month, kept=untouched).replacing(months)

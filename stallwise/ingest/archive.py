@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from stallwise.functions.csv import is_well_quoted
 from stallwise.ingest.export import Export
+from stallwise.ingest.records import decode
+from stallwise.operators.groups import latest_per_key
 from stallwise.session import side_by_side
 from stallwise.sources.csv_files import write_records
 from stallwise.sources.schemas import SOURCE_TABLES
@@ -28,9 +30,15 @@ class Archive:
         counts = records.groupBy("export_date", known_table).agg(F.expr("count_if(record_no != 0)"))
         self._counts = {(day, table): count for day, table, count in counts.collect()}
 
-    def days(self) -> list[date]:
-        """The days on which an export was taken, oldest first."""
-        return sorted({day for day, _ in self._counts})
+    def days(self, tables: Collection[str] = ()) -> list[date]:
+        """The days on which an export was taken that has all these tables, oldest first."""
+        return sorted({day for day, _ in self._counts if all((day, table) in self._counts for table in tables)})
+
+    def good_rows(self, day: date, table: str, keyed: bool) -> DataFrame:
+        """A table of one export without its bad records. If ``keyed``, the last record of each first field counts."""
+        columns = list(SOURCE_TABLES[table])
+        rows = decode(self._data_records(day, table), table).where("reason IS NULL").select("record_id", *columns)
+        return (latest_per_key(rows.dropna(subset=columns[0]), columns[:1], ["record_id"]) if keyed else rows)[columns]
 
     @contextmanager
     def restored(self, day: date, tables: Collection[str] = tuple(SOURCE_TABLES)) -> Iterator[Export]:
@@ -44,10 +52,9 @@ class Archive:
         counts = {table: self._counts[day, table] for table in tables if (day, table) in self._counts}
 
         def restore(table: str) -> int:
-            records = self._records.where(f"export_date = DATE '{day}' AND source_table = '{table}' AND record_no != 0")
             per_file = max(ceil(counts[table] / spark.sparkContext.defaultParallelism), MIN_FILE_RECORDS)
-            tally = Observation()
-            texts = records.select("record_text").observe(tally, F.count_if(~is_well_quoted("record_text")).alias("broken"))
+            tally, broken = Observation(), F.count_if(~is_well_quoted("record_text")).alias("broken")
+            texts = self._data_records(day, table).select("record_text").observe(tally, broken)
             write_records(texts, f"{folder}/{table}", ",".join(SOURCE_TABLES[table]), per_file)
             return tally.get["broken"]
 
@@ -61,3 +68,6 @@ class Archive:
         """The latest export, :meth:`restored`. That of an empty archive has no files."""
         with self.restored(max(self.days(), default=date.max), tables) as export:
             yield export
+
+    def _data_records(self, day: date, table: str) -> DataFrame:
+        return self._records.where(f"export_date = DATE '{day}' AND source_table = '{table}' AND record_no != 0")

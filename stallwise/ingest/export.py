@@ -42,14 +42,15 @@ class Export:
 
     def listing(self, spark: SparkSession) -> "Listing":
         """The folder's files as they are now. One that the pattern gives to two tables is refused."""
-        return Listing(self, {file: self._table_of(file.name) for file in Folder(spark, self.folder).files()})
+        return Listing(self, {file: self.table_of(file.name) for file in Folder(spark, self.folder).files()})
 
     def fingerprint(self, spark: SparkSession) -> str:
         """A digest of the tables' files, which changes when one is added, removed or rewritten."""
         inputs = [file for file in Folder(spark, self.folder).files() if self._tables_of(file.name)]
         return hashlib.sha256(repr([self.folder, inputs]).encode()).hexdigest()
 
-    def _table_of(self, name: str) -> str | None:
+    def table_of(self, name: str) -> str | None:
+        """The table that a file of this relative name belongs to, if any."""
         tables = self._tables_of(name)
         if len(tables) > 1:
             raise RejectedData(f"{name} could belong to {' or '.join(tables)}")

@@ -1,29 +1,37 @@
 """Which models exist, what each is made from, and how each is published."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.models import core, marts, staging
+from stallwise.models.training import TrainingWindow
 from stallwise.operators.frames import empty_frame
 from stallwise.operators.joins import join_counted
+from stallwise.session import side_by_side
 from stallwise.sources.parquet import read_table
 from stallwise.sources.schemas import ddl
+from stallwise.sources.scratch import materialise
 from stallwise.sources.warehouse import Warehouse
 
 LAYERS = ("staging", "core", "marts")
 PEER_MART, WEEKLY_MART = "mart_peer_benchmarks", "mart_weekly_category_sales"
+_PURCHASE = "order_purchase_date"
 
 
 @dataclass(frozen=True)
 class Model:
-    """A function of the tables ``inputs``, or of the session if there are none. ``amount`` is its money column."""
+    """A function of the tables ``inputs``, or of the session if there are none.
+
+    ``amount`` is its money column, and ``by_month`` the date that its table is partitioned by.
+    """
 
     layer: str
     derive: Callable[..., DataFrame]
     inputs: tuple[str, ...] = ()
     amount: str = "NULL"
+    by_month: str | None = None
 
     @property
     def parents(self) -> list[str]:
@@ -46,9 +54,9 @@ MODELS = {
         "core", core.merchant_dimension, ("stg_sellers", "stg_order_items", "dim_product"), "lifetime_gmv"
     ),
     "fct_orders": Model(
-        "core", core.sales_fact, ("stg_order_items", "stg_orders", "stg_order_reviews"), "item_revenue"
+        "core", core.sales_fact, ("stg_order_items", "stg_orders", "stg_order_reviews"), "item_revenue", _PURCHASE
     ),
-    "fct_payments": Model("core", core.payment_fact, ("stg_order_payments", "stg_orders"), "payment_value"),
+    "fct_payments": Model("core", core.payment_fact, ("stg_order_payments", "stg_orders"), "payment_value", _PURCHASE),
     "mart_peer_benchmarks": Model("marts", marts.peer_benchmarks, ("fct_orders", "dim_merchant"), "gmv"),
     "mart_payment_mix": Model("marts", marts.payment_mix, ("fct_payments",), "payment_volume"),
     "mart_weekly_category_sales": Model(
@@ -62,13 +70,22 @@ def models_of(layer: str) -> tuple[str, ...]:
     return tuple(name for name, model in MODELS.items() if model.layer == layer)
 
 
+# The models of a wave can be built at the same time, from those of earlier waves.
+WAVES = (
+    models_of("staging"),
+    ("dim_date", "dim_product"),
+    ("dim_merchant", "fct_orders", "fct_payments"),
+    models_of("marts"),
+)
+
+
 class Tables(dict[str, DataFrame]):
     """Input tables and models by name. One that has not been set is read or derived when first asked for."""
 
     def __init__(self, spark: SparkSession, read_input: Callable[[str], DataFrame]):
         super().__init__()
         self.spark, self.read_input = spark, read_input
-        self._stored: set[str] = set()
+        self._stored: dict[str, Warehouse | None] = {}
 
     def __missing__(self, name: str) -> DataFrame:
         self[name] = self._derive(name) if name in MODELS else self.read_input(name)
@@ -90,22 +107,35 @@ class Tables(dict[str, DataFrame]):
             return self[PEER_MART]
         return marts.merchant_months(self["fct_orders"], self["dim_merchant"])
 
-    def use_stored(self, name: str, rows: DataFrame) -> None:
-        """From now on, read these stored rows in place of deriving the model."""
-        self[name] = rows
-        self._stored.add(name)
+    def use_stored(self, name: str, warehouse: Warehouse) -> None:
+        """From now on, read the model's table in place of deriving it."""
+        self[name], self._stored[name] = warehouse.read(name), warehouse
 
     def publish(self, name: str, warehouse: Warehouse | None = None) -> DataFrame:
         """Make a model available to SQL under its name. With a warehouse, all but staging models replace a table."""
         if warehouse and MODELS[name].layer != "staging":
-            self.use_stored(name, warehouse.replace(name, self._derive(name)))
+            warehouse.publish(warehouse.draft(name, self._derive(name), MODELS[name].by_month))
+            self.use_stored(name, warehouse)
         self[name].createOrReplaceTempView(name)
         return self[name]
 
+    def compute_once(self, layers: Collection[str]) -> "Tables":
+        """Write the models of these layers that are not stored yet to working files, for a job that reads them often."""
+
+        def compute(name: str) -> None:
+            self[name], self._stored[name] = materialise(self._derive(name)), None
+
+        for wave in WAVES:
+            wanted = [name for name in wave if MODELS[name].layer in layers and not self.is_stored(name)]
+            side_by_side(self.spark, compute, wanted)
+        return self
+
     def _derive(self, name: str) -> DataFrame:
         if name == WEEKLY_MART and not self.is_stored("fct_orders"):
             return marts.weekly_totals(self.categorised_sales())
         inputs = [self[source] for source in MODELS[name].inputs] or [self.spark]
+        if name == WEEKLY_MART and (home := self._stored["fct_orders"]) and home.is_monthly("fct_orders"):
+            inputs[0] = home.read("fct_orders", TrainingWindow.of(inputs[0]).months)
         return MODELS[name].derive(*inputs)
 
 
@@ -120,7 +150,7 @@ def open_tables(spark: SparkSession, data_dir: str, reviews: bool = True) -> Tab
     stored = warehouse.tables
     tables = Tables(spark, lambda name: warehouse.read(name) if name in stored else read_table(spark, data_dir, name))
     for name in MODELS.keys() & stored:
-        tables.use_stored(name, warehouse.read(name))
+        tables.use_stored(name, warehouse)
     if not reviews:
         tables["stg_order_reviews"] = empty_frame(spark, ddl("raw_order_reviews"))
     return tables

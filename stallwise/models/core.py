@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stallwise.functions.dates import each_day, month_start, week_start
 from stallwise.functions.numbers import add_money
 from stallwise.functions.text import composite_key
-from stallwise.operators.joins import join_counted
+from stallwise.operators.joins import is_small, join_counted
 from stallwise.operators.salting import Salted
 
 # The days that the calendar dimension covers.
@@ -119,10 +119,13 @@ def as_sold(items: DataFrame) -> DataFrame:
 def categorised_sales(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """The sales of known products with their category, for jobs that have no stored sales fact to start from.
 
-    Orders are joined last, so that counting distinct orders afterwards needs no shuffle of its own.
+    The items are shuffled once, by order, if the catalogue is small. Otherwise the orders are joined first, so that
+    only the sales which pass a later filter on them are shuffled again.
     """
-    by_order = Salted(as_sold(items), orders, "order_id")
-    return join_counted(by_order.left, products, "product_id").join(by_order.right, by_order.keys)
+    if is_small(products):
+        return Salted(as_sold(items), orders, "order_id").join().join(F.broadcast(products), "product_id")
+    by_product = Salted(as_sold(items), products, "product_id", split_right=False)
+    return Salted(by_product.left, orders, "order_id").join().join(by_product.right, by_product.keys)
 
 
 def payment_fact(payments: DataFrame, orders: DataFrame) -> DataFrame:

@@ -1,68 +1,84 @@
-"""Staging: raw tables under business names. Nothing is repaired here, so that the data tests can see it."""
+"""Staging: raw tables under business names. Nothing is repaired here, so that the data tests can see it.
+
+The columns are SQL, so that one definition serves both DataFrames and the views that are kept with a warehouse.
+"""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stallwise.functions.numbers import MONEY
-from stallwise.functions.text import capitalise_words
+from stallwise.functions.text import capitalise_words_sql
 from stallwise.operators.groups import latest_per_key
+from stallwise.sources.schemas import SOURCE_TABLES
+
+_REVIEW = ("review_id", "order_id", "review_score", "review_creation_date", "review_answer_timestamp")
+# Every kept column takes part in the tie-break, so the result never depends on the order of rows.
+_RECENCY = ("review_answer_timestamp", "review_id", "review_score", "review_creation_date")
+
+# What takes the place of each raw column that does not stay as it is.
+_CHANGES = {
+    "order_purchase_timestamp": ["order_purchase_timestamp", "date(order_purchase_timestamp) AS order_purchase_date"],
+    "order_estimated_delivery_date": [
+        "order_estimated_delivery_date",
+        "datediff(date(order_delivered_customer_date), date(order_purchase_timestamp)) AS delivery_days",
+    ],
+    "price": [f"CAST(price AS {MONEY}) AS item_price"],
+    "freight_value": [f"CAST(freight_value AS {MONEY}) AS freight_value"],
+    "payment_value": [f"CAST(payment_value AS {MONEY}) AS payment_value"],
+    "product_name_lenght": ["product_name_lenght AS product_name_length"],
+    "product_description_lenght": ["product_description_lenght AS product_description_length"],
+    "seller_city": [f"{capitalise_words_sql('seller_city')} AS seller_city"],
+    "customer_city": [f"{capitalise_words_sql('customer_city')} AS customer_city"],
+}
 
 
 def orders(raw: DataFrame) -> DataFrame:
     """Orders with their purchase date and the calendar days from purchase to delivery."""
-    purchase_date = F.to_date("order_purchase_timestamp")
-    return raw.select(
-        "order_id",
-        "customer_id",
-        "order_status",
-        "order_purchase_timestamp",
-        purchase_date.alias("order_purchase_date"),
-        "order_approved_at",
-        "order_delivered_carrier_date",
-        "order_delivered_customer_date",
-        "order_estimated_delivery_date",
-        F.datediff(F.to_date("order_delivered_customer_date"), purchase_date).alias("delivery_days"),
-    )
+    return raw.selectExpr(*_columns("orders"))
 
 
 def order_items(raw: DataFrame) -> DataFrame:
     """Items with exact money, and the price called ``item_price``."""
-    exact = {amount: F.col(amount).cast(MONEY) for amount in ("price", "freight_value")}
-    return raw.withColumns(exact).withColumnRenamed("price", "item_price")
+    return raw.selectExpr(*_columns("order_items"))
 
 
 def order_payments(raw: DataFrame) -> DataFrame:
     """Payments with exact money."""
-    return raw.withColumn("payment_value", F.col("payment_value").cast(MONEY))
+    return raw.selectExpr(*_columns("order_payments"))
 
 
 def order_reviews(raw: DataFrame) -> DataFrame:
-    """The most recently answered review of each order, without its text.
-
-    Every kept column takes part in the tie-break, so the result never depends on the order of rows.
-    """
-    reviews = raw.select("review_id", "order_id", "review_score", "review_creation_date", "review_answer_timestamp")
-    recency = ["review_answer_timestamp", "review_id", "review_score", "review_creation_date"]
-    return latest_per_key(reviews, ["order_id"], recency)
+    """The most recently answered review of each order, without its text."""
+    return latest_per_key(raw.select(*_REVIEW), ["order_id"], _RECENCY)
 
 
 def products(raw: DataFrame) -> DataFrame:
     """The catalogue with its two misspelt column names corrected."""
-    return raw.withColumnsRenamed(
-        {"product_name_lenght": "product_name_length", "product_description_lenght": "product_description_length"}
-    )
+    return raw.selectExpr(*_columns("products"))
 
 
 def sellers(raw: DataFrame) -> DataFrame:
     """Sellers with their city capitalised."""
-    return raw.withColumn("seller_city", capitalise_words("seller_city"))
+    return raw.selectExpr(*_columns("sellers"))
 
 
 def customers(raw: DataFrame) -> DataFrame:
     """Customers with their city capitalised."""
-    return raw.withColumn("customer_city", capitalise_words("customer_city"))
+    return raw.selectExpr(*_columns("customers"))
 
 
 def category_translation(raw: DataFrame) -> DataFrame:
     """The English name of each category."""
-    return raw.select("product_category_name", "product_category_name_english")
+    return raw.selectExpr(*_columns("category_translation"))
+
+
+def view_sql(model: str) -> str:
+    """A staging model as a query on its raw table."""
+    table = model.removeprefix("stg_")
+    if table != "order_reviews":
+        return f"SELECT {', '.join(_columns(table))} FROM raw_{table}"
+    place = f"row_number() OVER (PARTITION BY order_id ORDER BY {', '.join(f'{name} DESC' for name in _RECENCY)})"
+    return f"SELECT {', '.join(_REVIEW)} FROM (SELECT *, {place} AS place FROM raw_{table}) WHERE place = 1"
+
+
+def _columns(table: str) -> list[str]:
+    return [staged for column in SOURCE_TABLES[table] for staged in _CHANGES.get(column, [column])]

@@ -37,6 +37,12 @@ class TrainingWindow:
         """The first day of the month in which the forecast begins."""
         return (self.end + timedelta(days=1)).replace(day=1)
 
+    @property
+    def months(self) -> set[str]:
+        """The first days of the months that the window touches."""
+        days = (self.start + timedelta(days=count) for count in range((self.end - self.start).days + 1))
+        return {str(day.replace(day=1)) for day in days}
+
     def holds_purchase(self) -> Column:
         """Whether a sale or order was bought within the window."""
         return F.col("order_purchase_date").between(self.start, self.end)

@@ -8,8 +8,6 @@ A point is a non-empty array of ``(axis, value)`` structs sorted by axis. Every
 only the k centres, and at the start a few candidates for each, are collected.
 """
 
-import logging
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,19 +18,17 @@ from stallwise.functions.literals import constant
 from stallwise.operators.frames import literal_frame
 from stallwise.sources.scratch import materialise
 
-log = logging.getLogger(__name__)
-
 Centres = list[dict[str, float]]
 
 _SEED_CANDIDATES_PER_GROUP = 20
 
 
-def k_means(rows: DataFrame, k: int, unsettled: float = 0.005, max_passes: int = 100) -> tuple[DataFrame, DataFrame]:
+def k_means(rows: DataFrame, k: int, unsettled: float = 0.005, max_passes: int = 1000) -> tuple[DataFrame, DataFrame]:
     """Split rows by their ``point`` into k groups, or one per distinct point if there are fewer.
 
     Returns the rows with ``group``, ``group_size`` and the ``distance`` to their group's mean, and the
     means as ``group``, ``axis`` and ``value``. At most the fraction ``unsettled`` of the rows is nearer
-    to another group's mean than to its own.
+    to another group's mean than to its own; if ``max_passes`` do not get there, an error is raised.
     """
     rows = materialise(rows)
     # A row belongs to the nearest of the ``dividers``; ``means`` and ``sizes`` describe the groups that this gives.
@@ -45,7 +41,7 @@ def k_means(rows: DataFrame, k: int, unsettled: float = 0.005, max_passes: int =
             break
         dividers, means, sizes = proposed, next_means, next_sizes
     else:
-        log.warning("k-means has not settled after %d passes", max_passes)
+        raise RuntimeError(f"k-means has not settled after {max_passes} passes")
 
     distance = F.sqrt(F.greatest(F.get(_squared_distances(means), "group"), F.lit(0.0)))
     members = rows.withColumn("group", _nearest(dividers)).withColumns(

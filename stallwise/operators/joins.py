@@ -18,9 +18,12 @@ def join_hot(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") ->
 
 def join_counted(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Like :func:`join_hot`, for a side that is cheap to count. If it is small enough, ``rows`` are not shuffled."""
-    if other.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(other), key, how)
-    return join_hot(rows, other, key, how)
+    return rows.join(F.broadcast(other), key, how) if is_small(other) else join_hot(rows, other, key, how)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether a count shows that short rows are few enough to broadcast."""
+    return rows.count() <= MAX_BROADCAST_ROWS
 
 
 def narrow_to(batch: DataFrame, key: str, *tables: DataFrame) -> tuple[DataFrame, ...]:
@@ -29,7 +32,7 @@ def narrow_to(batch: DataFrame, key: str, *tables: DataFrame) -> tuple[DataFrame
     Beside a batch that is not much smaller than they are, or too large to broadcast, they stay whole.
     """
     is_much_smaller = 10 * estimated_bytes(batch) < sum(map(estimated_bytes, tables))
-    if is_much_smaller and batch.count() <= MAX_BROADCAST_ROWS:
+    if is_much_smaller and is_small(batch):
         return tuple(table.join(F.broadcast(batch.select(key)), key, "left_semi") for table in tables)
     return tables
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stallwise.operators.frames import stack
 from stallwise.operators.joins import join_null_safe
+from stallwise.operators.salting import Salted
 from stallwise.sources.scratch import materialise
 
 MAX_ROWS_PER_TASK = 100_000
@@ -97,7 +98,11 @@ class RankedGroups:
             ascending = Window.partitionBy(*self._keys).orderBy(column)
             below = F.rank().over(ascending) - 1
             return rows.withColumns({"below": below.cast("bigint"), "ties": F.count("*").over(ascending) - below})
-        return join_null_safe(rows, _ladder(rows, self._keys, column).drop("size"), [*self._keys, column])
+        # Any number of rows may tie on one rung of the ladder.
+        rung = {"_rung": F.xxhash64(*self._keys, column)}
+        ladder = _ladder(rows, self._keys, column).drop("size")
+        sides = Salted(rows.withColumns(rung), ladder.withColumns(rung), "_rung", split_right=False)
+        return join_null_safe(sides.left, sides.right, [*sides.keys, *self._keys, column]).drop(*sides.keys)
 
 
 def _look_up_in_lists(rows: DataFrame, keys: Sequence[str], quantiles: Sequence[Quantile]) -> DataFrame:

@@ -1,27 +1,26 @@
 """Joins that spread the rows of a hot key over many tasks.
 
 Adaptive execution splits a partition that is large in compressed bytes, but copies of one row compress
-to almost nothing and slip past it. Here hot keys are found by counting rows in a sample. The sample
-only decides how rows are dealt out; every row is joined, and the result is that of the plain join.
+to almost nothing and slip past it. Here a sample names the keys with thousands of rows on either side,
+and those are counted exactly on both. A key is hot if its left rows times its right rows overfill a lane.
+All this only decides how rows are dealt out; the result is that of the plain join.
 
 A side that is split must be read straight from stored files, with no shuffle on the way. It is then
-cheap to sample, and its rows fall in the same lanes when a lost task is run again.
+cheap to count, and its rows fall in the same lanes when a lost task is run again.
 """
 
-from math import ceil
+from math import ceil, sqrt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.functions.literals import constant
-from stallwise.operators.frames import estimated_bytes, stack
+from stallwise.operators.frames import literal_frame, stack
 
 ROWS_PER_LANE = 100_000
-SAMPLE_FRACTION = 0.001
-# Smaller tables cannot hold up a task for long. Keys after the hottest are left to adaptive execution.
-MIN_SAMPLED_BYTES, MAX_HOT_KEYS = 32 * 2**20, 100
-
-_LEFT, _RIGHT = 0, 1
+SAMPLE_FRACTION, MIN_SAMPLED_ROWS = 0.001, 4
+# Bounds what is collected and broadcast. If more keys would be hot, lanes get wider until no more than these are.
+MAX_LISTED_KEYS = 100_000
 
 
 class Salted:
@@ -37,10 +36,10 @@ class Salted:
         self._grids = _measure(key, [left, right.where(F.isnotnull(key))] if split_right else [left])
         self.left, self.right, self.keys = left, right, [key]
         if self._grids:
-            lines, columns = self._lanes(_LEFT), self._lanes(_RIGHT)
-            turn = F.hash(F.monotonically_increasing_id())
-            self.left = self._copies(left, F.pmod(turn, lines) * columns, columns)
-            self.right = self._copies(right, F.pmod(turn, columns) if split_right else F.lit(0), lines, step=columns)
+            lines, columns = F.col("_lines"), F.col("_columns")
+            column = F.pmod(_turn(right), columns) if split_right else F.lit(0)
+            self.left = self._copies(left, F.pmod(_turn(left), lines) * columns, columns)
+            self.right = self._copies(right, column, lines, step=columns)
             self.keys = [key, self._lane]
 
     def join(self, how: str = "inner", lookup: DataFrame | None = None) -> DataFrame:
@@ -48,44 +47,64 @@ class Salted:
         joined = self._left_join() if how == "left" and self._grids else self.left.join(self.right, self.keys, how)
         if lookup is not None:
             if self._grids:
-                lookup = self._copies(lookup, F.lit(0), self._lanes(_LEFT) * self._lanes(_RIGHT))
+                lookup = self._copies(lookup, F.lit(0), F.expr("_lines * _columns"))
             joined = joined.join(lookup, self.keys, "left")
         return joined.drop(self._lane)
 
     def _left_join(self) -> DataFrame:
         # A value that is split on the right has partners there, so its copy in an empty lane is no orphan.
         joined = self.left.join(self.right.withColumn("_matched", F.lit(True)), self.keys, "left")
-        return joined.where(F.isnotnull("_matched") | (self._lanes(_RIGHT) == 1)).drop("_matched")
+        return self._with_grid(joined).where("_matched OR _columns = 1").drop("_matched", "_lines", "_columns")
 
-    def _lanes(self, side: int) -> Column:
-        lanes = constant({value: grid[side] for value, grid in self._grids.items()}, "map<string, int>")
-        return F.coalesce(lanes[_as_text(self._key)], F.lit(1))
+    def _with_grid(self, rows: DataFrame) -> DataFrame:
+        grids = F.broadcast(literal_frame(rows.sparkSession, self._grids, "_value string, _lines int, _columns int"))
+        sized = rows.join(grids, _as_text(self._key) == F.col("_value"), "left").drop("_value")
+        return sized.fillna({"_lines": 1, "_columns": 1})
 
     def _copies(self, rows: DataFrame, first: Column, count: Column, step: Column | int = 1) -> DataFrame:
         """One copy of each row in each of ``count`` lanes."""
         start = F.col(self._lane)
-        lanes = F.sequence(start, start + (count - 1) * step, F.lit(step))
-        return rows.withColumn(self._lane, first).withColumn(self._lane, F.explode(lanes))
-
-
-def _measure(key: str, sides: list[DataFrame]) -> dict[str, list[int]]:
-    """The lanes on the left and on the right of every hot value."""
-    if max(map(estimated_bytes, sides)) < MIN_SAMPLED_BYTES:
-        return {}
-    samples = [
-        rows.select(F.lit(side).alias("side"), key).sample(SAMPLE_FRACTION, seed=side)
-        for side, rows in enumerate(sides)
-    ]
-    sampled_per_lane = ROWS_PER_LANE * SAMPLE_FRACTION
-    hot = stack(samples).groupBy("side", _as_text(key)).count().where(F.col("count") > sampled_per_lane)
+        lanes = F.explode(F.sequence(start, start + (count - 1) * step, F.lit(step)))
+        placed = self._with_grid(rows).withColumn(self._lane, first)
+        return placed.withColumn(self._lane, lanes).drop("_lines", "_columns")
+
+
+def _measure(key: str, sides: list[DataFrame]) -> list[tuple[str, int, int]]:
+    """Every hot value, with its lanes on the left and on the right."""
+    spark = sides[0].sparkSession
+    values = stack(rows.select(F.lit(side).alias("side"), key) for side, rows in enumerate(sides))
+    value = _as_text(key).alias("value")
+    sampled = values.sample(SAMPLE_FRACTION, seed=0).groupBy(value).count().where(F.col("count") >= MIN_SAMPLED_ROWS)
+    suspects = sampled.orderBy("value").limit(MAX_LISTED_KEYS + 1).collect()
+    if not suspects:
+        return []
+    values = values.select("side", value)
+    if len(suspects) <= MAX_LISTED_KEYS:
+        values = values.join(F.broadcast(literal_frame(spark, suspects, "value string")), "value", "left_semi")
+    counts = (F.expr(f"double(greatest(count_if(side = {side}), 1)) AS {name}") for side, name in enumerate("mn"))
+    crowded = values.groupBy("value").agg(*counts).where(f"m * n > {ROWS_PER_LANE}")
+    hot = crowded.orderBy(F.expr("m * n").desc()).limit(MAX_LISTED_KEYS + 1).collect()
+    per_lane = hot[-1].m * hot[-1].n if len(hot) > MAX_LISTED_KEYS else ROWS_PER_LANE
     # Lanes fall into partitions at random, so it takes many to each partition to even them out.
-    most_lanes = 16 * int(sides[_LEFT].sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    grids: dict[str, list[int]] = {}
-    for side, value, count in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect():
-        grids.setdefault(value, [1, 1])[side] = min(ceil(count / sampled_per_lane), most_lanes)
-    return grids
+    most_lanes = 16 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return [(value, *_grid(m, n, min(ceil(m * n / per_lane), most_lanes))) for value, m, n in hot]
+
+
+def _grid(left_rows: float, right_rows: float, lanes: int) -> tuple[int, int]:
+    """The lines and columns that make so many lanes with the fewest copies of rows."""
+    columns = min(max(round(sqrt(lanes * right_rows / left_rows)), 1), lanes)
+    return ceil(lanes / columns), columns
+
+
+def _turn(rows: DataFrame) -> Column:
+    """A number that tells copies apart. Their place in their file is best, since filters still reach the scan."""
+    try:
+        place = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.hash(F.monotonically_increasing_id())
+    return F.hash(place["file_name"], place["row_index"])
 
 
 def _as_text(key: str) -> Column:
-    """A key's value in a form that a map can hold, and in which null differs from the empty text."""
+    """A key's value in a form that can be joined on, and in which null differs from the empty text."""
     return F.coalesce(F.concat(F.col(key).cast("string"), F.lit(".")), F.lit(""))

@@ -1,6 +1,6 @@
 """Weekly time series. A series has one row per week, so the calendar bounds every group here."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallwise.functions.dates import add_weeks, weeks_between
@@ -28,11 +28,12 @@ def fill_weeks(rows: DataFrame, key: str, value: str) -> DataFrame:
     )
 
 
-def as_histories(series: DataFrame, key: str, value: str) -> DataFrame:
-    """One row per series of :func:`fill_weeks`: its span, its observed weeks and its values, oldest first."""
+def as_histories(series: DataFrame, key: str, value: str, *further: Column) -> DataFrame:
+    """One row per series of :func:`fill_weeks`: its span, observed weeks, values in order and further aggregates."""
     return series.groupBy(key).agg(
         F.min("week_start").alias("first_week"),
         F.max("week_start").alias("last_week"),
         F.expr("count_if(NOT is_filled)").alias("observed_weeks"),
         F.sort_array(F.collect_list(F.struct("week_start", value)))[value].alias("history"),
+        *further,
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stallwise.functions.numbers import MONEY
-from stallwise.models.catalog import LAYERS, MODELS, Tables, models_of
+from stallwise.models.catalog import LAYERS, MODELS, WAVES, Tables
 from stallwise.operators.checks import RESULT_SCHEMA, run_checks
 from stallwise.operators.frames import literal_frame, stack
 from stallwise.quality.suite import checks_on
@@ -21,14 +21,6 @@ log = logging.getLogger(__name__)
 TEST_RESULTS = "test_results"
 OUTCOME_NOTE, INPUTS_NOTE = "last_build", "last_build_inputs"
 
-# The models of a wave are built at the same time, from those of earlier waves.
-WAVES = (
-    models_of("staging"),
-    ("dim_date", "dim_product"),
-    ("dim_merchant", "fct_orders", "fct_payments"),
-    models_of("marts"),
-)
-
 
 @dataclass(frozen=True)
 class Build:

@@ -10,7 +10,8 @@ from pyspark.errors import PySparkException
 from stallwise.forecast import categories
 from stallwise.ingest.export import Export, RejectedData
 from stallwise.ingest.loader import load_export
-from stallwise.models.catalog import LAYERS, MODELS, WEEKLY_MART, Tables, models_of
+from stallwise.models import staging
+from stallwise.models.catalog import LAYERS, MODELS, WEEKLY_MART, models_of
 from stallwise.plans.build import build_warehouse
 from stallwise.sources.schemas import RAW_TABLES
 from stallwise.sources.views import Views
@@ -19,7 +20,7 @@ from stallwise.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 RETRIES, RETRY_DELAY_SECONDS = 2, 300
-PROGRESS_NOTE = "daily_refresh"
+PROGRESS_NOTE, VIEWS_NOTE = "daily_refresh", "staging_views"
 _MISHAPS = (PySparkException, Py4JJavaError, OSError)
 
 
@@ -70,28 +71,38 @@ def refresh(
         warehouse.publish(notes={PROGRESS_NOTE: {"export": fingerprint, "finished": finished}})
 
 
+def publish_staging_views(warehouse: Warehouse) -> None:
+    """Keep the SQL of the staging views with the warehouse, in place of any earlier one.
+
+    The views name the raw tables and hold no rows, so whoever calls :func:`attach` sees the raw tables of that moment.
+    """
+    views = {model: staging.view_sql(model) for model in models_of("staging")}
+    if warehouse.notes.get(VIEWS_NOTE) != views:
+        warehouse.publish(notes={VIEWS_NOTE: views})
+
+
 def attach(warehouse: Warehouse) -> None:
-    """Give SQL in this session every stored table by name, and the staging and forecast views over them."""
-    stored, tables = set(warehouse.tables), Tables(warehouse.spark, warehouse.read)
-    _expose(warehouse, stored)
-    for name in models_of("staging"):
-        if stored.issuperset(MODELS[name].inputs):
-            tables.publish(name)
+    """Give SQL in this session every stored table by name, and the published staging and forecast views over them."""
+    _expose(warehouse, set(warehouse.tables), with_staging=True)
 
 
-def share(warehouse: Warehouse, database: str) -> None:
+def share(warehouse: Warehouse, database: str, with_staging: bool = False) -> None:
     """Point the views of a catalog database at the tables and the forecast as they are now.
 
     Readers of the database see nothing of a later run, or of one that fails, until this is called again.
-    The raw tables are left out, so that dashboards are built on the models.
+    The raw tables are left out, so that dashboards are built on the models. So are the staging views, which
+    show every customer, unless they are asked for.
     """
-    _expose(warehouse, set(warehouse.tables) - RAW_TABLES.keys(), database)
+    _expose(warehouse, set(warehouse.tables) - RAW_TABLES.keys(), with_staging, database)
 
 
-def _expose(warehouse: Warehouse, tables: set[str], database: str | None = None) -> None:
+def _expose(warehouse: Warehouse, tables: set[str], with_staging: bool, database: str | None = None) -> None:
     views = Views(warehouse, database)
     for table in tables:
         views.expose(table)
+    for model, query in warehouse.notes.get(VIEWS_NOTE, {}).items():
+        if with_staging and set(warehouse.tables).issuperset(MODELS[model].inputs):
+            views.define(model, query, reads=MODELS[model].inputs)
     if {categories.MODEL_TABLE, WEEKLY_MART} <= tables:
         categories.publish_views(warehouse, database)
 
@@ -104,6 +115,7 @@ def _load(export: Export, warehouse: Warehouse) -> None:
 
 
 def _build(warehouse: Warehouse, layers: tuple[str, ...]) -> None:
+    publish_staging_views(warehouse)
     build = build_warehouse(warehouse.read, warehouse, layers=layers)
     if build.failed_models:
         raise RejectedData(f"data tests failed on {', '.join(build.failed_models)}")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallwise.models.catalog import PEER_MART, Tables, open_tables
+from stallwise.models.catalog import Tables, open_tables
 from stallwise.operators.checks import null_counts, offending_values, repeated_keys, run_checks
 from stallwise.operators.frames import stack
 from stallwise.quality.profile import profile_columns
@@ -15,17 +15,17 @@ from stallwise.sources.warehouse import Warehouse
 
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all 38 data tests, whatever fails, and report the failures of each."""
-    return run_checks(_tested_models(spark, data_dir), SUITE)
+    return run_checks(open_tables(spark, data_dir).compute_once(["core", "marts"]), SUITE)
 
 
 def quality_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the repeated values of the models' key columns."""
-    return _offenders(_tested_models(spark, data_dir), "unique", "key_value")
+    return _offenders(open_tables(spark, data_dir).compute_once(["core"]), "unique", "key_value")
 
 
 def quality_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing values in every column that must be filled."""
-    return null_counts(_tested_models(spark, data_dir), checks_named("not_null"))
+    return null_counts(open_tables(spark, data_dir).compute_once(["core", "marts"]), checks_named("not_null"))
 
 
 def quality_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def quality_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the orders, merchants and products that items refer to but that do not exist."""
-    return _offenders(open_tables(spark, data_dir, reviews=False), "relationships", "missing_key")
+    return _offenders(open_tables(spark, data_dir), "relationships", "missing_key")
 
 
 def quality_item_key_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,13 +68,5 @@ def approx_raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(profile_columns(tables[table]).selectExpr(f"'{table}' AS raw_table", "*") for table in RAW_TABLES)
 
 
-def _tested_models(spark: SparkSession, data_dir: str) -> Tables:
-    """All rows of every model, but without the review scores and peer medians, which no test looks at."""
-    tables = open_tables(spark, data_dir)
-    tables["fct_orders"] = open_tables(spark, data_dir, reviews=False)["fct_orders"]
-    tables[PEER_MART] = tables.merchant_months()
-    return tables
-
-
 def _offenders(tables: Tables, test_name: str, value_name: str) -> DataFrame:
     return offending_values(tables, checks_named(test_name)).withColumnRenamed("value", value_name)

@@ -17,6 +17,7 @@ SKEW_SETTINGS = {
 
 # For a session of our own. A daily run compiles several hundred pieces of code, of which Spark would keep 100.
 SESSION_SETTINGS = {
+    **SKEW_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -29,13 +30,6 @@ def start_session(settings: Mapping[str, str]) -> SparkSession:
     return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
-def split_hot_joins(spark: SparkSession) -> None:
-    """Let adaptive execution split hot join keys. Settings that the session already has are kept."""
-    for key, value in SKEW_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-
-
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, give the session those of the settings that it does not have."""

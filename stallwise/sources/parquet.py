@@ -2,13 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallwise.session import split_hot_joins
 from stallwise.sources.schemas import ddl
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One input table under its fixed schema."""
-    split_hot_joins(spark)
     return spark.read.schema(ddl(table)).parquet(f"{data_dir}/{table}.parquet")
 
 

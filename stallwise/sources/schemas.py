@@ -81,7 +81,8 @@ SOURCE_TABLES: dict[str, dict[str, str]] = {
 
 RAW_TABLES = {f"raw_{table}": columns for table, columns in SOURCE_TABLES.items()}
 
-# Everything a data folder can hold: the raw tables, the order change feed and the export archive.
+# Everything a data folder can hold: the raw tables, the order change feed, the export archive, and the
+# weekly sales of older marketplaces with their holidays.
 INPUT_TABLES = {
     **RAW_TABLES,
     "raw_order_updates": {"update_id": WHOLE, "changed_at": TIME, "received_at": TIME, **SOURCE_TABLES["orders"]},
@@ -93,6 +94,8 @@ INPUT_TABLES = {
         "record_no": WHOLE,
         "record_text": TEXT,
     },
+    "sales_history": {"market_id": WHOLE, "product_category": TEXT, "week_start": "date", "total_sales": MONEY},
+    "holidays": {"holiday_date": "date", "holiday_name": TEXT},
 }
 
 # The values that the source system defines for its coded columns.

@@ -1,5 +1,7 @@
 """The names under which SQL finds a warehouse's tables."""
 
+from collections.abc import Sequence
+
 from stallwise.sources.warehouse import Warehouse
 
 
@@ -22,8 +24,10 @@ class Views:
         self._warehouse.read(table).createOrReplaceTempView(table)
         return _quoted(table)
 
-    def define(self, view: str, query: str) -> str:
-        """Replace a view by a query on earlier ones, and return its name for use in SQL."""
+    def define(self, view: str, query: str, reads: Sequence[str] = ()) -> str:
+        """Replace a view by a query on earlier views and on the tables ``reads``, and return its name for SQL."""
+        if reads:
+            query = f"WITH {', '.join(f'{table} AS ({self._select_files(table)})' for table in reads)} {query}"
         kind, name = ("", f"{self._database}.{_quoted(view)}") if self._database else ("TEMPORARY", _quoted(view))
         self._warehouse.spark.sql(f"CREATE OR REPLACE {kind} VIEW {name} AS {query}")
         return name

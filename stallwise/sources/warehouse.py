@@ -17,7 +17,6 @@ from pyspark.sql.types import StructType
 
 from stallwise.functions.dates import month_start
 from stallwise.operators.frames import empty_frame
-from stallwise.session import split_hot_joins
 from stallwise.sources.files import Folder, OwnFolder
 from stallwise.sources.scratch import scratch_folder
 
@@ -73,7 +72,6 @@ class Warehouse:
     _lock = RLock()
 
     def __init__(self, spark: SparkSession, root: str | None = None):
-        split_hot_joins(spark)
         self.spark = spark
         self.root = Folder(spark, root or scratch_folder(spark).path)
         self._last_seen = {"version": 0, "tables": {}, "notes": {}}
@@ -96,6 +94,10 @@ class Warehouse:
         """The table's columns."""
         return StructType.fromJson(self._entry(table)["schema"])
 
+    def is_monthly(self, table: str) -> bool:
+        """Whether the table is stored by month."""
+        return self._entry(table)["by_month"] is not None
+
     def folders(self, table: str) -> list[str]:
         """The folders that make up the table now, for any other Parquet reader."""
         return [self.root / folder for folder in self._entry(table)["folders"]]
@@ -145,9 +147,12 @@ class Warehouse:
             draft = self._write(table, evened, by_month, self.root.new_subfolder(prefix))
             self.publish(replace(draft, replaced=loose))
 
-    def draft(self, table: str, rows: DataFrame, by_month: str | None = None) -> Draft:
-        """Write rows for a table, partitioned by the month of the column ``by_month`` if one is named."""
-        return self._write(table, rows, by_month, self.root.new_subfolder(f"{table}/"))
+    def draft(self, table: str, rows: DataFrame, by_month: str | None = None, kept: DataFrame | None = None) -> Draft:
+        """Write rows for a table, partitioned by the month of the column ``by_month`` if one is named.
+
+        ``kept`` are further rows that come straight from monthly folders, and so need no shuffle to get back there.
+        """
+        return self._write(table, rows, by_month, self.root.new_subfolder(f"{table}/"), kept)
 
     def draft_empty(self, table: str, schema: str) -> Draft:
         """A table without rows, for which nothing has to be written."""
@@ -191,12 +196,16 @@ class Warehouse:
             raise LookupError(f"{self.root.path} has no table {table}")
         return tables[table]
 
-    def _write(self, table: str, rows: DataFrame, by_month: str | None, home: OwnFolder) -> Draft:
+    def _write(
+        self, table: str, rows: DataFrame, by_month: str | None, home: OwnFolder, kept: DataFrame | None = None
+    ) -> Draft:
         if by_month is None:
             rows.write.parquet(home.path)
             return Draft(table, rows.schema, [home.name], home)
         # Rebalancing gives a quiet month one file and spreads a busy month over many tasks.
         labelled = rows.withColumn(_PART, month_label(by_month)).hint("rebalance", _PART)
+        if kept is not None:
+            labelled = labelled.unionByName(kept.withColumn(_PART, month_label(by_month)))
         return Draft(table, rows.schema, self._write_parts(labelled, home), home, by_month)
 
     def _write_parts(self, labelled: DataFrame, home: OwnFolder) -> list[str]:

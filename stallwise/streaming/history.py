@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stallwise.operators.joins import join_null_safe
+from stallwise.operators.joins import is_small, join_null_safe
 from stallwise.sources.warehouse import Draft, Warehouse
 
 
@@ -18,5 +19,9 @@ def draft_history(
     """
     draft = warehouse.draft(table, rows, by_month).appending()
     written = warehouse.preview(draft)
-    earlier = warehouse.read(table, draft.months) if table in warehouse.tables else written.limit(0)
-    return draft, written, join_null_safe(earlier.select(*keys), written, keys, "left_semi").distinct()
+    sought = written.select(*keys)
+    if table not in warehouse.tables:
+        return draft, written, sought.limit(0)
+    earlier = warehouse.read(table, draft.months).select(*keys)
+    repeated = join_null_safe(earlier, F.broadcast(sought) if is_small(sought) else sought, keys, "left_semi")
+    return draft, written, repeated.distinct()

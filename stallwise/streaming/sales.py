@@ -47,12 +47,13 @@ def payment_mix(payments: DataFrame, orders: DataFrame, warehouse: Warehouse) ->
     keys = ["month_start", "payment_type"]
 
     def draft_batch(batch: DataFrame) -> list[Draft]:
-        totals = marts.payment_totals(core.payment_fact(staging.order_payments(batch), orders))
+        (known,) = narrow_to(batch, "order_id", orders)
+        totals = marts.payment_totals(core.payment_fact(staging.order_payments(batch), known))
 
         def combine(rows: DataFrame) -> DataFrame:
             return marts.with_payment_mix(add_up(rows.select(*totals.columns), keys))
 
-        return [draft_upsert(warehouse, PAYMENT_MIX_TABLE, totals, keys, "month_start", combine)]
+        return [draft_upsert(warehouse, PAYMENT_MIX_TABLE, totals, ["month_start"], "month_start", combine)]
 
     return Stream(PAYMENT_MIX_TABLE, payments, warehouse, draft_batch)
 
@@ -77,7 +78,8 @@ def merchant_months(items: DataFrame, orders: DataFrame, warehouse: Warehouse) -
         new_items, new_orders = map(warehouse.preview, held)
         meetings = [(new_items, new_orders)]
         if MERCHANT_MONTHS_TABLE in warehouse.tables:
-            old_items, old_orders = map(warehouse.read, _HELD)
+            (old_items,) = narrow_to(new_orders, "order_id", warehouse.read("held_items"))
+            (old_orders,) = narrow_to(new_items, "order_id", warehouse.read("held_orders"))
             meetings += [(new_items, old_orders), (old_items, new_orders)]
         sales = stack(Salted(*sides, "order_id").join() for sides in meetings)
         keys = ["merchant_id", "month_start"]

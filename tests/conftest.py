@@ -47,7 +47,7 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def eager_salting(monkeypatch):
     """Treat every key with more than two rows as hot."""
-    monkeypatch.setattr(salting, "MIN_SAMPLED_BYTES", 0)
+    monkeypatch.setattr(salting, "MIN_SAMPLED_ROWS", 1)
     monkeypatch.setattr(salting, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(salting, "ROWS_PER_LANE", 2)
 

@@ -7,10 +7,11 @@ import pytest
 from stallwise import cli
 from stallwise.analytics.jobs import dash_merchant_vs_peers, dash_sales_outlook, dash_scorecards
 from stallwise.ingest.export import Export, RejectedData
-from stallwise.models.catalog import MODELS, PEER_MART, WEEKLY_MART, models_of
+from stallwise.models.catalog import MODELS, PEER_MART, WAVES, WEEKLY_MART, models_of
 from stallwise.plans import daily, jobs
-from stallwise.plans.build import WAVES, build_warehouse
+from stallwise.plans.build import build_warehouse
 from stallwise.quality.suite import SUITE
+from stallwise.sources.parquet import read_table
 from stallwise.sources.schemas import RAW_TABLES
 from stallwise.sources.warehouse import Warehouse
 from tests.compare import assert_matches_definition, assert_rows, assert_same_rows, defined_rows
@@ -154,6 +155,24 @@ def test_the_command_line_takes_an_export_to_queryable_results(spark, tmp_path,
     assert dash_sales_outlook(spark, root, "unknown").count() == 4
 
 
+def test_published_staging_views_show_new_readers_the_raw_tables_of_the_moment(spark, warehouse, awkward_dir):
+    def reader():
+        session = spark.newSession()
+        daily.attach(Warehouse(session, warehouse.root.path))
+        return session
+
+    for table in RAW_TABLES:
+        warehouse.replace(table, read_table(spark, awkward_dir, table))
+    daily.publish_staging_views(warehouse)
+    daily.share(warehouse, "staged", with_staging=True)
+    first = reader()
+    for model in models_of("staging"):
+        assert_matches_definition(first.table(model), model, awkward_dir)
+    assert_matches_definition(spark.newSession().table("staged.stg_customers"), "stg_customers", awkward_dir)
+    warehouse.replace("raw_orders", warehouse.read("raw_orders").limit(2))
+    assert reader().table("stg_orders").count() == 2
+
+
 def test_the_command_line_reports_a_rejected_export(spark, tmp_path):
     export, root = write_export(tmp_path / "export", {"orders": []}), str(tmp_path / "warehouse")
     assert cli.main(["load", export, root]) == 1

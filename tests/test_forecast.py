@@ -7,12 +7,13 @@ import numpy as np
 import pytest
 
 from stallwise.analytics.jobs import dash_sales_outlook, merchant_report_card
-from stallwise.forecast import adjustment, categories, jobs, merchants
+from stallwise.forecast import adjustment, categories, jobs, markets, merchants
 from stallwise.forecast.model import fit_models, forecast, forecast_total
 from stallwise.functions.numbers import MONEY
-from stallwise.models.catalog import PEER_MART, WEEKLY_MART
+from stallwise.models.catalog import PEER_MART, WEEKLY_MART, open_tables
 from stallwise.models.training import END_SETTING, START_SETTING
 from stallwise.operators.frames import literal_frame
+from stallwise.operators.series import as_histories
 from tests.compare import assert_rows, assert_same_rows, defined_rows
 from tests.test_arima import simulate
 
@@ -105,12 +106,12 @@ def test_a_report_card_has_the_latest_ended_month_and_the_sum_of_the_weekly_fore
 
     totals = merchants.next_month(warehouse.read(merchants.MODEL_TABLE)).groupBy("merchant_id").sum("forecast_value")
     expected = {merchant: max(total, 0.0) for merchant, total in totals.collect()}
-    assert_rows(cards, "merchant_id, expected_sales", expected.items())
+    everyone = defined_rows("dim_merchant", sample_dir, "merchant_id, primary_category")
+    assert_rows(cards, "merchant_id, primary_category, expected_sales", [(*one, expected.get(one[0])) for one in everyone])
     assert cards.where("NOT expected_sales BETWEEN lower_bound AND upper_bound OR lower_bound < 0").isEmpty()
     shown = "merchant_id, month_start, gmv, category_peer_count, gmv_vs_median_pct"
     ended = "WHERE month_start < '2018-08-01' QUALIFY month_start = max(month_start) OVER (PARTITION BY merchant_id)"
-    latest = [month for month in defined_rows(PEER_MART, sample_dir, shown, ended) if month[0] in expected]
-    assert_rows(cards.where("month_start IS NOT NULL"), shown, latest)
+    assert_rows(cards.where("month_start IS NOT NULL"), shown, defined_rows(PEER_MART, sample_dir, shown, ended))
 
 
 def test_the_backtest_never_sees_the_held_out_weeks(spark):
@@ -167,6 +168,14 @@ def test_the_top_categories_are_trained_stored_and_published(own_session, wareho
     assert_same_rows(panel.collect(), [row for row in expected if row[0] == best_seller])
 
 
+def test_training_returns_the_orders_and_weights_of_ten_models(spark, sample_dir):
+    models = jobs.forecast_train(spark, sample_dir)
+    assert_rows(models, "product_category", defined_rows("top_categories", sample_dir, "product_category"))
+    for model in models.collect():
+        assert (len(model.ar_coefficients), len(model.ma_coefficients)) == (model.ar_order, model.ma_order)
+        assert model.difference_order in (0, 1, 2) and model.error_variance > 0
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_every_merchant_with_a_sale_gets_four_weeks(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -221,8 +230,48 @@ def test_pure_noise_seldom_raises_an_alarm(spark):
 
 
 def test_a_spike_does_not_widen_the_adjusted_forecast(planted):
-    rows = adjustment.adjusted_forecast(planted, "product_category").collect()
+    models = adjustment.fit_adjusted(planted, "product_category")
+    rows = adjustment.adjusted_forecast(models, "product_category").collect()
     assert_sound_intervals(rows)
     last = {row.product_category: row for row in sorted(rows)}
     assert last["spike"][2:] == pytest.approx(last["plain"][2:], abs=3)
     assert last["shift"].forecast_value == pytest.approx(1300, abs=20)
+
+
+def test_the_peak_of_the_whole_market_is_found_in_most_top_categories(spark, larger_dir):
+    parts = jobs.forecast_series_adjustment(spark, larger_dir).toPandas()
+    top = parts[parts.product_category.isin(parts.groupby("product_category").total_sales.sum().nlargest(10).index)]
+    assert (top[top.week_start == date(2017, 11, 20)].spike_effect > 0).sum() >= 9
+    assert (top.spike_effect != 0).mean() < 0.03
+    assert not parts[parts.is_filled].spike_effect.any() and not parts[parts.is_filled].is_level_shift.any()
+    assert (parts[parts.total_sales >= 0].adjusted_sales >= 0).all()
+    assert parts.yearly_effect.isna().all() and top.monthly_effect.notna().all()
+
+
+def held_out_scores(predicted, actuals, keys):
+    """The summed absolute error, and how often the interval held."""
+    scored = predicted.join(actuals, [*keys, "week_start"]).where("NOT is_filled")
+    error, held = "sum(abs(forecast_value - total_sales))", "avg(int(total_sales BETWEEN lower_bound AND upper_bound))"
+    return scored.selectExpr(error, held).first()
+
+
+def test_the_adjusted_forecast_keeps_up_with_the_plain_one_on_held_out_weeks(spark, warehouse, larger_dir):
+    mart = warehouse.replace(WEEKLY_MART, open_tables(spark, larger_dir)[WEEKLY_MART])
+    earlier, actuals = mart.where("week_start < '2018-07-23'"), categories.category_series(mart)
+    plain = forecast(fit_models(as_histories(categories.category_series(earlier), "product_category", "total_sales")))
+    plain_error, _ = held_out_scores(plain, actuals, ["product_category"])
+    error, coverage = held_out_scores(categories.train_adjusted(earlier, warehouse), actuals, ["product_category"])
+    print("SCORES", error / plain_error, coverage, _)
+    assert error < 1.05 * plain_error and coverage > 0.75
+    assert warehouse.read(categories.ADJUSTED_MODEL_TABLE).count() * 4 == plain.count()
+
+
+def test_expecting_holidays_and_seasons_beats_the_plain_forecast_before_a_feast(spark, warehouse, sample_dir):
+    tables = open_tables(spark, sample_dir)
+    earlier = tables["sales_history"].where("week_start < '2017-11-06'")
+    actuals, keys = markets.market_series(tables["sales_history"]).select("series.*", "*"), ["market_id", "product_category"]
+    plain = forecast(fit_models(as_histories(markets.market_series(earlier), "series", "total_sales")))
+    plain_error, _ = held_out_scores(plain, actuals, ["series"])
+    error, coverage = held_out_scores(markets.train_and_forecast(earlier, tables["holidays"], warehouse), actuals, keys)
+    print("SCORES", error / plain_error, coverage, _)
+    assert error < 0.8 * plain_error and coverage > 0.75

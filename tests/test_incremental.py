@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from stallwise.incremental.jobs import merchant_dimension_history
 from stallwise.incremental.marts import refresh_peer_mart, restate_weekly_mart, store_peer_mart, store_weekly_mart
 from stallwise.incremental.orders import ORDERS_TABLE, merge_updates, store_orders
 from stallwise.models.catalog import PEER_MART, WEEKLY_MART, open_tables
@@ -13,7 +14,7 @@ from stallwise.plans.daily import RejectedData
 from stallwise.plans.intraday import apply_changes
 from stallwise.sources.schemas import RAW_TABLES
 from tests.compare import assert_matches_definition, assert_rows
-from tests.marketplace import tables_of
+from tests.marketplace import archive, tables_of, write_folder
 
 UNORDERED_BATCHES = ("update_id >= 20", "update_id < 5", "update_id BETWEEN 3 AND 25", "false")
 
@@ -115,3 +116,23 @@ def test_a_restatement_corrects_the_stored_mart_and_reports_once(spark, warehous
     corrected = [(2, 60, 2), (3, 30, 1), (4, 10, 1)]
     assert_rows(warehouse.read(WEEKLY_MART), "month(week_start), total_sales, orders", corrected)
     assert restate_weekly_mart(tables, tables["raw_order_updates"], warehouse).isEmpty()
+
+
+def test_merchant_versions_follow_the_usable_exports_and_a_rerun_changes_nothing(spark, warehouse, tmp_path):
+    def export(*sellers, product="p"):
+        catalogue = {"products": ["p,casa,,,,,,,", "q,lar,,,,,,,"], "category_translation": ["casa,home"]}
+        return {"sellers": ["stays,,,", *sellers], "order_items": [f"o,1,{product},grows,,5,0"]} | catalogue
+
+    exports = {
+        "2018-01-01": export("moves,1,rio,RJ", "pauses,1,rio,RJ", "grows,,,", ",1,nameless,RJ"),
+        "2018-02-01": {"sellers": ["moves,1,elsewhere,RJ"]},
+        "2018-03-01": export("moves,1,RIO,RJ", "moves,1,santos,SP", "pauses,bad record", "grows,,,"),
+        "2018-04-01": export("moves,2,rio,RJ", "pauses,1,rio,RJ", "grows,,,", product="q"),
+    }
+    expected = [("stays", 1, None, None, "unknown"), ("grows", 1, 4, None, "home"), ("grows", 4, None, None, "lar")]
+    expected += [("moves", *period, "unknown") for period in [(1, 3, "Rio"), (3, 4, "Santos"), (4, None, "Rio")]]
+    expected += [("pauses", 1, 3, "Rio", "unknown"), ("pauses", 4, None, "Rio", "unknown")]
+    data_dir = write_folder(tmp_path, {"export_records": archive(exports)})
+    for _ in range(2):
+        history = merchant_dimension_history(spark, data_dir, warehouse.root.path)
+        assert_rows(history, "merchant_id, month(valid_from), month(valid_to), merchant_city, primary_category", expected)

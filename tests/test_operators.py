@@ -171,3 +171,9 @@ def test_k_means_finds_separate_clouds(spark):
 def test_k_means_gives_no_more_groups_than_distinct_points(spark):
     groups = cluster(spark, [[("x", 1.0)], [("y", 1.0)], [("x", 1.0)]], 12)
     assert groups == {0: {0, 2}, 1: {1}}
+
+
+def test_k_means_raises_rather_than_return_groups_that_have_not_settled(spark):
+    rows = [(number, [{"axis": "x", "value": 1.1**number}]) for number in range(60)]
+    with pytest.raises(RuntimeError, match="not settled"):
+        k_means(literal_frame(spark, rows, POINTS), 3, unsettled=0, max_passes=1)

@@ -4,16 +4,22 @@ import re
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
+from stallwise.analytics import jobs as analytics_jobs
 from stallwise.forecast import jobs as forecast_jobs
+from stallwise.incremental.orders import merge_updates, store_orders
 from stallwise.ingest.export import Export
 from stallwise.ingest.loader import load_table
 from stallwise.models import core
 from stallwise.models.catalog import WEEKLY_MART, open_tables
-from stallwise.operators import salting
+from stallwise.operators import joins, ranking, salting
 from stallwise.operators.checks import run_checks
+from stallwise.operators.salting import Salted
+from stallwise.quality.jobs import quality_suite
 from stallwise.quality.suite import checks_on
-from stallwise.session import SKEW_SETTINGS, split_hot_joins
+from stallwise.session import default_settings
+from stallwise.sources.scratch import materialise
 from stallwise.sources.warehouse import Warehouse
 from stallwise.streaming import sales as sales_streams
 from tests.marketplace import SOUND_EXPORT, tables_of, write_export
@@ -74,8 +80,7 @@ def test_the_forecast_view_reads_the_stored_models_without_fitting(own_session,
 
 
 @pytest.mark.parametrize("hot_table", ["stg_order_items", "stg_orders"])
-def test_copies_that_make_up_a_third_of_a_table_are_joined_by_several_tasks(large_session, monkeypatch, hot_table):
-    monkeypatch.setattr(salting, "MIN_SAMPLED_BYTES", 0)
+def test_copies_that_make_up_a_third_of_a_table_are_joined_by_several_tasks(large_session, hot_table):
     large_session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     tables = tables_of(large_session, raw_orders=[("o",)], raw_order_items=[("o",)], raw_order_reviews=[("r", "0", 5)])
     for table in ("stg_order_items", "stg_orders"):
@@ -100,8 +105,126 @@ def test_a_small_batch_of_items_shuffles_only_its_own_orders_and_reviews(large_s
     assert [above for above, step in pairwise(steps) if step == "FileScan"] == ["LeftSemi", "LeftSemi"]
 
 
-def test_skew_settings_that_the_user_has_made_are_kept(own_session):
-    chosen, *others = SKEW_SETTINGS
-    own_session.conf.set(chosen, "false")
-    split_hot_joins(own_session)
-    assert [own_session.conf.get(key) for key in SKEW_SETTINGS] == ["false", *map(SKEW_SETTINGS.get, others)]
+def lanes_by_key(side):
+    return dict(side.groupBy("key").agg(F.count_distinct("_key_lane")).collect())
+
+
+def test_copies_that_compress_to_almost_nothing_are_split(spark):
+    copies = materialise(spark.range(5_000_000).selectExpr("'same' AS key"))
+    assert lanes_by_key(Salted(copies, copies.limit(1), "key", split_right=False).left) == {"same": 50}
+
+
+def test_all_of_150_hot_keys_are_split(spark):
+    rows, keys = spark.range(150 * 150_000).selectExpr("id % 150 AS key"), spark.range(200).toDF("key")
+    assert lanes_by_key(Salted(rows, keys, "key").right) == {key: 2 if key < 150 else 1 for key in range(200)}
+
+
+def test_with_too_many_hot_keys_to_list_the_lanes_get_wider(spark, monkeypatch):
+    monkeypatch.setattr(salting, "MAX_LISTED_KEYS", 2)
+    rows, keys = spark.range(1_600_000).selectExpr("least(id DIV 200000, 4) AS key"), spark.range(5).toDF("key")
+    assert lanes_by_key(Salted(rows, keys, "key").right) == {0: 1, 1: 1, 2: 1, 3: 1, 4: 4}
+
+
+@pytest.mark.parametrize("right_rows", [60_000, 300])
+def test_a_key_is_split_by_the_product_of_its_two_sides(spark, right_rows):
+    sides = Salted(*(spark.range(rows).selectExpr("1 AS key") for rows in (60_000, right_rows)), "key")
+    left, right = (dict(side.groupBy("_key_lane").count().collect()) for side in (sides.left, sides.right))
+    pairs = [left[lane] * right[lane] for lane in right]
+    assert sum(pairs) == 60_000 * right_rows and max(pairs) < sum(pairs) / 100
+
+
+@pytest.mark.parametrize("catalogue_rows", [joins.MAX_BROADCAST_ROWS, 0])
+def test_the_filters_of_all_marts_reach_the_scan_of_salted_orders(
+    large_session, sample_dir, plan_of, eager_salting, monkeypatch, catalogue_rows
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", catalogue_rows)
+    tables, delivered = open_tables(large_session, sample_dir), "EqualTo(order_status,delivered)"
+    for mart, filters in [
+        (tables.merchant_months(), [delivered]),
+        (tables["mart_payment_mix"], ["Not(EqualTo(order_status,canceled))"]),
+        (tables[WEEKLY_MART], [delivered, "GreaterThanOrEqual(order_purchase_timestamp"]),
+    ]:
+        plan = plan_of(mart)
+        assert "_order_id_lane" in plan and all(one in "".join(re.findall("PushedFilters.*", plan)) for one in filters)
+
+
+@pytest.mark.parametrize(
+    ("job", "keys"),
+    [
+        (analytics_jobs.delivery_by_distance, ["merchant_id", "customer_id", "customer_zip_code_prefix"]),
+        (analytics_jobs.customer_lifetime, ["customer_id"]),
+        (analytics_jobs.merchant_peer_standing, ["_rung"]),
+    ],
+)
+def test_reports_split_their_hot_keys(large_session, awkward_dir, plan_of, eager_salting, monkeypatch, job, keys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(ranking, "MAX_ROWS_PER_TASK", 0)
+    monkeypatch.setattr(salting, "ROWS_PER_LANE", 0.5)
+    shuffled = ", ".join(shuffle_keys(plan_of(job(large_session, awkward_dir))))
+    assert all(f"_{key}_lane" in shuffled for key in keys)
+
+
+def test_the_data_tests_build_the_sales_fact_once(large_session, sample_dir, plan_of, mock):
+    facts = mock(core, "sales_columns")
+    assert "Join" not in plan_of(quality_suite(large_session, sample_dir)) and facts.call_count == 1
+
+
+def test_the_weekly_mart_reads_only_the_stored_sales_of_its_own_months(own_session, sample_dir):
+    tables = open_tables(own_session, sample_dir)
+    stored = tables.publish("fct_orders", Warehouse(own_session))
+    every, read = (sorted(set(re.findall(r"part=(\d+-\d+)", str(rows.inputFiles())))) for rows in (stored, tables[WEEKLY_MART]))
+    assert (read[0], read[-1], len(read)) == ("2017-01", "2018-08", 20) and len(every) > 20
+
+
+def steps_above_scans(plan, table):
+    """For each scan of a table, the shuffles and the broadcast filters that its rows pass, in order."""
+    lines = [(re.search(r"\w", line).start(), line) for line in plan.splitlines()[1:] if line]
+    for place, (depth, line) in enumerate(lines):
+        if "FileScan" in line and table in line:
+            above = []
+            for outer, step in reversed(lines[:place]):
+                if outer < depth:
+                    depth = outer
+                    above += re.findall(r"Exchange|BroadcastHashJoin(?=.*Left(?:Semi|Anti))", step)
+            yield above
+
+
+def test_a_small_upsert_shuffles_no_untouched_row(large_session, sample_dir, plan_of, mock):
+    large_session.conf.set("spark.sql.maxMetadataStringLength", 500)
+    tables, warehouse = open_tables(large_session, sample_dir), Warehouse(large_session)
+    store_orders(tables["raw_orders"], warehouse)
+    written = mock(warehouse, "_write_parts")
+    merge_updates(tables["raw_order_updates"], warehouse)
+    paths = list(steps_above_scans(plan_of(written.call_args.args[0], "simple"), "current_orders"))
+    assert sorted(paths) == [["BroadcastHashJoin"], ["BroadcastHashJoin", "Exchange", "Exchange"]]
+
+
+def test_a_small_batch_of_payments_shuffles_only_its_own_orders(large_session, larger_dir, plan_of, mock):
+    batch = tables_of(large_session, raw_order_payments=[("o",)])["raw_order_payments"]
+    upserts, orders = mock(sales_streams, "draft_upsert", run=False), open_tables(large_session, larger_dir)["stg_orders"]
+    sales_streams.payment_mix(batch, orders, Warehouse(large_session)).draft_batch(batch)
+    (path,) = steps_above_scans(plan_of(upserts.call_args.args[2], "simple"), "order_status")
+    assert path[0] == "BroadcastHashJoin"
+
+
+def test_a_small_batch_of_two_streams_shuffles_only_its_own_history(large_session, larger_dir, plan_of, mock):
+    def draft(tables):
+        stream = sales_streams.merchant_months(tables["raw_order_items"], tables["raw_orders"], warehouse)
+        return stream.draft_batch(stream.feed)
+
+    large_session.conf.set("spark.sql.maxMetadataStringLength", 500)
+    warehouse = Warehouse(large_session)
+    warehouse.publish(*draft(open_tables(large_session, larger_dir)))
+    totals = mock(sales_streams, "_draft_sales_totals")
+    draft(tables_of(large_session, raw_order_items=[("o", 1, "p", "s")], raw_orders=[("o", "c", "delivered")]))
+    history = warehouse.folders("held_items")[0].rpartition("/")[0]
+    paths = list(steps_above_scans(plan_of(totals.call_args.args[2], "simple"), history))
+    assert [path[0] for path in paths] == ["BroadcastHashJoin"] * 2
+
+
+def test_reading_and_building_leave_the_settings_of_the_session_alone(own_session, sample_dir):
+    before = own_session.conf.getAll
+    open_tables(own_session, sample_dir).publish("dim_product", Warehouse(own_session))
+    with default_settings(own_session, {"spark.sql.shuffle.partitions": "3", "spark.stallwise.other": "1"}):
+        assert own_session.conf.getAll == before | {"spark.stallwise.other": "1"}
+    assert own_session.conf.getAll == before
