@@ -43,8 +43,7 @@ class Season(NamedTuple):
     blur: int = 0
 
 
-# A week belongs to the year and month of its Thursday. The shorter season comes first, or the
-# longer one would take it for its own.
+# A week belongs to the year and month of its Thursday.
 SEASONS = {
     "monthly": Season("least((day(date_add(week_start, 3)) - 1) DIV 7, 3)", 2, 26),
     "yearly": Season("least(weekofyear(week_start), 52)", 26, 104, blur=2),
@@ -88,9 +87,11 @@ def separate_effects(
     """
     parts = series.withColumn("adjusted_sales", F.col(value))
     parts = _scale_out(_with_holidays(parts, key, holidays), "holiday", F.col("holiday_factor"))
-    parts = _take_out_shifts(_take_out_spikes(_with_noise(parts, key), key, market), key)
-    for name, season in SEASONS.items():
-        parts = _take_out_season(parts, key, name, season)
+    # From the shortest pattern to the longest, or a longer one would take a shorter one for its own.
+    parts = _take_out_spikes(_with_noise(parts, key), key, market)
+    parts = _take_out_season(parts, key, "monthly")
+    parts = _take_out_shifts(parts, key)
+    parts = _take_out_season(parts, key, "yearly")
     factors = [f"{name}_factor" for name in ("shift", *SEASONS)]
     return parts.select(*series.columns, "is_level_shift", *EFFECTS, *factors, "adjusted_sales")
 
@@ -192,9 +193,9 @@ def _take_out_shifts(parts: DataFrame, key: str) -> DataFrame:
     return _scale_out(parts, "level", F.exp(-F.zeroifnull(F.sum(F.log("shift_factor")).over(from_the_end))))
 
 
-def _take_out_season(parts: DataFrame, key: str, name: str, season: Season) -> DataFrame:
+def _take_out_season(parts: DataFrame, key: str, name: str) -> DataFrame:
     """Average the detrended weeks by place, and keep as much as an analysis of variance says is not noise."""
-    series, place = Window.partitionBy(key), Window.partitionBy(key, "place")
+    season, series, place = SEASONS[name], Window.partitionBy(key), Window.partitionBy(key, "place")
     parts = (
         _with_trend(parts, key, season.reach)
         .withColumn("place", F.expr(season.place))
