@@ -68,7 +68,8 @@ def report_cards(merchants: DataFrame, peer_mart: DataFrame, merchant_models: Da
         *_PEER_PANEL,
         "history_weeks",
         "IF(forecast_value < 0, 0D, forecast_value) AS expected_sales",
-        *(f"IF(error_variance > 0, greatest({bound}, 0D), NULL) AS {bound}" for bound in ("lower_bound", "upper_bound")),
+        "IF(error_variance > 0, greatest(lower_bound, 0D), NULL) AS lower_bound",
+        "IF(error_variance > 0, greatest(upper_bound, 0D), NULL) AS upper_bound",
     )
 
 

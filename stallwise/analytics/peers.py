@@ -116,7 +116,8 @@ def cohort_retention(months: DataFrame) -> DataFrame:
     # From here on there is a row per cohort, so the calendar bounds the map and the window.
     cohorts = active.groupBy("cohort_month").agg(F.expr("map_from_entries(collect_list((month_start, sold))) AS sold"))
     ended = cohorts.withColumn("last_month", F.max(F.array_max(F.map_keys("sold"))).over(Window.partitionBy()))
-    aged = ended.selectExpr("*", "explode(sequence(0, int(months_between(last_month, cohort_month)))) months_since_first")
+    ages = F.sequence(F.lit(0), F.months_between("last_month", "cohort_month").cast("int"))
+    aged = ended.withColumn("months_since_first", F.explode(ages))
     return aged.withColumn("month", F.add_months("cohort_month", "months_since_first")).select(
         "cohort_month",
         "months_since_first",

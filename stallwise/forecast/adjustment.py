@@ -118,7 +118,8 @@ def adjusted_forecast(models: DataFrame, key: str, holidays: DataFrame | None =
     shifts = _Z * value * F.sqrt(F.col("shift_variance") * weeks_between("last_week", "week_start"))
     margin = F.max(F.hypot(F.expr("upper_bound - forecast_value") * factor, shifts)).over(_in_time(key))
     future = _with_holidays(forecast(models), key, holidays)
-    return future.select(key, "week_start", value, value - margin, value + margin).toDF(key, "week_start", *FORECAST_COLUMNS)
+    columns = dict(zip(FORECAST_COLUMNS, (value, value - margin, value + margin)))
+    return future.withColumns(columns).select(key, "week_start", *FORECAST_COLUMNS)
 
 
 def _with_holidays(weeks: DataFrame, key: str, holidays: DataFrame | None) -> DataFrame:
@@ -214,7 +215,8 @@ def _take_out_season(parts: DataFrame, key: str, name: str) -> DataFrame:
     )
     by_chance = F.expr("try_divide(unexplained * (places - 1), explained * (weeks - places))")
     factor = F.when(by_chance < 1 / THRESHOLD, 1 + F.col("usual") * (1 - by_chance)).otherwise(1.0)
-    return _scale_out(parts, name, F.when(F.col("weeks") >= season.least_weeks, F.greatest(factor, F.lit(_LEAST_FACTOR))))
+    is_measured = F.col("weeks") >= season.least_weeks
+    return _scale_out(parts, name, F.when(is_measured, F.greatest(factor, F.lit(_LEAST_FACTOR))))
 
 
 def _with_trend(parts: DataFrame, key: str, reach: int) -> DataFrame:

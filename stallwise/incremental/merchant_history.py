@@ -43,7 +43,7 @@ def merge_merchants(merchants: DataFrame, day: date, warehouse: Warehouse) -> No
 
 
 def read_history(warehouse: Warehouse) -> DataFrame:
-    """Every version of every merchant, from ``valid_from`` up to but without ``valid_to``, which is null if it lasts."""
+    """Every version of every merchant, from ``valid_from`` until the day before ``valid_to``, if that is set."""
     return _stored(warehouse, ENDED_TABLE).unionByName(_stored(warehouse, CURRENT_TABLE))
 
 

@@ -120,7 +120,7 @@ class Tables(dict[str, DataFrame]):
         return self[name]
 
     def compute_once(self, layers: Collection[str]) -> "Tables":
-        """Write the models of these layers that are not stored yet to working files, for a job that reads them often."""
+        """Write these layers' models to working files, unless they are stored, for a job that reads them often."""
 
         def compute(name: str) -> None:
             self[name], self._stored[name] = materialise(self._derive(name)), None

@@ -40,18 +40,19 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
 
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back, which cuts their lineage and tells Spark their true size."""
-    return _write_and_read(rows, scratch_folder(rows.sparkSession).path)
+    return write_and_read(rows, scratch_folder(rows.sparkSession).path)
 
 
 @contextmanager
 def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialise`, but the files are removed when the block ends."""
     with temporary_folder(rows.sparkSession) as path:
-        yield _write_and_read(rows, path)
+        yield write_and_read(rows, path)
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def write_and_read(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    """Write the rows to a new folder and return them as stored."""
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -65,15 +65,22 @@ def mock(monkeypatch):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
     """A marketplace of some 3,000 orders."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def larger_dir():
+def larger_dir(data_root):
     """One of some 30,000 orders, for the tests that need dense weekly sales."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return os.path.join(data_root, "sf0.1")
 
 
 @pytest.fixture(scope="session")

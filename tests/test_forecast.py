@@ -107,7 +107,8 @@ def test_a_report_card_has_the_latest_ended_month_and_the_sum_of_the_weekly_fore
     totals = merchants.next_month(warehouse.read(merchants.MODEL_TABLE)).groupBy("merchant_id").sum("forecast_value")
     expected = {merchant: max(total, 0.0) for merchant, total in totals.collect()}
     everyone = defined_rows("dim_merchant", sample_dir, "merchant_id, primary_category")
-    assert_rows(cards, "merchant_id, primary_category, expected_sales", [(*one, expected.get(one[0])) for one in everyone])
+    forecasts = [(merchant, category, expected.get(merchant)) for merchant, category in everyone]
+    assert_rows(cards, "merchant_id, primary_category, expected_sales", forecasts)
     assert cards.where("NOT expected_sales BETWEEN lower_bound AND upper_bound OR lower_bound < 0").isEmpty()
     shown = "merchant_id, month_start, gmv, category_peer_count, gmv_vs_median_pct"
     ended = "WHERE month_start < '2018-08-01' QUALIFY month_start = max(month_start) OVER (PARTITION BY merchant_id)"
@@ -269,7 +270,8 @@ def test_the_adjusted_forecast_keeps_up_with_the_plain_one_on_held_out_weeks(spa
 def test_expecting_holidays_and_seasons_beats_the_plain_forecast_before_a_feast(spark, warehouse, sample_dir):
     tables = open_tables(spark, sample_dir)
     earlier = tables["sales_history"].where("week_start < '2017-11-06'")
-    actuals, keys = markets.market_series(tables["sales_history"]).select("series.*", "*"), ["market_id", "product_category"]
+    actuals = markets.market_series(tables["sales_history"]).select("series.*", "*")
+    keys = ["market_id", "product_category"]
     plain = forecast(fit_models(as_histories(markets.market_series(earlier), "series", "total_sales")))
     plain_error, _ = held_out_scores(plain, actuals, ["series"])
     error, coverage = held_out_scores(markets.train_and_forecast(earlier, tables["holidays"], warehouse), actuals, keys)

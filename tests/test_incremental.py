@@ -135,4 +135,5 @@ def test_merchant_versions_follow_the_usable_exports_and_a_rerun_changes_nothing
     data_dir = write_folder(tmp_path, {"export_records": archive(exports)})
     for _ in range(2):
         history = merchant_dimension_history(spark, data_dir, warehouse.root.path)
-        assert_rows(history, "merchant_id, month(valid_from), month(valid_to), merchant_city, primary_category", expected)
+        columns = "merchant_id, month(valid_from), month(valid_to), merchant_city, primary_category"
+        assert_rows(history, columns, expected)

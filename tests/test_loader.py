@@ -121,7 +121,8 @@ def test_records_that_span_lines_survive_the_splitting_of_a_file(own_session, tm
 def test_a_stray_quote_spoils_only_its_own_record(spark, tmp_path):
     bad = ['a,5" disk', "only one", 'b,"never closed', "one,two,three", 'c,"open to the end']
     records = [bad[0], "g,1", bad[1], 'g,"2\n2"', bad[2], "g,3", bad[3], '"g","4"', bad[4], *["g,5"] * 100]
-    assert_rows(rejected_records(spark, Export(write_export(tmp_path, {TRANSLATION: records}))), "record_text", zip(bad))
+    export = Export(write_export(tmp_path, {TRANSLATION: records}))
+    assert_rows(rejected_records(spark, export), "record_text", zip(bad))
 
 
 def records_by_grammar(lines):
@@ -140,7 +141,8 @@ def test_every_line_is_in_one_record_whatever_the_splits_and_sizes(
     monkeypatch.setattr(csv_spans, "LOCAL_LINES", local_lines)
     own_session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
     rng = random.Random(5)
-    lines = ['a,"long', *["middle"] * 60, 'end"', *("".join(rng.choices('a,""', k=rng.randrange(5))) for _ in range(400))]
+    lines = ['a,"long', *["middle"] * 60, 'end"']
+    lines += ["".join(rng.choices('a,""', k=rng.randrange(5))) for _ in range(400)]
     (tmp_path / "odd [1].csv").write_text("\n".join(["header", *lines, ""]))
     records = CsvReader(own_session).records([str(tmp_path / "odd [1].csv")])
     assert_rows(records, "record_text", records_by_grammar(lines))

@@ -172,7 +172,8 @@ def test_the_data_tests_build_the_sales_fact_once(large_session, sample_dir, pla
 def test_the_weekly_mart_reads_only_the_stored_sales_of_its_own_months(own_session, sample_dir):
     tables = open_tables(own_session, sample_dir)
     stored = tables.publish("fct_orders", Warehouse(own_session))
-    every, read = (sorted(set(re.findall(r"part=(\d+-\d+)", str(rows.inputFiles())))) for rows in (stored, tables[WEEKLY_MART]))
+    files = (str(rows.inputFiles()) for rows in (stored, tables[WEEKLY_MART]))
+    every, read = (sorted(set(re.findall(r"part=(\d+-\d+)", names))) for names in files)
     assert (read[0], read[-1], len(read)) == ("2017-01", "2018-08", 20) and len(every) > 20
 
 
@@ -201,7 +202,8 @@ def test_a_small_upsert_shuffles_no_untouched_row(large_session, sample_dir, pla
 
 def test_a_small_batch_of_payments_shuffles_only_its_own_orders(large_session, larger_dir, plan_of, mock):
     batch = tables_of(large_session, raw_order_payments=[("o",)])["raw_order_payments"]
-    upserts, orders = mock(sales_streams, "draft_upsert", run=False), open_tables(large_session, larger_dir)["stg_orders"]
+    orders = open_tables(large_session, larger_dir)["stg_orders"]
+    upserts = mock(sales_streams, "draft_upsert", run=False)
     sales_streams.payment_mix(batch, orders, Warehouse(large_session)).draft_batch(batch)
     (path,) = steps_above_scans(plan_of(upserts.call_args.args[2], "simple"), "order_status")
     assert path[0] == "BroadcastHashJoin"

@@ -84,7 +84,8 @@ def test_every_merchant_has_a_card_with_its_category_and_one_week_gives_no_bound
 
 def test_payments_are_shared_among_merchants_by_their_prices(spark, market):
     items = [item("o", "a", 30), item("o", "b", 10), item("o", "c", -5), item("void", "a", 9)]
-    payments = [("o", 1, "voucher", 1, 4), ("o", 2, "voucher", 1, 8), ("o", 3, "boleto", 1, 36), ("void", 1, "boleto", 1, 9)]
+    payments = [("o", 1, "voucher", 1, 4), ("o", 2, "voucher", 1, 8), ("o", 3, "boleto", 1, 36)]
+    payments += [("void", 1, "boleto", 1, 9)]
     data_dir = market([order("o"), order("void", status="canceled")], items, raw_order_payments=payments)
     expected = [("a", "voucher", 1, 9.0, 0.25), ("a", "boleto", 1, 27.0, 0.75)]
     expected += [("b", "voucher", 1, 3.0, 0.25), ("b", "boleto", 1, 9.0, 0.75)]
@@ -111,7 +112,8 @@ def test_an_order_adds_up_its_items_and_skips_missing_amounts(spark, market):
 def test_deliveries_fall_in_bands_of_250_kilometres(spark, market):
     # One degree along the equator is 111 km.
     places = [("0", 0.0, 0.0), ("near", 0.0, 2.0), ("far", 0.0, 5.0), ("far", 0.0, 4.9), ("far", 0.0, 170.0)]
-    orders = [order(name, customer=name, delivered=f"2018-03-{day}") for name, day in [("near", 12), ("far", 19), ("x", 11)]]
+    arrivals = {"near": "2018-03-12", "far": "2018-03-19", "x": "2018-03-11"}
+    orders = [order(name, customer=name, delivered=day) for name, day in arrivals.items()]
     items = [item("near", "a", 1, freight=2), item("near", "a", 1, freight=4), item("far", "a", 1), item("x", "a", 1)]
     customers = [(name, "u", name) for name in ("near", "far", "x")]
     data_dir = market(orders, items, raw_sellers=[("a", "0")], raw_customers=customers, raw_geolocation=places)
@@ -125,7 +127,8 @@ def test_only_the_orders_that_do_not_balance_are_reported(spark, market):
     orders = [order(name) for name in ("even", "over", "over", "under", "empty", "unpaid")]
     items = [item(name, "a", 10, freight=1) for name in ("even", "over", "under", "unpaid")]
     data_dir = market(orders, items, raw_order_payments=[(name, 1, "boleto", 1, value) for name, value in paid.items()])
-    expected = [("over", 1, "overpaid"), ("under", -1, "underpaid"), ("empty", 3, "no_items"), ("unpaid", -11, "no_payments")]
+    expected = [("over", 1, "overpaid"), ("under", -1, "underpaid")]
+    expected += [("empty", 3, "no_items"), ("unpaid", -11, "no_payments")]
     assert_rows(quality.reconcile_order_payments(spark, data_dir), "order_id, difference, finding", expected)
 
 
@@ -154,6 +157,7 @@ def test_the_clean_items_have_unique_keys_and_the_others_their_first_fault(spark
 def test_the_data_tests_notice_when_the_review_join_multiplies_sales(spark, market, monkeypatch):
     data_dir = market([order("o")], [item("o", "a", 1)], raw_order_reviews=[("r", "o", 5)])
     assert quality.quality_suite(spark, data_dir).where("NOT passed").isEmpty()
-    monkeypatch.setattr(core, "review_scores", lambda reviews: reviews.union(reviews).select("order_id", "review_score"))
-    assert_rows(quality.quality_suite(spark, data_dir).where("NOT passed"), "model, test_name", [("fct_orders", "unique")])
+    monkeypatch.setattr(core, "review_scores", lambda rows: rows.union(rows).select("order_id", "review_score"))
+    failed = quality.quality_suite(spark, data_dir).where("NOT passed")
+    assert_rows(failed, "model, test_name", [("fct_orders", "unique")])
     assert_rows(quality.quality_unique_keys(spark, data_dir), "key_value, row_count", [("o-1", 2)])
