@@ -20,19 +20,20 @@ def draft_upsert(
 ) -> Draft:
     """Draft the merge of ``changes`` into a table that is stored by month, creating the table if need be.
 
-    ``combine`` reduces the rows of each key, for example to the newest or to their sum. It is given the changes and
-    the stored rows of their keys, and a row may move from one month to another. The other rows of the touched months
-    are copied, and unless the changes are very many, without a shuffle.
+    ``combine`` reduces the rows of each key, for example to the newest or to their sum, and is given stored rows and
+    changes alike. A row may move from one month to another. Unless the changed keys are too many to broadcast, the
+    other rows of the touched months are copied without a shuffle.
     """
     if table not in warehouse.tables:
         return warehouse.draft(table, combine(changes), by_month)
     with temporary_table(combine(changes)) as reduced:
-        changed = F.broadcast(reduced.select(*keys)) if is_small(reduced) else reduced.select(*keys)
+        are_few = is_small(reduced)
+        changed = F.broadcast(reduced.select(*keys)) if are_few else reduced.select(*keys)
         touched = reduced.select(by_month)
         if by_month not in keys:
             touched = touched.union(join_null_safe(warehouse.read(table), changed, keys, "left_semi").select(by_month))
         months = months_of(touched, by_month)
-        stored = warehouse.read(table, months)
-        merged = combine(join_null_safe(stored, changed, keys, "left_semi").unionByName(reduced))
-        untouched = join_null_safe(stored, changed, keys, "left_anti")
-        return warehouse.draft(table, merged, by_month, kept=untouched).replacing(months)
+        stored, untouched = warehouse.read(table, months), None
+        if are_few:
+            stored, untouched = (join_null_safe(stored, changed, keys, how) for how in ("left_semi", "left_anti"))
+        return warehouse.draft(table, combine(stored.unionByName(reduced)), by_month, untouched).replacing(months)

@@ -74,6 +74,12 @@ def test_single_line_records_are_loaded_in_one_pass_without_a_shuffle_or_python(
     assert written.call_count == 1 and not re.search("Exchange|Python", plan_of(written.call_args.args[1]))
 
 
+def test_records_of_several_lines_are_loaded_without_a_shuffle(warehouse, tmp_path, plan_of, mock):
+    written = mock(warehouse, "draft")
+    load_table(Export(write_export(tmp_path / "export", SOUND_EXPORT)), "order_reviews", warehouse)
+    assert written.call_count == 1 and "Exchange" not in plan_of(written.call_args.args[1])
+
+
 def test_the_forecast_view_reads_the_stored_models_without_fitting(own_session, sample_dir, plan_of):
     plan = plan_of(forecast_jobs.forecast_category_sales(own_session, sample_dir))
     assert "category_sales_forecast" in plan and not re.search("Python|raw_order|Exchange", plan)
