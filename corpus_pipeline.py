@@ -6,6 +6,7 @@ stages would pass it on unchanged. Repeated rows stay or go together, other colu
 give an empty mix.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from stallwise.llm.language import UNDETERMINED, identify_languages, train_langu
 from stallwise.llm.mixing import take_mix, word_count
 from stallwise.llm.near_duplicates import drop_near_duplicates
 from stallwise.llm.personal_data import redact_personal_data
+from stallwise.session import start_session
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -71,3 +73,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the mix")
+    arguments = parser.parse_args()
+    run(start_session({}), arguments.data).write.parquet(arguments.output)

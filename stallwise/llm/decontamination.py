@@ -1,6 +1,6 @@
 """Finding and removing the passages of a training corpus that come from test items.
 
-The items become a suffix automaton, which is broadcast. The corpus streams through it and is never shuffled.
+The items become a suffix automaton, which is broadcast. The corpus streams through it without a shuffle.
 Words are runs of ASCII letters and digits and of all non-ASCII characters, with A to Z in lower case.
 """
 
@@ -11,16 +11,19 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import ArrayType
 
-from stallwise.llm.frames import keep, unused_name, with_fields
+from stallwise.llm.frames import attach, document_key, keep, unused_name, with_fields
 from stallwise.llm.kernels.arrays import KeyTable, true_runs
 from stallwise.llm.kernels.suffix_automaton import ItemAutomaton
 from stallwise.llm.kernels.texts import Texts, Words, byte_kinds, flatten, slices
 from stallwise.llm.spans import merged, replace_spans
 from stallwise.llm.tasks import arrow_column, broadcast_model
+from stallwise.operators.frames import stack
 
 _WORD_BYTES = byte_kinds(rb"[0-9a-z\x80-\xFF]")
 _OVERLAP = pa.struct(
@@ -49,23 +52,27 @@ class Limits:
     pass_bytes: int = 2**21
 
 
-def find_overlap(docs: DataFrame, items: DataFrame, limits: Limits = Limits(), text_column: str = "text") -> DataFrame:
+def find_overlap(
+    docs: DataFrame, items: DataFrame, limits: Limits = Limits(), id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """Add what each whole text shares with ``items``, which have ``item_id`` and ``text``.
 
     The columns are ``n_words``, ``n_hit``, ``longest_match`` (in words, among matches that hit), ``items`` (the
     distinct ids whose windows occur, sorted as strings), ``spans`` (the byte ranges of the hits) and ``contaminated``.
     Null and empty texts have no words, in documents and items alike. An item with a null id hits but is not listed.
-    Every row is judged by itself, and without items nothing is hit.
+    Equal texts get equal results, whether their ids differ, repeat or are null. Without items nothing is hit.
     """
     name = unused_name(docs)
-    scanned = _scan(docs, items, limits, text_column, name)
+    scanned = _scan(docs, items, limits, id_column, text_column, name)
     return with_fields(scanned, F.col(name).withField("contaminated", _contaminated(F.col(name), limits))).drop(name)
 
 
-def decontaminate(docs: DataFrame, items: DataFrame, limits: Limits = Limits(), text_column: str = "text") -> DataFrame:
+def decontaminate(
+    docs: DataFrame, items: DataFrame, limits: Limits = Limits(), id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """Drop the documents that :func:`find_overlap` calls contaminated, and cut the hits out of the others."""
     name = unused_name(docs)
-    clean = _scan(docs, items, limits, text_column, name).where(~_contaminated(F.col(name), limits))
+    clean = _scan(docs, items, limits, id_column, text_column, name).where(~_contaminated(F.col(name), limits))
     rest = replace_spans(F.col(text_column).cast("binary"), F.col(name)["spans"], "binary", lambda span: b"")
     return clean.withColumn(text_column, rest.cast("string")).drop(name)
 
@@ -80,6 +87,15 @@ class _Overlap:
     items: list[str] = field(default_factory=list)
     spans: list[dict] = field(default_factory=list)
 
+    @classmethod
+    def of(cls, passes: list[dict]) -> "_Overlap":
+        """The finds of several passes together, not yet counted."""
+        return cls(
+            longest_match=max((found["longest_match"] for found in passes), default=0),
+            items=[item for found in passes for item in found["items"]],
+            spans=[span for found in passes for span in found["spans"]],
+        )
+
 
 class _Matcher:
     """The vocabulary and the automaton of some items."""
@@ -98,10 +114,11 @@ class _Matcher:
         """Add what the texts share with these items to their overlaps."""
         words = texts.words(_WORD_BYTES)
         numbers = self._vocabulary.get(texts.hashes(words.starts, words.ends))
-        for overlap, count in zip(overlaps, np.diff(words.offsets).tolist()):
+        runs = self._known_runs(numbers, words.offsets)
+        for row, (overlap, count) in enumerate(zip(overlaps, np.diff(words.offsets).tolist())):
             overlap.n_words = count
-        for row, runs in self._known_runs(numbers, words.offsets).items():
-            self._stream(overlaps[row], runs, numbers, words, int(texts.offsets[row]))
+            if row in runs or overlap.spans:
+                self._stream(overlap, runs.get(row, []), numbers, words, int(texts.offsets[row]))
 
     def _known_runs(self, numbers: np.ndarray, offsets: np.ndarray) -> dict[int, list[tuple[int, int]]]:
         """By text, its runs of item words that could hold a window. Any other word would only reset the automaton."""
@@ -128,32 +145,38 @@ class _Matcher:
         overlap.n_hit = sum(int(last - first) for first, last in hits)
 
 
-def _scan(docs: DataFrame, items: DataFrame, limits: Limits, text_column: str, name: str) -> DataFrame:
-    """The documents with their overlap as the struct ``name``."""
-    overlap_type = from_arrow_type(_OVERLAP).simpleString()
-    docs = docs.withColumn(name, F.lit(None).cast(overlap_type))
-    for number, part in enumerate(_passes(items, limits.pass_bytes)):
-        extend = _extender(broadcast_model(docs.sparkSession, _Matcher(part, limits.window)))
-        docs = (keep(docs) if number else docs).withColumn(name, arrow_column(extend, overlap_type, text_column, name))
-    return docs
-
-
-def _extender(matcher):
-    def extend(column: pa.Array, earlier: pa.Array) -> pa.Array:
-        overlaps = [_Overlap(**(found or {})) for found in earlier.to_pylist()]
+def _scan(docs: DataFrame, items: DataFrame, limits: Limits, id_column: str, text_column: str, name: str) -> DataFrame:
+    """The documents with their overlap as the struct ``name``. Passes before the last store only their hits."""
+    key, nothing = document_key(id_column, text_column), F.array().cast(ArrayType(from_arrow_type(_OVERLAP)))
+    matchers = (broadcast_model(docs.sparkSession, _Matcher(part, limits.window)) for part in _passes(items, limits))
+    matcher, hits = next(matchers), []
+    for following in matchers:
+        found = docs.select(*key, _overlap(matcher, text_column, nothing).alias("overlap"))
+        hits.append(keep(found.where("overlap.n_hit > 0")))
+        matcher.destroy()
+        matcher = following
+    if not hits:
+        return docs.withColumn(name, _overlap(matcher, text_column, nothing))
+    earlier = stack(hits).groupBy("id", "variant").agg(F.collect_set("overlap").alias("overlaps"))
+    return attach(docs, key, earlier, lambda found: {name: _overlap(matcher, text_column, found["overlaps"])})
+
+
+def _overlap(matcher: Broadcast, text_column: str, earlier: Column) -> Column:
+    def extend(column: pa.Array, lists: pa.Array) -> pa.Array:
+        overlaps = [_Overlap.of(passes or []) for passes in lists.to_pylist()]
         for rows, texts in slices(column):
             matcher.value.extend(overlaps[rows], texts.lower())
         return pa.array(map(vars, overlaps), _OVERLAP)
 
-    return extend
+    return arrow_column(extend, from_arrow_type(_OVERLAP).simpleString(), text_column, earlier)
 
 
-def _passes(items: DataFrame, pass_bytes: int) -> Iterator[list[Row]]:
+def _passes(items: DataFrame, limits: Limits) -> Iterator[list[Row]]:
     """The items in parts of bounded size; one part at least."""
     texts = F.coalesce("text", F.lit("")).cast("binary").alias("text")
     part, size = [], 0
     for item in items.select(F.col("item_id").cast("string"), texts).toLocalIterator():
-        if size >= pass_bytes:
+        if size >= limits.pass_bytes:
             yield part
             part, size = [], 0
         part.append(item)

@@ -7,9 +7,9 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwise.operators.joins import MAX_BROADCAST_ROWS
+from stallwise.operators.joins import is_small
 from stallwise.session import SKEW_SETTINGS, default_settings
-from stallwise.sources.scratch import scratch_folder, temporary_folder
+from stallwise.sources.scratch import scratch_folder, temporary_folder, write_and_read
 
 ROWS_PER_LANE = 256
 LANES_PER_PARTITION = 8
@@ -22,7 +22,7 @@ Store = Callable[[DataFrame], DataFrame]
 
 def keep(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared checkpoint folder, where they last until the application exits."""
-    return _write_and_read(rows, scratch_folder(rows.sparkSession).path)
+    return _store(rows, scratch_folder(rows.sparkSession).path)
 
 
 @contextmanager
@@ -30,7 +30,7 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
     """A function like :func:`keep`, whose tables are removed when the block ends."""
     with temporary_folder(spark) as folder:
         numbers = count()
-        yield lambda rows: _write_and_read(rows, f"{folder}/{next(numbers)}")
+        yield lambda rows: _store(rows, f"{folder}/{next(numbers)}")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -59,8 +59,8 @@ def join_spread(
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, by: str, how: str = "inner") -> DataFrame:
-    """Like :func:`join_spread`, for a stored table of short rows. If it counts few enough, ``rows`` are not shuffled."""
-    if table.count() <= MAX_BROADCAST_ROWS:
+    """Like :func:`join_spread`, for a stored table of short rows. If it has few, ``rows`` are not shuffled."""
+    if is_small(table):
         return rows.join(F.broadcast(table), key, how)
     return join_spread(rows, table, key, by, how)
 
@@ -79,9 +79,8 @@ def attach(
 ) -> DataFrame:
     """Add ``results`` of each document's row in ``findings``, which is null if its :func:`document_key` has none."""
     # The key is computed before the join, so that the texts are shuffled only if the caller goes on to use them.
-    own = unused_name(docs)
+    own, name = unused_name(docs, "_key"), unused_name(docs, "_found")
     keyed = docs.withColumn(own, F.struct(*key))
-    name = unused_name(keyed)
     packed = findings.select(F.struct("id", "variant").alias(own), F.struct("*").alias(name))
     return keyed.join(packed, own, "left").withColumns(dict(results(F.col(name)))).drop(own, name)
 
@@ -93,13 +92,12 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
-def unused_name(rows: DataFrame) -> str:
+def unused_name(rows: DataFrame, stem: str = "_result") -> str:
     """A name that none of the columns has."""
     taken = {column.lower() for column in rows.columns}
-    return next(name for number in count() if (name := f"_result_{number}") not in taken)
+    return next(name for number in count() if (name := f"{stem}_{number}") not in taken)
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+def _store(rows: DataFrame, path: str) -> DataFrame:
     with default_settings(rows.sparkSession, _WRITE_SETTINGS):
-        rows.write.parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return write_and_read(rows, path, compression="zstd")

@@ -30,8 +30,9 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "document
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every hundredth embedding, the ten others with the highest inner product, in units of 1/1024 per component."""
-    vectors = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", quantise("embedding", 1024).alias("vector"))
+    """For every hundredth embedding, the ten others with the highest inner product of components in 1,024ths."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantise("embedding", 1024).alias("vector"))
     return top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
 
 

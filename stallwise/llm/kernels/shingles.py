@@ -46,7 +46,8 @@ class Similarity:
     def least_agreement(self) -> int:
         """In how many places two signatures must agree for their sets to be compared."""
         size, share = self.hashes, float(self.threshold)
-        tails = accumulate(comb(size, equal) * share**equal * (1 - share) ** (size - equal) for equal in range(size + 1))
+        chances = (comb(size, equal) * share**equal * (1 - share) ** (size - equal) for equal in range(size + 1))
+        tails = accumulate(chances)
         return next(equal for equal, tail in enumerate(tails) if tail > self.miss_rate)
 
     def holds(self, left: np.ndarray, right: np.ndarray) -> bool:
@@ -82,7 +83,8 @@ def fingerprints(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def signatures(shingles: np.ndarray, offsets: np.ndarray, similarity: Similarity) -> np.ndarray:
     """For each set, 16 bits of its minimum under each of many multiply-add hashes; zeros for an empty set."""
-    factors, terms = np.random.default_rng(similarity.seed).integers(2**32, size=(2, similarity.hashes), dtype=np.uint32)
+    random = np.random.default_rng(similarity.seed)
+    factors, terms = random.integers(2**32, size=(2, similarity.hashes), dtype=np.uint32)
     values, filled = shingles.astype(np.uint32), np.flatnonzero(np.diff(offsets))
     hashed, starts = np.empty_like(values), offsets[filled]
     minima = np.zeros((len(offsets) - 1, similarity.hashes), np.uint16)
@@ -108,7 +110,8 @@ def plausible_pairs(
     rows, least = np.arange(len(minima)), similarity.least_agreement
     partners = np.repeat(tiles[1:], np.diff(tiles)) - rows - 1
     for first, last in portions(offsets_of(partners), _PAIRS_AT_ONCE):
-        left, right = np.repeat(rows[first:last], partners[first:last]), ranges(rows[first:last] + 1, partners[first:last])
+        some, counts = rows[first:last], partners[first:last]
+        left, right = np.repeat(some, counts), ranges(some + 1, counts)
         wanted = (sides[left] + sides[right] == 0) & (labels[left] != labels[right])
         left, right = left[wanted], right[wanted]
         equal = minima.take(left, axis=0) == minima.take(right, axis=0)

@@ -22,7 +22,7 @@ class ItemAutomaton:
         self._mark_windows(items)
 
     def windows(self, words: Sequence[int]) -> Iterator[tuple[int, int, int, int]]:
-        """For each occurrence of a window: start, exclusive end, key in ``owners``, and the longest match to its end."""
+        """For each occurrence of a window: start, exclusive end, key in ``owners``, and the longest match there."""
         for end, (state, matched) in enumerate(self._matches(words), 1):
             if matched >= self._window:
                 yield end - self._window, end, self._full[state], matched

@@ -46,7 +46,7 @@ def parse_fields(header: bytes) -> dict[str, str]:
 
 
 class Archive:
-    """An open file of gzip members. Readers of adjoining ranges agree on who owns what without knowing of each other."""
+    """An open file of gzip members. Readers of adjoining ranges agree on who owns what, each by itself."""
 
     def __init__(self, file: pa.NativeFile):
         self._file, self._size = file, file.size()

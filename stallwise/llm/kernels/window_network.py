@@ -26,7 +26,8 @@ class Shape:
     def layers(self) -> list[tuple[int, ...]]:
         """The shapes of the embeddings, the hidden layer, its bias, the output layer and its bias."""
         inputs = 2 * self.radius * self.width
-        return [(self.symbols, self.width), (inputs, self.hidden), (self.hidden,), (self.hidden, self.classes), (self.classes,)]
+        hidden, output = (inputs, self.hidden), (self.hidden, self.classes)
+        return [(self.symbols, self.width), hidden, (self.hidden,), output, (self.classes,)]
 
 
 def windows(symbols: np.ndarray, offsets: np.ndarray, radius: int) -> np.ndarray:
@@ -88,7 +89,7 @@ class WindowNetwork:
 
     def _layers(self) -> list[np.ndarray]:
         offsets = offsets_of([prod(layer) for layer in self.shape.layers])
-        return [self.weights[start:end].reshape(layer) for start, end, layer in zip(offsets, offsets[1:], self.shape.layers)]
+        return [part.reshape(layer) for part, layer in zip(np.split(self.weights, offsets[1:-1]), self.shape.layers)]
 
 
 class Trainer:

@@ -76,7 +76,7 @@ def count_copies(docs: DataFrame, mix: Mix, budget: float) -> DataFrame:
     A source that the plan lacks has 0 copies. Unless there are very many sources, the documents are not shuffled.
     """
     rows = docs.select(F.struct("*").alias("row"), _source_key(), _draw(mix.seed))
-    plan = mix.table.where(F.col("budget") == budget).select(_source_key(), "source_size", "target", "epochs", "threshold")
+    plan = mix.table.where(F.col("budget") == budget).select(_source_key(), "*").drop("source", "budget")
     copies = F.coalesce(F.col("epochs") + (F.col("draw") < F.col("threshold")).cast("long"), F.lit(0))
     name, results = unused_name(docs), F.struct("source_size", "target", copies.alias("copies"))
     counted = look_up(rows, plan, "key", by="draw", how="left").select("row.*", results.alias(name))
@@ -112,7 +112,8 @@ def _thresholds(draws: DataFrame, rests: DataFrame, store: Store) -> Iterator[Da
         buckets = buckets.withColumn("prefix", F.shiftright("bucket", BUCKET_BITS))
         below = F.sum("size").over(Window.partitionBy("key", "prefix").orderBy("bucket")) - F.col("size")
         crossed = buckets.withColumn("below", below).join(rests, ["key", "prefix"])
-        boundaries = store(crossed.where("below <= rest AND rest < below + size").withColumn("rest", F.expr("rest - below")))
+        crossed = crossed.where("below <= rest AND rest < below + size")
+        boundaries = store(crossed.withColumn("rest", F.expr("rest - below")))
         yield boundaries.where("low = high").selectExpr("key", "budget", "low + bigint(2 * rest >= size) AS threshold")
 
         rests = boundaries.where("low < high").selectExpr("key", "budget", "bucket AS prefix", "rest")

@@ -89,7 +89,8 @@ def score_documents(docs: DataFrame, model: MaskedModel, text_column: str = "tex
         perplexity = pa.array(np.exp(-sums / np.maximum(counts, 1)), mask=counts == 0)
         return struct_array(n_tokens=counts, log_likelihood=sums, perplexity=perplexity)
 
-    return with_fields(docs, arrow_column(score, "n_tokens long, log_likelihood double, perplexity double", text_column))
+    scores = arrow_column(score, "n_tokens long, log_likelihood double, perplexity double", text_column)
+    return with_fields(docs, scores)
 
 
 def _count_vocabulary(texts: DataFrame, training: Training) -> Vocabulary:

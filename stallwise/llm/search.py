@@ -51,7 +51,8 @@ def top_k(
         matches = [np.empty((3, 0), np.int64)]
         if len(asking) and len(offered):
             width = max(1, *(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (asking, offered)))
-            matches += best_matches(_vectors(asking, width), _vectors(offered.sort_by("id"), width), k, metric, skip_own)
+            sides = _vectors(asking, width), _vectors(offered.sort_by("id"), width)
+            matches += best_matches(*sides, k, metric, skip_own)
         return pa.table(list(np.hstack(matches)), ["query_id", "vec_id", "score"])
 
     grid = _cells(queries, "line", query_blocks, "column", candidate_blocks).cogroup(
@@ -80,5 +81,6 @@ def _cells(rows: DataFrame, own_axis: str, own_blocks: int, other_axis: str, oth
 
 def _vectors(table: pa.Table, width: int) -> Vectors:
     values = np.zeros((len(table), width), np.int64)
-    values[np.arange(width) < pc.list_value_length(table["vector"]).to_numpy()[:, None]] = pc.list_flatten(table["vector"])
+    lengths = pc.list_value_length(table["vector"]).to_numpy()
+    values[np.arange(width) < lengths[:, None]] = pc.list_flatten(table["vector"])
     return Vectors.of(table["id"].to_numpy(), values)

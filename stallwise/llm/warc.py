@@ -124,7 +124,7 @@ def _page_record(
     target = "about:invalid" if url is None else quote(url, safe="%/:?#[]@!$&'()*+,;=")
     fingerprint = digest(payload)
     name = uuid5(NAMESPACE_URL, target + fingerprint).urn if page_id is None else f"urn:page:{page_id}"
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     fields = {
         "WARC-Type": "response",
         "WARC-Record-ID": f"<{name}>",

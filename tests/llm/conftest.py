@@ -5,11 +5,13 @@ import os
 import pytest
 from hypothesis import HealthCheck, settings
 
-settings.register_profile("fixed", deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
+settings.register_profile(
+    "fixed", deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+)
 settings.load_profile("fixed")
 
 
 @pytest.fixture(scope="session")
-def small_dir():
+def small_dir(data_root):
     """A corpus of 200 documents, for the slower brute-force checks."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return os.path.join(data_root, "sf0.001")

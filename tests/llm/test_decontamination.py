@@ -67,12 +67,13 @@ def test_overlap_equals_brute_force_in_one_pass_and_in_many(spark, pass_bytes):
 
 def test_contaminated_documents_go_and_smaller_hits_are_cut_out(spark):
     item = " ".join(f"q{number}" for number in range(14))
-    docs = table(spark, [(0, f"{prose(0, 266)} {item}"), (1, f"{prose(0, 266)} «{item}"), (2, None), (None, prose(1, 9))])
-    docs = docs.unionByName(table(spark, [(3, f"é {item.upper()}. {prose(0, 266)}")]))
+    filler = prose(0, 266)
+    docs = table(spark, [(0, f"{filler} {item}"), (1, f"{filler} «{item}"), (2, None), (None, prose(1, 9))])
+    docs = docs.unionByName(table(spark, [(3, f"é {item.upper()}. {filler}")]))
     items = table(spark, [(1, item)], ITEMS)
     assert [row.longest_match for row in in_order(find_overlap(docs, items))] == [14, 13, 0, 14, 0]
     clean = decontaminate(docs, items)
-    assert [row.text for row in in_order(clean)] == [f"{prose(0, 266)} «q0 ", None, f"é . {prose(0, 266)}", prose(1, 9)]
+    assert [row.text for row in in_order(clean)] == [f"{filler} «q0 ", None, f"é . {filler}", prose(1, 9)]
     assert clean.columns == docs.columns and shuffles(clean) == []
 
 

@@ -45,7 +45,8 @@ def test_a_key_with_a_third_of_the_rows_is_joined_in_many_tasks(own_session):
     table = own_session.range(0, 90_000, 2).selectExpr("id AS key", "-id AS value")
     joined = frames.join_spread(rows, table, "key", by="id", how="left")
     placed = joined.select("id", "key", "value", F.spark_partition_id()).collect()
-    assert_same_rows([row[:3] for row in placed], rows.join(table, "key", "left").select("id", "key", "value").collect())
+    plain = rows.join(table, "key", "left").select("id", "key", "value")
+    assert_same_rows([row[:3] for row in placed], plain.collect())
     assert max(Counter(row[3] for row in placed).values()) < 1.5 * 90_000 / 8
 
 

@@ -44,7 +44,8 @@ def test_code_lengths_are_those_of_the_textbook_coder(spark, order):
     model = train_languages(table(spark, TRAINING, LABELLED), order)
     texts = [prose(9, 20, "fr"), prose(9, 5, "de") + " Zq\U0001f600", "t", prose(9, 3) + prose(9, 3, "de")]
     for row in in_order(identify_languages(documents(spark, texts), model)):
-        bits = {one: textbook_bits(row.text, [text for text, lang in TRAINING if lang == one], order) for one in SYLLABLES}
+        samples = {language: [text for text, lang in TRAINING if lang == language] for language in SYLLABLES}
+        bits = {language: textbook_bits(row.text, own, order) for language, own in samples.items()}
         assert row.lang_pred == min(bits, key=bits.get) and row.code_bits == pytest.approx(min(bits.values()))
         assert row.score == pytest.approx(1 / sum(2 ** (row.code_bits - other) for other in bits.values()))
 
@@ -62,7 +63,8 @@ def test_odd_rows_ties_and_the_end_of_a_very_long_text(spark):
     texts = [None, "", "12 ²!", "ω" * 50, "ω" * 50, prose(0, 20_000) + prose(0, 20_000, "de") * 15]
     predicted = identify_languages(documents(spark, texts), model)
     assert list(model.trees) == ["a", "b", "de", "en", "fr"] and shuffles(predicted) == []
-    assert [(row.lang_pred, row.score) for row in in_order(predicted)] == [("und", 0)] * 3 + [("a", 0.5)] * 2 + [("de", 1)]
+    expected = [("und", 0)] * 3 + [("a", 0.5)] * 2 + [("de", 1)]
+    assert [(row.lang_pred, row.score) for row in in_order(predicted)] == expected
 
 
 def test_empty_tables(spark):

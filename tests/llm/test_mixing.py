@@ -7,8 +7,9 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from stallwise.llm import frames, jobs
+from stallwise.llm import jobs
 from stallwise.llm.mixing import count_copies, cycled_weights, plan_mix, take_mix, word_count
+from stallwise.operators import joins
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, shuffles, table
 
@@ -36,11 +37,12 @@ def test_what_full_sources_cannot_take_is_shared_again(spark):
     assert_rows(plan.where("budget = 3"), "source, target", [*expected, (None, 300.0)])
 
 
-@pytest.mark.parametrize("broadcast_rows", [frames.MAX_BROADCAST_ROWS, 0])
+@pytest.mark.parametrize("broadcast_rows", [joins.MAX_BROADCAST_ROWS, 0])
 def test_thresholds_take_what_sorting_would_and_budgets_are_nested(spark, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
     draw, budgets = random.Random(0), [0.3, 1.4]
-    sizes = table(spark, [(number, draw.choice(["a", "a", "b", None]), draw.randint(1, 99)) for number in range(9000)], SIZES)
+    docs = [(number, draw.choice(["a", "a", "b", None]), draw.randint(1, 99)) for number in range(9000)]
+    sizes = table(spark, docs, SIZES)
     mix = plan_mix(sizes, cycled_weights(sizes, (3, 2, 1)), budgets)
     shuffled = sizes.withColumn("order", F.shiftrightunsigned(F.xxhash64(F.lit(0), "doc_id"), 1))
     small, large = (in_order(count_copies(shuffled, mix, budget)) for budget in budgets)

@@ -30,7 +30,8 @@ def brute_force(texts, size):
     sets = [{tuple(one[at : at + size]) for at in range(max(len(one) - size + 1, bool(one)))} for one in split]
     pairs = combinations(enumerate(sets), 2)
     edges = [(i, j) for (i, a), (j, b) in pairs if a and 5 * len(a & b) >= 4 * len(a | b)]
-    return [(len(sets[node]), label, node == label) for node, label in smallest_reachable(range(len(sets)), edges).items()]
+    labels = smallest_reachable(range(len(sets)), edges)
+    return [(len(sets[node]), label, node == label) for node, label in labels.items()]
 
 
 def results(found):

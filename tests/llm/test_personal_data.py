@@ -21,7 +21,7 @@ PLAIN_RULES = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = [*"@.+- (é\U0001f600٣a01", "b.c", "x@y.z", "1.2.", "255", "256", "0007", "+1 555", "0000", "4111111111111111"]
+FRAGMENTS = [*"@.+- (é\U0001f600٣a01", "b.c", "x@y.z", "1.2.", "255", "256", "0007", "+1 555", "0000", "4" + "1" * 15]
 
 
 def brute_force(text):
@@ -30,9 +30,12 @@ def brute_force(text):
         luhn = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
         if kind == "ip":
             return all(int(part) <= 255 for part in match.split("."))
-        return {"email": True, "card": 12 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 9 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 12 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
 
-    found = [(kind, *m.span()) for kind, rule in PLAIN_RULES.items() for m in re.finditer(rule, text) if passes(kind, m[0])]
+    matches = [(kind, match) for kind, rule in PLAIN_RULES.items() for match in re.finditer(rule, text)]
+    found = [(kind, *match.span()) for kind, match in matches if passes(kind, match[0])]
     return sorted(found, key=lambda span: span[1])
 
 
@@ -64,7 +67,8 @@ def test_confidence_spreads_from_the_rules_to_unseen_identifiers_round_by_round(
 
 
 def test_given_seeds_teach_patterns_but_copies_of_one_text_do_not(spark):
-    texts = ["badge EMP-999", "ping 555-777", *(f"badge EMP-10{number}" for number in range(8)), *["ping 10.0.0.1"] * 50]
+    texts = ["badge EMP-999", "ping 555-777", *(f"badge EMP-10{number}" for number in range(8))]
+    texts += ["ping 10.0.0.1"] * 50
     found = marked(documents(spark, texts), seeds=tuple(f"EMP-10{number}" for number in range(8)))
     assert found[:2] == [[("identifier", "EMP-999")], []]
 
@@ -86,7 +90,9 @@ def test_the_job_equals_brute_force(spark, sample_dir):
     def report(doc_id, text):
         spans = brute_force(text)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
-        return doc_id, *(sum(span[0] == kind for span in spans) for kind in PLAIN_RULES), sha256(listed.encode()).hexdigest()
+        counts = [sum(span[0] == kind for span in spans) for kind in PLAIN_RULES]
+        return doc_id, *counts, sha256(listed.encode()).hexdigest()
 
     expected = [report(*doc) for doc in jobs.read_corpus_table(spark, sample_dir).select("doc_id", "text").collect()]
-    assert_rows(jobs.personal_data_spans(spark, sample_dir), "doc_id, n_email, n_ip, n_card, n_phone, base_sha256", expected)
+    columns = "doc_id, n_email, n_ip, n_card, n_phone, base_sha256"
+    assert_rows(jobs.personal_data_spans(spark, sample_dir), columns, expected)

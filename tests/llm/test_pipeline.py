@@ -33,7 +33,8 @@ def write_corpus(spark, folder, rows):
 def outputs(spark, tmp_path_factory):
     """What each stage returned during one run."""
     rows = [(number, text, "en", f"s{number % 2}", text and len(text) or 0) for number, text in TEXTS.items()]
-    folder = write_corpus(spark, tmp_path_factory.mktemp("corpus"), [*rows, rows[2], (None, prose(50, 80), None, None, None)])
+    rows += [rows[2], (None, prose(50, 80), None, None, None)]
+    folder = write_corpus(spark, tmp_path_factory.mktemp("corpus"), rows)
     seen = []
 
     def watched(stage):

@@ -67,7 +67,8 @@ def test_a_score_is_the_sum_over_tokens_masked_one_at_a_time(spark, model):
         symbols, total = [OUTSIDE, OUTSIDE, *vocabulary.symbols[entries], OUTSIDE, OUTSIDE], 0.0
         for place, entry in enumerate(entries):
             context = np.array([symbols[place : place + 2] + symbols[place + 3 : place + 5]])
-            total += float(network.log_probabilities(context, vocabulary.classes[[entry]])[0] + vocabulary.log_shares[entry])
+            (of_class,) = network.log_probabilities(context, vocabulary.classes[[entry]])
+            total += float(of_class + vocabulary.log_shares[entry])
         assert (row.n_tokens, row.log_likelihood) == (len(entries), pytest.approx(total, rel=1e-4, abs=1e-5))
         assert (row.perplexity is None) == (len(entries) == 0)
 
@@ -86,4 +87,5 @@ def test_a_model_of_no_documents_still_scores(spark):
 
 def test_the_job_scores_every_document(spark, small_dir):
     scores = jobs.document_likelihoods(spark, small_dir)
-    assert scores.where("log_likelihood < 0 AND perplexity < 1e9").count() == jobs.read_corpus_table(spark, small_dir).count()
+    plausible = scores.where("log_likelihood < 0 AND perplexity < 1e9")
+    assert plausible.count() == jobs.read_corpus_table(spark, small_dir).count()

@@ -51,7 +51,8 @@ def test_the_index_of_copies_is_no_larger_than_that_of_one():
 @pytest.mark.parametrize(("length", "max_group"), [(100, 4096), (13, 2)])
 def test_spans_equal_brute_force(spark, length, max_group):
     draw, shared = random.Random(0), prose(0, 60, "fr")
-    texts = [prose(seed, 20) + shared[draw.randrange(150) : -draw.randrange(1, 150)] + prose(-seed, 9) for seed in range(60)]
+    excerpts = [shared[draw.randrange(150) : -draw.randrange(1, 150)] for _ in range(60)]
+    texts = [prose(seed, 20) + excerpt + prose(-seed, 9) for seed, excerpt in enumerate(excerpts)]
     texts += [*ODD_TEXTS, texts[3], "ab" * 400, shared[:50], shared[50:99], prose(99, 30_000), "z" * 70_000]
     texts += ["".join(draw.choices("01", k=600)), "q" * (length - 1), "q" * length, "q" * length]
     found = in_order(find_repeats(documents(spark, texts), length, max_group=max_group))

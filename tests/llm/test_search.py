@@ -34,7 +34,8 @@ def smooth_vectors(count):
 )
 def test_every_block_of_the_grid_gives_the_exact_matches(spark, values, metric):
     rows = list(enumerate(values.tolist()))
-    found = top_k(table(spark, rows[::2], VECTORS), table(spark, rows, VECTORS), 5, metric, block_values=values.size // 3)
+    queries, candidates = table(spark, rows[::2], VECTORS), table(spark, rows, VECTORS)
+    found = top_k(queries, candidates, 5, metric, block_values=values.size // 3)
     assert_same_rows(found.collect(), brute_force(rows[::2], rows, 5, metric))
 
 
@@ -51,7 +52,8 @@ def test_bounds_rule_out_most_pairs_but_no_match():
 def test_odd_vectors(spark):
     embeddings = [[1.0, -0.0001], [1.0, -0.0001], None, [None, 1.0], [float("nan"), 1.0], [float("-inf"), 1.0]]
     rows = [*zip([0, 0, 1, 2, 3, 4], embeddings), (5, []), (6, [0.5]), (6, [0.5]), (7, [3e38, 0.0]), (None, [9.0, 9.0])]
-    vectors = table(spark, rows, "vec_id long, embedding array<float>").withColumn("vector", quantise("embedding", 1024))
+    stored = table(spark, rows, "vec_id long, embedding array<float>")
+    vectors = stored.withColumn("vector", quantise("embedding", 1024))
     found = top_k(vectors.where(F.col("vec_id") < 5), vectors)
     assert_same_rows(found.collect(), [(0, 1, 7, 2**63 - 1), (0, 2, 6, 2**19), (0, 3, 6, 2**19), (0, 4, 5, 0)])
 

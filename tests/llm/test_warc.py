@@ -35,7 +35,8 @@ def read_in_ranges(data, size):
 def test_ranges_own_each_record_once_even_if_payloads_hold_archives(size):
     draw = random.Random(0)
     nested = b"".join(stored(draw.randbytes(3000)) for _ in range(50))
-    blocks = [b"", GZIP_MAGIC * 50, nested, *(draw.randbytes(draw.randrange(9000)) for _ in range(30)), stored(b"inner")]
+    noise = [draw.randbytes(draw.randrange(9000)) for _ in range(30)]
+    blocks = [b"", GZIP_MAGIC * 50, nested, *noise, stored(b"inner")]
     assert [member.block for member in read_in_ranges(b"".join(map(stored, blocks)), size)] == blocks
 
 
@@ -58,7 +59,8 @@ def test_odd_pages_come_back_as_they_were(spark, tmp_path):
     pages += [(-1, "u", None), (8, "u", ""), (9, "u", huge)]
     write_warc(table(spark, pages, PAGES), str(tmp_path / "out"))
     records = read_warc(spark, str(tmp_path / "out"), range_bytes=20_000)
-    found = records.select(page_id_of("record_id"), page_id_of("refers_to"), "target_uri", "payload_bytes", "payload_digest")
+    ids = page_id_of("record_id"), page_id_of("refers_to")
+    found = records.select(*ids, "target_uri", "payload_bytes", "payload_digest")
     size = len(text.encode())
     assert_same_rows(
         found.collect(),
@@ -79,7 +81,8 @@ def test_odd_pages_come_back_as_they_were(spark, tmp_path):
 def test_small_payloads_are_not_revisited(spark, tmp_path):
     pages = [(number, "u", html) for number, html in enumerate(["ab", "ab", "abc", "abc"])]
     write_warc(table(spark, pages, PAGES), str(tmp_path / "out"), min_revisit_bytes=3)
-    assert_rows(read_warc(spark, str(tmp_path / "out")).where("record_type = 'revisit'"), "record_id", [("<urn:page:3>",)])
+    revisits = read_warc(spark, str(tmp_path / "out")).where("record_type = 'revisit'")
+    assert_rows(revisits, "record_id", [("<urn:page:3>",)])
 
 
 def test_no_pages_give_no_records(spark, tmp_path):
