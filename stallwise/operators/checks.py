@@ -1,4 +1,4 @@
-"""Declarative data tests. Any number of them cost one scan per table and one large shuffle.
+"""Declarative data tests. They share one scan per tested table and one large shuffle; a parent is scanned too.
 
 Each test names the value that a row puts up for counting. The values of all tests are counted
 together, and a value offends if it occurs more often than its test tolerates and no parent row
@@ -66,6 +66,11 @@ def relationship(model: str, column: str, parent: str, parent_column: str | None
     )
 
 
+def every_row(model: str) -> Check:
+    """No test: its 'failures' are the model's rows, counted in the scan that its tests make anyway."""
+    return Check(model, "every_row", "*", "'row'", fails_by_row=True)
+
+
 def offending_values(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """``model``, ``column_name``, each offending ``value`` as text, and the ``row_count`` that has it."""
     labels = [f"{_attribute(checks, name)} AS {name}" for name in ("model", "column_name")]

@@ -1,7 +1,7 @@
 """The warehouse build: publish every model and run its data tests."""
 
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stallwise.functions.numbers import MONEY
 from stallwise.models.catalog import LAYERS, MODELS, WAVES, Tables
-from stallwise.operators.checks import RESULT_SCHEMA, run_checks
+from stallwise.operators.checks import RESULT_SCHEMA, every_row, run_checks
 from stallwise.operators.frames import literal_frame, stack
 from stallwise.quality.suite import checks_on
 from stallwise.session import side_by_side
@@ -24,11 +24,12 @@ OUTCOME_NOTE, INPUTS_NOTE = "last_build", "last_build_inputs"
 
 @dataclass(frozen=True)
 class Build:
-    """The models that a build published, and the results of their tests."""
+    """The models that a build published, the results of their tests, and the rows that these have counted."""
 
     tables: Tables
     built: Sequence[str]
     results: Sequence[Row]
+    row_counts: Mapping[str, int]
 
     @property
     def failed_models(self) -> list[str]:
@@ -55,11 +56,14 @@ class Build:
         )
 
     def _contents(self) -> DataFrame:
-        amounts = stack(
-            self.tables[name].selectExpr(f"'{name}' AS model", f"CAST({MODELS[name].amount} AS {MONEY}) AS amount")
+        counted = literal_frame(self.tables.spark, self.row_counts.items(), "model string, row_count bigint")
+        amounts = (
+            self.tables[name].selectExpr(f"'{name}' AS model", "1L AS row_count", f"{MODELS[name].amount} AS amount")
             for name in self.built
+            if name not in self.row_counts
         )
-        return amounts.groupBy("model").agg(F.count("*").alias("row_count"), F.sum("amount").alias("amount_total"))
+        totals = F.sum("row_count").alias("row_count"), F.sum(F.col("amount").cast(MONEY)).alias("amount_total")
+        return stack([counted, *amounts]).groupBy("model").agg(*totals)
 
 
 def build_warehouse(
@@ -74,7 +78,7 @@ def build_warehouse(
     spark = warehouse.spark
     tables, built, results = Tables(spark, read_raw), [], []
     for wave in WAVES:
-        sound = set(built) - {result.model for result in results if not result.passed}
+        sound = set(built) - {one.model for one in results if one.test_name != "every_row" and not one.passed}
         ready = [name for name in wave if MODELS[name].layer in layers and sound.issuperset(MODELS[name].parents)]
         side_by_side(spark, lambda name: tables.publish(name, warehouse), ready)
         built += ready
@@ -83,7 +87,9 @@ def build_warehouse(
     if not gated:
         results = _test(tables, built)
 
-    build = Build(tables, built, results)
+    row_counts = {result.model: result.failures for result in results if result.test_name == "every_row"}
+    results = [result for result in results if result.test_name != "every_row"]
+    build = Build(tables, built, results, row_counts)
     kept = warehouse.draft(TEST_RESULTS, literal_frame(spark, results, RESULT_SCHEMA))
     outcome = "failed" if build.failed_models else "passed"
     warehouse.publish(kept, notes={OUTCOME_NOTE: outcome, INPUTS_NOTE: _raw_versions(warehouse)})
@@ -103,5 +109,6 @@ def _raw_versions(warehouse: Warehouse) -> list[int]:
 
 
 def _test(tables: Tables, models: Sequence[str]) -> list[Row]:
-    checks = checks_on(*models)
+    # A model with a money column is read again for its total, and counted then.
+    checks = checks_on(*models) + [every_row(name) for name in models if MODELS[name].amount == "NULL"]
     return run_checks(tables, checks).collect() if checks else []

@@ -6,10 +6,12 @@ joins the lines of its own records, and only the few records that cross from one
 
 import re
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import suppress
 from itertools import batched, chain
 
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -38,7 +40,9 @@ class CsvReader:
         self._session = spark.newSession()
         conf = self._session.conf
         for key, value in spark.conf.getAll.items() - conf.getAll.items():
-            conf.set(key, value)
+            # Settings of the whole application cannot be set again, and need not be.
+            with suppress(AnalysisException):
+                conf.set(key, value)
         conf.set("spark.sql.files.openCostInBytes", conf.get("spark.sql.files.maxPartitionBytes"))
         conf.unset("spark.sql.files.maxPartitionNum")
 
