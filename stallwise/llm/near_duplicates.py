@@ -26,6 +26,7 @@ from stallwise.llm.tasks import Batches, map_groups
 
 # A block holds about this many texts, or fewer if they have more shingles than this between them.
 BLOCK_TEXTS, BLOCK_SHINGLES = 512, 2**20
+_SMALLEST_BLOCK = 1 / 8
 _TILE = ("group", "first", "second")
 _ANY_BAND = -1
 
@@ -111,7 +112,8 @@ def _bucket_members(classes: DataFrame, similarity: Similarity, store: Store) ->
 
 def _leaders_with_followers(members: DataFrame) -> DataFrame:
     """One group per leader, whatever the band, in which the followers are not compared with each other."""
-    columns = ("leader AS group", f"{_ANY_BAND} AS band", "id", "n_shingles", "id AS label", "bigint(id <> leader) AS camp")
+    camp = "bigint(id <> leader) AS camp"
+    columns = ("leader AS group", f"{_ANY_BAND} AS band", "id", "n_shingles", "id AS label", camp)
     return members.selectExpr(*columns).distinct()
 
 
@@ -134,7 +136,8 @@ class _Judge:
         tiles = self._tiles(members).join(self.signatures, "id")
         screen = partial(_rows_with_partners, similarity=self.similarity)
         suspects = map_groups(tiles, _TILE, [], screen, tiles.schema).join(self.texts, "id")
-        return self.store(map_groups(suspects, _TILE, ["id"], partial(_confirm, similarity=self.similarity), "a long, b long"))
+        confirm = partial(_confirm, similarity=self.similarity)
+        return self.store(map_groups(suspects, _TILE, ["id"], confirm, "a long, b long"))
 
     def _tiles(self, members: DataFrame) -> DataFrame:
         """Cut each group into blocks, and give a tile to every two of them unless both are of its largest ``camp``."""
@@ -145,7 +148,9 @@ class _Judge:
             F.sum("count").alias("count"),
             F.sum("load").alias("load"),
         )
-        layout = ("main.camp AS main", "ceil(load - main.load) AS outer", "ceil(main.load) AS inner")
+        # Where few stand outside the largest camp, copying them costs little, and its blocks can be smaller.
+        inner = f"ceil(main.load / least(1, greatest({_SMALLEST_BLOCK}, load - main.load))) AS inner"
+        layout = ("main.camp AS main", "ceil(load - main.load) AS outer", inner)
         groups = self.store(groups.where("count > main.count").selectExpr("group", "count", *layout))
 
         outer, inner, block, other = map(F.col, ("outer", "inner", "block", "other"))
