@@ -8,27 +8,35 @@ give an empty mix.
 
 import argparse
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.llm.decontamination import decontaminate
-from stallwise.llm.frames import keep, working_tables
-from stallwise.llm.jobs import MIX_BUDGET, read_corpus_table, standard_mix
-from stallwise.llm.language import UNDETERMINED, identify_languages, train_languages
+from stallwise.llm.frames import store_at, unused_name
+from stallwise.llm.jobs import MIX_BUDGET, read_corpus_table, read_documents, standard_mix
+from stallwise.llm.language import identify_languages, train_languages
 from stallwise.llm.mixing import take_mix, word_count
 from stallwise.llm.near_duplicates import drop_near_duplicates
 from stallwise.llm.personal_data import redact_personal_data
 from stallwise.session import start_session
+from stallwise.sources.scratch import scratch_folder
 
 MIN_LANGUAGE_SCORE = 0.5
+# Prose costs two or three bits a byte in its own language. A short text may spend some more on a rare character.
+MAX_BITS_PER_BYTE, SPARE_BITS = 6, 64
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those in which none is more likely than not."""
+    """Learn the languages from the labelled documents, and drop those that have none of them.
+
+    A document has a language if one is more likely than not and compresses it. Without any label, none has.
+    """
     rows = docs.select(F.struct("*").alias("row"))
     judged = identify_languages(rows, train_languages(docs), text_column="row.text")
-    return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select("row.*")
+    compresses = F.col("code_bits") <= MAX_BITS_PER_BYTE * F.octet_length("row.text").cast("long") + SPARE_BITS
+    return judged.where((F.col("score") >= MIN_LANGUAGE_SCORE) & compresses).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,12 +46,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents with 5% or more of their words from the benchmark, and cut such passages out of the rest."""
-    return _recounted(decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark")))
+    return _edit_texts(docs, partial(decontaminate, items=read_corpus_table(spark, sf_dir, "benchmark")))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace emails, addresses, card and phone numbers and learned identifiers by tags."""
-    return _recounted(redact_personal_data(docs))
+    return _edit_texts(docs, redact_personal_data)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,16 +71,20 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents`` in a folder. Each result is written as Parquet and read back."""
-    docs = read_corpus_table(spark, sf_dir)
-    *filters, (_, last) = STAGES
-    with working_tables(spark) as store:
-        for _, stage in filters:
-            docs = store(stage(spark, docs, sf_dir))
-        return keep(last(spark, docs, sf_dir))
-
-
-def _recounted(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    docs, folder = read_documents(spark, sf_dir), None
+    for _, stage in STAGES:
+        earlier, folder = folder, scratch_folder(spark)
+        docs = store_at(stage(spark, docs, sf_dir), folder.path)
+        if earlier:
+            earlier.remove()
+    return docs
+
+
+def _edit_texts(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an operator, and set ``n_chars`` anew where it has changed the length of a text."""
+    before, length = unused_name(docs, "_length"), F.length("text").cast("long")
+    n_chars = F.when(length != F.col(before), length).otherwise(F.col("n_chars"))
+    return edit(docs.withColumn(before, length)).withColumn("n_chars", n_chars).drop(before)
 
 
 if __name__ == "__main__":

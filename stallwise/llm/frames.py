@@ -7,6 +7,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallwise.operators.frames import estimated_bytes
 from stallwise.operators.joins import is_small
 from stallwise.session import SKEW_SETTINGS, default_settings
 from stallwise.sources.scratch import scratch_folder, temporary_folder, write_and_read
@@ -14,15 +15,22 @@ from stallwise.sources.scratch import scratch_folder, temporary_folder, write_an
 ROWS_PER_LANE = 256
 LANES_PER_PARTITION = 8
 _LAST_ID = 2**63 - 1
+_LEAST_TASK_BYTES, _ROW_GROUP_BYTES = 2**20, 2**27
 # Once a table is written, nothing reads the shuffle files behind it again.
 _WRITE_SETTINGS = {**SKEW_SETTINGS, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 Store = Callable[[DataFrame], DataFrame]
 
 
+def store_at(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows to a new folder and return them as stored."""
+    with default_settings(rows.sparkSession, _WRITE_SETTINGS):
+        return write_and_read(rows, path, compression="zstd")
+
+
 def keep(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared checkpoint folder, where they last until the application exits."""
-    return _store(rows, scratch_folder(rows.sparkSession).path)
+    return store_at(rows, scratch_folder(rows.sparkSession).path)
 
 
 @contextmanager
@@ -30,7 +38,16 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
     """A function like :func:`keep`, whose tables are removed when the block ends."""
     with temporary_folder(spark) as folder:
         numbers = count()
-        yield lambda rows: _store(rows, f"{folder}/{next(numbers)}")
+        yield lambda rows: store_at(rows, f"{folder}/{next(numbers)}")
+
+
+def for_all_cores(table: DataFrame) -> DataFrame:
+    """A stored table, copied to more files if it has too few row groups to give every core some of the work."""
+    cores, size = table.sparkSession.sparkContext.defaultParallelism, estimated_bytes(table)
+    tasks = min(cores, size // _LEAST_TASK_BYTES)
+    if size < cores * _ROW_GROUP_BYTES // 2 and 2 * len(table.inputFiles()) <= tasks:
+        return keep(table.repartition(tasks))
+    return table
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -96,8 +113,3 @@ def unused_name(rows: DataFrame, stem: str = "_result") -> str:
     """A name that none of the columns has."""
     taken = {column.lower() for column in rows.columns}
     return next(name for number in count() if (name := f"{stem}_{number}") not in taken)
-
-
-def _store(rows: DataFrame, path: str) -> DataFrame:
-    with default_settings(rows.sparkSession, _WRITE_SETTINGS):
-        return write_and_read(rows, path, compression="zstd")

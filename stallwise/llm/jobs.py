@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.llm.decontamination import find_overlap
-from stallwise.llm.frames import keep
+from stallwise.llm.frames import for_all_cores, keep
 from stallwise.llm.kernels.identifiers import LEARNED, RULES
 from stallwise.llm.language import identify_languages, train_languages
 from stallwise.llm.mixing import Mix, count_copies, cycled_weights, plan_mix, word_count
@@ -29,6 +29,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "document
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, ready for an operator that spends far more time on a text than reading it takes."""
+    return for_all_cores(read_corpus_table(spark, data_dir))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the highest inner product of components in 1,024ths."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
@@ -55,7 +60,7 @@ def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None =
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every later occurrence of a string of 100 bytes is removed."""
     n_bytes = _utf8_bytes("text")
-    return remove_repeats(read_corpus_table(spark, data_dir), length=100).select(
+    return remove_repeats(read_documents(spark, data_dir), length=100).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept")).alias("n_removed"),
@@ -65,14 +70,17 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well a masked model of the whole corpus predicts each document. Junk has a high perplexity."""
-    docs = read_corpus_table(spark, data_dir)
+    """How well a masked model of the whole corpus predicts each document.
+
+    Ordinary prose lies in the middle: repetitive junk has a far lower perplexity, and gibberish a far higher one.
+    """
+    docs = read_documents(spark, data_dir)
     return score_documents(docs, train_masked_model(docs)).select("doc_id", "n_tokens", "log_likelihood", "perplexity")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group among those that share 80% of their 4-word shingles, and whether it is the one to keep."""
-    found = find_near_duplicates(read_corpus_table(spark, data_dir), Similarity(words=4))
+    found = find_near_duplicates(read_documents(spark, data_dir), Similarity(words=4))
     return found.select("doc_id", "n_shingles", "component_id", "kept")
 
 
@@ -126,7 +134,7 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
     The tokenizer lies in ``tokenizer_dir``, by default the folder in the environment variable ``TOKENIZER_DIR``.
     """
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return count_tokens(read_corpus_table(spark, data_dir), tokenizer_file).select(
+    return count_tokens(read_documents(spark, data_dir), tokenizer_file).select(
         "doc_id",
         _utf8_bytes("text").alias("n_bytes"),
         "n_tokens",
@@ -137,7 +145,7 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A quarter of them is held out of training, to measure the accuracy on."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
-    docs = read_corpus_table(spark, data_dir)
+    docs = read_documents(spark, data_dir)
     predicted = identify_languages(docs, train_languages(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "code_bits")
 

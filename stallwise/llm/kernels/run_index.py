@@ -93,7 +93,7 @@ class RunLengthIndex:
 
 
 def _suffix_array(symbols: np.ndarray, remaining: np.ndarray) -> np.ndarray:
-    """Prefix doubling (Larsson and Sadakane, 2007), in which each round sorts only the suffixes that are still tied."""
+    """Prefix doubling (Larsson and Sadakane, 2007), in which each pass sorts only the suffixes that are still tied."""
     size, depth = len(symbols), _FIRST_DEPTH
     rows, keys, padded = np.arange(size), np.zeros(size, np.int64), np.pad(symbols, (0, depth))
     for step in range(depth):

@@ -67,12 +67,12 @@ def _labels(texts: DataFrame, similarity: Similarity) -> DataFrame:
         classes = store(linkable.agg(F.min("id").alias("id"), F.count("*").alias("count"), *alike))
         members = store(_bucket_members(classes, similarity, store))
         involved = store(texts.select("id", "text").join(members.select("id").distinct(), "id", "left_semi"))
-        judge = _Judge(classes.select("id", "signature"), involved, similarity, store)
+        comparer = _Comparer(classes.select("id", "signature"), involved, similarity, store)
 
-        around_leaders = connected_components(judge.links(store(_leaders_with_followers(members))), store)
+        around_leaders = connected_components(comparer.links(store(_leaders_with_followers(members))), store)
         followers = _labelled(members.where("id <> leader AND count > 2"), around_leaders)
         rest = store(followers.selectExpr("bucket AS group", "band", "id", "n_shingles", "label", "label AS camp"))
-        merges = connected_components(judge.links(rest), store).withColumnRenamed("node", "label")
+        merges = connected_components(comparer.links(rest), store).withColumnRenamed("node", "label")
 
         labelled = store(_labelled(classes.select("fingerprint", "id"), around_leaders))
         final = join_spread(labelled, merges, "label", by="id", how="left")
@@ -123,7 +123,7 @@ def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class _Judge:
+class _Comparer:
     """Compares the members of groups, given the tables in which their signatures and texts lie."""
 
     signatures: DataFrame

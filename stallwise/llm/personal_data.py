@@ -30,11 +30,11 @@ class Bootstrap:
     """How far to trust contexts.
 
     A pattern's confidence is the sum of its strings' confidences over their number plus ``prior``. One that reaches
-    ``min_confidence`` vouches for all its strings, which can then raise further patterns, for ``rounds`` rounds.
+    ``min_confidence`` vouches for all its strings, which can then raise further patterns, ``iterations`` times.
     ``seeds`` are strings known to be personal, beside those that the rules find.
     """
 
-    rounds: int = 3
+    iterations: int = 3
     min_confidence: float = 0.7
     prior: float = 2.0
     seeds: tuple[str, ...] = ()
@@ -112,7 +112,7 @@ def _mentions(texts: DataFrame) -> DataFrame:
 def _spread_confidence(edges: DataFrame, seeds: DataFrame, bootstrap: Bootstrap, store: Store) -> DataFrame:
     """The ``confidence`` of each ``value`` that is a seed or that a trusted pattern vouches for."""
     known = seeds
-    for _ in range(bootstrap.rounds):
+    for _ in range(bootstrap.iterations):
         # Decimal sums do not depend on the order of rows, so a pattern at the limit falls the same way in every run.
         support = F.sum(F.col("confidence").cast("decimal(8, 6)")).cast("double") / (F.count("*") + bootstrap.prior)
         patterns = join_spread(edges, known, "value", by="pattern", how="left").groupBy("pattern")

@@ -3,7 +3,7 @@
 Every token is hidden in turn and predicted from both sides, and the logarithms of those probabilities are summed.
 A window network predicts the token's class; the counts of the whole corpus give the token's share of that class.
 
-Training passes over every document once. In each round the tasks improve copies of the network on their part of a
+Training passes over every document once. In each phase the tasks improve copies of the network on their part of a
 share of the documents, and Spark averages the copies. Scoring shuffles nothing.
 """
 
@@ -34,7 +34,7 @@ class Training:
 
     The vocabulary, which is broadcast, has the ``frequent`` most frequent tokens and ``buckets_per_ending`` entries
     per ending for all others. Training hides ``mask_rate`` of the tokens, or as many more as it takes to have
-    ``min_examples`` in a small corpus. The learning rate falls from ``rate`` over the ``rounds``.
+    ``min_examples`` in a small corpus. The learning rate falls from ``rate`` over the ``phases``.
     """
 
     shape: Shape = Shape()
@@ -42,7 +42,7 @@ class Training:
     buckets_per_ending: int = 2**13
     mask_rate: float = 0.15
     min_examples: int = 500_000
-    rounds: int = 3
+    phases: int = 3
     batch: int = 1024
     rate: float = 0.01
     seed: int = 0
@@ -64,9 +64,9 @@ def train_masked_model(docs: DataFrame, training: Training = Training(), text_co
     vocabulary = _count_vocabulary(texts, training)
     network = WindowNetwork.untrained(training.shape, vocabulary.class_shares, training.seed)
     shared = broadcast_model(docs.sparkSession, vocabulary)
-    for number in range(training.rounds):
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(training.rounds)) == number)
-        network = _train_round(share, shared, network, training, number)
+    for number in range(training.phases):
+        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(training.phases)) == number)
+        network = _train_phase(share, shared, network, training, number)
     shared.destroy()
     return MaskedModel(vocabulary, network)
 
@@ -110,13 +110,13 @@ def _count_vocabulary(texts: DataFrame, training: Training) -> Vocabulary:
     return Vocabulary(keys, frequent["times"].to_numpy(), bucket_counts, training.shape)
 
 
-def _train_round(
+def _train_phase(
     texts: DataFrame, vocabulary: Broadcast, network: WindowNetwork, training: Training, number: int
 ) -> WindowNetwork:
     """The mean of the tasks' networks, weighted by their steps. Integer sums make it independent of their order."""
 
     def train(batches: Batches) -> Iterator[pa.RecordBatch]:
-        trainer = Trainer(network, training.rate * (1 - number / training.rounds))
+        trainer = Trainer(network, training.rate * (1 - number / training.phases))
         for contexts, classes in _examples(batches, vocabulary.value, training, number):
             trainer.step(contexts, classes)
         if trainer.steps:

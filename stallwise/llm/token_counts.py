@@ -66,7 +66,7 @@ def _frequent_lengths(sample: DataFrame, splitter: PreTokenizer, entries: int) -
     """Each task reports at most ``entries`` pre-tokens of its texts, as hashes with their lengths."""
     shared = broadcast_model(sample.sparkSession, splitter)
 
-    def survey(batches: Batches) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Batches) -> Iterator[pa.RecordBatch]:
         found = _ENTRIES.empty_table()
         for batch in batches:
             for _, texts in slices(shared.value.between_specials(batch[0]).values, _SAMPLE_SLICE_BYTES):
@@ -77,7 +77,7 @@ def _frequent_lengths(sample: DataFrame, splitter: PreTokenizer, entries: int) -
                 found = _most_frequent(pa.concat_tables([found, more]), entries)
         yield from found.to_batches()
 
-    found = _most_frequent(sample.mapInArrow(survey, "key long, length int, times long").toArrow(), entries)
+    found = _most_frequent(sample.mapInArrow(tally, "key long, length int, times long").toArrow(), entries)
     shared.destroy()
     return KeyTable(found["key"].to_numpy().view(np.uint64), found["length"].to_numpy())
 

@@ -67,7 +67,7 @@ def test_overlap_equals_brute_force_in_one_pass_and_in_many(spark, pass_bytes):
 
 def test_contaminated_documents_go_and_smaller_hits_are_cut_out(spark):
     item = " ".join(f"q{number}" for number in range(14))
-    filler = prose(0, 266)
+    filler = prose(0, 266).title()
     docs = table(spark, [(0, f"{filler} {item}"), (1, f"{filler} «{item}"), (2, None), (None, prose(1, 9))])
     docs = docs.unionByName(table(spark, [(3, f"é {item.upper()}. {filler}")]))
     items = table(spark, [(1, item)], ITEMS)

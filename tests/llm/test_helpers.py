@@ -66,3 +66,11 @@ def test_working_tables_lie_in_the_checkpoint_folder_and_leave_the_settings_alon
         files = store(own_session.range(3)).inputFiles()
     assert all(own_session.conf.get("spark.checkpoint.dir") in file for file in files)
     assert own_session.conf.getAll == before
+
+
+def test_only_a_table_with_too_few_files_for_its_size_is_copied(spark):
+    hashes = (spark.range(rows, numPartitions=1).selectExpr("xxhash64(id) AS hash") for rows in (9, 400_000))
+    small, large = map(frames.keep, hashes)
+    assert frames.for_all_cores(small) is small
+    spread = frames.for_all_cores(large)
+    assert len(spread.inputFiles()) == min(3, spark.sparkContext.defaultParallelism) and spread.count() == 400_000

@@ -55,12 +55,12 @@ def test_very_long_runs_take_linear_time():
     assert rule_spans(text) == [] and len(list(candidate_spans(text, []))) == 2
 
 
-def test_confidence_spreads_from_the_rules_to_unseen_identifiers_round_by_round(spark):
+def test_confidence_spreads_from_the_rules_to_unseen_identifiers_step_by_step(spark):
     texts = ["Account holder: ZK-9000-X", "Invoice total 1234567 paid"]
     texts += [f"Reach me at ZK-100{number}-X\nAccount holder: ZK-100{number}-X" for number in range(8)]
     texts += [f"Reach me at user{number}@mail.example" for number in range(30)]
     docs = documents(spark, texts)
-    first, later = marked(docs, rounds=1), marked(docs)
+    first, later = marked(docs, iterations=1), marked(docs)
     assert first[:3] == [[], [], [("identifier", "ZK-1000-X")] * 2]
     assert later[:2] == [[("identifier", "ZK-9000-X")], []] and later[2:] == first[2:]
     assert later[-1] == [("email", "user29@mail.example")]

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import in_order, prose, table
+from tests.llm.corpus import ODD_TEXTS, in_order, prose, table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 QUESTION = prose(500, 20)
@@ -33,7 +33,7 @@ def write_corpus(spark, folder, rows):
 def outputs(spark, tmp_path_factory):
     """What each stage returned during one run."""
     rows = [(number, text, "en", f"s{number % 2}", text and len(text) or 0) for number, text in TEXTS.items()]
-    rows += [rows[2], (None, prose(50, 80), None, None, None)]
+    rows += [rows[2], (None, prose(50, 80), None, None, None), (13, "καμία γνωστή γλώσσα", None, "s0", 19)]
     folder = write_corpus(spark, tmp_path_factory.mktemp("corpus"), rows)
     seen = []
 
@@ -48,7 +48,7 @@ def outputs(spark, tmp_path_factory):
 
 @pytest.mark.parametrize(
     ("before", "stage", "dropped"),
-    [("input", "language_id", {10, 11, 12}), ("language_id", "near_dedup", {20, 21})],
+    [("input", "language_id", {10, 11, 12, 13}), ("language_id", "near_dedup", {20, 21})],
 )
 def test_a_filter_drops_its_cases_and_leaves_the_rest_alone(outputs, before, stage, dropped):
     assert outputs[stage] == [row for row in outputs[before] if row.doc_id not in dropped] != outputs[before]
@@ -67,5 +67,13 @@ def test_the_mix_repeats_the_small_source_and_nothing_more_than_twice(outputs):
     assert uses == {1: 2, 3: 2, 5: 2, 31: 2} and {row.epoch for row in outputs["mixing"]} == {1, 2}
 
 
+@pytest.mark.parametrize("stage", ["near_dedup", "decontamination", "pii", "mixing"])
+def test_a_later_stage_passes_odd_rows_on_as_they_are(spark, tmp_path, stage):
+    rows = [(number, text, None, None, None) for number, text in enumerate(ODD_TEXTS)]
+    docs = table(spark, [*rows, rows[-1], (None, None, None, None, None)], DOCUMENTS)
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, write_corpus(spark, tmp_path, []))
+    assert in_order(result.where("epoch = 1").drop("epoch") if stage == "mixing" else result) == in_order(docs)
+
+
 def test_no_documents_give_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []
