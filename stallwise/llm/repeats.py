@@ -5,9 +5,10 @@ equal windows always meet in the same one:
 
 1. Texts are cut into pieces around anchors. Only the anchors' hashes are shuffled, and a piece whose anchor occurs
    once in the corpus is cleared. The others are suspects.
-2. Copies of a suspect piece are merged before the shuffle, as in prefix-free parsing, and keep their first place.
-   An anchor that has too many different pieces is lengthened until they fall apart into smaller groups.
-3. Tasks index whole groups of pieces, stream their matching statistics, and report each window's first occurrence.
+2. The suspects are grouped by anchor. Where an anchor has too many, their copies are merged before the shuffle, and
+   it is lengthened until the rest fall apart into smaller groups.
+3. Tasks index the different pieces of whole groups, stream their matching statistics, and report each window's first
+   occurrence.
 4. The suspect windows that are not first occurrences are the repeats.
 """
 
@@ -32,7 +33,7 @@ from stallwise.operators.frames import stack
 INDEX_SYMBOLS = 2**17
 BUCKET_TEXT_BYTES = 2**25
 _ENTRIES_PER_BATCH = 2**17
-_PIECES_PER_BATCH = 2**15
+_PIECES_PER_BATCH, _TEXT_BYTES_PER_BATCH = 2**17, 2**23
 _DOCUMENT = ("id", "variant")
 _SPANS = "array<struct<start: long, end: long>>"
 # A place is a piece's first window, its number of windows and the offset of its anchor, in 32, 16 and 16 bits.
@@ -48,7 +49,8 @@ def find_repeats(
     Earlier means in a document with a smaller id, or further up in the same one, where the two may overlap. Matches
     never cross documents. Null, empty and short texts have no spans. Rows with the same id and text are one document
     and get the same spans; other rows with one id follow each other in a fixed order, and null ids come last.
-    ``max_group`` bounds the pieces that one index must take together, and does not change the result.
+    ``max_group`` bounds the pieces that one index must take together, and does not change the result. The documents
+    are read four times, and must come from stored files so that a task which is run again sees them in the same order.
     """
     if not 12 <= length <= 10_000:
         raise ValueError("length must lie between 12 and 10,000 bytes")
@@ -57,7 +59,7 @@ def find_repeats(
     width, max_group = length // 3, min(max_group, MAX_SYMBOLS // (2 * length))
     with working_tables(docs.sparkSession) as store:
         suspects = store(_suspects(texts, length, width))
-        pieces = _distinct_pieces(texts.join(suspects, list(_DOCUMENT)), length)
+        pieces = _suspect_pieces(texts.join(suspects, list(_DOCUMENT)), length)
         groups = stack(_small_groups(pieces, length, width, max_group, store))
         firsts = _first_occurrences(groups, length).groupBy(*_DOCUMENT).agg(F.collect_list("place").alias("firsts"))
         spans = _covered_bytes(F.col("places"), F.col("firsts"), length).alias("spans")
@@ -65,7 +67,9 @@ def find_repeats(
     return attach(docs, key, findings, lambda found: {"spans": F.coalesce(found["spans"], F.array().cast(_SPANS))})
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 100, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """Add the ``spans`` of :func:`find_repeats` and the bytes ``kept`` outside them, which may split a character."""
     found = find_repeats(docs, length, id_column, text_column)
     kept = replace_spans(F.coalesce(text_column, F.lit("")).cast("binary"), F.col("spans"), "binary", lambda span: b"")
@@ -112,36 +116,48 @@ def _by_bucket(entries: np.ndarray, buckets: int) -> pa.RecordBatch:
     surplus = order[2:][anchors[2:] == anchors[:-2]]
     homes = (entries["anchor"] % buckets).view(np.int64)
     homes[surplus] = (homes[surplus] + surplus) % buckets
+    # Within a bucket half the hash is enough, since a chance match only makes a suspect too many.
+    entries["anchor"] >>= 32
     entries["anchor"][surplus] = _KNOWN_TO_RECUR
     order = np.argsort(homes, kind="stable")
     starts = run_offsets(homes[order])[:-1]
-    packed = [part.tobytes() for part in np.split(entries.take(order), starts)[1:]]
+    # Laid out byte column by byte column, the entries compress far better.
+    columns = entries.take(order).view(np.uint8).reshape(-1, _ENTRY.itemsize).T
+    packed = [part.tobytes() for part in np.hsplit(columns, starts)[1:]]
     return pa.record_batch({"bucket": homes[order[starts]], "entries": pa.array(packed, pa.binary())})
 
 
 def _recurring(bucket: pa.Table) -> pa.Table:
-    entries = np.frombuffer(b"".join(bucket["entries"].to_pylist()), _ENTRY)
+    columns = [np.frombuffer(part, np.uint8).reshape(_ENTRY.itemsize, -1) for part in bucket["entries"].to_pylist()]
+    entries = np.frombuffer(np.hstack(columns).T.tobytes(), _ENTRY)
     _, anchors, counts = np.unique(entries["anchor"], return_inverse=True, return_counts=True)
     found = entries[(counts[anchors] > 1) | (entries["anchor"] == _KNOWN_TO_RECUR)]
     return pa.table({name: found[name].copy() for name in (*_DOCUMENT, "place")})
 
 
-def _distinct_pieces(suspects: DataFrame, length: int) -> DataFrame:
-    """Every different ``piece``, with the document and ``start`` of its first copy and the offset of its ``anchor``."""
+def _suspect_pieces(suspects: DataFrame, length: int) -> DataFrame:
+    """Each ``piece`` with its document, its ``start`` and the offset of its ``anchor``, less the copies in a batch."""
+    in_corpus_order = [(name, "ascending") for name in (*_DOCUMENT, "place")]
 
     def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, texts in slices(batch["text"]):
+            for rows, texts in slices(batch["text"], _TEXT_BYTES_PER_BATCH):
                 places, owners = batch["places"][rows].flatten(), pc.list_parent_indices(batch["places"][rows])
                 located = batch[rows].select(_DOCUMENT).take(owners).append_column("place", places)
                 starts, ends = _windows(places.to_numpy()) + texts.offsets[owners.to_numpy()]
                 for first in range(0, len(located), _PIECES_PER_BATCH):
                     some = slice(first, first + _PIECES_PER_BATCH)
                     limits = zip(starts[some].tolist(), (ends[some] + length - 1).tolist())
-                    yield located[some].append_column("piece", pa.array([texts.data[a:b] for a, b in limits]))
+                    pieces = pa.array((texts.data[start:end] for start, end in limits), pa.binary())
+                    ordered = located[some].append_column("piece", pieces).sort_by(in_corpus_order)
+                    yield ordered.take(_first_copies(ordered))
 
     pieces = suspects.mapInArrow(cut, "id long, variant int, place long, piece binary")
-    return _merge_copies(pieces.withColumns({"start": F.shiftright("place", 32), "anchor": F.col("place") % 2**16}))
+    return pieces.withColumns({"start": F.shiftright("place", 32), "anchor": F.col("place") % 2**16}).drop("place")
+
+
+def _first_copies(pieces: pa.RecordBatch) -> np.ndarray:
+    return np.unique(pieces["piece"].dictionary_encode().indices, return_index=True)[1]
 
 
 def _merge_copies(pieces: DataFrame) -> DataFrame:
@@ -164,7 +180,7 @@ def _small_groups(pieces: DataFrame, length: int, width: int, max_group: int, st
 
 
 def _lengthen_anchors(pieces: DataFrame, length: int, growth: int) -> DataFrame:
-    """Halve each piece: windows with ``growth`` bytes before the anchor lengthen it to the left, others to the right."""
+    """Halve each piece: windows with ``growth`` bytes before the anchor lengthen it leftward, the rest rightward."""
     start, anchor, size = F.col("start"), F.col("anchor"), F.length("piece")
     cut = F.greatest(F.lit(0), F.least(anchor - growth + 1, size - length + 1))
     halves = [
@@ -178,11 +194,13 @@ def _lengthen_anchors(pieces: DataFrame, length: int, growth: int) -> DataFrame:
 def _first_occurrences(pieces: DataFrame, length: int) -> DataFrame:
     """The runs of windows that start nowhere earlier, as places."""
     search = partial(_search_groups, length=length)
-    return map_groups(pieces.drop("anchor"), ["group"], [*_DOCUMENT, "start"], search, "id long, variant int, place long")
+    schema = "id long, variant int, place long"
+    return map_groups(pieces.drop("anchor"), ["group"], [*_DOCUMENT, "start"], search, schema)
 
 
 def _search_groups(batch: pa.RecordBatch, groups: np.ndarray, length: int) -> Iterator[pa.RecordBatch]:
-    sizes = np.diff(groups)
+    first_copies = _first_copies(batch)
+    batch, sizes = batch.take(first_copies), np.diff(np.searchsorted(first_copies, groups))
     alone = batch.filter(np.repeat(sizes == 1, sizes))
     yield _places(alone, 0, pc.binary_length(alone["piece"]).to_numpy().astype(np.int64) - length + 1)
 
