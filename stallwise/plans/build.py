@@ -76,19 +76,25 @@ def build_warehouse(
     run at the end and failures are only recorded. The results replace the table ``test_results``.
     """
     spark = warehouse.spark
-    tables, built, results = Tables(spark, read_raw), [], []
+    tables, built, results, row_counts = Tables(spark, read_raw), [], [], {}
+
+    def test(models: Sequence[str]) -> None:
+        for result in _test(tables, models):
+            if result.test_name == "every_row":
+                row_counts[result.model] = result.failures
+            else:
+                results.append(result)
+
     for wave in WAVES:
-        sound = set(built) - {one.model for one in results if one.test_name != "every_row" and not one.passed}
+        sound = set(built) - {result.model for result in results if not result.passed}
         ready = [name for name in wave if MODELS[name].layer in layers and sound.issuperset(MODELS[name].parents)]
         side_by_side(spark, lambda name: tables.publish(name, warehouse), ready)
         built += ready
         if gated:
-            results += _test(tables, ready)
+            test(ready)
     if not gated:
-        results = _test(tables, built)
+        test(built)
 
-    row_counts = {result.model: result.failures for result in results if result.test_name == "every_row"}
-    results = [result for result in results if result.test_name != "every_row"]
     build = Build(tables, built, results, row_counts)
     kept = warehouse.draft(TEST_RESULTS, literal_frame(spark, results, RESULT_SCHEMA))
     outcome = "failed" if build.failed_models else "passed"
