@@ -1,9 +1,10 @@
 """Groups of near copies, by MinHash with banding.
 
 1. One pass gives each text a signature. Texts with equal sets form a class, for which the smallest id stands.
-2. Classes that agree in a band share a bucket. Each is compared with its buckets' leaders, the smallest ids. However
-   large a group of near copies is, this connects nearly all of it with linear work.
-3. What a bucket still has outside its largest component is compared with the whole bucket, so no link is lost.
+2. Classes that agree in a band share a bucket. Each is compared with its buckets' leaders, the smallest ids.
+3. While large buckets have many members outside their largest component, each of those is compared with one block of
+   that component. However large a group of near copies is, this connects nearly all of it with linear work.
+4. Those still outside are compared with their whole bucket, so no link is lost.
 
 Comparisons run inside tasks, on tiles of two bounded blocks: first the signatures, then the full sets of those that
 pass. Pairs are never rows. A tile returns only the links that join components.
@@ -12,6 +13,8 @@ pass. Pairs are never rows. A tile returns only the links that join components.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,8 @@ from stallwise.llm.tasks import Batches, map_groups
 
 # A block holds about this many texts, or fewer if they have more shingles than this between them.
 BLOCK_TEXTS, BLOCK_SHINGLES = 512, 2**20
+# Comparing with whole buckets is put off while it would copy the members more often than this, and probing helps.
+CHEAP_COPIES = 4
 _SMALLEST_BLOCK = 1 / 8
 _TILE = ("group", "first", "second")
 _ANY_BAND = -1
@@ -69,19 +74,31 @@ def _labels(texts: DataFrame, similarity: Similarity) -> DataFrame:
         involved = store(texts.select("id", "text").join(members.select("id").distinct(), "id", "left_semi"))
         comparer = _Comparer(classes.select("id", "signature"), involved, similarity, store)
 
-        around_leaders = connected_components(comparer.links(store(_leaders_with_followers(members))), store)
-        followers = _labelled(members.where("id <> leader AND count > 2"), around_leaders)
-        rest = store(followers.selectExpr("bucket AS group", "band", "id", "n_shingles", "label", "label AS camp"))
-        merges = connected_components(comparer.links(rest), store).withColumnRenamed("node", "label")
-
-        labelled = store(_labelled(classes.select("fingerprint", "id"), around_leaders))
-        final = join_spread(labelled, merges, "label", by="id", how="left")
-        final = final.select("fingerprint", F.coalesce("root", "label").alias("label"))
+        final = _labelled(classes, _components(members, comparer, store)).select("fingerprint", "label")
         documents = sketches.drop("signature").distinct()
         linked = join_spread(documents, final, "fingerprint", by="id", sizes=classes)
         return keep(linked.unionByName(documents.where("fingerprint IS NULL"), True).drop("fingerprint"))
 
 
+def _components(members: DataFrame, comparer: "_Comparer", store: Store) -> DataFrame:
+    groups = store(_leaders_with_followers(members))
+    components = connected_components(comparer.links(_tiles(groups, store(_layouts(groups)))), store)
+    earlier_copies = inf
+    for attempt in count():
+        followers = _labelled(members.where("id <> leader AND count > 2"), components)
+        groups = store(followers.selectExpr("bucket AS group", "band", "id", "n_shingles", "label", "label AS camp"))
+        layouts = store(_layouts(groups))
+        rows, copies = layouts.selectExpr("sum(count)", "sum(double(count) * outer)").first()
+        if not rows:
+            return components
+        probing = CHEAP_COPIES * rows < copies < earlier_copies / 2
+        links = comparer.links(_tiles(groups, layouts, probing, seed=attempt))
+        components = connected_components(components.union(links), store)
+        if not probing:
+            return components
+        earlier_copies = copies
+
+
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,52 +139,60 @@ def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("label", F.coalesce("root", "id")).drop("root")
 
 
+def _layouts(members: DataFrame) -> DataFrame:
+    """For each group of several camps: the ``main`` one, and the numbers of blocks ``inner`` and ``outer`` to it."""
+    load = F.greatest(F.lit(1 / BLOCK_TEXTS), F.least(F.lit(1.0), F.col("n_shingles") / BLOCK_SHINGLES))
+    camps = members.groupBy("group", "camp").agg(F.count("*").alias("count"), F.sum(load).alias("load"))
+    groups = camps.groupBy("group").agg(
+        F.max(F.struct("count", "camp", "load")).alias("main"),
+        F.sum("count").alias("count"),
+        F.sum("load").alias("load"),
+    )
+    # Where few stand outside the largest camp, copying them costs little, and its blocks can be smaller.
+    inner = f"ceil(main.load / least(1, greatest({_SMALLEST_BLOCK}, load - main.load))) AS inner"
+    blocks = ("main.camp AS main", "ceil(load - main.load) AS outer", inner)
+    return groups.where("count > main.count").selectExpr("group", "count", *blocks)
+
+
+def _tiles(members: DataFrame, layouts: DataFrame, probing: bool = False, seed: int = 0) -> DataFrame:
+    """Give each outer block a tile with every block of its group, or if ``probing`` with itself and an inner one."""
+    outer, inner, block, other = map(F.col, ("outer", "inner", "block", "other"))
+    is_main, draw = F.col("camp") == F.col("main"), F.hash("id", F.lit(seed))
+    placed = join_spread(members, layouts, "group", by="id", sizes=layouts)
+    placed = placed.withColumn("block", F.when(is_main, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)))
+    if probing:
+        partners = F.when(~is_main, F.array(block, outer + block % inner))
+        partners = partners.when(block < 2 * outer, F.sequence(block - outer, outer - 1, inner))
+    else:
+        partners = F.sequence(F.lit(0), F.when(is_main, outer).otherwise(outer + inner) - 1)
+    return placed.withColumn("other", F.explode(partners)).select(
+        "group",
+        F.least(block, other).alias("first"),
+        F.greatest(block, other).alias("second"),
+        F.sign(block - other).cast("int").alias("side"),
+        "band",
+        "id",
+        "label",
+    )
+
+
 @dataclass(frozen=True)
 class _Comparer:
-    """Compares the members of groups, given the tables in which their signatures and texts lie."""
+    """Compares the members of tiles, given the tables in which their signatures and texts lie."""
 
     signatures: DataFrame
     texts: DataFrame
     similarity: Similarity
     store: Store
 
-    def links(self, members: DataFrame) -> DataFrame:
+    def links(self, tiles: DataFrame) -> DataFrame:
         """Enough confirmed links to connect the labels of all near copies that share a tile."""
-        tiles = self._tiles(members).join(self.signatures, "id")
+        tiles = tiles.join(self.signatures, "id")
         screen = partial(_rows_with_partners, similarity=self.similarity)
         suspects = map_groups(tiles, _TILE, [], screen, tiles.schema).join(self.texts, "id")
         confirm = partial(_confirm, similarity=self.similarity)
         return self.store(map_groups(suspects, _TILE, ["id"], confirm, "a long, b long"))
 
-    def _tiles(self, members: DataFrame) -> DataFrame:
-        """Cut each group into blocks, and give a tile to every two of them unless both are of its largest ``camp``."""
-        load = F.greatest(F.lit(1 / BLOCK_TEXTS), F.least(F.lit(1.0), F.col("n_shingles") / BLOCK_SHINGLES))
-        camps = members.groupBy("group", "camp").agg(F.count("*").alias("count"), F.sum(load).alias("load"))
-        groups = camps.groupBy("group").agg(
-            F.max(F.struct("count", "camp", "load")).alias("main"),
-            F.sum("count").alias("count"),
-            F.sum("load").alias("load"),
-        )
-        # Where few stand outside the largest camp, copying them costs little, and its blocks can be smaller.
-        inner = f"ceil(main.load / least(1, greatest({_SMALLEST_BLOCK}, load - main.load))) AS inner"
-        layout = ("main.camp AS main", "ceil(load - main.load) AS outer", inner)
-        groups = self.store(groups.where("count > main.count").selectExpr("group", "count", *layout))
-
-        outer, inner, block, other = map(F.col, ("outer", "inner", "block", "other"))
-        is_main, draw = F.col("camp") == F.col("main"), F.hash("id")
-        placed = join_spread(members, groups, "group", by="id", sizes=groups)
-        placed = placed.withColumn("block", F.when(is_main, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)))
-        partners = F.sequence(F.lit(0), F.when(is_main, outer).otherwise(outer + inner) - 1)
-        return placed.withColumn("other", F.explode(partners)).select(
-            "group",
-            F.least(block, other).alias("first"),
-            F.greatest(block, other).alias("second"),
-            F.sign(block - other).cast("int").alias("side"),
-            "band",
-            "id",
-            "label",
-        )
-
 
 def _plausible(batch: pa.RecordBatch, tiles: np.ndarray, similarity: Similarity) -> Iterator[tuple[np.ndarray, ...]]:
     minima = np.ndarray((len(batch), similarity.hashes), np.uint16, flatten(batch["signature"]).data)

@@ -48,6 +48,7 @@ def test_components_of_a_shuffled_path_a_hub_and_odd_edges(spark):
 
 def test_groups_around_the_threshold_equal_brute_force_in_small_tiles(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 16)
+    monkeypatch.setattr(near_duplicates, "CHEAP_COPIES", 0)
     draw, base, drift = random.Random(0), words(0, 120), [f"w{number}" for number in range(200)]
     texts = [" ".join(word if draw.random() > 0.025 else f"x{draw.random()}" for word in base) for _ in range(150)]
     texts += [" ".join(drift[start : start + 93]) for start in (40, 0, 20, 10, 30, 51)]
@@ -56,11 +57,20 @@ def test_groups_around_the_threshold_equal_brute_force_in_small_tiles(spark, mon
     assert results(find_near_duplicates(documents(spark, texts), Similarity(words=4))) == brute_force(texts, 4)
 
 
-def test_near_copies_are_linked_although_every_leader_of_their_buckets_is_unlike_them(spark):
-    base = [f"w{number}" for number in range(100)]
-    parts = [base[:70], base[30:], base[:35] + base[65:], base + ["one"], base + ["other"]]
+@pytest.mark.parametrize("copies", [2, 800])
+def test_near_copies_whose_leaders_are_all_unlike_them_are_linked_with_linear_work(spark, monkeypatch, copies):
+    def counted(*arguments, tiles=near_duplicates._tiles, **options):
+        rows = tiles(*arguments, **options)
+        work.append(rows.count())
+        return rows
+
+    work, base = [], [f"w{number}" for number in range(100)]
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 8)
+    monkeypatch.setattr(near_duplicates, "_tiles", counted)
+    parts = [base[:70], base[30:], base[:35] + base[65:], *([*base, f"own{number}"] for number in range(copies))]
     found = find_near_duplicates(documents(spark, map(" ".join, parts)), Similarity(words=1, bands=8, rows=1))
-    assert [row.component_id for row in in_order(found)] == [0, 1, 2, 3, 3]
+    assert [row.component_id for row in in_order(found)] == [0, 1, 2, *[3] * copies]
+    assert sum(work) < 5 * 8 * len(parts)
 
 
 def test_repeated_rows_stay_together_and_null_ids_are_kept(spark):
