@@ -21,7 +21,7 @@ from stallwise.llm.frames import attach, document_key, keep, unused_name, with_f
 from stallwise.llm.kernels.arrays import KeyTable, true_runs
 from stallwise.llm.kernels.suffix_automaton import ItemAutomaton
 from stallwise.llm.kernels.texts import Texts, Words, byte_kinds, flatten, slices
-from stallwise.llm.spans import merged, replace_spans
+from stallwise.llm.spans import edited, merged
 from stallwise.llm.tasks import arrow_column, broadcast_model
 from stallwise.operators.frames import stack
 
@@ -33,6 +33,7 @@ _OVERLAP = pa.struct(
         "longest_match": pa.int64(),
         "items": pa.list_(pa.string()),
         "spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
+        "remainder": pa.binary(),
     }
 )
 
@@ -64,7 +65,8 @@ def find_overlap(
     """
     name = unused_name(docs)
     scanned = _scan(docs, items, limits, id_column, text_column, name)
-    return with_fields(scanned, F.col(name).withField("contaminated", _contaminated(F.col(name), limits))).drop(name)
+    results = F.col(name).dropFields("remainder").withField("contaminated", _contaminated(F.col(name), limits))
+    return with_fields(scanned, results).drop(name)
 
 
 def decontaminate(
@@ -73,19 +75,19 @@ def decontaminate(
     """Drop the documents that :func:`find_overlap` calls contaminated, and cut the hits out of the others."""
     name = unused_name(docs)
     clean = _scan(docs, items, limits, id_column, text_column, name).where(~_contaminated(F.col(name), limits))
-    rest = replace_spans(F.col(text_column).cast("binary"), F.col(name)["spans"], "binary", lambda span: b"")
-    return clean.withColumn(text_column, rest.cast("string")).drop(name)
+    return clean.withColumn(text_column, F.coalesce(F.col(name)["remainder"].cast("string"), text_column)).drop(name)
 
 
 @dataclass
 class _Overlap:
-    """What the passes so far have found in one document."""
+    """What the passes so far have found in one document, and if that is anything, the text without it."""
 
     n_words: int = 0
     n_hit: int = 0
     longest_match: int = 0
     items: list[str] = field(default_factory=list)
     spans: list[dict] = field(default_factory=list)
+    remainder: bytes | None = None
 
     @classmethod
     def of(cls, passes: list[dict]) -> "_Overlap":
@@ -112,13 +114,16 @@ class _Matcher:
 
     def extend(self, overlaps: list[_Overlap], texts: Texts) -> None:
         """Add what the texts share with these items to their overlaps."""
-        words = texts.words(_WORD_BYTES)
-        numbers = self._vocabulary.get(texts.hashes(words.starts, words.ends))
+        lowered = texts.lower()
+        words = lowered.words(_WORD_BYTES)
+        numbers = self._vocabulary.get(lowered.hashes(words.starts, words.ends))
         runs = self._known_runs(numbers, words.offsets)
         for row, (overlap, count) in enumerate(zip(overlaps, np.diff(words.offsets).tolist())):
             overlap.n_words = count
             if row in runs or overlap.spans:
-                self._stream(overlap, runs.get(row, []), numbers, words, int(texts.offsets[row]))
+                start, end = texts.offsets[row : row + 2].tolist()
+                self._stream(overlap, runs.get(row, []), numbers, words, start)
+                overlap.remainder = edited(texts.data[start:end], overlap.spans, lambda span: b"")
 
     def _known_runs(self, numbers: np.ndarray, offsets: np.ndarray) -> dict[int, list[tuple[int, int]]]:
         """By text, its runs of item words that could hold a window. Any other word would only reset the automaton."""
@@ -152,7 +157,8 @@ def _scan(docs: DataFrame, items: DataFrame, limits: Limits, id_column: str, tex
     matcher, hits = next(matchers), []
     for following in matchers:
         found = docs.select(*key, _overlap(matcher, text_column, nothing).alias("overlap"))
-        hits.append(keep(found.where("overlap.n_hit > 0")))
+        without_text = F.col("overlap").withField("remainder", F.lit(None).cast("binary"))
+        hits.append(keep(found.where("overlap.n_hit > 0").withColumn("overlap", without_text)))
         matcher.destroy()
         matcher = following
     if not hits:
@@ -165,7 +171,7 @@ def _overlap(matcher: Broadcast, text_column: str, earlier: Column) -> Column:
     def extend(column: pa.Array, lists: pa.Array) -> pa.Array:
         overlaps = [_Overlap.of(passes or []) for passes in lists.to_pylist()]
         for rows, texts in slices(column):
-            matcher.value.extend(overlaps[rows], texts.lower())
+            matcher.value.extend(overlaps[rows], texts)
         return pa.array(map(vars, overlaps), _OVERLAP)
 
     return arrow_column(extend, from_arrow_type(_OVERLAP).simpleString(), text_column, earlier)

@@ -20,21 +20,23 @@ def merged(spans: Iterable[dict]) -> list[dict]:
     return joined
 
 
+def edited(whole: str | bytes, spans: Iterable[dict], replacement: Callable[[dict], str | bytes]) -> str | bytes:
+    """One text with each of its :func:`merged` spans replaced."""
+    parts, place = [], 0
+    for span in merged(spans):
+        parts += [whole[place : span["start"]], replacement(span)]
+        place = span["end"]
+    return whole[:0].join([*parts, whole[place:]])
+
+
 def replace_spans(text: Column, spans: Column, text_type: str, replacement: Callable[[dict], str | bytes]) -> Column:
-    """The text with each of its :func:`merged` spans replaced. Texts without spans are not sent to Python.
+    """A column of :func:`edited` texts. Texts without spans are not sent to Python.
 
     Spans count code points if ``text_type`` is 'string', and bytes if it is 'binary'.
     """
 
-    def edit(whole: str | bytes, own: list[dict]) -> str | bytes:
-        parts, place = [], 0
-        for span in merged(own):
-            parts += [whole[place : span["start"]], replacement(span)]
-            place = span["end"]
-        return whole[:0].join([*parts, whole[place:]])
-
     def edit_all(texts: pa.Array, lists: pa.Array) -> pa.Array:
         pairs = zip(texts.to_pylist(), lists.to_pylist())
-        return pa.array([whole and edit(whole, own) for whole, own in pairs], texts.type)
+        return pa.array([whole and edited(whole, own, replacement) for whole, own in pairs], texts.type)
 
     return F.coalesce(arrow_column(edit_all, text_type, F.when(F.size(spans) > 0, text), spans), text)

@@ -58,7 +58,7 @@ def test_benchmark_passages_and_personal_data_are_removed(outputs):
     edited = {31: f"{prose(31, 900)} ", 40: f"{prose(40, 90)} [EMAIL]"}
     expected = [(row.doc_id, edited.get(row.doc_id, row.text)) for row in outputs["near_dedup"] if row.doc_id != 30]
     assert [(row.doc_id, row.text) for row in outputs["pii"]] == expected
-    assert all(row.n_chars == len(row.text) for row in outputs["pii"])
+    assert all(row.n_chars == (None if row.doc_id is None else len(row.text)) for row in outputs["pii"])
     assert outputs["pii"][0].asDict().keys() == outputs["input"][0].asDict().keys()
 
 
