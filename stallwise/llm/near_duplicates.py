@@ -51,7 +51,7 @@ def find_near_duplicates(
         return {"n_shingles": found["n_shingles"], "component_id": component, "kept": component.eqNullSafe(own_id)}
 
     texts = docs.select(*key, own_id.isNotNull().alias("has_id"), F.col(text_column).alias("text"))
-    return attach(docs, key, _labels(texts, similarity), results)
+    return attach(docs, key, _beside_texts(_labels(texts, similarity)), results)
 
 
 def drop_near_duplicates(
@@ -71,7 +71,8 @@ def _labels(texts: DataFrame, similarity: Similarity) -> DataFrame:
         alike = (F.first(column).alias(column) for column in ("n_shingles", "signature"))
         classes = store(linkable.agg(F.min("id").alias("id"), F.count("*").alias("count"), *alike))
         members = store(_bucket_members(classes, similarity, store))
-        involved = store(texts.select("id", "text").join(members.select("id").distinct(), "id", "left_semi"))
+        candidates = _beside_texts(members.select("id").distinct())
+        involved = store(texts.select("id", "text").join(candidates, "id", "left_semi"))
         comparer = _Comparer(classes.select("id", "signature"), involved, similarity, store)
 
         final = _labelled(classes, _components(members, comparer, store)).select("fingerprint", "label")
@@ -80,6 +81,11 @@ def _labels(texts: DataFrame, similarity: Similarity) -> DataFrame:
         return keep(linked.unionByName(documents.where("fingerprint IS NULL"), True).drop("fingerprint"))
 
 
+def _beside_texts(rows: DataFrame) -> DataFrame:
+    """Short rows that grow with the corpus are never broadcast. Hashing them by partition spares sorting the texts."""
+    return rows.hint("shuffle_hash")
+
+
 def _components(members: DataFrame, comparer: "_Comparer", store: Store) -> DataFrame:
     groups = store(_leaders_with_followers(members))
     components = connected_components(comparer.links(_tiles(groups, store(_layouts(groups)))), store)
