@@ -13,6 +13,7 @@ from stallwise.llm.kernels.texts import Texts, byte_kinds
 
 _WORD_BYTES = byte_kinds(rb"[^\x20\x09-\x0D]")
 _PAIRS_AT_ONCE = 2**12
+_FEW_SETS = 16
 
 
 @dataclass(frozen=True)
@@ -95,6 +96,16 @@ def signatures(shingles: np.ndarray, offsets: np.ndarray, similarity: Similarity
     return minima
 
 
+def shared_sizes(sets: list[np.ndarray], tiles: np.ndarray) -> np.ndarray:
+    """The most that each set can share with another of its tile: what recurs there, or in a small tile all of it."""
+    sizes = np.array(list(map(len, sets)))
+    for first, last in pairwise(tiles.tolist()):
+        if last - first > _FEW_SETS:
+            _, numbers, times = np.unique(np.concatenate(sets[first:last]), return_inverse=True, return_counts=True)
+            sizes[first:last] = list_sums(times[numbers] > 1, offsets_of(sizes[first:last]), np.int64)
+    return sizes
+
+
 def plausible_pairs(
     minima: np.ndarray,
     tiles: np.ndarray,

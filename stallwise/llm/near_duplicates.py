@@ -2,9 +2,11 @@
 
 1. One pass gives each text a signature. Texts with equal sets form a class, for which the smallest id stands.
 2. Classes that agree in a band share a bucket. Each is compared with its buckets' leaders, the smallest ids.
-3. While large buckets have many members outside their largest component, each of those is compared with one block of
+3. Texts around a common passage, such as a site's template, crowd buckets without being near copies. Counting the
+   shingles that only one of them has proves which of them need not be compared with each other.
+4. While large buckets have many members outside their largest component, each of those is compared with one block of
    that component. However large a group of near copies is, this connects nearly all of it with linear work.
-4. Those still outside are compared with their whole bucket, so no link is lost.
+5. Those still outside are compared with their whole bucket, so no link is lost.
 
 Comparisons run inside tasks, on tiles of two bounded blocks: first the signatures, then the full sets of those that
 pass. Pairs are never rows. A tile returns only the links that join components.
@@ -23,7 +25,14 @@ from pyspark.sql import functions as F
 
 from stallwise.llm.components import connected_components
 from stallwise.llm.frames import Store, attach, document_key, join_spread, keep, working_tables
-from stallwise.llm.kernels.shingles import Similarity, fingerprints, plausible_pairs, shingle_sets, signatures
+from stallwise.llm.kernels.shingles import (
+    Similarity,
+    fingerprints,
+    plausible_pairs,
+    shared_sizes,
+    shingle_sets,
+    signatures,
+)
 from stallwise.llm.kernels.texts import flatten, slices
 from stallwise.llm.tasks import Batches, map_groups
 
@@ -94,7 +103,11 @@ def _components(members: DataFrame, comparer: "_Comparer", store: Store) -> Data
         followers = _labelled(members.where("id <> leader AND count > 2"), components)
         groups = store(followers.selectExpr("bucket AS group", "band", "id", "n_shingles", "label", "label AS camp"))
         layouts = store(_layouts(groups))
-        rows, copies = layouts.selectExpr("sum(count)", "sum(double(count) * outer)").first()
+        rows, copies = _rows_and_copies(layouts)
+        if copies > CHEAP_COPIES * rows:
+            groups = store(_set_originals_apart(groups, layouts, comparer))
+            layouts = store(_layouts(groups))
+            rows, copies = _rows_and_copies(layouts)
         if not rows:
             return components
         probing = CHEAP_COPIES * rows < copies < earlier_copies / 2
@@ -160,10 +173,32 @@ def _layouts(members: DataFrame) -> DataFrame:
     return groups.where("count > main.count").selectExpr("group", "count", *blocks)
 
 
+def _rows_and_copies(layouts: DataFrame) -> tuple[int, float]:
+    """How many members the groups have, and how many copies of them it takes to compare with whole groups."""
+    rows, copies = layouts.selectExpr("sum(count)", "sum(double(count) * outer)").first()
+    return rows or 0, copies or 0.0
+
+
+def _set_originals_apart(members: DataFrame, layouts: DataFrame, comparer: "_Comparer") -> DataFrame:
+    """In crowded groups, put the texts that have much of their own in one camp, the null one, or leave them out.
+
+    A text with s shared and o own shingles has a similarity of at most s / (s + o) to any other. If two texts both
+    have s / (s + 2o) below the threshold, their similarity is below it too.
+    """
+    placed = join_spread(members, layouts, "group", by="id", sizes=layouts)
+    is_crowded = F.col("outer") > CHEAP_COPIES
+    crowded = placed.where(is_crowded)
+    size, own, threshold = F.col("n_shingles"), F.col("own"), float(comparer.similarity.threshold)
+    linkable = crowded.join(comparer.own_shingles(crowded), "id").where((size - own) / size >= threshold)
+    keeps_camp = ((size - own) / (size + own) >= threshold) | (F.col("camp") == F.col("main"))
+    regrouped = linkable.withColumn("camp", F.when(keeps_camp, F.col("camp")))
+    return placed.where(~is_crowded).select(members.columns).union(regrouped.select(members.columns))
+
+
 def _tiles(members: DataFrame, layouts: DataFrame, probing: bool = False, seed: int = 0) -> DataFrame:
     """Give each outer block a tile with every block of its group, or if ``probing`` with itself and an inner one."""
     outer, inner, block, other = map(F.col, ("outer", "inner", "block", "other"))
-    is_main, draw = F.col("camp") == F.col("main"), F.hash("id", F.lit(seed))
+    is_main, draw = F.col("camp").eqNullSafe(F.col("main")), F.hash("id", F.lit(seed))
     placed = join_spread(members, layouts, "group", by="id", sizes=layouts)
     placed = placed.withColumn("block", F.when(is_main, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)))
     if probing:
@@ -199,6 +234,28 @@ class _Comparer:
         confirm = partial(_confirm, similarity=self.similarity)
         return self.store(map_groups(suspects, _TILE, ["id"], confirm, "a long, b long"))
 
+    def own_shingles(self, members: DataFrame) -> DataFrame:
+        """Each member's ``id`` with the number of its ``own`` shingles, which no other member has.
+
+        Of several texts under one id, the one with the fewest counts.
+        """
+        texts = self.texts.join(_beside_texts(members.select("id").distinct()), "id", "left_semi")
+        listing = partial(_list_shingles, words=self.similarity.words)
+        keyed = texts.select(*document_key("id", "text"), "text")
+        holders = keyed.mapInArrow(listing, "id long, variant int, shingle long").groupBy("shingle")
+        holders = holders.agg(F.min("id").alias("id"), F.max("id").alias("last"), F.min("variant").alias("variant"))
+        marks = holders.where("id = last").selectExpr("id", "variant", "1 AS own")
+        counts = marks.union(keyed.selectExpr("id", "variant", "0")).groupBy("id", "variant")
+        return self.store(counts.agg(F.sum("own").alias("own")).groupBy("id").agg(F.min("own").alias("own")))
+
+
+def _list_shingles(batches: Batches, words: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows, texts in slices(batch["text"]):
+            shingles, offsets = shingle_sets(texts, words)
+            owners = batch[rows].drop_columns("text").take(np.repeat(np.arange(len(offsets) - 1), np.diff(offsets)))
+            yield owners.append_column("shingle", pa.array(shingles.view(np.int64)))
+
 
 def _plausible(batch: pa.RecordBatch, tiles: np.ndarray, similarity: Similarity) -> Iterator[tuple[np.ndarray, ...]]:
     minima = np.ndarray((len(batch), similarity.hashes), np.uint16, flatten(batch["signature"]).data)
@@ -216,6 +273,7 @@ def _confirm(batch: pa.RecordBatch, tiles: np.ndarray, similarity: Similarity) -
     """A spanning forest of the near copies. Sets whose labels it already connects are not compared."""
     parts = (shingle_sets(texts, similarity.words) for _, texts in slices(batch["text"]))
     sets = [one for shingles, offsets in parts for one in np.split(shingles, offsets[1:-1])]
+    sizes, shared = np.array(list(map(len, sets))), shared_sizes(sets, tiles)
     labels, parents = batch["label"].to_pylist(), {}
 
     def root(label: int) -> int:
@@ -226,7 +284,9 @@ def _confirm(batch: pa.RecordBatch, tiles: np.ndarray, similarity: Similarity) -
         return label
 
     for lefts, rights in _plausible(batch, tiles, similarity):
-        for left, right in zip(lefts.tolist(), rights.tolist()):
+        common = np.minimum(shared[lefts], shared[rights])
+        possible = common / (sizes[lefts] + sizes[rights] - common) >= float(similarity.threshold)
+        for left, right in zip(lefts[possible].tolist(), rights[possible].tolist()):
             low, high = sorted((root(labels[left]), root(labels[right])))
             if low != high and similarity.holds(sets[left], sets[right]):
                 parents[high] = low

@@ -38,6 +38,21 @@ def results(found):
     return [(row.n_shingles, row.component_id, row.kept) for row in in_order(found)]
 
 
+@pytest.fixture
+def work(monkeypatch):
+    """How many rows each round of comparisons puts into tiles, with blocks of eight texts."""
+
+    def counted(*arguments, tiles=near_duplicates._tiles, **options):
+        rows = tiles(*arguments, **options)
+        counts.append(rows.count())
+        return rows
+
+    counts = []
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 8)
+    monkeypatch.setattr(near_duplicates, "_tiles", counted)
+    return counts
+
+
 def test_components_of_a_shuffled_path_a_hub_and_odd_edges(spark):
     path = random.Random(0).sample(range(24), 24)
     edges = [*pairwise(path), *((2000, leaf) for leaf in range(100, 700)), (50, 51), (51, 50), (60, 60)]
@@ -58,21 +73,27 @@ def test_groups_around_the_threshold_equal_brute_force_in_small_tiles(spark, mon
 
 
 @pytest.mark.parametrize("copies", [2, 800])
-def test_near_copies_whose_leaders_are_all_unlike_them_are_linked_with_linear_work(spark, monkeypatch, copies):
-    def counted(*arguments, tiles=near_duplicates._tiles, **options):
-        rows = tiles(*arguments, **options)
-        work.append(rows.count())
-        return rows
-
-    work, base = [], [f"w{number}" for number in range(100)]
-    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 8)
-    monkeypatch.setattr(near_duplicates, "_tiles", counted)
+def test_near_copies_whose_leaders_are_all_unlike_them_are_linked_with_linear_work(spark, work, copies):
+    base = [f"w{number}" for number in range(100)]
     parts = [base[:70], base[30:], base[:35] + base[65:], *([*base, f"own{number}"] for number in range(copies))]
     found = find_near_duplicates(documents(spark, map(" ".join, parts)), Similarity(words=1, bands=8, rows=1))
     assert [row.component_id for row in in_order(found)] == [0, 1, 2, *[3] * copies]
     assert sum(work) < 5 * 8 * len(parts)
 
 
+def test_texts_around_one_template_equal_brute_force_with_linear_work(spark, work):
+    def page(number, own):
+        return " ".join([*(f"w{place}" for place in range(80)), *(f"own{number}-{place}" for place in range(own))])
+
+    # Two pages are near copies if they have at most 20 own words between them, or nearly the same ones.
+    texts = [page(number, 13 + number % 12) for number in range(600)]
+    texts += [page(600, 10), page(601, 10), page(602, 12), page(603, 8), page(11, 23), texts[5], texts[7] + " more"]
+    found = find_near_duplicates(documents(spark, texts), Similarity(words=1, bands=8, rows=1))
+    expected = brute_force(texts, 1)
+    assert results(found) == expected and [label for _, label, _ in expected[600:]] == [*[600] * 4, 11, 5, 7]
+    assert sum(work) < 5 * 8 * len(texts)
+
+
 def test_repeated_rows_stay_together_and_null_ids_are_kept(spark):
     text = prose(0, 30)
     docs = table(spark, [(1, text), (1, text), (2, text), (2, text), (None, text)])
