@@ -23,6 +23,8 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.sql.session.timeZone": "Asia/Tokyo",
             "spark.sql.shuffle.partitions": "8",
+            # Some tests lose the executor far more often than a cluster would.
+            "spark.stage.maxConsecutiveAttempts": "100",
             # The tests' many sessions share their compiled code, and nobody reads their plans' descriptions.
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.ui.explainMode": "simple",
