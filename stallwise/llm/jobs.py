@@ -150,5 +150,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "code_bits")
 
 
+REPORTS = (
+    nearest_vectors,
+    archived_pages,
+    repeated_passages,
+    document_likelihoods,
+    near_duplicate_groups,
+    source_mix,
+    personal_data_spans,
+    benchmark_overlap,
+    document_token_counts,
+    document_languages,
+)
+
+
 def _utf8_bytes(text: str) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
