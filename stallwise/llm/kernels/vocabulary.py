@@ -1,4 +1,4 @@
-"""An open vocabulary of bounded size, whose tokens fall into a few classes.
+"""The part of an open vocabulary that every task holds, whose tokens fall into a few classes.
 
 A token is a run of letters, digits and non-ASCII characters, or a run of ASCII punctuation. Its key is a hash whose
 lowest bits depend on its last two bytes alone, so that tokens with the same ending share a class.
@@ -23,30 +23,36 @@ def token_keys(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Vocabulary:
-    """An entry for each frequent token, and one for each hash bucket of all the other tokens.
+    """An entry for each of the ``known`` frequent tokens, and one for all the other tokens of each ending.
 
     Per entry, ``symbols`` is what the network sees, ``classes`` what it predicts, and ``log_shares`` the logarithm of
-    the entry's share of its class. The most frequent tokens have a symbol and a class to themselves.
+    the entry's share of its class. The most frequent tokens have a symbol and a class to themselves. A token that the
+    corpus lacks counts ``unseen_count`` times, and ``log_unseen`` is the logarithm of its share of its entry.
     """
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, bucket_counts: np.ndarray, shape: Shape):
-        """``keys`` fall in frequency. ``bucket_counts`` has all tokens, these too, by the remainder of their key."""
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, ending_counts: np.ndarray, unseen: int, shape: Shape):
+        """``keys`` fall in frequency. ``ending_counts`` has all tokens, and each ending room for ``unseen`` more."""
         self._table = KeyTable(keys, np.arange(len(keys), dtype=np.int32))
-        self._known, self._buckets = len(keys), len(bucket_counts)
-        self.tokens = int(bucket_counts.sum())
+        self.known, self.tokens = len(keys), int(ending_counts.sum())
+        self.unseen_count = min(1.0, (1 + 0.01 * self.tokens) / (ENDINGS * unseen))
 
-        others = bucket_counts - np.bincount((keys % self._buckets).view(np.int64), counts, self._buckets)
-        counts = np.append(counts, others + min(1.0, (1 + 0.01 * self.tokens) / self._buckets))
-        endings = np.append((keys % ENDINGS).view(np.int64), np.arange(self._buckets) % ENDINGS)
-        own = np.append(ENDINGS + np.arange(len(keys)), np.full(self._buckets, np.iinfo(np.int32).max))
+        endings = np.append((keys % ENDINGS).view(np.int64), np.arange(ENDINGS))
+        others = ending_counts - np.bincount(endings[: self.known], counts, ENDINGS) + unseen * self.unseen_count
+        counts = np.append(counts, others)
+        own = np.append(ENDINGS + np.arange(len(keys)), np.full(ENDINGS, np.iinfo(np.int32).max))
         self.classes = np.where(own < shape.classes, own, endings).astype(np.int32)
         self.symbols = OUTSIDE + 1 + np.where(own < shape.symbols - 1, own, endings).astype(np.int32)
         totals = np.bincount(self.classes, counts, shape.classes)
         self.class_shares = totals / totals.sum()
         self.log_shares = np.log(counts / totals[self.classes]).astype(np.float32)
+        self.log_unseen = np.append(np.zeros(self.known), np.log(self.unseen_count / others)).astype(np.float32)
 
     def entries(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The entry of every token, and the offsets of the texts among them."""
         keys, offsets = token_keys(texts)
+        return self.entries_of(keys), offsets
+
+    def entries_of(self, keys: np.ndarray) -> np.ndarray:
+        """The entry of every key."""
         known = self._table.get(keys)
-        return np.where(known >= 0, known, self._known + (keys % self._buckets).view(np.int64)), offsets
+        return np.where(known >= 0, known, self.known + (keys % ENDINGS).view(np.int64))

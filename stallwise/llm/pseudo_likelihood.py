@@ -4,7 +4,10 @@ Every token is hidden in turn and predicted from both sides, and the logarithms
 A window network predicts the token's class; the counts of the whole corpus give the token's share of that class.
 
 Training passes over every document once. In each phase the tasks improve copies of the network on their part of a
-share of the documents, and Spark averages the copies. Scoring shuffles nothing.
+share of the documents, and Spark averages the copies.
+
+Every token has its exact count. Those of the frequent tokens are broadcast; the others stay in a table, to which
+scoring joins each document's rare tokens.
 """
 
 from collections.abc import Iterator
@@ -15,31 +18,32 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.llm.frames import with_fields, working_tables
-from stallwise.llm.kernels.arrays import list_sums, tally
+from stallwise.llm.frames import attach, keep, look_up, unused_name, with_fields, working_tables
+from stallwise.llm.kernels.arrays import list_sums, run_heads, tally
 from stallwise.llm.kernels.texts import slices
 from stallwise.llm.kernels.vocabulary import ENDINGS, Vocabulary, token_keys
 from stallwise.llm.kernels.window_network import Shape, Trainer, WindowNetwork, windows
 from stallwise.llm.tasks import Batches, arrow_column, broadcast_model, struct_array
 
-_FIXED_POINT = 2**16
+_FIXED_POINT, _UNITS_PER_NAT = 2**16, 2**24
+_SCORES = ("n_tokens", "log_likelihood")
 
 
 @dataclass(frozen=True)
 class Training:
     """How a model is fitted.
 
-    The vocabulary, which is broadcast, has the ``frequent`` most frequent tokens and ``buckets_per_ending`` entries
-    per ending for all others. Training hides ``mask_rate`` of the tokens, or as many more as it takes to have
+    The ``frequent`` most frequent tokens are broadcast, and each ending leaves room for ``unseen_per_ending`` tokens
+    that the corpus lacks. Training hides ``mask_rate`` of the tokens, or as many more as it takes to have
     ``min_examples`` in a small corpus. The learning rate falls from ``rate`` over the ``phases``.
     """
 
     shape: Shape = Shape()
     frequent: int = 2**17
-    buckets_per_ending: int = 2**13
+    unseen_per_ending: int = 2**13
     mask_rate: float = 0.15
     min_examples: int = 500_000
     phases: int = 3
@@ -49,10 +53,11 @@ class Training:
 
 
 class MaskedModel(NamedTuple):
-    """All that scoring needs."""
+    """All that scoring needs. ``rare`` has the ``key`` and ``times`` of the tokens beyond the frequent, if any."""
 
     vocabulary: Vocabulary
     network: WindowNetwork
+    rare: DataFrame | None = None
 
 
 def train_masked_model(docs: DataFrame, training: Training = Training(), text_column: str = "text") -> MaskedModel:
@@ -61,53 +66,94 @@ def train_masked_model(docs: DataFrame, training: Training = Training(), text_co
     The same files and settings give the same model. Without any token, all tokens are equally likely.
     """
     texts = docs.select(F.col(text_column).alias("text"))
-    vocabulary = _count_vocabulary(texts, training)
+    vocabulary, rare = _count_vocabulary(texts, training)
     network = WindowNetwork.untrained(training.shape, vocabulary.class_shares, training.seed)
     shared = broadcast_model(docs.sparkSession, vocabulary)
     for number in range(training.phases):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(training.phases)) == number)
         network = _train_phase(share, shared, network, training, number)
     shared.destroy()
-    return MaskedModel(vocabulary, network)
+    return MaskedModel(vocabulary, network, rare)
 
 
-def score_documents(docs: DataFrame, model: MaskedModel, text_column: str = "text") -> DataFrame:
+def score_documents(
+    docs: DataFrame, model: MaskedModel, text_column: str = "text", id_column: str = "doc_id"
+) -> DataFrame:
     """Add ``n_tokens``, their summed ``log_likelihood`` in nats, and the ``perplexity`` per token.
 
     Every row is scored by itself, on all its tokens. A null, empty or blank text has 0, 0 and a null perplexity.
+    Ids only spread the copies of a text over the tasks; they may repeat, be null or be missing.
     """
-    shared = broadcast_model(docs.sparkSession, model)
+    scores = _broadcast_scores(broadcast_model(docs.sparkSession, model._replace(rare=None)), text_column)
+    if model.rare is None:
+        name = unused_name(docs)
+        scored = with_fields(docs.withColumn(name, scores), F.col(name).dropFields("others")).drop(name)
+    else:
+        identity = F.xxhash64(text_column, *{id_column}.intersection(docs.columns))
+        key = [identity.alias("id"), F.hash(text_column).alias("variant")]
+        exact = _with_rare_counts(docs.select(*key, scores.alias("scores")).select("id", "variant", "scores.*"), model)
+        scored = attach(docs, key, exact, lambda found: {field: found[field] for field in _SCORES})
+    return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+
+
+def _broadcast_scores(model: Broadcast, text_column: str) -> Column:
+    """A text's scores as if all but the frequent tokens were unseen, and the tally of those ``others``."""
 
     def score(column: pa.Array) -> pa.Array:
-        vocabulary, network = shared.value
-        counts, sums = np.zeros(len(column), np.int64), np.zeros(len(column))
+        vocabulary, network, _ = model.value
+        counts, sums, others = np.zeros(len(column), np.int64), np.zeros(len(column)), []
         for rows, texts in slices(column):
-            entries, offsets = vocabulary.entries(texts)
+            keys, offsets = token_keys(texts)
+            entries = vocabulary.entries_of(keys)
             contexts = windows(vocabulary.symbols[entries], offsets, network.shape.radius)
             logs = network.log_probabilities(contexts, vocabulary.classes[entries]) + vocabulary.log_shares[entries]
+            logs += vocabulary.log_unseen[entries]
             counts[rows], sums[rows] = np.diff(offsets), list_sums(logs, offsets, np.float64)
-        perplexity = pa.array(np.exp(-sums / np.maximum(counts, 1)), mask=counts == 0)
-        return struct_array(n_tokens=counts, log_likelihood=sums, perplexity=perplexity)
+            others.append(_tallies(keys, offsets, np.flatnonzero(entries >= vocabulary.known)))
+        return struct_array(n_tokens=counts, log_likelihood=sums, others=pa.concat_arrays(others))
+
+    fields = "n_tokens long, log_likelihood double, others array<struct<key: long, uses: long>>"
+    return arrow_column(score, fields, text_column)
+
+
+def _tallies(keys: np.ndarray, offsets: np.ndarray, places: np.ndarray) -> pa.ListArray:
+    """For each text, every distinct ``key`` at these places and its ``uses``."""
+    rows = np.searchsorted(offsets, places, "right") - 1
+    chosen = keys[places[np.lexsort((keys[places], rows))]]
+    heads = np.flatnonzero(run_heads(rows) | run_heads(chosen))
+    tallies = struct_array(key=chosen[heads].view(np.int64), uses=np.diff(heads, append=len(chosen)))
+    return pa.ListArray.from_arrays(np.searchsorted(rows[heads], np.arange(len(offsets))), tallies)
+
 
-    scores = arrow_column(score, "n_tokens long, log_likelihood double, perplexity double", text_column)
-    return with_fields(docs, scores)
+def _with_rare_counts(scores: DataFrame, model: MaskedModel) -> DataFrame:
+    """One row per document, in which each rare token has its own count in place of that of an unseen one."""
+    document = ["id", "variant"]
+    with working_tables(scores.sparkSession) as store:
+        scores = store(scores.dropDuplicates(document))
+        counted = look_up(scores.select(*document, F.inline("others")), model.rare, "key", by="id")
+        # Integer sums do not depend on the order of rows.
+        gain = F.rint(F.log(F.col("times") / model.vocabulary.unseen_count) * _UNITS_PER_NAT).cast("long")
+        gains = counted.groupBy(*document).agg(F.sum(F.col("uses") * gain).alias("gain"))
+        total = F.col("log_likelihood") + F.coalesce("gain", F.lit(0)) / _UNITS_PER_NAT
+        return keep(scores.join(gains, document, "left").select(*document, "n_tokens", total.alias("log_likelihood")))
 
 
-def _count_vocabulary(texts: DataFrame, training: Training) -> Vocabulary:
+def _count_vocabulary(texts: DataFrame, training: Training) -> tuple[Vocabulary, DataFrame | None]:
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, times = tally(np.concatenate([token_keys(part)[0] for _, part in slices(batch["text"])]))
             yield pa.record_batch({"key": keys.view(np.int64), "times": times})
 
-    buckets, times = ENDINGS * training.buckets_per_ending, F.sum("times").alias("times")
+    times, ending_counts, rare = F.sum("times").alias("times"), np.zeros(ENDINGS, np.int64), None
     with working_tables(texts.sparkSession) as store:
         counts = store(texts.mapInArrow(count, "key long, times long").groupBy("key").agg(times))
-        frequent = counts.orderBy(F.desc("times"), "key").limit(training.frequent).toArrow()
-        filled = counts.groupBy(F.pmod("key", F.lit(buckets)).alias("bucket")).agg(times).toArrow()
-    bucket_counts = np.zeros(buckets, np.int64)
-    bucket_counts[filled["bucket"].to_numpy()] = filled["times"].to_numpy()
-    keys = frequent["key"].to_numpy().view(np.uint64)
-    return Vocabulary(keys, frequent["times"].to_numpy(), bucket_counts, training.shape)
+        head = counts.orderBy(F.desc("times"), "key").limit(training.frequent)
+        keys, frequent = (column.to_numpy() for column in head.toArrow().columns)
+        filled = counts.groupBy(F.pmod("key", F.lit(ENDINGS)).alias("ending")).agg(times).toArrow()
+        ending_counts[filled["ending"].to_numpy()] = filled["times"].to_numpy()
+        if frequent.sum() < ending_counts.sum():
+            rare = keep(counts.join(F.broadcast(head.select("key")), "key", "left_anti"))
+    return Vocabulary(keys.view(np.uint64), frequent, ending_counts, training.unseen_per_ending, training.shape), rare
 
 
 def _train_phase(

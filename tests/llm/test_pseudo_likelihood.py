@@ -1,6 +1,7 @@
 """The masked model: its gradient, its probabilities, and what it learns about held-out text."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,8 @@ from stallwise.llm import jobs
 from stallwise.llm.kernels.texts import flatten
 from stallwise.llm.kernels.window_network import OUTSIDE, Shape, WindowNetwork, windows
 from stallwise.llm.pseudo_likelihood import MaskedModel, Training, score_documents, train_masked_model
-from tests.llm.corpus import ODD_TEXTS, documents, in_order, shuffles
+from stallwise.operators import joins
+from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, shuffles, table
 
 TRAINING = Training(min_examples=600_000, batch=256)
 
@@ -60,7 +62,7 @@ def test_held_out_text_beats_its_own_words_in_disorder_and_a_model_without_conte
 
 
 def test_a_score_is_the_sum_over_tokens_masked_one_at_a_time(spark, model):
-    vocabulary, network = model
+    vocabulary, network, _ = model
     texts = [*ODD_TEXTS, sentences(1), sentences(1), sentences(2, 900) + " unseen"]
     for row, text in zip(in_order(score_documents(documents(spark, texts), model)), texts, strict=True):
         entries, _ = vocabulary.entries(flatten(pa.array([text], pa.string())))
@@ -68,11 +70,27 @@ def test_a_score_is_the_sum_over_tokens_masked_one_at_a_time(spark, model):
         for place, entry in enumerate(entries):
             context = np.array([symbols[place : place + 2] + symbols[place + 3 : place + 5]])
             (of_class,) = network.log_probabilities(context, vocabulary.classes[[entry]])
-            total += float(of_class + vocabulary.log_shares[entry])
+            total += float(of_class + vocabulary.log_shares[entry] + vocabulary.log_unseen[entry])
         assert (row.n_tokens, row.log_likelihood) == (len(entries), pytest.approx(total, rel=1e-4, abs=1e-5))
         assert (row.perplexity is None) == (len(entries) == 0)
 
 
+@pytest.mark.parametrize("broadcast_rows", [joins.MAX_BROADCAST_ROWS, 0])
+def test_tokens_beyond_the_frequent_ones_have_their_exact_counts(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    texts = [prose(seed, 60) for seed in range(300)]
+    counts = Counter(" ".join(texts).split())
+    trained = train_masked_model(documents(spark, texts), Training(frequent=4, min_examples=0, phases=1))
+    blind = trained._replace(network=WindowNetwork.untrained(trained.network.shape, trained.vocabulary.class_shares, 0))
+    rows = [*enumerate([*texts, None, "", "unseen unseen"]), (0, texts[0]), (0, texts[1]), (None, texts[2])]
+    scored, room = in_order(score_documents(table(spark, rows), blind)), 1 + 0.01 * counts.total()
+    assert len(scored) == len(rows)
+    for row in scored:
+        shares = [(counts[word] or room / 2**18) / (counts.total() + room) for word in (row.text or "").split()]
+        assert (row.n_tokens, row.log_likelihood) == (len(shares), pytest.approx(np.log(shares).sum(), abs=1e-3))
+        assert (row.perplexity is None) == (not shares)
+
+
 def test_training_twice_gives_the_same_model_and_scoring_shuffles_nothing(spark, model):
     docs = documents(spark, [*map(sentences, range(300)), None, ""])
     assert np.array_equal(train_masked_model(docs, TRAINING).network.weights, model.network.weights)
