@@ -9,6 +9,7 @@ import numpy as np
 from stallwise.llm.kernels.arrays import KeyTable, scramble
 from stallwise.llm.kernels.texts import Texts, byte_kinds
 from stallwise.llm.kernels.window_network import OUTSIDE, Shape
+from stallwise.llm.kernels.word_tree import WordTree
 
 ENDINGS = 32
 _TOKEN_BYTES = byte_kinds(rb"[0-9A-Za-z\x80-\xFF]", rb"[!-~]")
@@ -25,9 +26,10 @@ def token_keys(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 class Vocabulary:
     """An entry for each of the ``known`` frequent tokens, and one for all the other tokens of each ending.
 
-    Per entry, ``symbols`` is what the network sees, ``classes`` what it predicts, and ``log_shares`` the logarithm of
-    the entry's share of its class. The most frequent tokens have a symbol and a class to themselves. A token that the
-    corpus lacks counts ``unseen_count`` times, and ``log_unseen`` is the logarithm of its share of its entry.
+    Per entry, ``symbols`` is what the network sees, and ``log_shares`` the logarithm of its share of its class by
+    counts. The network predicts the ``classes``, and the way from there through the ``tree``. The most frequent tokens
+    have a symbol and a class to themselves. A token that the corpus lacks counts ``unseen_count`` times, and
+    ``log_unseen`` is the logarithm of its share of its entry.
     """
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray, ending_counts: np.ndarray, unseen: int, shape: Shape):
@@ -46,6 +48,7 @@ class Vocabulary:
         self.class_shares = totals / totals.sum()
         self.log_shares = np.log(counts / totals[self.classes]).astype(np.float32)
         self.log_unseen = np.append(np.zeros(self.known), np.log(self.unseen_count / others)).astype(np.float32)
+        self.tree = WordTree(self.classes, counts)
 
     def entries(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The entry of every token, and the offsets of the texts among them."""

@@ -1,33 +1,40 @@
-"""A small network that predicts the class of a hidden token from the tokens on both sides of it."""
+"""A small network that predicts a hidden token from both sides: its class, then each fork on the way to its entry."""
 
 from dataclasses import dataclass
 from math import prod
 
 import numpy as np
 
-from stallwise.llm.kernels.arrays import offsets_of
+from stallwise.llm.kernels.arrays import list_sums, offsets_of
+from stallwise.llm.kernels.word_tree import Paths
 
 OUTSIDE = 0
-_ROWS_AT_ONCE = 2048
 _MOMENTUM, _DECAY = 0.9, 0.99
+# AdaGrad's steps shrink with every visit of a fork, so they start this many times larger than Adam's.
+_FORK_RATE = 10
 
 
 @dataclass(frozen=True)
 class Shape:
-    """The network sees ``radius`` tokens on each side, each as one of ``symbols`` embeddings of ``width`` numbers."""
+    """The network sees ``radius`` tokens on each side, each as one of ``symbols`` embeddings of ``width`` numbers.
+
+    Each of the vocabulary's ``forks`` has as many, whose product with a summary of the context shifts its log-odds.
+    """
 
     radius: int = 2
     symbols: int = 4096
     width: int = 8
     hidden: int = 32
     classes: int = 64
+    forks: int = 0
 
     @property
     def layers(self) -> list[tuple[int, ...]]:
-        """The shapes of the embeddings, the hidden layer, its bias, the output layer and its bias."""
+        """The shapes of the embeddings, the hidden and the output layer with their biases, the summary and the forks."""
         inputs = 2 * self.radius * self.width
         hidden, output = (inputs, self.hidden), (self.hidden, self.classes)
-        return [(self.symbols, self.width), hidden, (self.hidden,), output, (self.classes,)]
+        summary, forks = (self.hidden, self.width), (self.forks, self.width)
+        return [(self.symbols, self.width), hidden, (self.hidden,), output, (self.classes,), summary, forks]
 
 
 def windows(symbols: np.ndarray, offsets: np.ndarray, radius: int) -> np.ndarray:
@@ -38,48 +45,64 @@ def windows(symbols: np.ndarray, offsets: np.ndarray, radius: int) -> np.ndarray
 
 
 class WindowNetwork:
-    """Embeddings, one rectified hidden layer and a softmax, all of them views of one flat array of ``weights``."""
+    """Embeddings, one rectified hidden layer and a hierarchical softmax, all views of one flat array of ``weights``."""
 
     def __init__(self, shape: Shape, weights: np.ndarray):
         self.shape, self.weights = shape, weights.astype(np.float32)
 
     @classmethod
     def untrained(cls, shape: Shape, class_shares: np.ndarray, seed: int) -> "WindowNetwork":
-        """A network that gives every class its share, whatever the context."""
+        """A network that gives every class and entry its share, whatever the context."""
         random = np.random.default_rng(seed)
         network = cls(shape, np.zeros(sum(map(prod, shape.layers))))
-        embeddings, hidden, _, _, output_bias = network._layers()
+        embeddings, hidden, _, _, output_bias, summary, _ = network._layers()
         embeddings[:] = random.normal(0, 0.3, embeddings.shape)
         hidden[:] = random.normal(0, np.sqrt(2 / len(hidden)), hidden.shape)
+        summary[:] = random.normal(0, np.sqrt(1 / len(summary)), summary.shape)
         output_bias[:] = np.log(np.maximum(class_shares, 1e-12))
         return network
 
-    def log_probabilities(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each class's probability in its context."""
-        logs = np.empty(len(classes), np.float32)
-        for first in range(0, len(classes), _ROWS_AT_ONCE):
-            some = slice(first, first + _ROWS_AT_ONCE)
-            _, _, logits = self._forward(contexts[some])
-            logs[some] = logits[classes[some], np.arange(logits.shape[1])]
-            logs[some] -= np.log(np.exp(logits, out=logits).sum(axis=0))
+    def log_probabilities(self, contexts: np.ndarray, classes: np.ndarray, paths: Paths | None = None) -> np.ndarray:
+        """The natural logarithm of each class's probability in its context, or with ``paths`` of each entry's."""
+        _, activity, logits = self._forward(contexts)
+        logs = logits[classes, np.arange(len(classes))]
+        logs -= np.log(np.exp(logits, out=logits).sum(axis=0))
+        if paths is not None:
+            _, _, log_odds = self._turns(activity, paths)
+            logs += list_sums(np.minimum(log_odds, 0) - np.log1p(np.exp(-np.abs(log_odds))), paths.offsets, np.float32)
         return logs
 
-    def gradient(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """The gradient of the mean negative log-probability, laid out like the weights."""
-        embeddings, hidden, _, output, _ = self._layers()
+    def gradient(self, contexts: np.ndarray, classes: np.ndarray, paths: Paths | None = None) -> np.ndarray:
+        """The gradient of the mean negative log-probability, laid out like the weights.
+
+        In place of a row for every fork, it ends with one for each step of the ``paths``.
+        """
+        embeddings, hidden, _, output, _, summary, _ = self._layers()
         inputs, activity, logits = self._forward(contexts)
         errors = np.exp(logits, out=logits)
         errors /= errors.sum(axis=0) * len(classes)
         errors[classes, np.arange(len(classes))] -= 1 / len(classes)
-        blame = (errors.T @ output.T) * (activity > 0)
-        cells = (contexts.astype(np.intp)[..., None] * self.shape.width + np.arange(self.shape.width)).ravel()
-        embedded = np.bincount(cells, (blame @ hidden.T).ravel(), embeddings.size)
+        pull, steps = np.zeros((len(classes), self.shape.width), np.float32), np.empty(0)
+        if paths is not None:
+            summaries, vectors, log_odds = self._turns(activity, paths)
+            slopes = (paths.signs * (np.tanh(log_odds / 2) - 1) / (2 * len(classes)))[:, None]
+            filled = np.flatnonzero(np.diff(paths.offsets))
+            pull[filled], steps = np.add.reduceat(slopes * vectors, paths.offsets[filled]), slopes * summaries
+        blame = (errors.T @ output.T + pull @ summary.T) * (activity > 0)
+        embedded = _row_sums(contexts, blame @ hidden.T, embeddings.shape)
         parts = [embedded, inputs.T @ blame, blame.sum(axis=0), activity.T @ errors.T, errors.sum(axis=1)]
-        return np.concatenate([part.ravel() for part in parts], dtype=np.float32)
+        return np.concatenate([part.ravel() for part in (*parts, activity.T @ pull, steps)], dtype=np.float32)
+
+    def _turns(self, activity: np.ndarray, paths: Paths) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each step of the paths: the summary of its context, its fork's vector, and the log-odds of its side."""
+        *_, summary, forks = self._layers()
+        summaries = np.repeat(activity @ summary, np.diff(paths.offsets), axis=0)
+        vectors = forks.take(paths.forks, axis=0)
+        return summaries, vectors, paths.log_odds + paths.signs * np.einsum("ij,ij->i", summaries, vectors)
 
     def _forward(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The inputs, the hidden activity, and the logits with one column per context and 0 as its largest."""
-        embeddings, hidden, hidden_bias, output, output_bias = self._layers()
+        embeddings, hidden, hidden_bias, output, output_bias, _, _ = self._layers()
         inputs = embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
         activity = np.maximum(inputs @ hidden + hidden_bias, 0)
         logits = output.T @ activity.T
@@ -93,19 +116,34 @@ class WindowNetwork:
 
 
 class Trainer:
-    """Improves its own copy of a network with Adam (Kingma and Ba, 2015)."""
+    """Improves its own copy of a network with Adam (Kingma and Ba, 2015), and the forks that it meets with AdaGrad."""
 
     def __init__(self, network: WindowNetwork, rate: float):
         self.network, self.steps = WindowNetwork(network.shape, network.weights), 0
         self._rate = rate
-        self._mean, self._square = np.zeros((2, len(network.weights)), np.float32)
+        *dense, forks = network.shape.layers
+        self._dense, vectors = np.split(self.network.weights, [sum(map(prod, dense))])
+        self._forks, self._fork_squares = vectors.reshape(forks), np.ones(network.shape.forks, np.float32)
+        self._mean, self._square = np.zeros((2, len(self._dense)), np.float32)
 
-    def step(self, contexts: np.ndarray, classes: np.ndarray) -> None:
+    def step(self, contexts: np.ndarray, classes: np.ndarray, paths: Paths) -> None:
         """Learn from one batch."""
+        gradient, by_step = np.split(self.network.gradient(contexts, classes, paths), [len(self._dense)])
         # The tiny term keeps the averages of unused embeddings out of the slow range of subnormal numbers.
-        gradient = self.network.gradient(contexts, classes) + 1e-15
+        gradient += 1e-15
         self.steps += 1
         self._mean += (1 - _MOMENTUM) * (gradient - self._mean)
         self._square += (1 - _DECAY) * (gradient * gradient - self._square)
         rate = self._rate * (1 - _DECAY**self.steps) ** 0.5 / (1 - _MOMENTUM**self.steps)
-        self.network.weights -= rate * self._mean / (np.sqrt(self._square) + 1e-6)
+        self._dense -= rate * self._mean / (np.sqrt(self._square) + 1e-6)
+
+        met, rows = np.unique(paths.forks, return_inverse=True)
+        sums = len(classes) * _row_sums(rows, by_step, (len(met), self.network.shape.width)).astype(np.float32)
+        self._fork_squares[met] += np.einsum("ij,ij->i", sums, sums) / self.network.shape.width
+        self._forks[met] -= sums * (_FORK_RATE * self._rate / np.sqrt(self._fork_squares[met]))[:, None]
+
+
+def _row_sums(rows: np.ndarray, vectors: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    """A matrix of that shape, with each of the vectors added to its row."""
+    cells = rows.astype(np.intp)[..., None] * shape[1] + np.arange(shape[1])
+    return np.bincount(cells.ravel(), vectors.ravel(), prod(shape)).reshape(shape)

@@ -1,7 +1,8 @@
 """Scoring documents by masked pseudo-likelihood (Salazar and others, 2020).
 
 Every token is hidden in turn and predicted from both sides, and the logarithms of those probabilities are summed.
-A window network predicts the token's class; the counts of the whole corpus give the token's share of that class.
+A window network predicts the token's class and then, by a hierarchical softmax, the token within that class. The rare
+tokens of an ending are one leaf of that softmax, which they share by their counts.
 
 Training passes over every document once. In each phase the tasks improve copies of the network on their part of a
 share of the documents, and Spark averages the copies.
@@ -11,7 +12,7 @@ scoring joins each document's rare tokens.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import ceil
 from typing import NamedTuple
 
@@ -26,9 +27,11 @@ from stallwise.llm.kernels.arrays import list_sums, run_heads, tally
 from stallwise.llm.kernels.texts import slices
 from stallwise.llm.kernels.vocabulary import ENDINGS, Vocabulary, token_keys
 from stallwise.llm.kernels.window_network import Shape, Trainer, WindowNetwork, windows
+from stallwise.llm.kernels.word_tree import Paths
 from stallwise.llm.tasks import Batches, arrow_column, broadcast_model, struct_array
 
 _FIXED_POINT, _UNITS_PER_NAT = 2**16, 2**24
+_TOKENS_AT_ONCE, _WEIGHTS_PER_ROW = 2048, 8
 _SCORES = ("n_tokens", "log_likelihood")
 
 
@@ -59,6 +62,15 @@ class MaskedModel(NamedTuple):
     network: WindowNetwork
     rare: DataFrame | None = None
 
+    def log_probabilities(self, contexts: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """The natural logarithm of each entry's probability in its context."""
+        logs = np.empty(len(entries), np.float32)
+        for first in range(0, len(entries), _TOKENS_AT_ONCE):
+            some = slice(first, first + _TOKENS_AT_ONCE)
+            classes, paths = self.vocabulary.classes[entries[some]], self.vocabulary.tree.paths(entries[some])
+            logs[some] = self.network.log_probabilities(contexts[some], classes, paths)
+        return logs
+
 
 def train_masked_model(docs: DataFrame, training: Training = Training(), text_column: str = "text") -> MaskedModel:
     """Fit a model to all texts. Null and empty ones teach nothing, and repeated rows count again.
@@ -67,7 +79,8 @@ def train_masked_model(docs: DataFrame, training: Training = Training(), text_co
     """
     texts = docs.select(F.col(text_column).alias("text"))
     vocabulary, rare = _count_vocabulary(texts, training)
-    network = WindowNetwork.untrained(training.shape, vocabulary.class_shares, training.seed)
+    shape = replace(training.shape, forks=vocabulary.tree.forks)
+    network = WindowNetwork.untrained(shape, vocabulary.class_shares, training.seed)
     shared = broadcast_model(docs.sparkSession, vocabulary)
     for number in range(training.phases):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(training.phases)) == number)
@@ -106,8 +119,7 @@ def _broadcast_scores(model: Broadcast, text_column: str) -> Column:
             keys, offsets = token_keys(texts)
             entries = vocabulary.entries_of(keys)
             contexts = windows(vocabulary.symbols[entries], offsets, network.shape.radius)
-            logs = network.log_probabilities(contexts, vocabulary.classes[entries]) + vocabulary.log_shares[entries]
-            logs += vocabulary.log_unseen[entries]
+            logs = model.value.log_probabilities(contexts, entries) + vocabulary.log_unseen[entries]
             counts[rows], sums[rows] = np.diff(offsets), list_sums(logs, offsets, np.float64)
             others.append(_tallies(keys, offsets, np.flatnonzero(entries >= vocabulary.known)))
         return struct_array(n_tokens=counts, log_likelihood=sums, others=pa.concat_arrays(others))
@@ -163,21 +175,28 @@ def _train_phase(
 
     def train(batches: Batches) -> Iterator[pa.RecordBatch]:
         trainer = Trainer(network, training.rate * (1 - number / training.phases))
-        for contexts, classes in _examples(batches, vocabulary.value, training, number):
-            trainer.step(contexts, classes)
+        for examples in _examples(batches, vocabulary.value, training, number):
+            trainer.step(*examples)
         if trainer.steps:
-            weights = np.round(np.append(trainer.network.weights, 1) * _FIXED_POINT).astype(np.int64)
-            yield pa.record_batch({"place": np.arange(len(weights)), "weight": weights * trainer.steps})
+            changes = np.zeros(grid, np.int64)
+            changes.flat[: size + 1] = np.round(np.append(trainer.network.weights - network.weights, 1) * _FIXED_POINT)
+            places = np.flatnonzero(changes.any(axis=1))
+            yield pa.record_batch([places, *(changes[places].T * trainer.steps)], ["place", *names])
 
-    summed = texts.mapInArrow(train, "place long, weight long").groupBy("place").agg(F.sum("weight").alias("weight"))
-    sums = summed.toArrow().sort_by("place")["weight"].to_numpy()
-    return WindowNetwork(network.shape, sums[:-1] / sums[-1]) if len(sums) else network
+    size, names = len(network.weights), [f"change_{column}" for column in range(_WEIGHTS_PER_ROW)]
+    grid = (size // _WEIGHTS_PER_ROW + 1, _WEIGHTS_PER_ROW)
+    changed = texts.mapInArrow(train, ", ".join(f"{name} long" for name in ("place", *names)))
+    places, *columns = (column.to_numpy() for column in changed.groupBy("place").sum(*names).toArrow().columns)
+    sums = np.zeros(grid, np.int64)
+    sums[places] = np.column_stack(columns)
+    steps = sums.flat[size]
+    return WindowNetwork(network.shape, network.weights + sums.flat[:size] / steps) if steps else network
 
 
 def _examples(
     batches: Batches, vocabulary: Vocabulary, training: Training, number: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of the contexts and classes of tokens drawn at random."""
+) -> Iterator[tuple[np.ndarray, np.ndarray, Paths]]:
+    """Batches of the contexts, classes and paths of tokens drawn at random."""
     random = np.random.default_rng([training.seed, number])
     share = max(training.mask_rate, training.min_examples / max(1, vocabulary.tokens))
     for _, texts in (part for batch in batches for part in slices(batch["text"])):
@@ -186,4 +205,4 @@ def _examples(
             contexts = windows(vocabulary.symbols[entries], offsets, training.shape.radius)
             masked = random.integers(len(entries), size=ceil(share * len(entries)))
             for some in np.array_split(masked, ceil(len(masked) / training.batch)):
-                yield contexts[some], vocabulary.classes[entries[some]]
+                yield contexts[some], vocabulary.classes[entries[some]], vocabulary.tree.paths(entries[some])

@@ -10,6 +10,7 @@ import pytest
 from stallwise.llm import jobs
 from stallwise.llm.kernels.texts import flatten
 from stallwise.llm.kernels.window_network import OUTSIDE, Shape, WindowNetwork, windows
+from stallwise.llm.kernels.word_tree import WordTree
 from stallwise.llm.pseudo_likelihood import MaskedModel, Training, score_documents, train_masked_model
 from stallwise.operators import joins
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, shuffles, table
@@ -46,6 +47,38 @@ def test_the_gradient_agrees_with_finite_differences():
     assert WindowNetwork(shape, weights).gradient(*examples) == pytest.approx(slopes, abs=0.002)
 
 
+def test_the_forks_share_out_all_probability_and_their_gradient_agrees_with_finite_differences():
+    draw, classes = np.random.default_rng(0), np.array([0, 0, 0, 0, 1, 1, 2])
+    tree = WordTree(classes, np.arange(1.0, 8))
+    shape, paths = Shape(radius=1, symbols=5, width=2, hidden=3, classes=3, forks=tree.forks), tree.paths(np.arange(7))
+    weights, contexts = draw.normal(size=sum(map(np.prod, shape.layers))), draw.integers(5, size=(7, 2))
+
+    def logs(step, contexts=contexts):
+        return WindowNetwork(shape, weights + step).log_probabilities(contexts, classes, paths)
+
+    assert [np.exp(logs(0, np.tile(context, (7, 1)))).sum() for context in contexts] == pytest.approx([1] * 7, abs=1e-5)
+    dense, steps = np.split(WindowNetwork(shape, weights).gradient(contexts, classes, paths), [-2 * len(paths.forks)])
+    forks = np.eye(tree.forks)[:, paths.forks] @ steps.reshape(-1, 2)
+    slopes = [(logs(-step) - logs(step)).mean() / 0.002 for step in 0.001 * np.eye(len(weights))]
+    assert np.append(dense, forks) == pytest.approx(slopes, abs=0.002)
+
+
+def test_the_context_chooses_between_equally_frequent_words_of_one_class(spark):
+    draw, phrases = random.Random(0), [f"cue{number} word{number}ing ." for number in range(60)]
+    texts = [" ".join(draw.sample(phrases, 60)) for _ in range(200)]
+    trained = train_masked_model(documents(spark, texts), TRAINING)
+    entries, _ = trained.vocabulary.entries(flatten(pa.array(phrases)))
+    classes = trained.vocabulary.classes[entries[1::3]]
+    alike = np.flatnonzero(classes == np.bincount(classes).argmax())
+    # With one symbol for all these words, only the prediction of the word itself tells two phrases apart.
+    words = entries[1::3][alike]
+    trained.vocabulary.symbols[words] = trained.vocabulary.symbols[words[0]]
+    pairs = [*zip(alike, alike), *zip(alike, np.roll(alike, 1))]
+    docs = documents(spark, [f"{phrases[0]} cue{cue} word{word}ing . {phrases[1]}" for cue, word in pairs])
+    fitting, swapped = np.reshape([row.log_likelihood for row in in_order(score_documents(docs, trained))], (2, -1))
+    assert len(alike) > 20 and (fitting - swapped).min() > 1
+
+
 def test_the_probabilities_of_all_entries_add_up_to_one(model):
     contexts = np.tile([33, 34, 35, 36], (len(model.vocabulary.classes), 1))
     logs = model.network.log_probabilities(contexts, model.vocabulary.classes) + model.vocabulary.log_shares
