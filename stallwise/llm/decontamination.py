@@ -1,18 +1,24 @@
 """Finding and removing the passages of a training corpus that come from test items.
 
-The items become a suffix automaton, which is broadcast. The corpus streams through it without a shuffle.
+Tasks turn groups of items into suffix automata and store them in the shared folder. The scanning tasks load them from
+there, and the corpus streams through each without a shuffle.
 Words are runs of ASCII letters and digits and of all non-ASCII characters, with A to Z in lower case.
 """
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from fractions import Fraction
 from itertools import pairwise
+from math import ceil
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Row
+from pyarrow.fs import FileSystem
+from pyarrow.parquet import ParquetFile
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import ArrayType
@@ -22,8 +28,9 @@ from stallwise.llm.kernels.arrays import KeyTable, true_runs
 from stallwise.llm.kernels.suffix_automaton import ItemAutomaton
 from stallwise.llm.kernels.texts import Texts, Words, byte_kinds, flatten, slices
 from stallwise.llm.spans import edited, merged
-from stallwise.llm.tasks import arrow_column, broadcast_model
-from stallwise.operators.frames import stack
+from stallwise.llm.tasks import Batches, arrow_column
+from stallwise.operators.frames import literal_frame, stack
+from stallwise.sources.scratch import scratch_folder
 
 _WORD_BYTES = byte_kinds(rb"[0-9a-z\x80-\xFF]")
 _OVERLAP = pa.struct(
@@ -44,7 +51,7 @@ class Limits:
 
     A window is ``window`` consecutive words of an item, or all words of a shorter one. A document word is hit if it
     lies in an occurrence of a window, and a document is contaminated if at least ``coverage`` of its words, and one
-    at least, are hit. An automaton is closed once its items have ``pass_bytes``, which bounds the broadcast; a larger
+    at least, are hit. An automaton is closed once its items have ``pass_bytes``, which bounds its memory; a larger
     benchmark takes more passes and gives the same result.
     """
 
@@ -102,12 +109,12 @@ class _Overlap:
 class _Matcher:
     """The vocabulary and the automaton of some items."""
 
-    def __init__(self, items: list[Row], window: int):
-        texts = flatten(pa.array([item.text for item in items], pa.binary())).lower()
+    def __init__(self, items: list[dict], window: int):
+        texts = flatten(pa.array([item["text"] for item in items], pa.binary())).lower()
         words = texts.words(_WORD_BYTES)
         keys, numbers = np.unique(texts.hashes(words.starts, words.ends), return_inverse=True)
         sequences = [numbers[first:last].tolist() for first, last in pairwise(words.offsets)]
-        self._ids = [item.item_id for item in items]
+        self._ids = [item["item_id"] for item in items]
         self._vocabulary = KeyTable(keys, np.arange(len(keys), dtype=np.int32))
         self._automaton = ItemAutomaton(sequences, window)
         self._shortest = min([window, *(len(sequence) for sequence in sequences if sequence)])
@@ -153,41 +160,68 @@ class _Matcher:
 def _scan(docs: DataFrame, items: DataFrame, limits: Limits, id_column: str, text_column: str, name: str) -> DataFrame:
     """The documents with their overlap as the struct ``name``. Passes before the last store only their hits."""
     key, nothing = document_key(id_column, text_column), F.array().cast(ArrayType(from_arrow_type(_OVERLAP)))
-    matchers = (broadcast_model(docs.sparkSession, _Matcher(part, limits.window)) for part in _passes(items, limits))
-    matcher, hits = next(matchers), []
-    for following in matchers:
-        found = docs.select(*key, _overlap(matcher, text_column, nothing).alias("overlap"))
+    *files, last = _store_matchers(items, limits)
+    hits = []
+    for file in files:
+        found = docs.select(*key, _overlap(file, text_column, nothing).alias("overlap"))
         without_text = F.col("overlap").withField("remainder", F.lit(None).cast("binary"))
         hits.append(keep(found.where("overlap.n_hit > 0").withColumn("overlap", without_text)))
-        matcher.destroy()
-        matcher = following
     if not hits:
-        return docs.withColumn(name, _overlap(matcher, text_column, nothing))
+        return docs.withColumn(name, _overlap(last, text_column, nothing))
     earlier = stack(hits).groupBy("id", "variant").agg(F.collect_set("overlap").alias("overlaps"))
-    return attach(docs, key, earlier, lambda found: {name: _overlap(matcher, text_column, found["overlaps"])})
+    return attach(docs, key, earlier, lambda found: {name: _overlap(last, text_column, found["overlaps"])})
 
 
-def _overlap(matcher: Broadcast, text_column: str, earlier: Column) -> Column:
+def _overlap(file: str, text_column: str, earlier: Column) -> Column:
+    matcher = None
+
     def extend(column: pa.Array, lists: pa.Array) -> pa.Array:
+        nonlocal matcher
+        matcher = matcher or _load_matcher(file)
         overlaps = [_Overlap.of(passes or []) for passes in lists.to_pylist()]
         for rows, texts in slices(column):
-            matcher.value.extend(overlaps[rows], texts)
+            matcher.extend(overlaps[rows], texts)
         return pa.array(map(vars, overlaps), _OVERLAP)
 
     return arrow_column(extend, from_arrow_type(_OVERLAP).simpleString(), text_column, earlier)
 
 
-def _passes(items: DataFrame, limits: Limits) -> Iterator[list[Row]]:
-    """The items in parts of bounded size; one part at least."""
+def _store_matchers(items: DataFrame, limits: Limits) -> list[str]:
+    """Build the matchers in tasks. Returns the URI of each one's file; one at least."""
+
+    def build(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for part in _passes(batches, limits):
+            yield pa.record_batch({"matcher": [cloudpickle.dumps(_Matcher(part, limits.window))]})
+
     texts = F.coalesce("text", F.lit("")).cast("binary").alias("text")
+    blank = literal_frame(items.sparkSession, [(None, b"")], "item_id string, text binary")
+    items = items.select(F.col("item_id").cast("string"), texts).union(blank)
+    groups = ceil(items.agg(F.sum(F.length("text") + 1)).first()[0] / limits.pass_bytes)
+    # The groups differ a little in size. With some to spare, few overflow into a second matcher.
+    built = items.repartition(groups + groups // 8).mapInArrow(build, "matcher binary")
+    folder = scratch_folder(items.sparkSession).path
+    built.write.option("maxRecordsPerFile", 1).parquet(folder, compression="zstd")
+    stored = items.sparkSession.read.schema(built.schema).parquet(folder)
+    return sorted(row.file_path for row in stored.select("_metadata.file_path").collect())
+
+
+def _load_matcher(file: str) -> _Matcher:
+    file_system, name = FileSystem.from_uri(quote(file.replace("s3a://", "s3://", 1), safe=":/@%"))
+    with file_system.open_input_file(name) as opened:
+        return pickle.loads(ParquetFile(opened).read(use_threads=False)["matcher"][0].as_py())
+
+
+def _passes(batches: Batches, limits: Limits) -> Iterator[list[dict]]:
+    """A task's items in parts of bounded size."""
     part, size = [], 0
-    for item in items.select(F.col("item_id").cast("string"), texts).toLocalIterator():
+    for item in (item for batch in batches for item in batch.to_pylist()):
         if size >= limits.pass_bytes:
             yield part
             part, size = [], 0
         part.append(item)
-        size += len(item.text) + 1
-    yield part
+        size += len(item["text"]) + 1
+    if part:
+        yield part
 
 
 def _contaminated(overlap: Column, limits: Limits) -> Column:

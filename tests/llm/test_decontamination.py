@@ -1,14 +1,16 @@
 """Benchmark overlap against a search for every window."""
 
+import os
 import random
 import re
 from hashlib import sha256
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from stallwise.llm import jobs
+from stallwise.llm import decontamination, jobs
 from stallwise.llm.decontamination import Limits, decontaminate, find_overlap
 from stallwise.llm.kernels.suffix_automaton import ItemAutomaton
 from tests.compare import assert_rows
@@ -77,6 +79,24 @@ def test_contaminated_documents_go_and_smaller_hits_are_cut_out(spark):
     assert clean.columns == docs.columns and shuffles(clean) == []
 
 
+def test_tasks_build_the_automata_and_share_them_as_files(own_session, tmp_path, monkeypatch):
+    caller, shared = os.getpid(), tmp_path / "shared é 100%"
+
+    def only_in_tasks(sequences, window):
+        if os.getpid() == caller:
+            raise RuntimeError("an automaton was built outside the tasks")
+        return ItemAutomaton(sequences, window)
+
+    monkeypatch.setattr(decontamination, "ItemAutomaton", only_in_tasks)
+    monkeypatch.setattr("stallwise.sources.scratch.shared_folder", lambda spark: str(shared))
+    texts = [prose(seed, 15) for seed in range(6)]
+    items = table(own_session, enumerate(texts), ITEMS)
+    found = in_order(find_overlap(documents(own_session, texts), items, Limits(pass_bytes=200)))
+    assert [row["items"] for row in found] == [[str(number)] for number in range(6)]
+    files = [file for file in shared.rglob("*.parquet") if pq.read_schema(file).names == ["matcher"]]
+    assert len(files) > 1
+
+
 def test_empty_tables(spark):
     assert find_overlap(documents(spark, []), table(spark, [(1, "a")], ITEMS)).collect() == []
     assert_rows(find_overlap(documents(spark, ["a b"]), table(spark, [], ITEMS)), "n_words, n_hit", [(2, 0)])
