@@ -4,7 +4,7 @@ Every pattern takes linear time, whatever the text.
 """
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 CONTEXT_CHARACTERS = 48
@@ -46,6 +46,7 @@ LEARNED = "identifier"
 
 _UNBROKEN = re.compile(r"[A-Za-z0-9](?:[._@/-]?[A-Za-z0-9]|(?<=[0-9]) [0-9]){5,}+")
 _TELLING = re.compile(r"@|[0-9](?:[^0-9]*+[0-9]){2}")
+_WORD = re.compile(r"\w++(?:[._@/-]\w++)*+")
 _CONTEXT_TOKEN = re.compile(r"\w+|[^\w\s]")
 
 
@@ -58,16 +59,67 @@ def rule_spans(text: str) -> list[Span]:
         for match in pattern.finditer(text)
         if passes(match)
     ]
-    return sorted(spans, key=lambda span: span.start)
+    return _by_start(spans)
 
 
 def candidate_spans(text: str, taken: list[Span]) -> Iterator[Span]:
-    """Between the ordered spans, what might be an identifier: six characters or more, with three digits or an @."""
-    place = 0
-    for _, start, end in [*taken, Span("", len(text), len(text))]:
-        matches = _UNBROKEN.finditer(text, place, start)
-        yield from (Span(LEARNED, *match.span()) for match in matches if _TELLING.search(match[0]))
-        place = max(place, end)
+    """Between the ordered spans, what looks like an identifier: six characters or more, with three digits or an @."""
+    return (Span(LEARNED, *match.span()) for match in _between(_UNBROKEN, text, taken) if _TELLING.search(match[0]))
+
+
+def literal_pattern(strings: Iterable[str]) -> re.Pattern | None:
+    """Matches the longest of the strings as it is, unless that would cut a word in two. None without any string."""
+    choices = "|".join(map(re.escape, sorted(filter(None, strings), key=len, reverse=True)))
+    edge = r"(?!(?<=\w)\w)"
+    return re.compile(f"{edge}(?:{choices}){edge}") if choices else None
+
+
+def evident_spans(text: str, seeds: re.Pattern | None) -> list[Span]:
+    """By start: the spans of the rules, the seeds between them, and the candidates in what is left."""
+    spans = rule_spans(text)
+    if seeds:
+        spans = _by_start([*spans, *(Span(LEARNED, *match.span()) for match in _between(seeds, text, spans))])
+    return _by_start([*spans, *candidate_spans(text, spans)])
+
+
+def word_spans(text: str, seeds: re.Pattern | None) -> Iterator[Span]:
+    """Every word outside the :func:`evident_spans`, of any length and script. 'j.doe_42' is one word."""
+    return (Span(LEARNED, *match.span()) for match in _between(_WORD, text, evident_spans(text, seeds)))
+
+
+class SlotSearch:
+    """Finds the words that stand in the slots of patterns, given the summed confidence that supports each.
+
+    A pattern is given up once it has so many words that it cannot be trusted, whatever the other texts hold.
+    """
+
+    def __init__(self, supports: dict[str, float], prior: float, min_confidence: float, seeds: re.Pattern | None):
+        self._supports, self._prior, self._min_confidence, self._seeds = supports, prior, min_confidence, seeds
+        self.undecided: dict[str, set[str]] = {pattern: set() for pattern in supports}
+        self._by_anchor: dict[str, list[str]] = {}
+        for pattern in supports:
+            self._by_anchor.setdefault(max(filter(str.isalpha, pattern.split()), key=len), []).append(pattern)
+
+    def new_words(self, text: str) -> Iterator[tuple[str, str]]:
+        """Each pattern and word in the text that have not been found together before."""
+        tokens = {"<>", *_tokens(text)}
+        anchors = {
+            anchor
+            for anchor in self._by_anchor.keys() & tokens
+            if any(one in self.undecided and tokens.issuperset(one.split()) for one in self._by_anchor[anchor])
+        }
+        for span in word_spans(text, self._seeds) if anchors else ():
+            near = text[max(0, span.start - CONTEXT_CHARACTERS) : span.end + CONTEXT_CHARACTERS].lower()
+            if any(anchor in near for anchor in anchors):
+                yield from self._add(text[span.start : span.end], context_patterns(text, span))
+
+    def _add(self, word: str, patterns: list[str]) -> Iterator[tuple[str, str]]:
+        for pattern in patterns:
+            if pattern in self.undecided and word not in (words := self.undecided[pattern]):
+                words.add(word)
+                yield pattern, word
+                if self._supports[pattern] / (len(words) + self._prior) < self._min_confidence:
+                    del self.undecided[pattern]
 
 
 def context_patterns(text: str, span: Span) -> list[str]:
@@ -78,5 +130,16 @@ def context_patterns(text: str, span: Span) -> list[str]:
     return sorted({" ".join([*left, "<>", *right]) for left, right in shapes if any(map(str.isalpha, left + right))})
 
 
+def _between(pattern: re.Pattern, text: str, taken: list[Span]) -> Iterator[re.Match]:
+    place = 0
+    for _, start, end in [*taken, Span("", len(text), len(text))]:
+        yield from pattern.finditer(text, place, start)
+        place = max(place, end)
+
+
+def _by_start(spans: list[Span]) -> list[Span]:
+    return sorted(spans, key=lambda span: span.start)
+
+
 def _tokens(text: str) -> list[str]:
     return _CONTEXT_TOKEN.findall(re.sub(r"\d+", "0", text.lower()))

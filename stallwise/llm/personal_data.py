@@ -3,26 +3,46 @@
 Emails, IP addresses, card numbers and phone numbers that the rules confirm are the seeds. Every string that might be
 an identifier is linked to the lexical patterns around it, and confidence flows back and forth over that graph, as in
 Snowball (Agichtein and Gravano, 2000). The graph counts distinct strings, so copies of a text teach nothing twice.
+
+A pattern vouches for candidates, which look like identifiers, if it is trusted among the candidates in its slot. It
+vouches for any word if it is trusted among all the words in its slot, so 'user name: <>' can and 'the <>' cannot.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import batched, takewhile
+from math import ceil
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stallwise.llm.frames import Store, attach, document_key, join_spread, keep, working_tables
-from stallwise.llm.kernels.identifiers import LEARNED, RULES, candidate_spans, context_patterns, rule_spans
+from stallwise.llm.kernels.identifiers import (
+    LEARNED,
+    RULES,
+    SlotSearch,
+    context_patterns,
+    evident_spans,
+    literal_pattern,
+    word_spans,
+)
 from stallwise.llm.spans import replace_spans
 from stallwise.llm.tasks import Batches
+from stallwise.operators.frames import empty_frame, stack
 
 KINDS = (*RULES, LEARNED)
 _SPANS = "array<struct<kind: string, start: long, end: long, confidence: double>>"
 _MENTIONS = "id long, variant int, kind string, start long, end long, value string, patterns array<string>"
+_SLOTS = "pattern string, value string"
 _ROWS_PER_BATCH = 256
+# So many patterns or words are broadcast at once. More of them take more scans and give the same result.
+STRINGS_PER_SCAN = 500_000
+# Slots are searched in one of so many texts, and last in all of them.
+_STRIDES = (256, 16, 1)
 
 
 @dataclass(frozen=True)
@@ -31,7 +51,8 @@ class Bootstrap:
 
     A pattern's confidence is the sum of its strings' confidences over their number plus ``prior``. One that reaches
     ``min_confidence`` vouches for all its strings, which can then raise further patterns, ``iterations`` times.
-    ``seeds`` are strings known to be personal, beside those that the rules find.
+    ``seeds`` are strings known to be personal, beside those that the rules find. They may have any form, and are
+    matched literally wherever they cut no word in two and overlap no span of the rules.
     """
 
     iterations: int = 3
@@ -72,14 +93,15 @@ def _spans(found: Column) -> Column:
 
 def _findings(docs: DataFrame, key: list[Column], text_column: str, bootstrap: Bootstrap) -> DataFrame:
     """The ``spans`` of the documents that have any."""
-    texts = docs.where(F.col(text_column).rlike("[0-9@]")).select(*key, F.make_valid_utf8(text_column).alias("text"))
+    texts = docs.where(F.col(text_column).isNotNull()).select(*key, F.make_valid_utf8(text_column).alias("text"))
+    given = literal_pattern(bootstrap.seeds)
     with working_tables(docs.sparkSession) as store:
-        mentions = store(_mentions(texts))
-        by_rule = F.col("kind") != LEARNED
-        seeds = mentions.where(by_rule | F.col("value").isin(*bootstrap.seeds)).select("value")
-        edges = store(mentions.select("value", F.explode("patterns").alias("pattern")).distinct())
-        known = _spread_confidence(edges, seeds.distinct().withColumn("confidence", F.lit(1.0)), bootstrap, store)
+        # Every span of the rules and every candidate has a digit or an @.
+        promising = texts if given else texts.where(F.col("text").rlike("[0-9@]"))
+        evident = store(_mentions(promising, lambda text: evident_spans(text, given)))
+        mentions, known = _spread_confidence(texts, evident, bootstrap, store)
 
+        by_rule = F.col("kind") != LEARNED
         places = mentions.drop("patterns")
         learned = join_spread(places.where(~by_rule), known, "value", by="id")
         found = places.where(by_rule).withColumn("confidence", F.lit(1.0)).unionByName(learned)
@@ -89,35 +111,121 @@ def _findings(docs: DataFrame, key: list[Column], text_column: str, bootstrap: B
         return keep(found.groupBy("id", "variant").agg(spans.alias("spans")))
 
 
-def _mentions(texts: DataFrame) -> DataFrame:
-    """A row for every span of the rules and every candidate, with its ``value`` and the ``patterns`` around it."""
-    schema = to_arrow_schema(StructType.fromDDL(_MENTIONS))
+def _mentions(texts: DataFrame, spans_of: Callable) -> DataFrame:
+    """A row for each of the spans of every text, with its ``value`` and the ``patterns`` around it."""
 
-    def of_document(document: dict) -> Iterator[dict]:
-        text = document.pop("text")
-        certain = rule_spans(text)
-        for span in [*certain, *candidate_spans(text, certain)]:
-            context = {"value": text[span.start : span.end], "patterns": context_patterns(text, span)}
-            yield document | span._asdict() | context
+    def extract(documents: Iterator[dict]) -> Iterator[dict]:
+        for document in documents:
+            text = document.pop("text")
+            for span in spans_of(text):
+                context = {"value": text[span.start : span.end], "patterns": context_patterns(text, span)}
+                yield document | span._asdict() | context
 
-    def extract(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, len(batch), _ROWS_PER_BATCH):
-                documents = batch.slice(first, _ROWS_PER_BATCH).to_pylist()
-                yield pa.RecordBatch.from_pylist([row for one in documents for row in of_document(one)], schema)
+    return _map_rows(texts, extract, _MENTIONS)
 
-    return texts.mapInArrow(extract, _MENTIONS)
 
+def _spread_confidence(
+    texts: DataFrame, mentions: DataFrame, bootstrap: Bootstrap, store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """The mentions with those of the learned words, and the ``confidence`` of each seed and learned ``value``."""
 
-def _spread_confidence(edges: DataFrame, seeds: DataFrame, bootstrap: Bootstrap, store: Store) -> DataFrame:
-    """The ``confidence`` of each ``value`` that is a seed or that a trusted pattern vouches for."""
-    known = seeds
+    def links(found: DataFrame, is_word: bool) -> DataFrame:
+        pairs = found.select("value", F.explode("patterns").alias("pattern")).distinct()
+        return pairs.withColumn("is_word", F.lit(is_word))
+
+    def trusted_of(patterns: DataFrame) -> DataFrame:
+        rated = patterns.withColumn("trust", F.col("support") / (F.col("count") + bootstrap.prior))
+        return store(rated.where(F.col("trust") >= bootstrap.min_confidence).drop("count"))
+
+    is_seed = (F.col("kind") != LEARNED) | F.col("value").isin(*bootstrap.seeds)
+    known = seeds = mentions.where(is_seed).select("value").distinct().withColumn("confidence", F.lit(1.0))
+    edges, located = store(links(mentions, False)), empty_frame(texts.sparkSession, "value string")
+    slots = empty_frame(texts.sparkSession, _SLOTS)
     for _ in range(bootstrap.iterations):
         # Decimal sums do not depend on the order of rows, so a pattern at the limit falls the same way in every run.
-        support = F.sum(F.col("confidence").cast("decimal(8, 6)")).cast("double") / (F.count("*") + bootstrap.prior)
+        support = F.sum(F.col("confidence").cast("decimal(8, 6)")).cast("double")
         patterns = join_spread(edges, known, "value", by="pattern", how="left").groupBy("pattern")
-        trusted = store(patterns.agg(support.alias("trust")).where(F.col("trust") >= bootstrap.min_confidence))
-        vouched = join_spread(edges, trusted, "pattern", by="value").select("value", "trust")
-        evidence = vouched.unionByName(seeds.withColumnRenamed("confidence", "trust")).groupBy("value")
+        trusted = trusted_of(patterns.agg(support.alias("support"), F.count("*").alias("count")))
+        linked = join_spread(edges, trusted, "pattern", by="value")
+        vouched = linked.where("NOT is_word").select("pattern", "value", "trust")
+
+        slots = _slot_words(texts, trusted, slots.union(linked.select("pattern", "value")), bootstrap, store)
+        for_words = trusted_of(slots.groupBy("pattern").count().join(trusted, "pattern"))
+        if not for_words.isEmpty():
+            others = slots.join(vouched, ["pattern", "value"], "left_anti")
+            words = store(join_spread(others, for_words, "pattern", by="value").select(*vouched.columns))
+            new = store(words.select("value").subtract(located))
+            vouched, located = vouched.union(words), located.union(new)
+            for found in _word_mentions(texts, new, bootstrap, store):
+                grown = edges.union(links(found, True)).groupBy("value", "pattern")
+                mentions, edges = mentions.union(found), store(grown.agg(F.every("is_word").alias("is_word")))
+
+        evidence = vouched.drop("pattern").unionByName(seeds.withColumnRenamed("confidence", "trust")).groupBy("value")
         known = store(evidence.agg(F.round(1 - F.product(1 - F.col("trust")), 6).alias("confidence")))
-    return known
+    return mentions, known
+
+
+def _slot_words(
+    texts: DataFrame, patterns: DataFrame, slots: DataFrame, bootstrap: Bootstrap, store: Store
+) -> DataFrame:
+    """Add to ``slots`` every word in the slot of each pattern, or enough of them to rule out trusting it.
+
+    More words only lower a pattern's confidence, so one that some of the texts rule out needs no further search.
+    """
+
+    def scan(some: DataFrame, part: Broadcast) -> DataFrame:
+        def extract(documents: Iterator[dict]) -> Iterator[dict]:
+            search = SlotSearch(part.value, bootstrap.prior, bootstrap.min_confidence, literal_pattern(bootstrap.seeds))
+            for document in takewhile(lambda _: search.undecided, documents):
+                yield from ({"pattern": pattern, "value": word} for pattern, word in search.new_words(document["text"]))
+
+        return store(_map_rows(some.select("text"), extract, _SLOTS))
+
+    slots = store(slots.distinct())
+    in_reach = F.isnull("count") | (F.col("support") / (F.col("count") + bootstrap.prior) >= bootstrap.min_confidence)
+    for stride in _STRIDES:
+        undecided = store(patterns.join(slots.groupBy("pattern").count(), "pattern", "left").where(in_reach))
+        some = texts.where(F.pmod(F.xxhash64("id"), F.lit(stride)) == 0)
+        found = [scan(some, part) for part in _broadcast_parts(undecided.select("pattern", "support"))]
+        if not found:
+            break
+        slots = store(stack([slots, *found]).distinct())
+    return slots
+
+
+def _word_mentions(texts: DataFrame, words: DataFrame, bootstrap: Bootstrap, store: Store) -> Iterator[DataFrame]:
+    """Tables of all the mentions of the words, whatever stands around them."""
+    given = literal_pattern(bootstrap.seeds)
+
+    def scan(part: Broadcast) -> DataFrame:
+        def spans_of(text: str) -> Iterator:
+            return (span for span in word_spans(text, given) if text[span.start : span.end] in part.value)
+
+        return store(_mentions(texts, spans_of))
+
+    return map(scan, _broadcast_parts(words.select("value", F.lit(True))))
+
+
+def _broadcast_parts(pairs: DataFrame) -> Iterator[Broadcast]:
+    """A stored table of keys and values as dicts of bounded size, each valid until the next is asked for."""
+    parts = ceil(pairs.count() / STRINGS_PER_SCAN)
+    for number in range(parts):
+        columns = pairs.where(F.pmod(F.xxhash64(pairs[0]), F.lit(parts)) == number).toArrow().to_pydict()
+        part = pairs.sparkSession.sparkContext.broadcast(dict(zip(*columns.values())))
+        yield part
+        part.destroy()
+
+
+def _map_rows(texts: DataFrame, extract: Callable[[Iterator[dict]], Iterator[dict]], columns: str) -> DataFrame:
+    """Turn the rows of each task into others, with only a few of them as Python objects at a time."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+
+    def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        pieces = (batch.slice(at, _ROWS_PER_BATCH) for batch in batches for at in range(0, len(batch), _ROWS_PER_BATCH))
+        for rows in batched(extract(row for piece in pieces for row in piece.to_pylist()), 16 * _ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(rows), schema)
+        # A worker that leaves input unread cannot be used for another task.
+        for _ in pieces:
+            pass
+
+    return texts.mapInArrow(run, columns)

@@ -6,10 +6,11 @@ Every address, number and account in this file is made up for the test.
 import re
 from hashlib import sha256
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stallwise.llm import jobs
+from stallwise.llm import jobs, personal_data
 from stallwise.llm.kernels.identifiers import candidate_spans, rule_spans
 from stallwise.llm.personal_data import Bootstrap, find_personal_data, redact_personal_data
 from tests.compare import assert_rows
@@ -73,6 +74,25 @@ def test_given_seeds_teach_patterns_but_copies_of_one_text_do_not(spark):
     assert found[:2] == [[("identifier", "EMP-999")], []]
 
 
+def test_given_seeds_of_any_form_are_marked_and_learned_from(spark):
+    seeds = ("jdoe_42", "al", "Zoë Example", "k+y(1)", "m.roe", "bo-b", "_tmp", "#7")
+    texts = [*(f"login {seed}" for seed in seeds), "login newcomer", "also metal, says al."]
+    expected = [[("identifier", name)] for name in (*seeds, "newcomer", "al")]
+    assert marked(documents(spark, texts), seeds=seeds, iterations=1) == expected
+
+
+@pytest.mark.parametrize("strings_per_scan", [500_000, 5])
+def test_trusted_patterns_find_words_of_any_form_but_common_phrases_do_not(spark, monkeypatch, strings_per_scan):
+    monkeypatch.setattr(personal_data, "STRINGS_PER_SCAN", strings_per_scan)
+    names = ["jdoe_42", "zoë", "x", "m.roe", "kim7", "lee", "noor", "sam", "_tmp", "bo-b"]
+    texts = ["owner: quinn", "Thanks, jdoe_42!", "see KEY-12345", *(f"see {'w' * size}" for size in range(1, 40))]
+    texts += [f"user name: {name}\nowner: {name}" for name in names]
+    texts += [f"user name: u{number}@mail.example\nsee u{number}@mail.example" for number in range(40)]
+    found = marked(documents(spark, texts), iterations=2)
+    assert found[:3] == [[("identifier", name)] for name in ("quinn", "jdoe_42", "KEY-12345")]
+    assert found[3:52] == [[]] * 39 + [[("identifier", name)] * 2 for name in names]
+
+
 def test_redaction_of_odd_rows(spark):
     text = "\U0001f600 1.2.3.4@mail.example, +1 (555) 010-9999 é"
     rows = [*enumerate(ODD_TEXTS), (50, text), (50, text), (51, "x " * 200_000 + "10.0.0.1"), (None, text)]
